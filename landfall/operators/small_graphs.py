@@ -1,0 +1,68 @@
+"""Walks over the foreign keys of one small database, run inside a task.
+
+Each takes that database's rows of ``table_name`` and ``parent``, where a null parent only says
+that the table exists. ``table_graph`` checks the size first, and has joins for larger databases.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
+from itertools import count
+
+from pyspark import cloudpickle
+
+Link = tuple[str, str | None]
+
+# Sent to the executors with the task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def waves(links: Iterable[Link]) -> dict[str, int | None]:
+    """Each table's load wave; None for a table on or behind a cycle."""
+    parents = _adjacent(links)
+    order = TopologicalSorter(parents)
+    with suppress(CycleError):
+        order.prepare()
+    found = dict.fromkeys(parents)
+    for wave in count():
+        ready = order.get_ready()
+        if not ready:
+            return found
+        found.update(dict.fromkeys(ready, wave))
+        order.done(*ready)
+
+
+def groups(links: list[Link]) -> dict[str, str]:
+    """For each table, the first name among all tables that it is linked with."""
+    neighbours = _adjacent(links + [(parent, table) for table, parent in links if parent is not None])
+    found: dict[str, str] = {}
+    for table in sorted(neighbours):
+        if table not in found:
+            found.update(dict.fromkeys(_distances(neighbours, [table]), table))
+    return found
+
+
+def distances(links: Iterable[Link], listed: Iterable[str]) -> dict[str, int]:
+    """The tables reached from ``listed``, with the fewest links needed."""
+    return _distances(_adjacent(links), listed)
+
+
+def _adjacent(links: Iterable[Link]) -> dict[str, set[str]]:
+    adjacent = defaultdict(set)
+    for table, other in links:
+        adjacent[table].update([] if other is None else [other])
+    return dict(adjacent)
+
+
+def _distances(adjacent: Mapping[str, set[str]], start: Iterable[str]) -> dict[str, int]:
+    found: dict[str, int] = {}
+    frontier = set(start)
+    for distance in count():
+        if not frontier:
+            return found
+        found.update(dict.fromkeys(frontier, distance))
+        frontier = {other for table in frontier for other in adjacent.get(table, ()) if other not in found}
