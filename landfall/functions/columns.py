@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 # Exactly the characters that Python's ``str.strip`` removes, so settings parse alike everywhere.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
@@ -28,10 +28,14 @@ def record(names: Sequence[str]) -> Column:
     return F.struct(*map(column, names))
 
 
-def mapped(key: Column, values: Mapping[str, object], value_type: str | DataType) -> Column:
-    """The value for ``key`` in a mapping of settings, or null; it needs no join."""
-    entries = [F.lit(part) for entry in values.items() if entry[1] is not None for part in entry]
-    return (F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None)).cast(value_type)
+def mapped(key: Column, values: Mapping[str, object], value_type: str) -> Column:
+    """The value for ``key`` in a mapping of settings, or null. It becomes a literal and needs no join."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>"), key)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Inside a condition, Spark repeats it for every mention."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:

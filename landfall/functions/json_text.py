@@ -1,9 +1,9 @@
 """Typed values from JSON text, stricter than ``from_json`` alone.
 
-``from_json`` accepts trailing text, turns any value into a string on request, and loses track
-of which of two equal keys came last once one has the wrong type. So every string in the text
-first gets a tag, and all members are read as text: a tagged result was a string, and any other
-is the JSON source of a number, array, object or boolean.
+``from_json`` accepts trailing text, reads on after errors, turns any value into a string on
+request, and loses track of which of two equal keys came last once one has the wrong type. So
+every string in the text first gets a tag, and all members are read as text: a tagged result was
+a string, and any other is the JSON source of a number, array, object or boolean.
 """
 
 from __future__ import annotations
@@ -14,25 +14,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from landfall.functions.columns import once
+
 _TAG = "$"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-# A key without the tag, which therefore cannot come from the text itself.
-_END = "end"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Keys without the tag, which therefore cannot come from the text itself.
+_ITEMS, _END, _ERROR = "items", "end", "error"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
     """The members ``keys`` of ``text`` if that is exactly one valid JSON object, else null."""
     tagged = F.regexp_replace(text, _STRING, rf'"\{_TAG}$1')
-    # The parser reaches the closing marker only if nothing but white space follows the object.
-    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END}":""}}]'))
-    parsed = F.from_json(framed, ArrayType(_members(keys).add(_END, StringType())), _STRICT)
+    # The closing marker is the second item only if nothing but white space follows the object.
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
+    frame = StructType().add(_ITEMS, ArrayType(_members(keys).add(_END, StringType()))).add(_ERROR, StringType())
 
-    def only_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)[_END].isNotNull(), F.get(items, 0))
+    def only_object(parsed: Column) -> Column:
+        items = parsed[_ITEMS]
+        intact = parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+        return F.when(intact, F.get(items, 0))
 
-    # Passing the result through a one-element array has it parsed once, although it is used thrice.
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.get(F.transform(F.array(parsed), only_object), 0))
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), once(F.from_json(framed, frame, _STRICT), only_object))
 
 
 def object_member(members: Column, key: str, keys: Sequence[str]) -> Column:

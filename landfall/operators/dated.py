@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from landfall.functions.clock import LOCAL_ZONE, local_date
 from landfall.functions.columns import column
 from landfall.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, stamp
 from landfall.functions.widening import common_schema
-from landfall.operators.extract import Database
+from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import table_folder
 from landfall.operators.skew import latest_version
@@ -119,14 +119,16 @@ def last_run_of_each_date(runs: DataFrame) -> DataFrame:
 
 
 def daily_snapshot(
-    lake: Lake, database: Database, source: Source, table: str, at: datetime, zone: str = LOCAL_ZONE
-) -> tuple[str, int]:
-    """Land a table as the snapshot of the run's local date; returns the folder and its row count.
+    lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None, *, zone: str = LOCAL_ZONE
+) -> TableOutcome:
+    """Land a table as the snapshot of the run's local date.
 
     A rerun replaces its own date and no other, even if it finds the table empty.
     """
+    at = at or datetime.now(timezone.utc)
     folder = source.folder(table)
     require_layout(lake, [folder], EXTRACTION_DATE)
+    rows = stamp(database.read(table), source.name, table, at)
     day = lake.spark.range(1).select(local_date(F.lit(at), zone)).first()[0]
-    partition = f"{folder}/{EXTRACTION_DATE}={day}"
-    return partition, lake.replace(stamp(database.read(table), source.name, table, at), partition)
+    row_count = lake.replace(rows, f"{folder}/{EXTRACTION_DATE}={day}")
+    return TableOutcome(source, table, LANDED, row_count, with_extraction_date(rows).schema, (EXTRACTION_DATE,))

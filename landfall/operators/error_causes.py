@@ -2,7 +2,8 @@
 
 1. Parts that plainly vary, such as numbers and paths, are masked. That gives a message's *shape*.
 2. Shapes that differ in a single word, with several variants of it, get a wildcard there.
-3. A shape that was cut off joins the one more frequent cause that it is the beginning of.
+3. A rare template joins a more frequent one if it is a cut-off beginning of it, or if it only
+   has several words where that one ends in a wildcard.
 
 Steps 2 and 3 work on distinct shapes only, and match them by hashes of their words.
 """
@@ -18,9 +19,10 @@ from landfall.scratch import materialize
 
 WILDCARD = "<*>"
 
-# What varies between messages of one cause, in the order in which it is replaced.
+# What varies between messages of one cause, in the order in which it is replaced: stack frames,
+# also cut-off ones; paths; quoted names; dotted names such as hosts; and words with digits.
 MASKS = {
-    r"(?m)^[ \t]++at(?: .*+)?$": "",
+    r"(?m)^[ \t]++a(?:t(?: .*+)?)?$": "",
     r"\b[a-z][a-z0-9]*+://(?:[^/\n]*+/)*+\S*+": "<path>",
     r"`[^`]*+`?(?:\.`[^`]*+`?)*+|(?<!\w)'[^'\n]*+'|\"[^\"\n]*+\"": "<name>",
     r"(?<![\w.-])[A-Za-z][\w-]*+(?:\.[\w-]++)++": "<name>",
@@ -52,13 +54,13 @@ def error_causes(log: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     shapes = incidents.groupBy("shape").agg(F.sum("errors").alias("errors"))
-    causes = materialize(_complete_cut_off(materialize(_with_wildcards(shapes))))
+    causes = materialize(_merge_rare(materialize(_with_wildcards(shapes))))
     per_job = materialize(
         lookup(incidents, causes, ["shape"])
         .groupBy("cause", "job_name")
         .agg(
             F.sum("errors").alias("job_errors"),
-            F.min(F.struct("cut_off", "example")).alias("_example"),
+            F.min(F.struct("merged", "example")).alias("_example"),
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
         )
@@ -104,27 +106,29 @@ def _with_wildcards(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _complete_cut_off(shapes: DataFrame) -> DataFrame:
-    """Per shape, its ``cause``: its own template or, if it was ``cut_off``, the one that completes it."""
+def _merge_rare(shapes: DataFrame) -> DataFrame:
+    """Per shape, its ``cause``: its own template or, if it was ``merged``, a more frequent one."""
     templates = shapes.groupBy("template").agg(F.sum("errors").alias("errors"))
-    words = _words(templates, "template").withColumn("initial", F.substring("word", 1, 1))
-    # A broken last word leads on to a word that starts like it, or to a mask.
+    place, is_last = F.col("place"), F.col("place") == F.col("words") - 1
+    words = _words(templates, "template").where(place > 0).withColumn("initial", F.substring("word", 1, 1))
     beginning = ["before", "place", "initial"]
-    leaders = words.groupBy(beginning).agg(F.max(F.struct("errors", "digest", "word")).alias("leader"))
-    last_words = words.where((F.col("place") == F.col("words") - 1) & (F.col("place") > 0))
-    deep_enough = F.when(F.col("place") > 1, F.lit("<"))
-    probes = last_words.withColumn("initial", F.explode(F.array_distinct(F.array("initial", deep_enough))))
+    leaders = words.groupBy(beginning).agg(
+        F.max(F.struct("errors", "digest", "word", is_last.alias("is_last"))).alias("leader")
+    )
+    # After the same words, a word is compared with the leading one that starts like it, and with the leading mask.
+    probes = words.withColumn("initial", F.explode(F.array_distinct(F.array("initial", F.when(place > 1, "<")))))
 
     leader = F.col("leader")
-    continues = leader["word"].startswith(F.col("word")) | leader["word"].startswith("<")
-    completions = (
+    cut_off = is_last & (leader["word"].startswith(F.col("word")) | leader["word"].startswith("<"))
+    runs_on = leader["is_last"] & (leader["word"] == WILDCARD)
+    merges = (
         lookup(probes, leaders, beginning)
-        .where(continues & (leader["errors"] > F.col("errors")))
+        .where((cut_off | runs_on) & (leader["errors"] > F.col("errors")))
         .groupBy("digest")
-        .agg(F.max(leader)["digest"].alias("whole"))
+        .agg(F.max(leader)["digest"].alias("target"))
     )
-    wholes = templates.select(F.sha2("template", 256).alias("whole"), F.col("template").alias("completed"))
-    completed = measured(lookup(completions, wholes, ["whole"]))
-    return lookup(shapes.withColumn("digest", F.sha2("template", 256)), completed, ["digest"], "left").select(
-        "shape", F.coalesce("completed", "template").alias("cause"), F.col("completed").isNotNull().alias("cut_off")
+    targets = templates.select(F.sha2("template", 256).alias("target"), F.col("template").alias("frequent"))
+    merged = measured(lookup(merges, targets, ["target"]))
+    return lookup(shapes.withColumn("digest", F.sha2("template", 256)), merged, ["digest"], "left").select(
+        "shape", F.coalesce("frequent", "template").alias("cause"), F.col("frequent").isNotNull().alias("merged")
     )

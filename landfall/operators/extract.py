@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Protocol, TypeVar
 
@@ -38,20 +38,29 @@ class Database(Protocol):
 
 @dataclass(frozen=True)
 class TableOutcome:
-    """What became of one table in a run. ``position`` is its place in its source's list, from 1."""
+    """What became of one table in a run.
+
+    ``row_count`` is the rows that the run wrote, ``schema`` and ``partition_by`` are the table's
+    as readers see it, and ``position`` is its place in its source's list.
+    """
 
     source: Source
     table: str
-    position: int
     status: str
     row_count: int | None = None
     schema: StructType | None = field(default=None, repr=False)
+    partition_by: tuple[str, ...] = ()
+    position: int = 1
 
     @property
     def folder(self) -> str:
         return self.source.folder(self.table)
 
 
+# A way to land one table: ``extract_table``, or an incremental or daily load with its settings bound.
+TableLoad = Callable[[Lake, Database, Source, str, datetime | None], TableOutcome]
+
+
 class ExtractionError(RuntimeError):
     """Some sources did not finish. ``outcomes`` tells what did land, and ``causes`` why not."""
 
@@ -61,21 +70,21 @@ class ExtractionError(RuntimeError):
         self.outcomes = list(outcomes)
 
 
-def extract_table(
-    lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None, position: int = 1
-) -> TableOutcome:
+def extract_table(lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None) -> TableOutcome:
     """Replace the table's folder with a stamped copy. Nothing is cast, filtered or deduplicated."""
-    log.info("  → Extracting table: %s", table)
     folder = source.folder(table)
     require_layout(lake, [folder], partition_column=None)
     rows = stamp(database.read(table), source.name, table, at)
-    row_count = lake.replace(rows, folder)
-    log_written(lake, folder, row_count)
-    return TableOutcome(source, table, position, LANDED, row_count, rows.schema)
+    return TableOutcome(source, table, LANDED, lake.replace(rows, folder), rows.schema)
 
 
 def extract_selected_tables(
-    lake: Lake, database: Database, source: Source, tables: Iterable[str], at: datetime | None = None
+    lake: Lake,
+    database: Database,
+    source: Source,
+    tables: Iterable[str],
+    at: datetime | None = None,
+    load: TableLoad = extract_table,
 ) -> list[TableOutcome]:
     """Land ``tables``, views included, once each and in order.
 
@@ -86,19 +95,23 @@ def extract_selected_tables(
     log_table_list(source, tables)
     outcomes: list[TableOutcome] = []
     for position, table in enumerate(tables, 1):
+        log.info("  → Extracting table: %s", table)
         try:
-            outcomes.append(extract_table(lake, database, source, table, at, position))
+            outcomes.append(replace(load(lake, database, source, table, at), position=position))
         except Exception as error:
             log.error("ERROR %s of %s was not landed: %s", table, source.name, error)
             outcomes += unlanded_outcomes(source, tables, len(outcomes))
             raise ExtractionError({source.name: error}, outcomes) from error
+        log_written(lake, outcomes[-1])
     log_complete(source)
     return outcomes
 
 
-def extract_schema(lake: Lake, database: Database, source: Source, at: datetime | None = None) -> list[TableOutcome]:
+def extract_schema(
+    lake: Lake, database: Database, source: Source, at: datetime | None = None, load: TableLoad = extract_table
+) -> list[TableOutcome]:
     """Land the source's listed tables, or every base table if it lists none."""
-    return extract_selected_tables(lake, database, source, source.tables or database.base_tables(), at)
+    return extract_selected_tables(lake, database, source, source.tables or database.base_tables(), at, load)
 
 
 def extract_sources(
@@ -106,6 +119,7 @@ def extract_sources(
     sources: Sequence[Source],
     connect: Callable[[Source], Database],
     at: datetime | None = None,
+    load: TableLoad = extract_table,
     max_parallel: int = 4,
     retries: int = 1,
 ) -> list[TableOutcome]:
@@ -118,7 +132,7 @@ def extract_sources(
 
     def land(source: Source) -> list[TableOutcome]:
         try:
-            return with_retries(lambda: extract_schema(lake, connect(source), source, at), retries)
+            return with_retries(lambda: extract_schema(lake, connect(source), source, at, load), retries)
         except ExtractionError as error:
             causes.update(error.causes)
             return error.outcomes
@@ -146,7 +160,7 @@ def with_retries(run: Callable[[], Result], retries: int = 1) -> Result:
 def unlanded_outcomes(source: Source, tables: Sequence[str], landed: int) -> list[TableOutcome]:
     """The outcomes of the tables after the first ``landed``: one has failed, the rest are skipped."""
     return [
-        TableOutcome(source, table, position, FAILED if position == landed + 1 else SKIPPED)
+        TableOutcome(source, table, FAILED if position == landed + 1 else SKIPPED, position=position)
         for position, table in enumerate(tables[landed:], landed + 1)
     ]
 
@@ -172,8 +186,8 @@ def log_table_list(source: Source, tables: Sequence[str]) -> None:
     log.info("[%s] Extracting %d table(s): %s", source.name, len(tables), list(tables))
 
 
-def log_written(lake: Lake, folder: str, row_count: int) -> None:
-    log.info("     Written to %s/  (%d rows)", lake.path(folder), row_count)
+def log_written(lake: Lake, outcome: TableOutcome) -> None:
+    log.info("     Written to %s/  (%d rows)", lake.path(outcome.folder), outcome.row_count)
 
 
 def log_complete(source: Source) -> None:

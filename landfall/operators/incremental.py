@@ -18,13 +18,13 @@ from pyspark.sql.types import DataType, IntegerType, IntegralType, StructField,
 from landfall.functions.clock import micros, next_daily_run
 from landfall.functions.columns import column, mapped
 from landfall.functions.lineage import SOURCE_SCHEMA, stamp
-from landfall.operators.extract import Database
+from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import per_source
 from landfall.operators.skew import lookup, measured
 from landfall.runtime import in_parallel
 from landfall.settings import Source
-from landfall.sinks.audit import SourceAudit
+from landfall.sinks.audit import rows_per_source
 from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake, Stage
 
@@ -73,10 +73,10 @@ class BatchedTable:
 
     def read(self, schema: StructType) -> DataFrame:
         """All landed rows: the columns of ``schema``, then the number of their batch."""
-        return self.lake.read_partitioned(self._folders, StructType([*schema, StructField(BATCH, IntegerType())]))
+        return self.lake.read_partitioned(self._folders, _with_batch(schema))
 
     def append_new(self, rows: DataFrame) -> dict[str, int]:
-        """Land the rows whose cursor is above their source's mark; returns how many per source.
+        """Land the rows whose cursor is above their source's mark; returns how many, per source that had any.
 
         A row that becomes visible only after a greater cursor value has landed is never picked
         up; ``missed_by_bookmark`` tells how often that happens.
@@ -118,7 +118,7 @@ class BatchedTable:
         """
         batches = {source: numbers for source, numbers in self._batches().items() if numbers}
         rows = self._scan(batches, schema)
-        expected = _rows_per_source(rows)
+        expected = rows_per_source(rows)
         if not expected:
             return []
 
@@ -129,8 +129,7 @@ class BatchedTable:
         placed = rows.repartitionById(sum(files.values()), mapped(name, first_task, "int") + file_no)
         newest = {source: Bookmark(max(numbers)) for source, numbers in batches.items() if source.name in files}
         with self.lake.staging() as stage:
-            self._stage(stage, placed, newest)
-            if (found := _rows_per_source(stage.read(schema))) != expected:
+            if (found := self._stage(stage, placed, newest)) != expected:
                 raise RuntimeError(f"compaction of {self.table} gave {found} rows instead of {expected}")
             in_parallel(self.lake.spark, stage.replace_siblings, list(stage.staged))
         return [Compaction(s, len(batches[s]), self._batch_folder(s, newest[s].batch)) for s in newest]
@@ -143,16 +142,19 @@ class BatchedTable:
     def _stage(self, stage: Stage, rows: DataFrame, targets: dict[Source, Bookmark]) -> dict[str, int]:
         """Stage each source's rows as its target batch, with a mark that is no lower than the target's."""
         folders = {source: self._batch_folder(source, target.batch) for source, target in targets.items()}
-        audit = SourceAudit(rows, [source.name for source in targets], self._position(rows))
-        filled = stage.write_each(audit.rows, per_source(self.sources, folders.get))
+        staged = stage.read(stage.write_each(rows, per_source(self.sources, folders.get)), rows.schema)
+        totals = staged.groupBy(SOURCE_SCHEMA).agg(
+            F.count(F.lit(1)).alias("rows"), F.max(self._position(rows)).alias("mark")
+        )
+        found = {row[SOURCE_SCHEMA]: row for row in totals.collect()}
 
         def move_bookmark(source: Source) -> None:
-            marks = (targets[source].mark, audit.greatest_cursor(source.name))
+            marks = (targets[source].mark, found[source.name].mark)
             mark = max((mark for mark in marks if mark is not None), default=None)
             stage.annotate(folders[source], _NOTE, {"cursor": self.cursor, "mark": mark})
 
-        in_parallel(self.lake.spark, move_bookmark, [source for source in targets if folders[source] in filled])
-        return {source.name: audit.row_count(source.name) for source in targets}
+        in_parallel(self.lake.spark, move_bookmark, [source for source in targets if source.name in found])
+        return {name: row.rows for name, row in found.items()}
 
     def _batch_folder(self, source: Source, batch: int) -> str:
         return f"{source.folder(self.table)}/{BATCH}={batch}"
@@ -201,11 +203,12 @@ class BatchedTable:
 
 
 def extract_incremental(
-    lake: Lake, database: Database, source: Source, table: str, cursor: str, at: datetime | None = None
-) -> int:
-    """Land a table's rows past its bookmark, and return how many. The database applies the filter."""
+    lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None, *, cursor: str
+) -> TableOutcome:
+    """Land a table's rows past its bookmark as a new batch. The database applies the filter."""
     rows = stamp(database.read(table), source.name, table, at)
-    return BatchedTable(lake, [source], table, cursor).append_new(rows)[source.name]
+    appended = BatchedTable(lake, [source], table, cursor).append_new(rows).get(source.name, 0)
+    return TableOutcome(source, table, LANDED, appended, _with_batch(rows.schema), partition_by=(BATCH,))
 
 
 def missed_by_bookmark(rows: DataFrame, database: str, cursor: str, committed_at: str) -> DataFrame:
@@ -224,5 +227,5 @@ def missed_by_bookmark(rows: DataFrame, database: str, cursor: str, committed_at
     return lookup(rows, measured(marks), [database, "first_run"]).where(F.col(cursor) < F.col("mark"))
 
 
-def _rows_per_source(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy(SOURCE_SCHEMA).count().collect())
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(BATCH, IntegerType())])

@@ -29,7 +29,8 @@ from landfall.operators.extract import (
 from landfall.operators.layout import require_layout
 from landfall.runtime import in_parallel
 from landfall.settings import Source, validate_sources
-from landfall.sinks.audit import SourceAudit
+from landfall.sinks.audit import rows_per_source, source_audit
+from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake
 from landfall.sources.export import DATABASE, Export, base_tables
 
@@ -66,22 +67,27 @@ def land_together(lake: Lake, copies: Mapping[str, DataFrame], sources: Sequence
     A source without rows gets an empty table.
     """
     require_layout(lake, [source.folder(table) for source in sources for table in copies], partition_column=None)
-    audits = {table: SourceAudit(rows, [source.name for source in sources]) for table, rows in copies.items()}
     with lake.staging() as stage:
 
-        def write(table: str) -> None:
+        def write(table: str) -> dict[str, int]:
+            rows, folder_of = copies[table], table_folder(sources, table)
             folders = [source.folder(table) for source in sources]
-            stage.write_each(audits[table].rows, table_folder(sources, table), always=folders)
+            if lake.format is PARQUET:
+                return rows_per_source(stage.read(stage.write_each(rows, folder_of, folders), rows.schema))
+            # CSV files would have to be parsed to be counted, so their rows are counted on the way.
+            audited, counts = source_audit(rows, [source.name for source in sources])
+            stage.write_each(audited, folder_of, folders)
+            return counts()
 
-        in_parallel(lake.spark, write, copies)
+        written = dict(zip(copies, in_parallel(lake.spark, write, copies if sources else [])))
 
     outcomes = [
-        TableOutcome(source, table, position, LANDED, audits[table].row_count(source.name), copies[table].schema)
+        TableOutcome(source, table, LANDED, written[table].get(source.name, 0), rows.schema, position=position)
         for source in sources
-        for position, table in enumerate(copies, 1)
+        for position, (table, rows) in enumerate(copies.items(), 1)
     ]
     for outcome in outcomes:
-        log_written(lake, outcome.folder, outcome.row_count)
+        log_written(lake, outcome)
     return outcomes
 
 

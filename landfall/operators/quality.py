@@ -33,7 +33,7 @@ def land_with_quarantine(
     side = F.when(F.col(REJECTED_FOR).isNull(), "").otherwise(f"{QUARANTINE}/")
     require_layout(lake, good, partition_column=None)
     with lake.staging() as stage:
-        stage.write_each(judged, F.concat(side, table_folder(sources, table)), always=good + bad)
+        stage.write_each(judged, F.concat(side, table_folder(sources, table)), tables=good + bad)
     return lake.read(good, copies.schema), lake.read(bad, judged.schema)
 
 

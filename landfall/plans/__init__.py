@@ -7,11 +7,24 @@ SQL can state a job's result, it does so in a ``.sql`` file of the same name bes
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
 
+def all_jobs() -> dict[str, Callable]:
+    """Every job by name: the public functions of the modules in this package's packages."""
+    jobs = {}
+    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
+        module = importlib.import_module(found.name)
+        if module.__package__ != __name__:
+            functions = inspect.getmembers(module, inspect.isfunction)
+            jobs |= {name: job for name, job in functions if job.__module__ == found.name and name[0] != "_"}
+    return jobs
+
+
 def equivalent_sql(job: Callable) -> str | None:
     """The DuckDB query that states what ``job`` returns, over views named like the export's tables."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

@@ -12,16 +12,27 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One open file per source lets a task fan its rows out without sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "40",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk, Hadoop starts a process for every checksum file and for every rename through
+# its newer interface. These settings avoid both.
+LOCAL_DEFAULTS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Listing local folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(
     app_name: str = "landfall", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

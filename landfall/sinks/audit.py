@@ -1,10 +1,10 @@
-"""Measures taken while rows are written, so that reporting never reads the source again."""
+"""Counting rows while they are written, so that reporting never reads the source again."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landfall.functions.lineage import SOURCE_SCHEMA
@@ -16,31 +16,17 @@ def row_count_audit(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count(F.lit(1)).alias("row_count")), observation
 
 
-class SourceAudit:
-    """Row count, and optionally greatest cursor value, per source of a stamped table.
-
-    Write ``audit.rows``; then ask for the measures.
-    """
+def source_audit(stamped: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """``stamped`` with a counter per source attached, and a function that reads them after a write."""
+    observation = Observation()
+    counters = [F.count_if(F.col(SOURCE_SCHEMA) == name).alias(str(slot)) for slot, name in enumerate(names)]
 
-    def __init__(self, rows: DataFrame, names: Sequence[str], cursor: Column | None = None):
-        self._slots = {name: slot for slot, name in enumerate(names)}
-        self._observation = Observation()
-        self._measured: dict | None = None
-        measures = []
-        for name, slot in self._slots.items():
-            belongs = F.col(SOURCE_SCHEMA) == name
-            measures.append(F.count_if(belongs).alias(f"rows_{slot}"))
-            if cursor is not None:
-                measures.append(F.max(F.when(belongs, cursor)).alias(f"cursor_{slot}"))
-        self.rows = rows.observe(self._observation, *measures) if measures else rows
+    def counts() -> dict[str, int]:
+        return {names[int(slot)]: rows for slot, rows in observation.get.items()}
 
-    def row_count(self, name: str) -> int:
-        return self._measure("rows", name)
+    return stamped.observe(observation, *counters), counts
 
-    def greatest_cursor(self, name: str) -> int | None:
-        return self._measure("cursor", name)
 
-    def _measure(self, kind: str, name: str) -> int | None:
-        if self._measured is None:
-            self._measured = self._observation.get
-        return self._measured[f"{kind}_{self._slots[name]}"]
+def rows_per_source(stamped: DataFrame) -> dict[str, int]:
+    """Count stored rows per source. In Parquet that reads only one constant column of each file."""
+    return dict(stamped.groupBy(SOURCE_SCHEMA).count().collect())

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from landfall.functions.columns import quoted
 from landfall.settings import Source
+from landfall.sinks.formats import literal_path
 from landfall.sinks.lake import HOUSEKEEPING, Lake
 
 
@@ -57,14 +58,16 @@ class SourceCatalog:
                 raise ValueError(f"{name} exists and is not an external table")
             self._spark.sql(f"DROP TABLE {name}")
 
-        file_format = self._lake.format
+        file_format, location = self._lake.format, self._lake.path(folder)
+        options = dict(file_format.read_options)
+        if literal_path(location) != location:
+            options["__globPaths__"] = "false"
         clauses = [f"CREATE TABLE {name} ({', '.join(map(_definition, schema))}) USING {file_format.name}"]
-        if file_format.read_options:
-            options = (f"{key} {_literal(value)}" for key, value in file_format.read_options.items())
-            clauses.append(f"OPTIONS ({', '.join(options)})")
+        if options:
+            clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        self._spark.sql(" ".join([*clauses, f"LOCATION {_literal(self._lake.path(folder))}"]))
+        self._spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
         if partition_by and self._lake.exists(folder):
             catalog.recoverPartitions(name)
 

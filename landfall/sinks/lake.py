@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
@@ -59,7 +59,7 @@ class Lake:
 
     def data_files(self, folder: str) -> list[str]:
         path = self.path(folder)
-        return [f"{path}/{name}" for name in self.storage.names(path) if not name.startswith(("_", "."))]
+        return [f"{path}/{name}" for name in self.storage.names(path) if name.startswith("part-")]
 
     def note(self, folder: str, name: str) -> dict | None:
         """What ``Stage.annotate`` stored with ``folder``, if anything."""
@@ -111,8 +111,8 @@ class Lake:
         """Undo the last change of ``folder``: its newest retired copy and the current one trade places."""
         for archive in reversed(self.storage.names(self.path(RETIRED))):
             retired = f"{RETIRED}/{archive}/{folder}"
-            # The marker tells a whole copy from the mere parent of a retired partition.
-            if self.exists(f"{retired}/_SUCCESS"):
+            # A folder with neither is merely the parent of a retired partition.
+            if self.exists(f"{retired}/_SUCCESS") or self.data_files(retired):
                 self._publish(folder, self.path(retired), self._new_archive())
                 return
         raise FileNotFoundError(f"{folder} has no retired copy")
@@ -171,16 +171,17 @@ class Stage:
         self,
         rows: DataFrame,
         folder: Column,
-        always: Iterable[str] = (),
+        tables: Collection[str] = (),
         omit: Iterable[str] = (),
         rebalance: bool = False,
     ) -> list[str]:
         """Stage every row for the folder that the expression names; returns the folders that got rows.
 
-        A folder in ``always`` that gets no row is staged as an empty table with its columns.
-        ``omit`` names columns that only served to find the folder. This is one pass without a
-        shuffle, unless ``rebalance`` asks to gather small folders and split large ones first,
-        which is worthwhile when every task would otherwise write to hundreds of folders.
+        The folders in ``tables`` become complete tables: they get a success marker and, if no row
+        names them, an empty file with the columns. ``omit`` names columns that only served to
+        find the folder. This is one pass without a shuffle, unless ``rebalance`` asks to gather
+        small folders and split large ones first, which is worthwhile when every task would
+        otherwise write to hundreds of folders.
         """
         storage = self._lake.storage
         rows = rows.withColumn(_FOLDER, folder).drop(*omit)
@@ -188,22 +189,24 @@ class Stage:
         prefix = f"{_FOLDER}="
         names = [name for name in storage.names(path) if name.startswith(prefix)]
         filled = {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
-        in_parallel(rows.sparkSession, lambda part: storage.write_text(f"{part}/_SUCCESS", ""), filled.values())
         for target, part in filled.items():
             self._add(target, part)
 
-        empty = [target for target in always if target not in filled]
-        if empty:
-            template = self._written(rows.drop(_FOLDER).limit(0), ())
-            for target in empty:
-                self._add(target, self._new_path())
-                storage.copy(template, self.staged[target])
+        empty_table = self._written(rows.drop(_FOLDER).limit(0), ()) if set(tables) - set(filled) else None
+
+        def complete(table: str) -> None:
+            if table in filled:
+                storage.write_text(f"{filled[table]}/_SUCCESS", "")
+            else:
+                self._add(table, self._new_path())
+                storage.copy(empty_table, self.staged[table])
+
+        in_parallel(rows.sparkSession, complete, tables)
         return list(filled)
 
-    def read(self, schema: StructType) -> DataFrame:
-        """Everything staged so far, to check it before it is published."""
-        lake = self._lake
-        return lake.format.read(lake.spark, list(self.staged.values()), schema, recursiveFileLookup="true")
+    def read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """What is staged for ``folders``, to measure or check it before it is published."""
+        return self._lake.format.read(self._lake.spark, [self.staged[folder] for folder in folders], schema)
 
     def annotate(self, folder: str, name: str, content: dict) -> None:
         """Store a note inside a staged folder, so that both are published by the same rename."""
