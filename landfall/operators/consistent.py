@@ -10,15 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
+from landfall.operators.extract import TableOutcome
+from landfall.operators.pooled import land_together, source_copies
 from landfall.operators.skew import latest, lookup
 from landfall.runtime import in_parallel
 from landfall.scratch import materialize
+from landfall.settings import Source
+from landfall.sinks.lake import Lake
 from landfall.sources.jdbc import JdbcDatabase
 
 CHANGE_ID = "change_id"
@@ -90,6 +95,20 @@ def copy_as_of_one_moment(
     return ConsistentCopy(end, dict(zip(keys, in_parallel(spark, repaired, keys))))
 
 
+def land_as_of_one_moment(
+    lake: Lake,
+    sources: Sequence[Source],
+    read: Callable[[str], DataFrame],
+    journal: Journal,
+    keys: Mapping[str, Sequence[str] | None],
+    at: datetime | None = None,
+) -> list[TableOutcome]:
+    """Land a ``copy_as_of_one_moment`` of pooled tables. No table is published until all are written."""
+    tables = copy_as_of_one_moment(read, journal, keys).tables
+    stamped = {table: source_copies(rows, sources, table, at) for table, rows in tables.items()}
+    return land_together(lake, stamped, sources)
+
+
 def roll_forward(rows: DataFrame, changes: DataFrame, keys: Sequence[str] | None) -> DataFrame:
     """Replace whatever ``rows`` hold of each changed key by that key's last state.
 

@@ -110,8 +110,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _split(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    records = lookup(spread(lines), headers, ["file_path"]).where(F.col("line_no") != F.col("header_no"))
-    return records.withColumn("fields", raw_fields(F.col("line_text")))
+    headed = lookup(spread(lines), headers, ["file_path"], skewed_like=lines)
+    return headed.where(F.col("line_no") != F.col("header_no")).withColumn("fields", raw_fields(F.col("line_text")))
 
 
 def _fits_header() -> Column:

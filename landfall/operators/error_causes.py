@@ -44,7 +44,7 @@ def error_causes(log: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per cause and job that it hit, with the cause's totals and one of its messages as an example."""
     errors = log.where(is_error(F.col("message"))).distinct()
     incidents = materialize(
-        lookup(errors, runs.select("run_id", "job_name"), ["run_id"], "left")
+        lookup(errors, runs.select("run_id", "job_name"), ["run_id"], "left", skewed_like=log)
         .groupBy(message_shape(F.col("message")).alias("shape"), "job_name")
         .agg(
             F.count(F.lit(1)).alias("errors"),

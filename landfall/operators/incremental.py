@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, IntegralType, StructField, StructType, TimestampType
 
 from landfall.functions.clock import micros, next_daily_run
-from landfall.functions.columns import column, mapped
+from landfall.functions.columns import column, mapped, money_total
 from landfall.functions.lineage import SOURCE_SCHEMA, stamp
 from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
@@ -134,6 +134,22 @@ class BatchedTable:
             in_parallel(self.lake.spark, stage.replace_siblings, list(stage.staged))
         return [Compaction(s, len(batches[s]), self._batch_folder(s, newest[s].batch)) for s in newest]
 
+    def describe(self, compactions: Sequence[Compaction], schema: StructType, control: str) -> DataFrame:
+        """Per compacted source: its batches before, and the rows, ``control`` total, mark and files it has now."""
+        batch_counts = {compaction.source: compaction.batch_count for compaction in compactions}
+        return (
+            self.lake.read([compaction.folder for compaction in compactions], schema)
+            .groupBy(SOURCE_SCHEMA)
+            .agg(
+                per_source(self.sources, batch_counts.get, "bigint").alias("batch_count"),
+                F.count(F.lit(1)).alias("row_count"),
+                money_total(control).alias(f"{control}_sum"),
+                F.max(column(self.cursor)).alias("mark"),
+                F.count_distinct("_metadata.file_path").alias("file_count"),
+            )
+            .withColumnRenamed(SOURCE_SCHEMA, "source_schema")
+        )
+
     def _append(self, rows: DataFrame, bookmarks: dict[Source, Bookmark]) -> dict[str, int]:
         following = {source: Bookmark((last.batch or 0) + 1, last.mark) for source, last in bookmarks.items()}
         with self.lake.staging() as stage:

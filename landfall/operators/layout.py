@@ -21,11 +21,11 @@ def require_layout(lake: Lake, folders: Iterable[str], partition_column: str | N
 
     def check(folder: str) -> None:
         lake.recover(folder)
-        for name in lake.storage.names(lake.path(folder)):
-            column = name.partition("=")[0] if "=" in name else None
-            hidden = name.startswith(".") or (name.startswith("_") and column is None)
-            if not hidden and column != partition_column:
-                expected = f"partitions of {partition_column}" if partition_column else "plain files"
-                raise LayoutError(f"{folder} should hold {expected}, but holds {name}")
+        path, count = lake.path(folder), lake.storage.count
+        if partition_column is None:
+            if count(path, "*=*"):
+                raise LayoutError(f"{folder} should hold plain files, but it is partitioned")
+        elif count(path, "{*=*,part-*}") != count(path, f"{partition_column}=*"):
+            raise LayoutError(f"{folder} should hold nothing but partitions of {partition_column}")
 
     in_parallel(lake.spark, check, folders)

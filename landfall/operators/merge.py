@@ -13,13 +13,15 @@ from landfall.functions.columns import column, record
 from landfall.functions.lineage import EXTRACTION_TS
 from landfall.operators.layout import require_layout
 from landfall.operators.skew import latest
-from landfall.runtime import task_count
+from landfall.runtime import BYTES_PER_TASK, input_bytes, task_count
 from landfall.sinks.lake import Lake
 
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
+MAX_BUCKETS = 4096
 
 _BUCKET = "_bucket"
+_FILE = "_file"
 _TOMBSTONE = "_tombstone"
 _NOTE = "keyed"
 
@@ -47,14 +49,14 @@ class KeyedTable:
     def create(
         cls, lake: Lake, folder: str, rows: DataFrame, keys: Sequence[str], buckets: int | None = None
     ) -> KeyedTable:
-        """Store ``rows`` as the table's starting state, by default in folders of one task each."""
+        """Store ``rows`` as the table's starting state, by default in as many folders as it has tasks."""
         require_layout(lake, [folder], _BUCKET)
-        buckets = buckets or task_count(rows)
+        buckets = buckets or min(task_count(rows), MAX_BUCKETS)
         stored = rows.withColumns({LAST_CHANGE: F.lit(None).cast("bigint"), _TOMBSTONE: F.lit(False)})
+        layout = {"keys": list(keys), "buckets": buckets, "schema": stored.schema.jsonValue()}
         with lake.staging() as stage:
-            placed = stored.withColumn(_BUCKET, _bucket(keys, buckets)).repartitionById(buckets, _BUCKET)
-            stage.write(placed, folder, partition_by=(_BUCKET,))
-            stage.annotate(folder, _NOTE, {"keys": list(keys), "buckets": buckets, "schema": stored.schema.jsonValue()})
+            stage.write(_by_file(stored, keys, buckets, buckets).drop(_FILE), folder, partition_by=(_BUCKET,))
+            stage.annotate(folder, _NOTE, layout)
         return cls(lake, folder)
 
     def read(self) -> DataFrame:
@@ -65,20 +67,20 @@ class KeyedTable:
         """Apply ``journal``: per key, the greatest change id decides. The op ``D`` deletes; others upsert."""
         changes = journal.withColumns({LAST_CHANGE: F.col(change_id), _TOMBSTONE: F.col(op).eqNullSafe("D")})
         changes = changes.select([column(field.name).cast(field.dataType) for field in self._schema])
-        bucket = _bucket(self.keys, self.buckets)
+        touched = [str(row[0]) for row in changes.select(_slot(self.keys, self.buckets)).distinct().collect()]
+        if not touched:
+            return
 
         self.lake.recover(self.folder)
         existing = self.lake.partitions(self.folder, _BUCKET)
-        touched = [str(row[0]) for row in changes.select(bucket).distinct().collect()]
-        if not touched:
-            return
         stored = self._stored([existing[number] for number in touched if number in existing])
-        # Reducing the journal first keeps a much-changed key from crowding its folder's task.
-        candidates = stored.unionByName(latest(changes, self.keys, [LAST_CHANGE])).withColumn(_BUCKET, bucket)
-        merged = latest(candidates.repartitionById(self.buckets, _BUCKET), [_BUCKET, *self.keys], [LAST_CHANGE])
+        # Reducing the journal first keeps a much-changed key from crowding its file's task.
+        candidates = stored.unionByName(latest(changes, self.keys, [LAST_CHANGE]))
+        placed = _by_file(candidates, self.keys, self.buckets, len(touched))
+        merged = latest(placed, [_FILE, *self.keys], [LAST_CHANGE])
         with self.lake.staging() as stage:
             folder = F.concat(F.lit(f"{self.folder}/{_BUCKET}="), F.col(_BUCKET).cast("string"))
-            stage.write_each(merged, folder, omit=[_BUCKET])
+            stage.write_each(merged, folder, omit=[_BUCKET, _FILE])
 
     def _stored(self, folders: Sequence[str]) -> DataFrame:
         return self.lake.read(folders, self._schema, recursiveFileLookup="true")
@@ -103,5 +105,11 @@ def merge_full_read(landed: DataFrame, read: DataFrame, keys: Sequence[str], at:
     )
 
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*map(column, keys)), F.lit(buckets)).cast("int")
+def _slot(keys: Sequence[str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*map(column, keys)), F.lit(slots)).cast("int")
+
+
+def _by_file(rows: DataFrame, keys: Sequence[str], buckets: int, occupied: int) -> DataFrame:
+    """One task per file to write. As the table grows, each of the ``occupied`` buckets gets more files."""
+    files = buckets * (1 + input_bytes(rows) // occupied // BYTES_PER_TASK)
+    return rows.withColumns({_BUCKET: _slot(keys, buckets), _FILE: _slot(keys, files)}).repartitionById(files, _FILE)

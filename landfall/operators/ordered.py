@@ -64,7 +64,8 @@ class OrderedGroups:
     def preceding(self, rows: DataFrame, name: str, value: str, count: int) -> DataFrame:
         """Add ``name``: an array of ``value``, never null, in the up to ``count`` rows before this one."""
         rows = self._with_blocks(rows)
-        local = rows.withColumn(name, F.collect_list(value).over(self._in_block().rowsBetween(-count, -1)))
+        lags = (F.lag(value, distance).over(self._in_block()) for distance in range(count, 0, -1))
+        local = rows.withColumn(name, F.array_compact(F.array(*lags)))
         if not self.hot:
             return local.drop(_BLOCK)
 

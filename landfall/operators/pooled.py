@@ -16,8 +16,8 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import mapped
-from landfall.functions.lineage import SOURCE_SCHEMA, stamp
+from landfall.functions.columns import mapped, money_total
+from landfall.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, stamp
 from landfall.operators.extract import (
     LANDED,
     TableOutcome,
@@ -27,7 +27,7 @@ from landfall.operators.extract import (
     unlanded_outcomes,
 )
 from landfall.operators.layout import require_layout
-from landfall.runtime import in_parallel
+from landfall.runtime import in_parallel, report_frame, union_all
 from landfall.settings import Source, validate_sources
 from landfall.sinks.audit import rows_per_source, source_audit
 from landfall.sinks.formats import PARQUET
@@ -105,6 +105,40 @@ def land_pooled(
     return lake.read([outcome.folder for outcome in outcomes], copies.schema)
 
 
+def land_in_order(
+    lake: Lake, pooled: Mapping[str, DataFrame], sources: Sequence[Source], at: datetime | None = None
+) -> list[TableOutcome]:
+    """Land pooled tables one after another. After a failure, earlier ones are new and the others untouched."""
+    return [
+        replace(outcome, position=position)
+        for position, (table, rows) in enumerate(pooled.items(), 1)
+        for outcome in land_copies(lake, source_copies(rows, sources, table, at), sources, table)
+    ]
+
+
+def folder_contents(lake: Lake, sources: Sequence[Source], controls: Mapping[str, str | None]) -> DataFrame:
+    """What each source's folders hold now: ``row_count``, the oldest ``extraction_ts`` and a ``control_total``.
+
+    ``controls`` names the tables, each with the amount column to total, or None.
+    """
+    names = ["source_schema", "source_table"]
+    folders = report_frame(
+        lake.spark,
+        [(source.name, table, f"{source.folder(table)}/") for source in sources for table in controls],
+        "source_schema string, source_table string, path string",
+    )
+
+    def measure(table: str) -> DataFrame:
+        rows = lake.read([source.folder(table) for source in sources])
+        return rows.groupBy(F.col(SOURCE_SCHEMA).alias("source_schema"), F.lit(table).alias("source_table")).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.min(EXTRACTION_TS).alias("extraction_ts"),
+            money_total(controls[table] or F.lit(None)).alias("control_total"),
+        )
+
+    return folders.join(union_all(in_parallel(lake.spark, measure, controls)), names, "left").fillna({"row_count": 0})
+
+
 def extract_pooled_sources(
     lake: Lake, export: Export, sources: Sequence[Source], exported: Collection[str], at: datetime | None = None
 ) -> list[TableOutcome]:

@@ -42,7 +42,7 @@ def run_manifest(log: DataFrame, runs: DataFrame) -> DataFrame:
             F.max_by("logged_at", last_line).alias("written_at"),
         )
     )
-    return lookup(landed, runs.select("run_id", "job_name", "run_state"), ["run_id"], "left")
+    return lookup(landed, runs.select("run_id", "job_name", "run_state"), ["run_id"], "left", skewed_like=log)
 
 
 def unlanded_tables(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def unlanded_tables(log: DataFrame, runs: DataFrame) -> DataFrame:
         .where(F.col("announced") & ~F.col("written"))
         .select("run_id", "source_table", "started")
     )
-    return lookup(missing, runs.select("run_id", "run_state"), ["run_id"], "left")
+    return lookup(missing, runs.select("run_id", "run_state"), ["run_id"], "left", skewed_like=log)
 
 
 def freshness(log: DataFrame, stale_after: timedelta = DAY + RUN_LIMIT) -> DataFrame:

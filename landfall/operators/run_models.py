@@ -85,6 +85,6 @@ def _shrunken_means(
     for names, weight in levels:
         groups = measured(cells.groupBy(*names).agg(total.alias("_sum"), count.alias("_runs")))
         moved = (F.col("_sum") + weight * F.col("estimate")) / (F.col("_runs") + weight)
-        estimated = lookup(estimated, groups, names, "left").withColumn("estimate", F.coalesce(moved, "estimate"))
-        estimated = estimated.drop("_sum", "_runs")
+        with_group = lookup(estimated, groups, names, "left", skewed_like=described)
+        estimated = with_group.withColumn("estimate", F.coalesce(moved, "estimate")).drop("_sum", "_runs")
     return estimated

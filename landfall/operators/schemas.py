@@ -32,7 +32,7 @@ def drift(columns: DataFrame) -> DataFrame:
     flags = whole_tables.select(*capture, "table_name", F.lit(True).alias("whole_table"))
 
     old, new = F.col(BEFORE), F.col(AFTER)
-    return lookup(changes, flags, [*capture, "table_name"], "left").select(
+    return lookup(changes, flags, [*capture, "table_name"], "left", skewed_like=columns).select(
         *capture,
         *_COLUMN,
         F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("altered").alias("change"),

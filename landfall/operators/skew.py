@@ -60,16 +60,23 @@ def piece_count(rows: DataFrame) -> int:
     return min(4 * task_count(rows), MAX_PIECES)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to ``dimension``; ``how`` is inner or any left join.
 
     A dimension within the session's broadcast threshold is left to Spark to broadcast. Beyond
     it, the facts of each hot key are dealt out to several tasks, and only those keys' dimension
     rows are repeated. The salt is a hash of the row, so a task that is run again deals alike;
-    facts that are exact copies of each other should be aggregated first.
+    facts that are exact copies of each other should be aggregated first. If the facts are costly
+    to compute, name their input as ``skewed_like``, and hot keys are looked for there.
     """
     keys = list(keys)
-    hot = None if fits_broadcast(dimension) else HotKeys.find(facts, keys)
+    hot = None if fits_broadcast(dimension) else HotKeys.find(skewed_like or facts, keys)
     if not hot:
         return facts.join(dimension, keys, how)
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):

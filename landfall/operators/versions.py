@@ -112,7 +112,7 @@ class FullReads:
         caught = position.isNotNull() & (F.col("mark").isNull() | (position > F.col("mark")))
         tallies = {"caught_rows": caught, "missed_rows": ~deleted & ~caught, "deleted_rows": deleted}
         counts = (
-            lookup(self.changes(), marks, self._read)
+            lookup(self.changes(), marks, self._read, skewed_like=self.rows)
             .groupBy(self._read)
             .agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))
         )
@@ -137,7 +137,8 @@ class FullReads:
             .agg(F.collect_list(self.read_at).alias("_reads"))
         )
         read_at = F.array_max(F.filter("_reads", lambda at: at <= F.col(event_time)))
-        timed = lookup(dated, measured(current), by_day, "left").select(*events.columns, read_at.alias(self.read_at))
+        with_reads = lookup(dated, measured(current), by_day, "left")
+        timed = with_reads.select(*events.columns, read_at.alias(self.read_at))
         states = self.rows.withColumn("found", F.lit(True))
         return lookup(timed, states, [*self._read, *self.keys], "left").fillna({"found": False})
 

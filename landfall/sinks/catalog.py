@@ -11,8 +11,8 @@ from pyspark.sql.types import StructField, StructType
 
 from landfall.functions.columns import quoted
 from landfall.settings import Source
-from landfall.sinks.formats import literal_path
 from landfall.sinks.lake import HOUSEKEEPING, Lake
+from landfall.sinks.storage import literal_path
 
 
 def catalog_name(*parts: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -11,16 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from landfall.functions.columns import column
+from landfall.sinks.storage import literal_path
 
 # Characters that CSV readers treat specially even inside quotes. The escape sign comes first.
 _TEXT_ESCAPES = {"%": "%25", "\\": "%5C", "\r": "%0D", "\n": "%0A", "\0": "%00", "\ufeff": "%EF%BB%BF"}
 
 
-def literal_path(path: str) -> str:
-    """``path`` as Spark's readers need it, since they take every path for a glob pattern."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
-
-
 @dataclass(frozen=True)
 class FileFormat:
     name: str

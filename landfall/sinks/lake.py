@@ -53,13 +53,12 @@ class Lake:
 
     def partitions(self, folder: str, column: str) -> dict[str, str]:
         """The ``column=value`` folders directly inside ``folder``, by the text of their value."""
-        names = self.storage.names(self.path(folder))
-        prefix = f"{column}="
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+        names = self.storage.names(self.path(folder), f"{column}=*")
+        return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
 
     def data_files(self, folder: str) -> list[str]:
         path = self.path(folder)
-        return [f"{path}/{name}" for name in self.storage.names(path) if name.startswith("part-")]
+        return [f"{path}/{name}" for name in self.storage.names(path, "part-*")]
 
     def note(self, folder: str, name: str) -> dict | None:
         """What ``Stage.annotate`` stored with ``folder``, if anything."""
@@ -123,9 +122,8 @@ class Lake:
         A writer calls this before it relies on what the folder holds.
         """
         self._settle(folder)
-        for name in self.storage.names(self.path(folder)):
-            if name.startswith(_ASIDE):
-                self._settle(f"{folder}/{name.removeprefix(_ASIDE)}")
+        for name in self.storage.names(self.path(folder), f"{_ASIDE}*"):
+            self._settle(f"{folder}/{name.removeprefix(_ASIDE)}")
 
     def _settle(self, folder: str) -> None:
         aside = self._aside(folder)
@@ -186,9 +184,8 @@ class Stage:
         storage = self._lake.storage
         rows = rows.withColumn(_FOLDER, folder).drop(*omit)
         path = self._written(rows.hint("rebalance", _FOLDER) if rebalance else rows, (_FOLDER,))
-        prefix = f"{_FOLDER}="
-        names = [name for name in storage.names(path) if name.startswith(prefix)]
-        filled = {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
+        names = storage.names(path, f"{_FOLDER}=*")
+        filled = {unquote(name.removeprefix(f"{_FOLDER}=")): f"{path}/{name}" for name in names}
         for target, part in filled.items():
             self._add(target, part)
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` for where a glob pattern is expected, as it is by all of Spark's readers."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Storage:
     """The file system that holds ``uri``."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(uri).getFileSystem(self._settings)
 
@@ -22,11 +30,19 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self._files.getFileStatus(self._path(path)).isDirectory()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names directly inside ``folder``; none if it does not exist."""
-        if not self.exists(folder):
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names directly inside ``folder`` that match a glob; none if it does not exist."""
+        matches = self._matches(folder, pattern)
+        if not matches:
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
+        # As one text, since each entry of a JVM array would take calls of its own to fetch.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = self._class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
+
+    def count(self, folder: str, pattern: str) -> int:
+        """How many ``names`` there are, without fetching them."""
+        return len(self._matches(folder, pattern) or ())
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
@@ -40,7 +56,7 @@ class Storage:
 
     def copy(self, source: str, target: str) -> None:
         """Copy a small file or folder."""
-        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        file_util = self._class("org.apache.hadoop.fs.FileUtil")
         files = self._files
         if not file_util.copy(files, self._path(source), files, self._path(target), False, self._settings):
             raise OSError(f"could not copy {source} to {target}")
@@ -65,11 +81,17 @@ class Storage:
         """The first line of a text file of any size."""
         stream = self._files.open(self._path(path))
         try:
-            characters = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            return getattr(self._jvm, "java.io.BufferedReader")(characters).readLine()
+            characters = self._class("java.io.InputStreamReader")(stream, "UTF-8")
+            return self._class("java.io.BufferedReader")(characters).readLine()
         finally:
             stream.close()
 
+    def _matches(self, folder: str, pattern: str) -> JavaArray | None:
+        return self._files.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)
+
 
 class TemporaryFolder(Storage):
     """A new, uniquely named folder. It is the only kind of path that this library deletes."""

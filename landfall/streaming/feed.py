@@ -9,13 +9,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from landfall.runtime import BYTES_PER_TASK, input_bytes, session_settings, task_count
-from landfall.sinks.formats import PARQUET, literal_path
+from landfall.runtime import input_bytes, session_settings, task_count
+from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake
-from landfall.sinks.storage import Storage
+from landfall.sinks.storage import Storage, literal_path
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MAX_FIRST_FILES = 64
+_LEAST_PIECE_BYTES = 1024**2
 _PIECES = "_feeds"
 
 
@@ -32,7 +33,8 @@ class TableFeed:
         if not Storage(lake.spark, path).is_folder(path):
             pieces = f"{_PIECES}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
             if not lake.exists(pieces):
-                lake.store(table.repartition(max(batches, input_bytes(table) // BYTES_PER_TASK)), pieces)
+                per_batch = min(task_count(table), 1 + input_bytes(table) // batches // _LEAST_PIECE_BYTES)
+                lake.store(table.repartition(batches * per_batch), pieces)
             path, table = lake.path(pieces), lake.read(pieces, table.schema)
         files = sorted(table.inputFiles())
         self._spark = lake.spark

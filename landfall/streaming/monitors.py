@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from landfall.functions.clock import HOUR, RUN_LIMIT, elapsed, hour_start, micros
 from landfall.functions.columns import floor_div, money_total
 from landfall.functions.log_lines import is_done, is_error, is_write, started_table, write_facts
-from landfall.operators.skew import lookup
+from landfall.operators.skew import latest, lookup, measured
 from landfall.sinks.lake import Lake
 from landfall.streaming.tables import StreamTable
 
@@ -80,7 +80,8 @@ def track_table_durations(log: DataFrame, durations: StreamTable) -> DataFrame:
         span = runs.get
         # Run ids rise over time, so this filter lets Parquet skip the files of old batches.
         known = seen.read_recorded(lake, batch.schema).where(F.col("run_id").between(span["low"], span["high"]))
-        touched = lookup(known.select(batch.columns).distinct(), arrived.select(_COPY).distinct(), _COPY, "left_semi")
+        mentioned = measured(arrived.select(_COPY).distinct())
+        touched = lookup(known.select(batch.columns).distinct(), mentioned, _COPY, "left_semi", skewed_like=known)
         durations.record_batch(lake, pair_lines(touched), batch_id)
 
     durations.for_each_batch(start_and_write_lines(log), pair_batch)
@@ -106,37 +107,39 @@ def pair_lines(lines: DataFrame, limit: timedelta = RUN_LIMIT) -> DataFrame:
     Joining starts to writes would be quadratic for a table that a run names very often, and
     times need not rise with line numbers. Two facts turn the search into running maxima:
 
-    * A start precedes a write exactly if, at the highest bit where their line numbers differ, it
-      has 0 and the write 1. So the two meet in the group of that bit and the bits above it.
-    * With time cut into slots of ``limit``, a start is in time if it is earlier in the write's
-      slot, or at a later offset in the slot before.
-    """
-    line_no, is_start = F.col("line_no"), F.col("row_count").isNull()
-    # Flipping the sign bit makes the order of the bits the order of the numbers.
-    bits = line_no.bitwiseXOR(F.lit(-(2**63)))
-    differing = F.length(F.bin(F.min(line_no).bitwiseXOR(F.max(line_no))))
-    spans = lines.groupBy(_COPY).agg(differing.alias("_bits"))
-    upper_bits = F.call_function("shiftrightunsigned", bits, F.col("_bit"))
+    * With time cut into slots of ``limit``, a start is in time if it has an earlier offset in the
+      write's slot, or a later offset in the slot before. Each case is searched on its own.
+    * A start precedes a write exactly if, at the highest bit where their ranks differ, it has 0
+      and the write 1. So the two meet in the group of that bit and the bits above it.
 
+    A slot with n lines of a table costs n log n, and the usual two lines need a single bit.
+    """
+    is_start = F.col("row_count").isNull()
     time, slot_length = F.unix_micros("logged_at"), micros(limit)
     slot, offset = floor_div(time, slot_length), F.pmod(time, F.lit(slot_length))
 
-    def view(name: str, write_slot: Column, order: Column) -> Column:
-        return F.struct(F.lit(name).alias("_view"), write_slot.alias("_slot"), order.alias("_order"))
+    def case(name: str, write_slot: Column, order: Column) -> Column:
+        return F.struct(F.lit(name).alias("_case"), write_slot.alias("_slot"), order.alias("_order"))
+
+    cases = F.array(case("same", slot, offset), case("before", slot + is_start.cast("int"), -offset))
+    search = [*_COPY, "_case", "_slot"]
+    in_line_order = Window.partitionBy(*search).orderBy("line_no")
+    whole = in_line_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = lines.select("*", F.inline(cases)).withColumns(
+        {"_rank": F.row_number().over(in_line_order) - 1, "_last_rank": F.count(F.lit(1)).over(whole) - 1}
+    )
 
-    views = F.array(view("same", slot, offset), view("before", slot + is_start.cast("int"), -offset))
-    meeting = Window.partitionBy(*_COPY, "_bit", F.shiftrightunsigned(upper_bits, 1), "_view", "_slot")
-    so_far = meeting.orderBy("_order", is_start.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    upper_bits = F.call_function("shiftright", F.col("_rank"), F.col("_bit"))
+    meeting = Window.partitionBy(*search, "_bit", F.shiftright(upper_bits, 1)).orderBy("_order", is_start.desc())
+    nearest = F.max(F.when(is_start, F.struct("line_no", "logged_at")))
     start = F.col("_start")
     return (
-        lookup(lines, spans, _COPY)
-        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
+        ranked.where(F.col("_last_rank") > 0)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("_last_rank")) - 1)))
         .where((upper_bits.bitwiseAND(1) == 0) == is_start)
-        .select("*", F.inline(views))
-        .withColumn("_start", F.max(F.when(is_start, F.struct("line_no", "logged_at"))).over(so_far))
+        .withColumn("_start", nearest.over(meeting.rowsBetween(Window.unboundedPreceding, 0)))
         .where(~is_start & start.isNotNull())
-        .groupBy(*_COPY, "line_no", "logged_at", "row_count")
-        .agg(F.max(start).alias("_start"))
+        .transform(latest, [*_COPY, "line_no"], ["_start"])
         .select(
             "run_id",
             "line_no",
