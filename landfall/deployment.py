@@ -41,7 +41,7 @@ class SourceSettings:
     cursors: Mapping[str, str] = field(default_factory=dict)
     keep_daily: Sequence[str] = ()
     split_columns: Mapping[str, str] = field(default_factory=dict)
-    max_connections: int = 8
+    max_ranges: int = 8
     jdbc_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -60,7 +60,7 @@ class SourceSettings:
             connection = Connection(self.url, self.db_name, credentials, self.jdbc_options)
         else:
             connection = Connection.mysql(self.db_host, self.db_port, self.db_name, credentials, **self.jdbc_options)
-        return JdbcDatabase(spark, connection, self.split_columns, self.max_connections)
+        return JdbcDatabase(spark, connection, self.split_columns, self.max_ranges)
 
 
 @dataclass(frozen=True)
@@ -73,6 +73,7 @@ class Deployment:
     landing_bucket: str = "dev-landing"
     output_format: str = "parquet"
     max_parallel: int = 4
+    tables_in_flight: int = 4
     max_retries: int = 1
 
     def __post_init__(self) -> None:
@@ -100,10 +101,14 @@ class Deployment:
             settings = settings_of[source]
             if table in settings.cursors:
                 return extract_incremental(lake, database, source, table, at, cursor=settings.cursors[table])
-            return (daily_snapshot if table in settings.keep_daily else extract_table)(lake, database, source, table, at)
+            if table in settings.keep_daily:
+                return daily_snapshot(lake, database, source, table, at)
+            return extract_table(lake, database, source, table, at)
 
         try:
-            outcomes = extract_sources(lake, list(settings_of), connect, at, load, self.max_parallel, self.max_retries)
+            outcomes = extract_sources(
+                lake, list(settings_of), connect, at, load, self.tables_in_flight, self.max_parallel, self.max_retries
+            )
         except ExtractionError as error:
             self._register(lake, error.outcomes)
             raise

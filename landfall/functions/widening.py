@@ -49,6 +49,12 @@ def wider_type(left: DataType, right: DataType) -> DataType:
     return DecimalType(precision, scale) if precision <= MAX_DECIMAL_DIGITS else StringType()
 
 
+def is_whole_number(data_type: DataType) -> bool:
+    """Whether a type holds integers only. An unsigned BIGINT arrives as decimal(20,0)."""
+    exact = _as_decimal(data_type)
+    return exact is not None and exact.scale == 0
+
+
 def _as_decimal(numeric: DataType) -> DecimalType | None:
     if numeric in _INTEGER_DIGITS:
         return DecimalType(_INTEGER_DIGITS[numeric], 0)

@@ -45,7 +45,7 @@ def rejoin_records(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, parsers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Judge every line but the headers: ``file_path``, ``line_no``, ``line_text``, ``status`` and values.
+    """Check every line but the headers: ``file_path``, ``line_no``, ``line_text``, ``status`` and values.
 
     ``parsers`` gives the wanted columns by lower-case name, each with a function that returns
     null for text that does not fit. Columns are found by each file's own header. Only lines

@@ -80,7 +80,8 @@ def _words(texts: DataFrame, text: str) -> DataFrame:
 
     Rows carry a digest in place of the text, so a long message does not cost its length squared.
     """
-    words = texts.select(F.sha2(text, 256).alias("digest"), "errors", F.posexplode(F.split(text, " ")).alias("place", "word"))
+    digested = texts.withColumn("digest", F.sha2(text, 256))
+    words = digested.select("digest", "errors", F.posexplode(F.split(text, " ")).alias("place", "word"))
     own = F.xxhash64("place", "word")
     so_far = Window.partitionBy("digest").orderBy("place")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -98,7 +99,7 @@ def _with_wildcards(shapes: DataFrame) -> DataFrame:
     words = _words(shapes, "shape").where(F.col("words") >= _LEAST_WORDS)
     variable = words.groupBy("others", "place").count().where(F.col("count") >= _LEAST_VARIANTS)
     chosen = latest(lookup(words, variable, ["others", "place"]), ["digest"], ["count", "place"])
-    masked = F.transform(F.split("shape", " "), lambda word, place: F.when(place == F.col("place"), WILDCARD).otherwise(word))
+    masked = F.transform(F.split("shape", " "), lambda word, at: F.when(at == F.col("place"), WILDCARD).otherwise(word))
     return (
         shapes.withColumn("digest", F.sha2("shape", 256))
         .join(chosen.select("digest", "place"), "digest", "left")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.lineage import stamp
 from landfall.operators.layout import require_layout
-from landfall.runtime import in_parallel, report_frame
+from landfall.runtime import in_parallel, in_turn, report_frame
 from landfall.settings import Source, validate_sources
 from landfall.sinks.lake import Lake
 
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 LANDED, FAILED, SKIPPED = "landed", "failed", "skipped"
+TABLES_IN_FLIGHT = 4
 
 
 class Database(Protocol):
@@ -70,7 +71,9 @@ class ExtractionError(RuntimeError):
         self.outcomes = list(outcomes)
 
 
-def extract_table(lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None) -> TableOutcome:
+def extract_table(
+    lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None
+) -> TableOutcome:
     """Replace the table's folder with a stamped copy. Nothing is cast, filtered or deduplicated."""
     folder = source.folder(table)
     require_layout(lake, [folder], partition_column=None)
@@ -85,33 +88,44 @@ def extract_selected_tables(
     tables: Iterable[str],
     at: datetime | None = None,
     load: TableLoad = extract_table,
+    in_flight: int = TABLES_IN_FLIGHT,
 ) -> list[TableOutcome]:
-    """Land ``tables``, views included, once each and in order.
+    """Land ``tables``, views included, once each. Up to ``in_flight`` are copied at a time.
 
-    The first failure ends the run with an ``ExtractionError``. Tables before it stay landed,
-    and the others keep their previous copy.
+    They are published in list order, and the first failure ends the run with an
+    ``ExtractionError``: tables before it stay landed, and all others keep their previous copy.
     """
     tables = list(dict.fromkeys(tables))
     log_table_list(source, tables)
-    outcomes: list[TableOutcome] = []
-    for position, table in enumerate(tables, 1):
+
+    def land(table: str, wait_for_earlier: Callable[[], object]) -> TableOutcome:
         log.info("  → Extracting table: %s", table)
-        try:
-            outcomes.append(replace(load(lake, database, source, table, at), position=position))
-        except Exception as error:
-            log.error("ERROR %s of %s was not landed: %s", table, source.name, error)
-            outcomes += unlanded_outcomes(source, tables, len(outcomes))
-            raise ExtractionError({source.name: error}, outcomes) from error
-        log_written(lake, outcomes[-1])
+        return load(lake.publishing_after(wait_for_earlier), database, source, table, at)
+
+    outcomes: list[TableOutcome] = []
+    try:
+        for position, outcome in enumerate(in_turn(lake.spark, land, tables, in_flight), 1):
+            outcomes.append(replace(outcome, position=position))
+            log_written(lake, outcome)
+    except Exception as error:
+        log.error("ERROR %s of %s was not landed: %s", tables[len(outcomes)], source.name, error)
+        outcomes += unlanded_outcomes(source, tables, len(outcomes))
+        raise ExtractionError({source.name: error}, outcomes) from error
     log_complete(source)
     return outcomes
 
 
 def extract_schema(
-    lake: Lake, database: Database, source: Source, at: datetime | None = None, load: TableLoad = extract_table
+    lake: Lake,
+    database: Database,
+    source: Source,
+    at: datetime | None = None,
+    load: TableLoad = extract_table,
+    in_flight: int = TABLES_IN_FLIGHT,
 ) -> list[TableOutcome]:
     """Land the source's listed tables, or every base table if it lists none."""
-    return extract_selected_tables(lake, database, source, source.tables or database.base_tables(), at, load)
+    tables = source.tables or database.base_tables()
+    return extract_selected_tables(lake, database, source, tables, at, load, in_flight)
 
 
 def extract_sources(
@@ -120,6 +134,7 @@ def extract_sources(
     connect: Callable[[Source], Database],
     at: datetime | None = None,
     load: TableLoad = extract_table,
+    in_flight: int = TABLES_IN_FLIGHT,
     max_parallel: int = 4,
     retries: int = 1,
 ) -> list[TableOutcome]:
@@ -132,7 +147,7 @@ def extract_sources(
 
     def land(source: Source) -> list[TableOutcome]:
         try:
-            return with_retries(lambda: extract_schema(lake, connect(source), source, at, load), retries)
+            return with_retries(lambda: extract_schema(lake, connect(source), source, at, load, in_flight), retries)
         except ExtractionError as error:
             causes.update(error.causes)
             return error.outcomes

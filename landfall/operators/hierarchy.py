@@ -16,6 +16,7 @@ from landfall.functions.lineage import SOURCE_SCHEMA
 from landfall.operators.ordered import OrderedGroups
 from landfall.operators.pooled import per_source
 from landfall.operators.skew import lookup
+from landfall.runtime import union_all
 from landfall.scratch import CHANGED, materialize, until_stable
 from landfall.settings import Source
 
@@ -77,23 +78,18 @@ class Hierarchy:
 
         def stride(reach: DataFrame, step_no: int) -> DataFrame:
             # Here ``_ancestor`` lies 2**step_no steps up, and all shorter distances are known.
-            offers = (
-                reach.where(F.col("distance").isNotNull())
-                .groupBy(database, F.col("_ancestor").alias(key))
-                .agg((F.min("distance") + 2**step_no).alias("_offer"))
-            )
             links = reach.where(F.col("_ancestor").isNotNull())
             above = links.select(database, F.col(key).alias("_ancestor"), F.col("_ancestor").alias("_further"))
+            longer = lookup(links.select(database, key, "_ancestor"), above, [database, "_ancestor"])
+            known = reach.where(F.col("distance").isNotNull())
+            offers = known.select(database, F.col("_ancestor").alias(key), F.col("distance") + 2**step_no)
+            # A row that is unreached and has no ancestor so far up drops out, so the state keeps shrinking.
+            distances = known.select(database, key, "distance").union(offers.dropna())
             return (
-                lookup(reach, above, [database, "_ancestor"], "left")
-                .join(offers, [database, key], "left")
-                .select(
-                    database,
-                    key,
-                    F.col("_further").alias("_ancestor"),
-                    F.coalesce("distance", "_offer").alias("distance"),
-                    (F.col("distance").isNull() & F.col("_offer").isNotNull()).alias(CHANGED),
-                )
+                union_all([distances, longer.drop("_ancestor")])
+                .groupBy(database, key)
+                .agg(F.max("_further").alias("_ancestor"), F.min("distance").alias("distance"))
+                .withColumn(CHANGED, F.col("distance") >= 2**step_no)
             )
 
         start = self.rows.select(

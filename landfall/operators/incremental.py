@@ -13,11 +13,12 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, IntegralType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType, TimestampType
 
 from landfall.functions.clock import micros, next_daily_run
 from landfall.functions.columns import column, mapped, money_total
 from landfall.functions.lineage import SOURCE_SCHEMA, stamp
+from landfall.functions.widening import is_whole_number
 from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import per_source
@@ -79,13 +80,15 @@ class BatchedTable:
         """Land the rows whose cursor is above their source's mark; returns how many, per source that had any.
 
         A row that becomes visible only after a greater cursor value has landed is never picked
-        up; ``missed_by_bookmark`` tells how often that happens.
+        up; ``missed_by_bookmark`` tells how often that happens. Nor is a row without a cursor
+        value, once the first batch has landed.
         """
         bookmarks = self.bookmarks()
         position, mark = self._position(rows), self._marks(bookmarks)
         if (floor := self._lowest_mark(rows, bookmarks)) is not None:
             rows = rows.where(column(self.cursor) > floor)
-        return self._append(rows.where(mark.isNull() | (position > mark)), bookmarks)
+        is_first_batch = per_source(self.sources, lambda source: bookmarks[source].batch is None, "boolean")
+        return self._append(rows.where(F.coalesce(position > mark, position.isNotNull() | is_first_batch)), bookmarks)
 
     def append_with_lookback(self, rows: DataFrame, keys: Sequence[str], lookback: timedelta) -> dict[str, int]:
         """Land new rows of an append-only table, looking back behind the mark for late ones.
@@ -110,23 +113,23 @@ class BatchedTable:
         recovered = F.coalesce(position <= mark, F.lit(False)).alias(RECOVERED)
         return self._append(fresh.select(*map(column, rows.columns), recovered), bookmarks)
 
-    def compact(self, schema: StructType, rows_per_file: int = 2_000_000) -> list[Compaction]:
+    def compact(self, rows_per_file: int = 2_000_000) -> list[Compaction]:
         """Rewrite each source's batches as one batch of few files.
 
         The new batch keeps the newest number, and the greatest cursor as its mark, so loading
         goes on as before. It takes the place of the old ones only if its files hold as many rows.
         """
         batches = {source: numbers for source, numbers in self._batches().items() if numbers}
-        rows = self._scan(batches, schema)
-        expected = rows_per_source(rows)
-        if not expected:
+        if not batches:
             return []
 
+        rows = self._scan(batches, mergeSchema="true")
+        expected = rows_per_source(rows)
         files = {name: max(1, count // rows_per_file) for name, count in expected.items()}
         first_task = dict(zip(files, accumulate(files.values(), initial=0)))
         name = F.col(SOURCE_SCHEMA)
         file_no = F.pmod(F.xxhash64(*map(column, rows.columns)), mapped(name, files, "int")).cast("int")
-        placed = rows.repartitionById(sum(files.values()), mapped(name, first_task, "int") + file_no)
+        placed = rows.repartitionById(sum(files.values()) or 1, mapped(name, first_task, "int") + file_no)
         newest = {source: Bookmark(max(numbers)) for source, numbers in batches.items() if source.name in files}
         with self.lake.staging() as stage:
             if (found := self._stage(stage, placed, newest)) != expected:
@@ -190,8 +193,9 @@ class BatchedTable:
         landed = self.lake.read(source.folder(self.table))
         return Bookmark(max(batches), landed.agg(F.max(self._position(landed))).first()[0])
 
-    def _scan(self, sources: Iterable[Source], schema: StructType) -> DataFrame:
-        return self.lake.read([source.folder(self.table) for source in sources], schema, recursiveFileLookup="true")
+    def _scan(self, sources: Iterable[Source], schema: StructType | None = None, **options: str) -> DataFrame:
+        folders = [source.folder(self.table) for source in sources]
+        return self.lake.read(folders, schema, recursiveFileLookup="true", **options)
 
     def _marks(self, bookmarks: dict[Source, Bookmark]) -> Column:
         return per_source(self.sources, lambda source: bookmarks[source].mark, "bigint")
@@ -213,7 +217,7 @@ class BatchedTable:
 
     def _cursor_type(self, rows: DataFrame) -> DataType:
         cursor_type = rows.schema[self.cursor].dataType
-        if not isinstance(cursor_type, (IntegralType, TimestampType)):
+        if not (is_whole_number(cursor_type) or isinstance(cursor_type, TimestampType)):
             raise TypeError(f"a cursor is an integer or a timestamp, not {cursor_type.simpleString()}")
         return cursor_type
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,77 +14,77 @@ from landfall.functions.columns import column, record
 from landfall.functions.lineage import EXTRACTION_TS
 from landfall.operators.layout import require_layout
 from landfall.operators.skew import latest
-from landfall.runtime import BYTES_PER_TASK, input_bytes, task_count
+from landfall.runtime import input_bytes
 from landfall.sinks.lake import Lake
 
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
-MAX_BUCKETS = 4096
 
-_BUCKET = "_bucket"
-_FILE = "_file"
 _TOMBSTONE = "_tombstone"
+_PENDING = "_pending"
 _NOTE = "keyed"
 
 
 class KeyedTable:
-    """A stored table with one row per key, spread over folders by a hash of the key.
+    """A stored table with one row per key, into which changes are merged at a cost that follows their size.
 
-    A merge rewrites only the folders that its changes touch. Each row remembers the change that
-    made it, and a deleted row stays behind as a hidden tombstone. So changes may come twice, late
-    or out of order, and a merge that stopped halfway is completed by running it again.
+    Each row remembers the change that made it, and a deleted row stays behind as a hidden
+    tombstone, so changes may come twice, late or out of order. A merge adds its changes to the
+    table with one rename. The table itself is rewritten only once the added changes reach
+    ``rewrite_share`` of its size, or are ``max_pending`` merges; until then ``read`` applies them.
     """
 
-    def __init__(self, lake: Lake, folder: str):
-        lake.recover(folder)
+    def __init__(self, lake: Lake, folder: str, rewrite_share: float = 0.1, max_pending: int = 256):
         layout = lake.note(folder, _NOTE)
         if layout is None:
             raise FileNotFoundError(f"{folder} is not a keyed table")
         self.lake = lake
         self.folder = folder
         self.keys: list[str] = layout["keys"]
-        self.buckets: int = layout["buckets"]
         self._schema = StructType.fromJson(layout["schema"])
+        self._rewrite_share = rewrite_share
+        self._max_pending = max_pending
 
     @classmethod
-    def create(
-        cls, lake: Lake, folder: str, rows: DataFrame, keys: Sequence[str], buckets: int | None = None
-    ) -> KeyedTable:
-        """Store ``rows`` as the table's starting state, by default in as many folders as it has tasks."""
-        require_layout(lake, [folder], _BUCKET)
-        buckets = buckets or min(task_count(rows), MAX_BUCKETS)
-        stored = rows.withColumns({LAST_CHANGE: F.lit(None).cast("bigint"), _TOMBSTONE: F.lit(False)})
-        layout = {"keys": list(keys), "buckets": buckets, "schema": stored.schema.jsonValue()}
-        with lake.staging() as stage:
-            stage.write(_by_file(stored, keys, buckets, buckets).drop(_FILE), folder, partition_by=(_BUCKET,))
-            stage.annotate(folder, _NOTE, layout)
+    def create(cls, lake: Lake, folder: str, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
+        """Store ``rows`` as the table's starting state."""
+        require_layout(lake, [folder], partition_column=None)
+        unchanged = {LAST_CHANGE: F.lit(None).cast("bigint"), _TOMBSTONE: F.lit(False)}
+        _store(lake, folder, rows.withColumns(unchanged), keys)
         return cls(lake, folder)
 
     def read(self) -> DataFrame:
         """The rows that exist, each with ``last_change_id``: null if it was never changed."""
-        return self._stored([self.folder]).where(~F.col(_TOMBSTONE)).drop(_TOMBSTONE)
+        return self._current(self._pending()).where(~F.col(_TOMBSTONE)).drop(_TOMBSTONE)
 
     def merge(self, journal: DataFrame, change_id: str = "change_id", op: str = "op") -> None:
         """Apply ``journal``: per key, the greatest change id decides. The op ``D`` deletes; others upsert."""
-        changes = journal.withColumns({LAST_CHANGE: F.col(change_id), _TOMBSTONE: F.col(op).eqNullSafe("D")})
-        changes = changes.select([column(field.name).cast(field.dataType) for field in self._schema])
-        touched = [str(row[0]) for row in changes.select(_slot(self.keys, self.buckets)).distinct().collect()]
-        if not touched:
-            return
-
-        self.lake.recover(self.folder)
-        existing = self.lake.partitions(self.folder, _BUCKET)
-        stored = self._stored([existing[number] for number in touched if number in existing])
-        # Reducing the journal first keeps a much-changed key from crowding its file's task.
-        candidates = stored.unionByName(latest(changes, self.keys, [LAST_CHANGE]))
-        placed = _by_file(candidates, self.keys, self.buckets, len(touched))
-        merged = latest(placed, [_FILE, *self.keys], [LAST_CHANGE])
+        self.upsert(journal, F.col(change_id), deleted=F.col(op).eqNullSafe("D"))
+
+    def upsert(self, rows: DataFrame, version: Column, deleted: Column | bool = False) -> None:
+        """Set each key to its row with the greatest ``version``, unless the table already has a greater one."""
+        changes = rows.withColumns({LAST_CHANGE: version, _TOMBSTONE: F.lit(deleted)})
+        typed = changes.select([column(field.name).cast(field.dataType) for field in self._schema])
         with self.lake.staging() as stage:
-            folder = F.concat(F.lit(f"{self.folder}/{_BUCKET}="), F.col(_BUCKET).cast("string"))
-            stage.write_each(merged, folder, omit=[_BUCKET, _FILE])
+            stage.write(typed, f"{self.folder}/{_PENDING}/{uuid.uuid4().hex}")
+
+        pending = self._pending()
+        added, stored = (input_bytes(self.lake.read(folders, self._schema)) for folders in (pending, self.folder))
+        if added >= self._rewrite_share * stored or len(pending) >= self._max_pending:
+            self.rewrite()
+
+    def rewrite(self) -> None:
+        """Work all added changes into the table's own files. One swap replaces both."""
+        if pending := self._pending():
+            _store(self.lake, self.folder, self._current(pending), self.keys)
 
-    def _stored(self, folders: Sequence[str]) -> DataFrame:
-        return self.lake.read(folders, self._schema, recursiveFileLookup="true")
+    def _pending(self) -> list[str]:
+        folder = f"{self.folder}/{_PENDING}"
+        return [f"{folder}/{name}" for name in self.lake.storage.names(self.lake.path(folder))]
+
+    def _current(self, pending: Sequence[str]) -> DataFrame:
+        rows = self.lake.read([self.folder, *pending], self._schema)
+        return latest(rows, self.keys, [LAST_CHANGE]) if pending else rows
 
 
 def merge_full_read(landed: DataFrame, read: DataFrame, keys: Sequence[str], at: datetime) -> DataFrame:
@@ -105,11 +106,7 @@ def merge_full_read(landed: DataFrame, read: DataFrame, keys: Sequence[str], at:
     )
 
 
-def _slot(keys: Sequence[str], slots: int) -> Column:
-    return F.pmod(F.xxhash64(*map(column, keys)), F.lit(slots)).cast("int")
-
-
-def _by_file(rows: DataFrame, keys: Sequence[str], buckets: int, occupied: int) -> DataFrame:
-    """One task per file to write. As the table grows, each of the ``occupied`` buckets gets more files."""
-    files = buckets * (1 + input_bytes(rows) // occupied // BYTES_PER_TASK)
-    return rows.withColumns({_BUCKET: _slot(keys, buckets), _FILE: _slot(keys, files)}).repartitionById(files, _FILE)
+def _store(lake: Lake, folder: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    with lake.staging() as stage:
+        stage.write(rows, folder)
+        stage.annotate(folder, _NOTE, {"keys": list(keys), "schema": rows.schema.jsonValue()})

@@ -42,7 +42,7 @@ class OrderedGroups:
         quantiles = F.percentile_approx(_position(rows, order[0]), shares, 4 * pieces).alias("cuts")
         summary = planning_sample(rows).agg(quantiles, *HotKeys.measures(keys, pieces)).first()
         cuts = tuple(sorted(set(summary.cuts or ())))
-        return cls(tuple(keys), tuple(order), HotKeys.measured(summary, keys, pieces), cuts)
+        return cls(tuple(keys), tuple(order), HotKeys.from_summary(summary, keys, pieces), cuts)
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import column, money_total, record
+from landfall.functions.columns import column, floor_div, money_total, record
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import table_folder
 from landfall.runtime import union_all
@@ -57,6 +57,33 @@ def reconcile(source: DataFrame, landed: DataFrame, database: str, keys: Sequenc
     )
 
 
+def differing_ranges(source: DataFrame, landed: DataFrame, database: str, key: str, range_width: int) -> DataFrame:
+    """The ranges of an integer ``key`` in which the landed rows are not the source's, with both row counts.
+
+    Unlike ``reconcile``, this joins no rows: each side shrinks to one checksum per range before
+    the shuffle. Values are hashed with a flag for null, so one that moves to another column shows.
+    """
+    described = [part for name in source.columns for part in (column(name).isNull(), column(name))]
+    row_hash = F.xxhash64(*described).cast("decimal(19,0)")
+    range_no = floor_div(column(key), range_width).alias("range_no")
+    sides = union_all(
+        rows.select(database, key, range_no, row_hash.alias("_hash"), F.lit(sign).alias("_sign"))
+        for rows, sign in ((source, 1), (landed, -1))
+    )
+    return (
+        sides.groupBy(database, "range_no")
+        .agg(
+            F.min(key).alias("first_id"),
+            F.max(key).alias("last_id"),
+            F.count_if(F.col("_sign") > 0).alias("source_rows"),
+            F.count_if(F.col("_sign") < 0).alias("landed_rows"),
+            F.sum(F.col("_hash") * F.col("_sign")).alias("_difference"),
+        )
+        .where(F.col("_difference") != 0)
+        .drop("_difference")
+    )
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Every distinct row once, with ``copies``. Whole values are compared, never their hashes."""
     return rows.groupBy(*map(column, rows.columns)).agg(F.count(F.lit(1)).alias("copies"))

@@ -67,15 +67,16 @@ def divergence(columns: DataFrame) -> DataFrame:
         .agg(F.min(ballot(votes, F.col("column_type"))).alias("_leader"), F.sum(votes).alias("_present"))
     )
     winner = F.least("_leader", ballot(F.col("database_count") - F.col("_present"), F.lit(ABSENT)))
+    verdict = ["usual_type", "usual_count", "database_count"]
     disputed = measured(
         lookup(tallies, voters, ["table_name"])
-        .select(*_COLUMN, winner["type"].alias("usual_type"), (-winner["against"]).alias("usual_count"), "database_count")
+        .withColumns({"usual_type": winner["type"], "usual_count": -winner["against"]})
         .where(F.col("usual_count") < F.col("database_count"))
+        .select(*_COLUMN, *verdict)
     )
 
     typed = lookup(current, disputed, _COLUMN).where(F.col("column_type") != F.col("usual_type"))
     expected = lookup(holders, disputed.where(F.col("usual_type") != ABSENT), ["table_name"])
     lacking = expected.join(current, ["table_schema", *_COLUMN], "left_anti").withColumn("column_type", F.lit(ABSENT))
-    return typed.unionByName(lacking).select(
-        "table_schema", *_COLUMN, F.col("column_type").alias("found_type"), "usual_type", "usual_count", "database_count"
-    )
+    dissenting = typed.unionByName(lacking)
+    return dissenting.select("table_schema", *_COLUMN, F.col("column_type").alias("found_type"), *verdict)

@@ -36,16 +36,16 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """One pass over a sample, with a frequent-items sketch of bounded size."""
         pieces = piece_count(rows)
-        return cls.measured(planning_sample(rows).agg(*cls.measures(keys, pieces)).first(), keys, pieces)
+        return cls.from_summary(planning_sample(rows).agg(*cls.measures(keys, pieces)).first(), keys, pieces)
 
     @staticmethod
     def measures(keys: Sequence[str], pieces: int) -> list[Column]:
-        """The aggregates that ``measured`` needs, for callers that take others in the same pass."""
+        """The aggregates that ``from_summary`` needs, for callers that take others in the same pass."""
         frequent = F.expr(f"approx_top_k({_key_hash(keys)}, {pieces}, {8 * pieces})")
         return [frequent.alias("frequent"), F.count(F.lit(1)).alias("sampled")]
 
     @classmethod
-    def measured(cls, summary: Row, keys: Sequence[str], pieces: int) -> HotKeys:
+    def from_summary(cls, summary: Row, keys: Sequence[str], pieces: int) -> HotKeys:
         fair_share = max(summary.sampled / pieces, 1)
         hot = {key_hash: rows for key_hash, rows in summary.frequent if rows > 2 * fair_share}
         return cls(tuple(keys), tuple(hot), math.ceil(max(hot.values(), default=0) / fair_share))
@@ -76,7 +76,7 @@ def lookup(
     to compute, name their input as ``skewed_like``, and hot keys are looked for there.
     """
     keys = list(keys)
-    hot = None if fits_broadcast(dimension) else HotKeys.find(skewed_like or facts, keys)
+    hot = None if fits_broadcast(dimension) else HotKeys.find(facts if skewed_like is None else skewed_like, keys)
     if not hot:
         return facts.join(dimension, keys, how)
     if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):

@@ -48,7 +48,8 @@ def keyset_chunks(rows: DataFrame, database: str, key: str, chunk_rows: int = 10
     offset = F.col("_number") - 1
     own_chunk = floor_div(offset, chunk_rows) + 1
     # A chunk's first row also visits the chunk before it, to be its next_id.
-    visited = F.sequence(F.when((offset % chunk_rows == 0) & (offset > 0), own_chunk - 1).otherwise(own_chunk), own_chunk)
+    chunk_of_previous_row = F.greatest(floor_div(offset - 1, chunk_rows) + 1, F.lit(1))
+    visited = F.sequence(chunk_of_previous_row, own_chunk)
     member = F.when(F.col("chunk_no") == own_chunk, F.col(key))
     return (
         numbered.withColumn("chunk_no", F.explode(visited))

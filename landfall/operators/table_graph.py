@@ -108,7 +108,8 @@ def _in_tasks(links: DataFrame, walk: Callable[..., dict], result: str) -> DataF
 
 def _groups_in_tasks(links: DataFrame) -> DataFrame:
     members = _in_tasks(links, small_graphs.groups, "group_name string")
-    return members.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy(_DATABASE, "group_name")).cast("int"))
+    size = F.count(F.lit(1)).over(Window.partitionBy(_DATABASE, "group_name"))
+    return members.withColumn("group_size", size.cast("int"))
 
 
 def _waves_by_joins(links: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def _waves_by_joins(links: DataFrame) -> DataFrame:
         waiting = state.where(F.col("wave").isNull())
         ready = waiting.groupBy(_TABLE).agg((F.count("parent") == 0).alias(CHANGED)).where(CHANGED)
         tables = state.where(F.col("parent").isNull()).join(ready, _TABLE, "left")
-        remaining = lookup(state.where(F.col("parent").isNotNull()), ready.select(_TABLE).toDF(*_PARENT), _PARENT, "left_anti")
+        loaded = ready.select(_TABLE).toDF(*_PARENT)
+        remaining = lookup(state.where(F.col("parent").isNotNull()), loaded, _PARENT, "left_anti")
         placed = tables.withColumn("wave", F.when(F.col(CHANGED), wave).otherwise(F.col("wave")))
         return placed.unionByName(remaining, allowMissingColumns=True)
 

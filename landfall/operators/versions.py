@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from landfall.functions.clock import local_date
 from landfall.functions.columns import column, record
@@ -145,31 +147,29 @@ class FullReads:
     def publication_decisions(self, most_shrinkage: int = 2) -> DataFrame:
         """Per read, whether it may replace the last published one: not if it shrank by more than that factor.
 
-        Each decision depends on those before it, so it is a fold over a database's row counts.
+        Each decision depends on those before it, so a task walks through a database's row counts
+        in time order. It sees one row per read and remembers only the last published one.
         """
         counts = self.rows.groupBy(self._read).agg(F.count(F.lit(1)).alias("row_count"))
-        reads = F.col("_reads")
-
-        def decide(serving: Column, read: Column) -> Column:
-            last = F.element_at(serving, -1)
-            enough = read["row_count"] * most_shrinkage >= last["row_count"]
-            return F.array_append(serving, F.when(enough, read).otherwise(last))
-
-        place, serving = F.col("_place"), F.col("_serving")
-        first = F.array(F.get(reads, 0))
-        return (
-            counts.groupBy(self.database)
-            .agg(F.sort_array(F.collect_list(F.struct(self.read_at, "row_count"))).alias("_reads"))
-            .withColumn("_serving", F.aggregate(F.slice(reads, 2, F.size(reads)), first, decide))
-            .select(self.database, "_serving", F.posexplode(reads).alias("_place", "_read"))
-            .select(
-                self.database,
-                "_read.*",
-                F.get(serving, place - 1)["row_count"].alias("baseline_count"),
-                (serving[place] == F.col("_read")).alias("published"),
-                serving[place][self.read_at].alias(f"serving_{self.read_at}"),
-            )
-        )
+        serving_name = f"serving_{self.read_at}"
+        schema = StructType([*counts.schema, StructField("baseline_count", LongType())])
+        schema.add(serving_name, counts.schema[self.read_at].dataType)
+
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current_database = serving_at = serving_rows = None
+            for batch in batches:
+                baselines, serving = [], []
+                for database, read_at, rows in zip(*(values.to_pylist() for values in batch.columns)):
+                    baselines.append(serving_rows if database == current_database else None)
+                    if baselines[-1] is None or rows * most_shrinkage >= serving_rows:
+                        current_database, serving_at, serving_rows = database, read_at, rows
+                    serving.append(serving_at)
+                with_baseline = batch.append_column("baseline_count", pa.array(baselines, pa.int64()))
+                yield with_baseline.append_column(serving_name, pa.array(serving, batch.column(1).type))
+
+        decided = counts.repartition(self.database).sortWithinPartitions(self._read).mapInArrow(decide, schema)
+        published = (F.col(serving_name) == F.col(self.read_at)).alias("published")
+        return decided.select(*counts.columns, "baseline_count", published, serving_name)
 
     @property
     def _key_in_time(self) -> WindowSpec:

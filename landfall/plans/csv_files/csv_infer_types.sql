@@ -4,9 +4,11 @@ WITH headers AS (
 ), split AS (
     SELECT file_path, line_no, names,
         regexp_extract_all(line_text || ',', '(?s)((?:"(?:[^"\\]|\\.)*"|[^,"]*)),', 1) AS raw,
-        regexp_full_match(line_text || ',', '(?s)(?:(?:"(?:[^"\\]|\\.)*"|[^,"]*),)+') AND len(raw) = len(names) AS well_formed,
+        regexp_full_match(line_text || ',', '(?s)(?:(?:"(?:[^"\\]|\\.)*"|[^,"]*),)+')
+            AND len(raw) = len(names) AS well_formed,
         [
-            CASE WHEN field LIKE '"%' THEN regexp_replace(field[2:-2], '(?s)\\(.)', '\1', 'g') ELSE nullif(field, '') END
+            CASE WHEN field LIKE '"%' THEN regexp_replace(field[2:-2], '(?s)\\(.)', '\1', 'g')
+            ELSE nullif(field, '') END
             FOR field IN raw
         ] AS fields
     FROM csv_lines JOIN headers USING (file_path)

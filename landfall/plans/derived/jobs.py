@@ -77,8 +77,9 @@ def consolidate_sources(
     export = Export(spark, data_dir)
     sources = export.sources()
     copies = source_copies(export.table("accounts"), sources, "accounts", at)
-    combined = Lake(spark, lake_root).store(consolidate(copies, sources, "account_id", "parent_id"), "combined/accounts")
-    return combined.select(
+    combined = consolidate(copies, sources, "account_id", "parent_id")
+    stored = Lake(spark, lake_root).store(combined, "combined/accounts")
+    return stored.select(
         SOURCE_SCHEMA, "account_id", "parent_id", "holder", "balance", "global_id", "parent_global_id", "id_sources"
     )
 
@@ -92,7 +93,8 @@ def flatten_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the postings' JSON details into typed columns. Bad JSON or a wrong type gives null and loses no row."""
     postings = spread(Export(spark, data_dir).table("postings").select(DATABASE, "posting_id", "details"))
     details = F.col("details")
-    return postings.withColumn("details", json_text.parse_object(details, ["channel", "terminal", "geo", "tags"])).select(
+    parsed = postings.withColumn("details", json_text.parse_object(details, ["channel", "terminal", "geo", "tags"]))
+    return parsed.select(
         DATABASE,
         "posting_id",
         details.isNotNull().alias("is_object"),

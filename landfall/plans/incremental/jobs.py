@@ -30,7 +30,10 @@ LOAD_TIMES = (utc(2023, 12, 27, 10), utc(2023, 12, 30, 10), EXPORT_TIME)
 
 
 def extract_incremental(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, runs: Sequence[datetime] = (*LOAD_TIMES, EXPORT_TIME)
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    runs: Sequence[datetime] = (*LOAD_TIMES, EXPORT_TIME),
 ) -> DataFrame:
     """At each run, append the postings above each source's last landed id; return all batches.
 
@@ -82,6 +85,7 @@ def merge_changes(spark: SparkSession, data_dir: str, lake_root: str | None = No
     accounts = export.table("accounts").select(*ACCOUNT_KEY, *ACCOUNT_VALUES)
     table = merge.KeyedTable.create(Lake(spark, lake_root), "merged/accounts", accounts, ACCOUNT_KEY)
     table.merge(export.table("account_deltas"))
+    table.rewrite()
     return table.read()
 
 

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import mapped
 from landfall.job import JobArguments, run_job
 from landfall.operators.extract import LANDED, TableOutcome, manifest
 from landfall.operators.pooled import extract_pooled_sources, land_copies, land_pooled, land_tables
-from landfall.operators.skew import lookup
 from landfall.plans.ledgers import EXPORT_TIME, LEDGER_TABLES, TRADE, TRADE_TABLES, stamped_reads
 from landfall.runtime import in_parallel, report_frame, union_all
 from landfall.scratch import scratch_path
@@ -83,8 +83,8 @@ def extract_selected_tables(
     """Run the trade database's job with a table list, which skips discovery and may name views."""
     database = ExportedDatabase(Export(spark, data_dir), TRADE.database, (*TRADE_TABLES, "events"))
     outcomes = run_job(spark, _trade_arguments(spark, lake_root, file_format, tables), database, at=at)
-    written_as = F.lit(format_named(file_format).name).alias("format")
-    return manifest(spark, outcomes).select("position", "source_schema", "source_table", "path", written_as, "row_count")
+    report = manifest(spark, outcomes).withColumn("format", F.lit(format_named(file_format).name))
+    return report.select("position", "source_schema", "source_table", "path", "format", "row_count")
 
 
 def extract_table(
@@ -120,13 +120,12 @@ def overwrite_snapshot(spark: SparkSession, data_dir: str, lake_root: str | None
     sources, reads = export.sources(), export.table("account_reads")
     read_at = F.unix_micros("read_at")
     configured = reads.where(F.col(DATABASE).isin([source.database for source in sources]))
-    spans = {row[0]: row[1:] for row in configured.groupBy(DATABASE).agg(F.min(read_at), F.max(read_at)).collect()}
-    sources = [source for source in sources if source.database in spans]
+    spans = configured.groupBy(DATABASE).agg(F.min(read_at).alias("earliest"), F.max(read_at).alias("latest")).collect()
+    sources = [source for source in sources if any(span[DATABASE] == source.database for span in spans)]
 
-    for run in (0, 1):
-        times = report_frame(spark, [(name, span[run]) for name, span in spans.items()], f"{DATABASE} string, at bigint")
-        wanted = times.select(DATABASE, F.timestamp_micros("at").alias("read_at"))
-        copies = stamped_reads(lookup(reads, wanted, wanted.columns, "left_semi"), sources)
+    for run in ("earliest", "latest"):
+        run_time = mapped(F.col(DATABASE), {span[DATABASE]: span[run] for span in spans}, "bigint")
+        copies = stamped_reads(reads.where(read_at == run_time), sources)
         land_copies(lake, copies, sources, "accounts")
     return lake.read([source.folder("accounts") for source in sources], copies.schema)
 

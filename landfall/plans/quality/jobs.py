@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import money_total
 from landfall.functions.lineage import SOURCE_SCHEMA
 from landfall.operators.pooled import source_copies
-from landfall.operators.quality import REJECTED_FOR, count_copies, land_with_quarantine, orphans, reconcile
+from landfall.operators.quality import (
+    REJECTED_FOR,
+    count_copies,
+    differing_ranges,
+    land_with_quarantine,
+    orphans,
+    reconcile,
+)
 from landfall.plans.ledgers import EXPORT_TIME, latest_account_read
 from landfall.runtime import union_all
 from landfall.sinks.lake import Lake
@@ -43,6 +50,12 @@ def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(export.table("accounts"), latest_account_read(export), DATABASE, ["account_id"], "balance")
 
 
+def changed_key_ranges(spark: SparkSession, data_dir: str, range_width: int = 64) -> DataFrame:
+    """Find the id ranges whose landed accounts differ from the source, so that only those need copying again."""
+    export = Export(spark, data_dir)
+    return differing_ranges(export.table("accounts"), latest_account_read(export), DATABASE, "account_id", range_width)
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store every distinct memo once, with how often it occurred, and return those that were repeated."""
     distinct = Lake(spark, lake_root).store(count_copies(Export(spark, data_dir).table("memos")), "distinct/memos")

@@ -87,16 +87,16 @@ def snapshot_retention(
     snapshot = [DATABASE, "snapshot_date"]
     snapshots = latest_version(dated, snapshot, "read_at")
     folder = _database_folder("snapshots")
-    folders = [row[0] for row in collect_settings(dated.select(DATABASE).distinct().select(folder), MAX_TABLES, "tables")]
+    databases = dated.select(DATABASE).distinct()
+    folders = [row[0] for row in collect_settings(databases.select(folder), MAX_TABLES, "table folders")]
 
     tables = DatedTables(Lake(spark, lake_root), folders, folder, "snapshot_date")
     tables.replace_dates(snapshots)
     tables.expire(keep_newest)
     landed = snapshots.groupBy(snapshot).agg(F.count(F.lit(1)).alias("row_count"))
     left = tables.read(snapshots.schema).groupBy(snapshot).agg(F.count(F.lit(1)).alias("rows_left"))
-    return landed.join(left, snapshot, "left").select(
-        *landed.columns, F.col("rows_left").isNotNull().alias("kept"), F.coalesce("rows_left", F.lit(0)).alias("rows_left")
-    )
+    recounted = landed.join(left, snapshot, "left").fillna({"rows_left": 0})
+    return recounted.select(*landed.columns, (F.col("rows_left") > 0).alias("kept"), "rows_left")
 
 
 def guarded_overwrite(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.merge import KeyedTable
 from landfall.operators.pooled import source_copies
 from landfall.plans.ledgers import ACCOUNT_KEY, ACCOUNT_VALUES
 from landfall.sinks.lake import Lake
@@ -20,45 +19,38 @@ def stream_land_table(spark: SparkSession, data_dir: str, lake_root: str | None
     sources = export.sources()
     feed, landing = _open(export, "postings", lake_root, "streamed/postings")
     for stream in feed.sittings():
-        copies = source_copies(stream, sources, "postings")
-        landing.append_by_source(copies)
-    return landing.read_appended(copies.schema)
+        landed = landing.append_by_source(source_copies(stream, sources, "postings"))
+    return landed
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep the stored accounts current from changes that come twice, late and out of order."""
     export = Export(spark, data_dir)
     feed, accounts = _open(export, "account_deltas", lake_root, "streamed/accounts")
-    if not accounts.lake.exists(accounts.folder):
-        start = export.table("accounts").select(*ACCOUNT_KEY, *ACCOUNT_VALUES)
-        KeyedTable.create(accounts.lake, accounts.folder, start, ACCOUNT_KEY)
+    start = export.table("accounts").select(*ACCOUNT_KEY, *ACCOUNT_VALUES)
     for stream in feed.sittings():
-        accounts.merge(stream)
-    return KeyedTable(accounts.lake, accounts.folder).read()
+        current = accounts.merge(stream, start, ACCOUNT_KEY)
+    return current
 
 
 def stream_dedup_changes(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Turn a change feed that delivers at least once into a landed journal that holds each change once."""
     feed, journal = _open(Export(spark, data_dir), "account_deltas", lake_root, "streamed/account_journal")
     for stream in feed.sittings():
-        journal.append_once(stream, [DATABASE, "change_id"])
-    return journal.read_appended(stream.schema)
+        landed = journal.append_once(stream, [DATABASE, "change_id"])
+    return landed
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Watch how many postings each database produces per hour, and how late they commit."""
     feed, totals = _open(Export(spark, data_dir), "postings", lake_root, "monitoring/hourly_volume")
-    volume = monitors.hourly_volume(feed.stream(), DATABASE)
-    totals.update(volume)
-    return totals.read_current(volume.schema, [DATABASE, "hour_start"])
+    return totals.update(monitors.hourly_volume(feed.stream(), DATABASE), [DATABASE, "hour_start"])
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Follow every run's progress live from its printed lines."""
     feed, runs = _open(Export(spark, data_dir), "run_log", lake_root, "monitoring/run_progress")
-    progress = monitors.run_progress(feed.stream())
-    runs.update(progress)
-    return runs.read_current(progress.schema, ["run_id"])
+    return runs.update(monitors.run_progress(feed.stream()), ["run_id"])
 
 
 def stream_table_durations(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
@@ -39,6 +39,25 @@ def in_parallel(
     return [future.result() for future in futures]
 
 
+def in_turn(
+    spark: SparkSession, work: Callable[[Item, Callable[[], object]], Result], items: Iterable[Item], workers: int
+) -> Iterator[Result]:
+    """Like ``in_parallel``, for work whose last step must keep the order of the items.
+
+    ``work`` gets an item and a function that waits until all earlier items have succeeded, and
+    raises if one has not. Results are yielded up to the first failure, after which nothing starts.
+    """
+    with ThreadPoolExecutor(workers) as pool:
+        futures: list[Future] = []
+        for item in items:
+            wait = futures[-1].result if futures else lambda: None
+            futures.append(pool.submit(inheritable_thread_target(spark)(work), item, wait))
+        try:
+            yield from (future.result() for future in futures)
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block, and put the earlier values back afterwards."""

@@ -6,19 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Spark's default, INT96, has no statistics, so filters on time could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On a local disk, Hadoop starts a process for every checksum file and for every rename through
 # its newer interface. These settings avoid both.
-LOCAL_DEFAULTS = {
+LOCAL_STARTUP_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -27,12 +24,27 @@ LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
+# These give way to whatever the cluster or the caller has set.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark's default, INT96, has no statistics, so filters on time could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# Adaptive execution merges small shuffle partitions, but cannot split those of an aggregation.
+CLUSTER_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192"}
+
 
 def build_session(
     app_name: str = "landfall", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
-        builder = builder.master(master).config(map=LOCAL_DEFAULTS if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_STARTUP_SETTINGS if master.startswith("local") else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+
+    context = spark.sparkContext
+    for key, value in (DEFAULTS if context.master.startswith("local") else DEFAULTS | CLUSTER_DEFAULTS).items():
+        if key not in (settings or {}) and not context.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark

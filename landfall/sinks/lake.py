@@ -7,10 +7,11 @@ undone. A folder has one writer at a time; different folders may be written conc
 
 from __future__ import annotations
 
+import copy
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
@@ -42,6 +43,13 @@ class Lake:
         self.root = (root or scratch_path(spark, "lake")).rstrip("/")
         self.format = file_format
         self.storage = Storage(spark, f"{self.root}/")
+        self._before_publishing: Callable[[], object] = lambda: None
+
+    def publishing_after(self, wait: Callable[[], object]) -> Lake:
+        """The same lake, but staged writes are published only once ``wait`` has returned."""
+        gated = copy.copy(self)
+        gated._before_publishing = wait
+        return gated
 
     def path(self, folder: str) -> str:
         if any(level in ("", ".", "..") for level in folder.split("/")):
@@ -83,6 +91,7 @@ class Lake:
         try:
             stage = Stage(self, area.path)
             yield stage
+            self._before_publishing()
             archive = self._new_archive()
             in_parallel(self.spark, lambda item: self._publish(*item, archive), stage.staged.items())
         finally:
@@ -161,9 +170,9 @@ class Stage:
         self._area = area
         self.staged: dict[str, str] = {}
 
-    def write(self, rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> None:
+    def write(self, rows: DataFrame, folder: str) -> None:
         """Stage ``rows`` as the next content of ``folder``."""
-        self._add(folder, self._written(rows, partition_by))
+        self._add(folder, self._written(rows))
 
     def write_each(
         self,
@@ -183,13 +192,13 @@ class Stage:
         """
         storage = self._lake.storage
         rows = rows.withColumn(_FOLDER, folder).drop(*omit)
-        path = self._written(rows.hint("rebalance", _FOLDER) if rebalance else rows, (_FOLDER,))
+        path = self._written(rows.hint("rebalance", _FOLDER) if rebalance else rows, _FOLDER)
         names = storage.names(path, f"{_FOLDER}=*")
         filled = {unquote(name.removeprefix(f"{_FOLDER}=")): f"{path}/{name}" for name in names}
         for target, part in filled.items():
             self._add(target, part)
 
-        empty_table = self._written(rows.drop(_FOLDER).limit(0), ()) if set(tables) - set(filled) else None
+        empty_table = self._written(rows.drop(_FOLDER).limit(0)) if set(tables) - set(filled) else None
 
         def complete(table: str) -> None:
             if table in filled:
@@ -221,7 +230,7 @@ class Stage:
             raise ValueError(f"{HOUSEKEEPING!r} is reserved for the lake's own use")
         self.staged[folder] = path
 
-    def _written(self, rows: DataFrame, partition_by: tuple[str, ...]) -> str:
+    def _written(self, rows: DataFrame, *partition_by: str) -> str:
         path = self._new_path()
         self._lake.format.write(rows, path, partition_by)
         return path

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
+from landfall.functions.widening import is_whole_number
 from landfall.runtime import collect_settings
 from landfall.settings import Credentials
 from landfall.sources.dialects import MYSQL, Dialect, dialect_of
@@ -100,9 +101,10 @@ class JdbcDatabase:
         if table in self._split_columns:
             return self.scan_ranges(table, self._split_columns[table], self._max_ranges)
         whole = self.scan(table)
-        key, ranges = self._primary_key_split(table)
+        key, estimated_rows = self._primary_key(table)
+        ranges = min(self._max_ranges, math.ceil(estimated_rows / self._rows_per_range))
         if ranges > 1 and _can_split(whole.schema[key].dataType):
-            return self.scan_ranges(table, key, ranges)
+            return self.scan_ranges(table, key, ranges, distinct_values=estimated_rows)
         return whole
 
     def scan(self, table: str) -> DataFrame:
@@ -113,11 +115,12 @@ class JdbcDatabase:
         """The result of a ``SELECT`` that the database evaluates, so only that result leaves it."""
         return self._load(f"({sql}) pushed_query")
 
-    def scan_ranges(self, table: str, column: str, ranges: int) -> DataFrame:
+    def scan_ranges(self, table: str, column: str, ranges: int, distinct_values: int = 0) -> DataFrame:
         """All rows of ``table`` exactly once, as up to ``ranges`` parallel ranges of ``column``.
 
-        Integer ranges hold about equal numbers of rows, however skewed the values are. Date and
-        time ranges have equal width. Rows with a null in ``column`` come with the first range.
+        Integer ranges hold about equal numbers of rows, however skewed the values are. The database
+        is spared that count if ``distinct_values`` shows the column to be a counter with few gaps.
+        Date and time ranges have equal width. Rows with a null come with the first range.
         """
         if ranges < 1:
             raise ValueError("a scan needs at least one range")
@@ -129,10 +132,22 @@ class JdbcDatabase:
         low, high = bounds.select([F.col(bound).cast("string") for bound in bounds.columns]).first()
         if ranges == 1 or low == high:
             return self.scan(table)
-        if isinstance(key_type, _TIME_TYPES):
-            return self._load(name, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=str(ranges))
+        if isinstance(key_type, _TIME_TYPES) or distinct_values / 2 <= int(high) - int(low) <= distinct_values * 2:
+            return self._scan_equal_widths(table, column, ranges, low, high)
         cuts = balanced_cuts(int(low), int(high), ranges, lambda *span: self._histogram(name, key, *span))
-        return self._load(name, predicates=range_predicates(key, cuts))
+        return self.scan_between(table, column, cuts)
+
+    def scan_between(self, table: str, column: str, cuts: Iterable[int]) -> DataFrame:
+        """All rows of ``table`` exactly once, with a new range starting at each cut, whatever the cuts are.
+
+        ``operators.splits`` finds good cuts in an earlier landing, at no cost to the database.
+        """
+        predicates = range_predicates(self.dialect.name(column), sorted(set(map(int, cuts))))
+        return self._load(self.qualified(table), predicates)
+
+    def _scan_equal_widths(self, table: str, column: str, ranges: int, low: str, high: str) -> DataFrame:
+        split = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": str(ranges)}
+        return self._load(self.qualified(table), **split)
 
     def _histogram(self, name: str, key: str, low: int, high: int) -> list[KeyBin]:
         width = (high - low) // BINS_PER_PASS + 1
@@ -142,13 +157,13 @@ class JdbcDatabase:
         )
         return sorted(KeyBin(*map(int, row)) for row in collect_settings(bins, BINS_PER_PASS + 1, "bins"))
 
-    def _primary_key_split(self, table: str) -> tuple[str | None, int]:
+    def _primary_key(self, table: str) -> tuple[str | None, int]:
         if self.dialect.primary_key is None:
-            return None, 1
+            return None, 0
         text = self.dialect.text
         sql = self.dialect.primary_key.format(database=text(self._connection.database), table=text(table))
         key, estimated_rows = self.query(sql).first() or (None, 0)
-        return key, min(self._max_ranges, math.ceil((estimated_rows or 0) / self._rows_per_range))
+        return key, int(estimated_rows or 0)
 
     def _load(self, relation: str, predicates: Sequence[str] | None = None, **options: str) -> DataFrame:
         properties = self._connection.properties() | options
@@ -156,6 +171,4 @@ class JdbcDatabase:
 
 
 def _can_split(key_type: DataType) -> bool:
-    # An unsigned BIGINT arrives as decimal(20,0).
-    whole_decimal = isinstance(key_type, DecimalType) and key_type.scale == 0
-    return whole_decimal or isinstance(key_type, (IntegralType, *_TIME_TYPES))
+    return is_whole_number(key_type) or isinstance(key_type, _TIME_TYPES)

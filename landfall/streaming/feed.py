@@ -63,8 +63,8 @@ class TableFeed:
         yield self.stream()
 
 
-def catch_up(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, state_partitions: int | None = None) -> None:
-    """Process everything that has arrived since ``checkpoint`` was last used, and then stop.
+def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+    """Process everything that has arrived since the writer's checkpoint was last used, and then stop.
 
     State is kept in RocksDB, so it is bounded by the executors' disks and not by their heaps.
     """
@@ -76,7 +76,7 @@ def catch_up(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, sta
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     # A query takes its own copy of the settings when it starts.
     with session_settings(spark, settings):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 from landfall.functions.clock import HOUR, RUN_LIMIT, elapsed, hour_start, micros
 from landfall.functions.columns import floor_div, money_total
 from landfall.functions.log_lines import is_done, is_error, is_write, started_table, write_facts
+from landfall.operators.incremental import BATCH
 from landfall.operators.skew import latest, lookup, measured
 from landfall.sinks.lake import Lake
 from landfall.streaming.tables import StreamTable
 
-DURATIONS = "run_id bigint, line_no bigint, source_table string, start_line_no bigint, row_count bigint, duration_ms bigint"
-
+_DURATIONS = "run_id long, line_no long, source_table string, start_line_no long, row_count long, duration_ms long"
 _COPY = ["run_id", "source_table"]
 
 
@@ -71,21 +71,20 @@ def track_table_durations(log: DataFrame, durations: StreamTable) -> DataFrame:
     A late start line can be a better partner for a write that was paired long ago. So each batch
     stores its lines, and pairs anew the tables of the runs that it mentions.
     """
-    seen = StreamTable(durations.lake, f"{durations.folder}_lines")
+    seen = f"{durations.folder}_lines"
 
-    def pair_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+    def revised_pairs(lake: Lake, batch: DataFrame, batch_id: int) -> DataFrame:
         runs = Observation()
         observed = batch.observe(runs, F.min("run_id").alias("low"), F.max("run_id").alias("high"))
-        arrived = seen.record_batch(lake, observed, batch_id)
+        arrived = lake.store(observed, f"{seen}/{BATCH}={batch_id}")
         span = runs.get
         # Run ids rise over time, so this filter lets Parquet skip the files of old batches.
-        known = seen.read_recorded(lake, batch.schema).where(F.col("run_id").between(span["low"], span["high"]))
+        known = lake.read(seen, batch.schema).drop(BATCH).where(F.col("run_id").between(span["low"], span["high"]))
         mentioned = measured(arrived.select(_COPY).distinct())
-        touched = lookup(known.select(batch.columns).distinct(), mentioned, _COPY, "left_semi", skewed_like=known)
-        durations.record_batch(lake, pair_lines(touched), batch_id)
+        return pair_lines(lookup(known.distinct(), mentioned, _COPY, "left_semi", skewed_like=known))
 
-    durations.for_each_batch(start_and_write_lines(log), pair_batch)
-    return durations.read_current(StructType.fromDDL(DURATIONS), ["run_id", "line_no"])
+    schema = StructType.fromDDL(_DURATIONS)
+    return durations.upsert(start_and_write_lines(log), schema, ["run_id", "line_no"], revised_pairs)
 
 
 def start_and_write_lines(log: DataFrame) -> DataFrame:

@@ -8,12 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from landfall.functions.lineage import SOURCE_SCHEMA
-from landfall.operators.incremental import BATCH
-from landfall.operators.merge import KeyedTable
-from landfall.operators.skew import latest
+from landfall.operators.merge import LAST_CHANGE, KeyedTable
 from landfall.sinks.lake import HOUSEKEEPING, Lake
 from landfall.streaming.feed import catch_up
 
@@ -22,57 +20,71 @@ _SOURCE_FOLDER = "_source"
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A folder of the lake, with the saved progress of the one stream that writes it."""
+    """A folder of the lake, with the saved progress of the one stream that writes it.
+
+    Every way of writing returns what the table holds afterwards.
+    """
 
     lake: Lake
     folder: str
     state_partitions: int | None = None
 
-    def append(self, stream: DataFrame, *partition_by: str) -> None:
+    def append(self, stream: DataFrame, *partition_by: str) -> DataFrame:
         """Append every row exactly once. Readers see only the files of committed batches."""
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
         self._catch_up(writer.option("path", self.lake.path(self.folder)))
+        return self.lake.read(self.folder, stream.schema)
 
-    def append_by_source(self, stamped: DataFrame) -> None:
+    def append_by_source(self, stamped: DataFrame) -> DataFrame:
         """Append stamped rows, each source's in a folder of its own."""
-        self.append(stamped.withColumn(_SOURCE_FOLDER, F.col(SOURCE_SCHEMA)), _SOURCE_FOLDER)
+        routed = stamped.withColumn(_SOURCE_FOLDER, F.col(SOURCE_SCHEMA))
+        return self.append(routed, _SOURCE_FOLDER).drop(_SOURCE_FOLDER)
 
-    def append_once(self, stream: DataFrame, keys: Sequence[str]) -> None:
+    def append_once(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the first row of each key. No watermark is set, so a copy is known however late it comes."""
-        self.append(stream.dropDuplicates(list(keys)))
-
-    def read_appended(self, schema: StructType) -> DataFrame:
-        return self.lake.read(self.folder, schema).select(schema.names)
-
-    def merge(self, journal: DataFrame) -> None:
-        """Merge each batch of changes into the ``KeyedTable`` in this folder. A replay changes nothing."""
-        self.for_each_batch(journal, lambda lake, batch, _: KeyedTable(lake, self.folder).merge(batch))
-
-    def update(self, aggregate: DataFrame) -> None:
-        """Record the rows of a streaming aggregate that each batch changes; see ``read_current``."""
-        self.for_each_batch(aggregate, self.record_batch, "update")
-
-    def record_batch(self, lake: Lake, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` under their batch, which a replay replaces. Earlier batches are not rewritten."""
-        return lake.store(rows, f"{self.folder}/{BATCH}={batch_id}")
-
-    def read_recorded(self, lake: Lake, schema: StructType) -> DataFrame:
-        return lake.read_partitioned([self.folder], StructType([*schema, StructField(BATCH, LongType())]))
-
-    def read_current(self, schema: StructType, keys: Sequence[str]) -> DataFrame:
-        """The most recently recorded row of every key."""
-        return latest(self.read_recorded(self.lake, schema), keys, [BATCH]).drop(BATCH)
-
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[Lake, DataFrame, int], object], mode: str = "append"
-    ) -> None:
-        """Call ``handle`` with the lake as the stream's own session sees it, a batch, and its id."""
+        return self.append(stream.dropDuplicates(list(keys)))
+
+    def merge(self, journal: DataFrame, start: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge each batch of changes into a ``KeyedTable``, which begins as ``start`` on the first call."""
+        return self._keyed(journal, "append", start, keys, lambda table, batch, _: table.merge(batch))
+
+    def update(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Keep the current row of every group of a streaming aggregate."""
+        return self.upsert(aggregate, aggregate.schema, keys, lambda _lake, batch, _id: batch)
+
+    def upsert(
+        self,
+        stream: DataFrame,
+        schema: StructType,
+        keys: Sequence[str],
+        revised_rows: Callable[[Lake, DataFrame, int], DataFrame],
+    ) -> DataFrame:
+        """For each batch and its id, let ``revised_rows`` replace the stored rows with the same keys."""
+
+        def apply(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+            table.upsert(revised_rows(table.lake, batch, batch_id), F.lit(batch_id))
+
+        return self._keyed(stream, "update", self.lake.read([], schema), keys, apply).drop(LAST_CHANGE)
+
+    def _keyed(
+        self,
+        stream: DataFrame,
+        mode: str,
+        start: DataFrame,
+        keys: Sequence[str],
+        apply: Callable[[KeyedTable, DataFrame, int], None],
+    ) -> DataFrame:
+        """A batch that is replayed after a failure carries the same versions, and so changes nothing."""
+        self.lake.recover(self.folder)
+        if not self.lake.exists(self.folder):
+            KeyedTable.create(self.lake, self.folder, start, keys)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            handle(Lake(batch.sparkSession, self.lake.root), batch, batch_id)
+            apply(KeyedTable(Lake(batch.sparkSession, self.lake.root), self.folder), batch, batch_id)
 
         self._catch_up(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        return KeyedTable(self.lake, self.folder).read()
 
     def _catch_up(self, writer: DataStreamWriter) -> None:
         checkpoint = self.lake.path(f"{HOUSEKEEPING}/progress/{self.folder}")
-        catch_up(writer, self.lake.spark, checkpoint, self.state_partitions)
+        catch_up(self.lake.spark, writer.option("checkpointLocation", checkpoint), self.state_partitions)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 NOW = datetime(2024, 1, 2, 10, tzinfo=timezone.utc)
+BEFORE_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_001, timezone.utc)
 SHARED_TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events"]
 
 DATABASES = ["hot", "hot", "hot", "Hot", "hot ", "", "a/b=%41", "añ*o", "unused"]
@@ -57,6 +58,7 @@ JSON_TEXTS = [
     '{"geo":{"zone":{"zone":"a"}},"tags":[[1,2],{"a":[3]},null,"],["],"other":{"channel":"deep"}}',
     '{"channel":"' + "long \\\\ " * 5000 + '","geo" : { "zone" : "😀" } }',
 ]
+FILE_NAMES = ["", "_SUCCESS", "p.parquet", "p.csv", "P.CSV", ".csv", "_p.csv", "d/p.csv", "_temporary/p", "_temporary"]
 CSV_HEADERS = [
     "payout_id,payee,amount,paid_on,settled",
     "Settled,PAYEE,payee,Amount",
@@ -73,7 +75,8 @@ CSV_FIELDS = {
     "": ["0", "-12"],
     "ñ": ["1.5", "3"],
 }
-CSV_ANYTHING = ['""', " x ", '"a,b"', '"a\\"b\\\\"', 'a"b', '"open', 'shut"', "back\\", '"x""y"', '"' + "\\,q" * 9000 + '"']
+CSV_LONG_FIELD = '"' + "\\,q" * 9000 + '"'
+CSV_ANYTHING = ['""', " x ", '"a,b"', '"a\\"b\\\\"', 'a"b', '"open', 'shut"', "back\\", '"x""y"', CSV_LONG_FIELD]
 
 
 class AwkwardExport:
@@ -94,7 +97,7 @@ class AwkwardExport:
 
     def tables(self) -> dict[str, list[tuple]]:
         return {
-            "source_configs": [(name, "db.invalid", 3306, db, "user", "secret", t) for name, (db, t) in SOURCES.items()],
+            "source_configs": self._source_configs(),
             "db_tables": self._db_tables(),
             "accounts": self._accounts(),
             "postings": self._postings(),
@@ -115,7 +118,7 @@ class AwkwardExport:
         return NOW - timedelta(days=self._random.randint(-1, days), hours=hours, microseconds=nudge)
 
     def _time_or_null(self) -> datetime | None:
-        return self._pick([None, datetime(1969, 12, 31, 23, 59, 59, 999_001, timezone.utc), *(self._time() for _ in range(8))])
+        return self._pick([None, BEFORE_1970, *(self._time() for _ in range(8))])
 
     def _account(self) -> int | None:
         return self._pick([None, 1, 1, 1, 99, self._pick(IDS), self._random.randrange(1, 15)])
@@ -127,6 +130,9 @@ class AwkwardExport:
     def _repeat_some(self, rows: list[tuple]) -> list[tuple]:
         return rows + self._random.choices(rows, k=len(rows) // 5) + [rows[0]] * (len(rows) // 2)
 
+    def _source_configs(self) -> list[tuple]:
+        return [(name, "db.invalid", 3306, db, "user", "secret", tables) for name, (db, tables) in SOURCES.items()]
+
     def _db_tables(self) -> list[tuple]:
         kinds = ["BASE TABLE"] * 6 + ["VIEW", "base table"]
         databases = sorted({*DATABASES, "vacant"})
@@ -136,9 +142,11 @@ class AwkwardExport:
 
     def _accounts(self) -> list[tuple]:
         rows = [(key, db, *self._values()) for db in sorted(set(DATABASES)) for key in [*range(1, 13), *IDS]]
-        chain = [(key, "hot", key + 1, None, "frozen" if key == 1000 else None, None, None, None) for key in range(1000, 1070)]
-        ring = [(2000 + key, "hot", 2000 + (key + 1) % 9, None, "frozen" if key == 0 else "", None, None, None) for key in range(9)]
-        return rows + chain + ring
+        chain = {key: key + 1 for key in range(1000, 1070)}
+        ring = {2000 + step: 2000 + (step + 1) % 9 for step in range(9)}
+        for key, parent in (chain | ring).items():
+            rows.append((key, "hot", parent, None, "frozen" if key in (1000, 2000) else None, None, None, None))
+        return rows
 
     def _postings(self) -> list[tuple]:
         keys = {(self._pick([*IDS, *range(2, 400)]), self._pick(DATABASES)) for _ in range(700)}
@@ -194,14 +202,15 @@ class AwkwardExport:
     def _csv_lines(self) -> list[tuple]:
         rows = []
         for number, size in enumerate([400, 30, 30, 30, 30, 0, 1, 30, 30, 0]):
-            path, header = f"{self._pick(['s/t/', 'S/t/', '/', 'flat'])}{number}", CSV_HEADERS[number % len(CSV_HEADERS)]
-            names = header.lower().split(",")
-            lines = [header] + [",".join(map(self._csv_field, names)) + self._pick([""] * 12 + [","]) for _ in range(size)]
+            path = f"{self._pick(['s/t/', 'S/t/', '/', 'flat'])}{number}"
+            header = CSV_HEADERS[number % len(CSV_HEADERS)]
+            lines = [header, *(self._csv_record(header) for _ in range(size))]
             rows += [(path, *line) for line in zip(sorted(self._random.sample(range(-50, 5000), len(lines))), lines)]
         return rows
 
-    def _csv_field(self, name: str) -> str:
-        return self._pick(["", *CSV_FIELDS.get(name, CSV_ANYTHING)])
+    def _csv_record(self, header: str) -> str:
+        fields = [self._pick(["", *CSV_FIELDS.get(name, CSV_ANYTHING)]) for name in header.lower().split(",")]
+        return ",".join(fields) + self._pick([""] * 12 + [","])
 
     def _db_columns(self) -> list[tuple]:
         keys = {
@@ -219,7 +228,8 @@ class AwkwardExport:
             )
             for key in sorted(keys)
         ]
-        return rows + [("deep", date(2023, 12, 4), f"t{n}", "up", 1, "int", "NO", "MUL", f"t{n + 1}") for n in range(150)]
+        chain = [("deep", date(2023, 12, 4), f"t{n}", "up", 1, "int", "NO", "MUL", f"t{n + 1}") for n in range(150)]
+        return rows + chain
 
     def _job_runs(self) -> list[tuple]:
         rows = []
@@ -263,8 +273,8 @@ class AwkwardExport:
         return self._pick([write, f"     {write}", start, f"  {start}", listed, self._pick(odd), self._pick(odd)])
 
     def _lake_objects(self) -> list[tuple]:
-        rests = ["", "_SUCCESS", "p.parquet", "p.csv", "P.CSV", ".p.csv", "_p.csv", "d/p.csv", "_temporary/0/p", "_temporary"]
-        keys = {(f"{self._pick(NAMES[:3] + [''])}/{self._pick(NAMES)}/{self._pick(rests)}", self._pick("bBc")) for _ in range(400)}
+        sources = ["a", "A", "a ", ""]
+        keys = {("/".join(map(self._pick, (sources, NAMES, FILE_NAMES))), self._pick("bBc")) for _ in range(400)}
         keys |= {("stray", "b"), ("a/b", "b"), ("a//p.csv", "b")}
         return [(*key, self._pick([0, 8_388_607, 8_388_608, 2**50]), self._time()) for key in sorted(keys)]
 

@@ -41,7 +41,8 @@ def test_writes_during_the_reads_are_all_in_and_later_ones_all_out(bank):
         'UPDATE "accounts" SET "balance" = "balance" + 10 WHERE "id" = 2',
         "INSERT INTO \"notes\" VALUES 'paid'",
     ]
-    writes = iter([transfer, [*transfer, 'DELETE FROM "accounts" WHERE "id" = 3', 'INSERT INTO "accounts" VALUES (5, 100)']])
+    renumbering = ['DELETE FROM "accounts" WHERE "id" = 3', 'INSERT INTO "accounts" VALUES (5, 100)']
+    writes = iter([transfer, transfer + renumbering])
 
     def read_then_let_writers_in(table):
         rows = materialize(database.read(table))

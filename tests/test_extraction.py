@@ -2,9 +2,12 @@
 
 import json
 import logging
+import threading
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from landfall.cli import main
@@ -22,8 +25,10 @@ from landfall.operators.extract import (
     manifest,
 )
 from landfall.operators.layout import LayoutError
-from landfall.operators.pooled import source_copies
+from landfall.operators.pooled import land_in_order, source_copies
 from landfall.settings import Source
+from landfall.sinks.formats import CSV, PARQUET
+from landfall.sinks.lake import Lake
 from landfall.sources.export import Export
 from tests.support import physical_plan, tuples
 
@@ -69,6 +74,20 @@ def test_the_first_failure_ends_a_source_and_keeps_earlier_copies(lake, shop):
     assert (lake.read("shop/v").count(), lake.read("shop/a").count()) == (3, 3)
 
 
+def test_tables_are_copied_side_by_side_but_none_overtakes_a_failure(spark, lake):
+    later_table_is_read = threading.Event()
+
+    def read(table):
+        if table == "later":
+            later_table_is_read.set()
+            return spark.range(3)
+        raise LookupError(f"overlapped: {later_table_is_read.wait(60)}")
+
+    with pytest.raises(ExtractionError) as error:
+        extract_selected_tables(lake, SimpleNamespace(read=read), SHOP, ["first", "later"])
+    assert str(error.value.causes["shop"]) == "overlapped: True" and not lake.exists("shop/later")
+
+
 def test_sources_fail_and_retry_on_their_own(lake, shop):
     attempts = []
 
@@ -78,7 +97,8 @@ def test_sources_fail_and_retry_on_their_own(lake, shop):
             raise ConnectionError("no route")
         return shop.open()
 
-    sources = [Source(name, "shop_db", tables) for name, tables in {"down": (), "flaky": ("a",), "typo": ("b", "x")}.items()]
+    lists = {"down": (), "flaky": ("a",), "typo": ("b", "x")}
+    sources = [Source(name, "shop_db", tables) for name, tables in lists.items()]
     with pytest.raises(ExtractionError, match="down.*typo") as error:
         extract_sources(lake, [*sources, SHOP], connect)
     assert sorted(attempts) == ["down", "down", "flaky", "flaky", "shop", "typo", "typo"]
@@ -101,6 +121,20 @@ def test_a_pooled_table_reaches_all_sources_in_one_scan_without_a_shuffle(spark,
     assert not any(step in plan for step in ("Exchange", "Join", "from_json"))
 
 
+@pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=["parquet", "csv"])
+def test_tasks_that_die_in_mid_write_double_neither_rows_nor_counts(spark, tmp_path, file_format):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    lake = Lake(spark, str(tmp_path), file_format)
+    rows = spark.range(60_000, numPartitions=2).mapInArrow(dying_once, "id long")
+    (outcome,) = land_in_order(lake, {"t": rows.withColumn("db_name", F.lit("shop_db"))}, [SHOP])
+    assert outcome.row_count == lake.read("shop/t").count() == 60_000
+    assert lake.replace(rows, "plain") == lake.read("plain").count() == 60_000
+
+
 def test_the_monitoring_functions_understand_what_a_run_logs(lake, shop, frame, caplog):
     with caplog.at_level(logging.INFO, "landfall"):
         extract_selected_tables(lake, shop.open(), SHOP, ["a"])
@@ -159,7 +193,8 @@ class TestCommandLine:
             *("--TARGET_PREFIX", "raw/shop", "--TARGET_FORMAT", "CSV", "--TABLES_TO_EXTRACT"),
         ]
         assert (main([*arguments, ""]), main([*arguments, "dropped"])) == (0, 1)
-        assert lake.storage.first_line(lake.data_files("raw/shop/b")[0]) == "id,_extraction_ts,_source_schema,_source_table"
+        header = lake.storage.first_line(lake.data_files("raw/shop/b")[0])
+        assert header == "id,_extraction_ts,_source_schema,_source_table"
         assert "[shop] Extracting 2 table(s): ['a', 'b']" in caplog.text and "made-up" not in caplog.text
 
     def test_daily_registers_what_landed_although_a_source_failed(self, spark, lake, shop, secret_file, tmp_path):
@@ -176,7 +211,7 @@ class TestCommandLine:
         assert spark.read.parquet(output).agg(F.sum("order_count")).first()[0] == lake.read("trade/orders").count()
         assert main(["jobs"]) == 0 and "snapshot_diff" in capsys.readouterr().out
 
-    @pytest.mark.parametrize("arguments", [["extract"], ["daily", "absent.json"], ["run", "snapshot_diff", "x", "--lake", "y"]])
+    @pytest.mark.parametrize("arguments", ["extract", "daily absent.json", "run snapshot_diff x --lake y"])
     def test_bad_arguments(self, arguments):
         with pytest.raises(SystemExit, match="2"):
-            main(arguments)
+            main(arguments.split())

@@ -63,6 +63,11 @@ class TestBookmarks:
         assert table.append_new(ids(1, 2, 3)) == {"shop": 1}
         assert earlier.items() < files(lake, "shop/t").items()
 
+    def test_rows_without_a_cursor_land_once(self, lake, table, ids):
+        for visible in ([None], [None], [None, 1], [None, 1]):
+            table.append_new(ids(*visible))
+        assert tuples(lake.read("shop/t").select("id", "_batch")) == [(None, 1), (1, 2)]
+
     def test_batches_without_a_note_tell_their_own_mark(self, lake, table, ids):
         lake.replace(ids(9), "shop/t/_batch=2")
         lake.replace(ids(4), "shop/t/_batch=10")
@@ -81,7 +86,7 @@ class TestBookmarks:
         for end in (100, 200, 300):
             table.append_new(ids(*range(end)))
         for batches in (3, 1):
-            (compaction,) = table.compact(ids().schema, rows_per_file=100)
+            (compaction,) = table.compact(rows_per_file=100)
             assert (compaction.batch_count, len(lake.data_files(compaction.folder))) == (batches, 3)
         assert table.bookmarks() == {SHOP: Bookmark(3, 299)}
         table.append_new(ids(*range(301)))
@@ -93,7 +98,7 @@ class TestBookmarks:
         before = files(lake, "shop/t")
         monkeypatch.setattr(incremental, "rows_per_source", lambda _: {"shop": 3})
         with pytest.raises(RuntimeError, match="instead of"):
-            table.compact(ids().schema)
+            table.compact()
         assert files(lake, "shop/t") == before
 
     def test_unsuitable_formats_and_cursors_are_refused(self, spark, lake, ids):
@@ -106,29 +111,39 @@ class TestBookmarks:
 class TestMerges:
     @pytest.fixture
     def table(self, lake, frame):
-        return KeyedTable.create(lake, "t", frame([(key, "old") for key in range(40)], "id int, value string"), ["id"], 4)
+        rows = frame([(key, "old") for key in range(40)], "id int, value string")
+        return KeyedTable.create(lake, "t", rows, ["id"])
 
-    def test_late_and_repeated_changes_undo_nothing(self, table, frame):
+    @pytest.mark.parametrize("rewrite_share", [0, 1000])
+    def test_late_and_repeated_changes_undo_nothing(self, lake, table, frame, rewrite_share):
         newer = frame([(9, "D", 1, None), (8, "U", 2, None), (7, "D", 77, None)], JOURNAL)
         older = frame([(1, "I", 1, "late"), (2, "U", 2, "late"), (3, "I", 77, "late"), (-4, "U", 3, "new")], JOURNAL)
         for journal in (newer, older, newer):
-            table.merge(journal)
-        assert tuples(table.read().where(F.col("id").isin(0, 1, 2, 3, 77))) == [(0, "old", None), (2, None, 8), (3, "new", -4)]
-
-    def test_only_touched_folders_are_rewritten(self, lake, table, frame):
-        before = files(lake, "t")
-        table.merge(frame([(1, "U", 5, "new")], JOURNAL))
-        assert len(before) == 4 and len(before.items() & files(lake, "t").items()) == 3
+            KeyedTable(lake, "t", rewrite_share).merge(journal)
+        affected = table.read().where(F.col("id").isin(0, 1, 2, 3, 77))
+        assert tuples(affected) == [(0, "old", None), (2, None, 8), (3, "new", -4)]
+
+    def test_small_merges_leave_a_large_table_alone_until_they_add_up(self, spark, lake, frame):
+        rows = spark.range(20_000).select(F.col("id").cast("int"), F.md5(F.col("id").cast("string")).alias("value"))
+        KeyedTable.create(lake, "t", rows, ["id"])
+        table, original = KeyedTable(lake, "t", max_pending=3), lake.data_files("t")
+        for key in (1, 2, 3):
+            assert lake.data_files("t") == original
+            table.merge(frame([(key, "D", key, None)], JOURNAL))
+            assert table.read().count() == 20_000 - key
+        assert lake.data_files("t") != original and not lake.exists("t/_pending")
 
     def test_a_merge_that_stops_leaves_the_table_readable(self, lake, table, frame):
         before = files(lake, "t")
+        journal = frame([(1, "U", 5, "new")], JOURNAL).repartition(1)
         with pytest.raises(Exception, match="stopped"):
-            table.merge(frame([(1, "U", 5, "new")], JOURNAL).repartition(1).withColumn("value", F.raise_error("stopped")))
-        assert files(lake, "t") == before and KeyedTable(lake, "t").read().count() == 40
+            table.merge(journal.withColumn("value", F.raise_error("stopped")))
+        assert files(lake, "t") == before and table.read().count() == 40
 
     def test_a_full_read_restamps_only_what_changed_and_only_once(self, lake, frame):
         def merged(landed, rows, day):
-            return lake.store(merge_full_read(landed, frame(rows, "id int, value string"), ["id"], utc(2024, 1, day)), "t")
+            read = frame(rows, "id int, value string")
+            return lake.store(merge_full_read(landed, read, ["id"], utc(2024, 1, day)), "t")
 
         def summary(landed):
             return tuples(landed.select("id", "value", F.dayofmonth("_extraction_ts"), "is_deleted"))
@@ -150,12 +165,13 @@ class TestDatedTables:
         days = [date(2024, 1, day) for day in (1, 2, 3, 4)]
         tables.replace_dates(frame([("old", day) for day in [*days, None]], "run string, day date"))
         untouched = files(lake, "t/day=2024-01-04")
-        tables.backfill(frame([("new", day) for day in (days[1], days[3], None)], "run string, day date"), days[1], days[2])
+        again = frame([("new", day) for day in (days[1], days[3], None)], "run string, day date")
+        tables.backfill(again, days[1], days[2])
         assert tuples(lake.read("t")) == [("new", days[1]), ("old", None), ("old", days[0]), ("old", days[3])]
         assert files(lake, "t/day=2024-01-04") == untouched
 
     def test_retention_keeps_the_newest_and_each_months_first(self):
-        days = [date(2022, 1, 9), date(2023, 1, 5), date(2023, 1, 6), date(2023, 2, 1), date(2023, 2, 2), date(2023, 2, 7)]
+        days = [date(2022, 1, 9), date(2023, 1, 5), date(2023, 1, 6), *(date(2023, 2, day) for day in (1, 2, 7))]
         assert set(days) - dates_to_keep(days, keep_newest=1) == {date(2023, 1, 6), date(2023, 2, 2)}
 
     def test_expiring_again_retires_nothing_more(self, tables, frame):
@@ -164,12 +180,17 @@ class TestDatedTables:
 
     def test_history_is_read_across_added_dropped_and_widened_columns(self, lake, tables, frame):
         first, second = date(2024, 1, 1), date(2024, 1, 2)
-        tables.replace_dates(frame([(1, Decimal("1.25"), 7, "x", first)], "id int, sum decimal(5,2), code int, old string, day date"))
+        old = frame([(1, Decimal("1.25"), 7, "x", first)], "id int, sum decimal(5,2), code int, old string, day date")
+        new = frame([("007", Decimal("0.0001"), 2**40, second)], "code string, sum decimal(6,4), ID bigint, day date")
+        tables.replace_dates(old)
         old_files = files(lake, "t")
-        tables.replace_dates(frame([("007", Decimal("0.0001"), 2**40, second)], "code string, sum decimal(6,4), ID bigint, day date"))
+        tables.replace_dates(new)
         history = tables.read_evolved()
         assert [kind for _, kind in history.dtypes] == ["bigint", "decimal(7,4)", "string", "string", "date"]
-        assert tuples(history) == [(1, Decimal("1.25"), "7", "x", first), (2**40, Decimal("0.0001"), "007", None, second)]
+        assert tuples(history) == [
+            (1, Decimal("1.25"), "7", "x", first),
+            (2**40, Decimal("0.0001"), "007", None, second),
+        ]
         assert old_files.items() <= files(lake, "t").items()
 
     @pytest.mark.parametrize(

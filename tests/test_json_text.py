@@ -37,7 +37,8 @@ def flattened(text):
 
 
 def assert_flattened_like_python(spark, data_dir):
-    texts = {row[:2]: row[2] for row in plain_rows(run_sql(data_dir, "SELECT db_name, posting_id, details FROM postings"))}
+    postings = run_sql(data_dir, "SELECT db_name, posting_id, details FROM postings")
+    texts = {row[:2]: row[2] for row in plain_rows(postings)}
     found = plain_rows(flatten_json_column(spark, data_dir).toArrow())
     assert sorted(row[:2] for row in found) == sorted(texts)
     assert [(texts[row[:2]], row[2:]) for row in found if row[2:] != flattened(texts[row[:2]])] == []

@@ -38,7 +38,12 @@ def argv(arguments):
 
 @pytest.mark.parametrize(
     ("entries", "tables"),
-    [(None, ()), (" , ", ()), ("b, a ,,b,A", ("b", "a", "A")), ([" x\t", None, "y,x", "Month End"], ("x", "y", "Month End"))],
+    [
+        (None, ()),
+        (" , ", ()),
+        ("b, a ,,b,A", ("b", "a", "A")),
+        ([" x\t", None, "y,x", "Month End"], ("x", "y", "Month End")),
+    ],
 )
 def test_table_lists(entries, tables):
     assert parse_table_list(entries) == tables
@@ -110,7 +115,7 @@ def test_mysql_connections_use_tls_a_cursor_and_the_database():
     properties = connection.properties()
     assert connection.url == "jdbc:mysql://db.invalid:3307/odd%60db%3Fx"
     assert properties["sessionInitStatement"] == "USE `odd``db?x`"
-    assert (properties["sslMode"], properties["useCursorFetch"], properties["fetchsize"]) == ("REQUIRED", "true", "10000")
+    assert {"sslMode": "REQUIRED", "useCursorFetch": "true", "fetchsize": "10000"}.items() <= properties.items()
 
 
 def test_tls_can_be_made_stricter_but_not_weaker():

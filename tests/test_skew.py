@@ -29,7 +29,7 @@ def skewed(spark):
 
 
 def largest_task_share(rows):
-    return rows.groupBy(F.spark_partition_id()).agg(F.count(F.xxhash64(*rows.columns)).alias("n"), F.max(F.xxhash64(*rows.columns))).toPandas().n.max() / ROWS
+    return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() / ROWS
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -58,7 +58,8 @@ def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
 
 def test_running_sums_equal_the_window(skewed):
     summed = OrderedGroups.of(skewed, ["group"], ["position"]).running_sum(skewed, "total", F.col("value"))
-    assert_same_rows(summed, skewed.withColumn("total", F.sum("value").over(Window.partitionBy("group").orderBy("position"))))
+    so_far = Window.partitionBy("group").orderBy("position")
+    assert_same_rows(summed, skewed.withColumn("total", F.sum("value").over(so_far)))
     assert largest_task_share(summed) < 0.4
 
 
@@ -80,16 +81,19 @@ def test_a_very_long_chain_is_resolved_in_few_steps(spark):
     assert chain.closure(F.col("id") == 2500).where("distance = 2500 - id").count() == 2501
 
 
-class TestLargeDatabasesGetTheSameAnswersFromJoins:
-    @pytest.fixture(scope="class")
-    def columns(self, spark, awkward_dir):
-        return Export(spark, awkward_dir).table("db_columns")
+@pytest.fixture(scope="module")
+def columns(spark, awkward_dir):
+    return Export(spark, awkward_dir).table("db_columns")
+
 
-    @pytest.fixture(scope="class")
-    def graphs(self, columns):
-        shallow = columns.where(F.col("table_schema") != "deep")
-        return TableGraph(shallow, task_links=18), TableGraph(shallow)
+@pytest.fixture(scope="module")
+def graphs(columns):
+    """The same graph with some of its databases, and with none, counting as too large for a task."""
+    shallow = columns.where(F.col("table_schema") != "deep")
+    return TableGraph(shallow, task_links=18), TableGraph(shallow)
 
+
+class TestLargeDatabasesGetTheSameAnswersFromJoins:
     def test_load_waves(self, graphs):
         by_joins, in_tasks = (graph.load_waves() for graph in graphs)
         assert physical_plan(by_joins).count("Union") > physical_plan(in_tasks).count("Union")

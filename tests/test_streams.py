@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from landfall.functions.clock import utc
+from landfall.operators.merge import KeyedTable
 from landfall.plans import equivalent_sql
 from landfall.plans.landing.jobs import extract_table
 from landfall.plans.streams.jobs import stream_land_table
@@ -67,18 +68,16 @@ def test_a_copy_is_known_after_a_restart_however_late(lake, inbox):
     assert tuples(lake.read("t").select("line_no")) == [(1,), (2,), (3,)]
 
 
-def test_a_batch_that_fails_after_writing_is_not_counted_twice(lake, inbox):
-    table = StreamTable(lake, "t")
-    progress = run_progress(inbox.receive((1, 0, WRITE), (2, 1, "ERROR made up")))
-
-    def write_and_fail(*batch):
-        table.record_batch(*batch)
+def test_a_batch_that_fails_after_writing_is_not_counted_twice(lake, inbox, monkeypatch):
+    def stop(_):
         raise RuntimeError("stopped before the commit")
 
-    with pytest.raises(Exception, match="stopped before the commit"):
-        table.for_each_batch(progress, write_and_fail, "update")
-    table.update(run_progress(inbox.receive((1, 0, WRITE), (3, 2, WRITE), (4, 3, "[s] Extraction complete."))))
-    assert tuples(table.read_current(progress.schema, ["run_id"]).drop("last_logged_at")) == [(1, 4, 2, 10, "complete")]
+    table = StreamTable(lake, "t")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
+        patch.setattr(KeyedTable, "rewrite", stop)
+        table.update(run_progress(inbox.receive((1, 0, WRITE), (2, 1, "ERROR made up"))), ["run_id"])
+    lines = inbox.receive((1, 0, WRITE), (3, 2, WRITE), (4, 3, "[s] Extraction complete."))
+    assert tuples(table.update(run_progress(lines), ["run_id"]).drop("last_logged_at")) == [(1, 4, 2, 10, "complete")]
 
 
 def test_a_late_start_line_pairs_and_then_corrects_a_write(lake, inbox):
@@ -92,12 +91,14 @@ def test_a_late_start_line_pairs_and_then_corrects_a_write(lake, inbox):
 def test_pairing_equals_trying_every_pair(frame):
     chance = random.Random(3)
     numbers = chance.sample([*range(-300, 300), -(2**63), 2**63 - 1], 602)
-    lines = [(chance.randint(1, 2), n, AT + timedelta(minutes=10 * chance.randint(-40, 40)), "t", chance.choice([None, 5])) for n in numbers]
-    starts = [line for line in lines if line[4] is None]
+    times = [AT + timedelta(minutes=minutes) for minutes in range(-400, 400, 10)]
+    lines = [(chance.randint(1, 2), number, chance.choice(times), "t", chance.choice([None, 5])) for number in numbers]
+    starts = [line[:3] for line in lines if line[4] is None]
     expected = []
     for run, number, at, table, rows in (line for line in lines if line[4] is not None):
-        in_time = [start for start in starts if start[0] == run and start[1] < number and at - timedelta(hours=1) <= start[2] <= at]
-        if in_time:
-            expected.append((run, number, table, max(in_time)[1], rows, (at - max(in_time)[2]) // timedelta(milliseconds=1)))
+        earlier = [(line_no, at - started) for run_id, line_no, started in starts if run_id == run and line_no < number]
+        if in_time := [start for start in earlier if timedelta() <= start[1] <= timedelta(hours=1)]:
+            start_line_no, duration = max(in_time)
+            expected.append((run, number, table, start_line_no, rows, duration // timedelta(milliseconds=1)))
     schema = "run_id bigint, line_no bigint, logged_at timestamp, source_table string, row_count bigint"
     assert len(expected) > 200 and tuples(pair_lines(frame(lines, schema))) == sorted(expected)
