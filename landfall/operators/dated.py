@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from landfall.functions.clock import LOCAL_ZONE, local_date
 from landfall.functions.columns import column
@@ -16,7 +17,7 @@ from landfall.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, stamp
 from landfall.functions.widening import common_schema
 from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
-from landfall.operators.pooled import table_folder
+from landfall.operators.pooled import DATABASE_FOLDER, database_folder, table_folder
 from landfall.operators.skew import latest_version
 from landfall.runtime import in_parallel, union_all
 from landfall.settings import Source
@@ -28,24 +29,24 @@ EXTRACTION_DATE = "_extraction_date"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class DatedTables:
-    """Table folders whose content is ``<date_column>=<date>/``.
+class DatedTables(ABC):
+    """The same table of several owners, each in a folder whose content is ``<date_column>=<date>/``."""
 
-    ``folder_of`` is an expression that tells to which of ``folders`` a row belongs.
-    """
-
-    def __init__(self, lake: Lake, folders: Sequence[str], folder_of: Column, date_column: str):
+    def __init__(self, lake: Lake, date_column: str):
         self.lake = lake
-        self.folders = list(folders)
         self.date_column = date_column
-        self._folder_of = folder_of
 
-    @classmethod
-    def of_sources(
-        cls, lake: Lake, sources: Sequence[Source], table: str, date_column: str = EXTRACTION_DATE
-    ) -> DatedTables:
-        """The same table of several sources, for stamped rows."""
-        return cls(lake, [source.folder(table) for source in sources], table_folder(sources, table), date_column)
+    @abstractmethod
+    def folders(self) -> list[str]:
+        """The tables' folders."""
+
+    @abstractmethod
+    def folder_of_row(self) -> Column:
+        """The folder that a row belongs in."""
+
+    @abstractmethod
+    def read(self, schema: StructType) -> DataFrame:
+        """All dates of all tables. A filter on the date skips the other folders."""
 
     def dates(self, folder: str) -> dict[date, str]:
         """One table's partition folders by date, without that of the null date."""
@@ -54,30 +55,26 @@ class DatedTables:
 
     def replace_dates(self, rows: DataFrame) -> list[str]:
         """Replace, in each table, exactly the dates that ``rows`` hold. Returns their folders."""
-        require_layout(self.lake, self.folders, self.date_column)
+        require_layout(self.lake, self.folders(), self.date_column)
         day = F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NULL_PARTITION))
-        partition = F.concat(self._folder_of, F.lit(f"/{self.date_column}="), day)
+        partition = F.concat(self.folder_of_row(), F.lit(f"/{self.date_column}="), day)
         with self.lake.staging() as stage:
             return stage.write_each(rows, partition, omit=[self.date_column], rebalance=True)
 
     def backfill(self, rows: DataFrame, first: date, last: date) -> None:
         """Land the dates from ``first`` to ``last`` again. One that has no rows any more is retired."""
         written = set(self.replace_dates(rows.where(F.col(self.date_column).between(first, last))))
-        partitions = (item for folder in self.folders for item in self.dates(folder).items())
+        partitions = (item for folder in self.folders() for item in self.dates(folder).items())
         self.lake.retire([part for day, part in partitions if first <= day <= last and part not in written])
 
     def expire(self, keep_newest: int = 3) -> list[str]:
         """Retire all but each table's newest dates and its first of every month; returns the retired."""
-        require_layout(self.lake, self.folders, self.date_column)
-        tables = in_parallel(self.lake.spark, self.dates, self.folders)
+        require_layout(self.lake, self.folders(), self.date_column)
+        tables = in_parallel(self.lake.spark, self.dates, self.folders())
         expired = [dates[day] for dates in tables for day in sorted(dates.keys() - dates_to_keep(dates, keep_newest))]
         self.lake.retire(expired)
         return expired
 
-    def read(self, schema: StructType) -> DataFrame:
-        """All dates of all tables. A filter on the date skips the other folders."""
-        return self.lake.read_partitioned(self.folders, schema)
-
     def read_evolved(self, at_least: StructType | None = None) -> DataFrame:
         """All dates as one table, although the columns changed between them.
 
@@ -85,8 +82,8 @@ class DatedTables:
         there. Nothing is rewritten, and the dates of a table that share a schema are one scan.
         Columns in ``at_least`` are present even if no date has them.
         """
-        lake = self.lake
-        parts = [(table, part) for table in self.folders for part in lake.partitions(table, self.date_column).values()]
+        lake, tables = self.lake, self.folders()
+        parts = [(table, part) for table in tables for part in lake.partitions(table, self.date_column).values()]
         schemas = in_parallel(lake.spark, lambda item: lake.read(item[1]).schema, parts)
         scans: dict[tuple[str, StructType], list[str]] = defaultdict(list)
         for (table, part), schema in zip(parts, schemas):
@@ -103,6 +100,42 @@ class DatedTables:
         return union_all(in_parallel(lake.spark, widened, scans) or [lake.read([], common)])
 
 
+class DatedBySource(DatedTables):
+    """Each source's own folder for ``table``. It takes stamped rows."""
+
+    def __init__(self, lake: Lake, sources: Sequence[Source], table: str, date_column: str = EXTRACTION_DATE):
+        super().__init__(lake, date_column)
+        self._sources = sources
+        self._table = table
+
+    def folders(self) -> list[str]:
+        return [source.folder(self._table) for source in self._sources]
+
+    def folder_of_row(self) -> Column:
+        return table_folder(self._sources, self._table)
+
+    def read(self, schema: StructType) -> DataFrame:
+        return self.lake.read_partitioned(self.folders(), schema)
+
+
+class DatedByDatabase(DatedTables):
+    """A folder under ``parent`` for every database that occurs in a pooled table. They are read as one scan."""
+
+    def __init__(self, lake: Lake, parent: str, date_column: str):
+        super().__init__(lake, date_column)
+        self._parent = parent
+
+    def folders(self) -> list[str]:
+        return list(self.lake.partitions(self._parent, DATABASE_FOLDER).values())
+
+    def folder_of_row(self) -> Column:
+        return database_folder(self._parent)
+
+    def read(self, schema: StructType) -> DataFrame:
+        stored = StructType([*schema, StructField(DATABASE_FOLDER, StringType())])
+        return self.lake.read_partitioned([self._parent], stored).drop(DATABASE_FOLDER)
+
+
 def dates_to_keep(dates: Collection[date], keep_newest: int) -> set[date]:
     newest_first = sorted(dates, reverse=True)
     first_of_month = {(day.year, day.month): day for day in newest_first}

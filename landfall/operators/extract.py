@@ -36,6 +36,9 @@ class Database(Protocol):
 
     def read(self, table: str) -> DataFrame: ...
 
+    def read_for_tail(self, table: str, cursor: str, mark: int) -> DataFrame:
+        """The whole table, to be read by a caller that wants only the rows with ``cursor`` above ``mark``."""
+
 
 @dataclass(frozen=True)
 class TableOutcome:
@@ -187,7 +190,7 @@ def manifest(spark: SparkSession, outcomes: Iterable[TableOutcome]) -> DataFrame
         known = (outcome.source.name, outcome.table, outcome.position, outcome.status)
         if outcome.status != LANDED:
             return (*known, None, None, None)
-        return (*known, f"{outcome.folder}/", len(outcome.schema), outcome.row_count)
+        return (*known, outcome.source.path(outcome.table), len(outcome.schema), outcome.row_count)
 
     return report_frame(
         spark,

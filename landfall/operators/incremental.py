@@ -6,9 +6,11 @@ one rename that publishes a batch also moves the bookmark, and no crash can part
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,13 +23,14 @@ from landfall.functions.lineage import SOURCE_SCHEMA, stamp
 from landfall.functions.widening import is_whole_number
 from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
-from landfall.operators.pooled import per_source
+from landfall.operators.pooled import per_source, source_copies
 from landfall.operators.skew import lookup, measured
 from landfall.runtime import in_parallel
 from landfall.settings import Source
 from landfall.sinks.audit import rows_per_source
 from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake, Stage
+from landfall.sources.export import DATABASE
 
 BATCH = "_batch"
 RECOVERED = "_recovered"
@@ -55,16 +58,18 @@ class Compaction:
 class BatchedTable:
     """One table of several sources, landed in batches along an integer or timestamp ``cursor``.
 
-    The methods take stamped rows of all sources together, and handle them in one pass.
+    It is loaded from a pooled table, for all sources in one pass. If it is not ``pooled``, there
+    is a single source and the rows are its own.
     """
 
-    def __init__(self, lake: Lake, sources: Sequence[Source], table: str, cursor: str):
+    def __init__(self, lake: Lake, sources: Sequence[Source], table: str, cursor: str, pooled: bool = True):
         if lake.format is not PARQUET:
             raise ValueError("batches need Parquet, since CSV keeps neither types nor microseconds")
         self.lake = lake
         self.sources = list(sources)
         self.table = table
         self.cursor = cursor
+        self._pooled = pooled
         self._folders = [source.folder(table) for source in sources]
 
     def bookmarks(self) -> dict[Source, Bookmark]:
@@ -76,22 +81,23 @@ class BatchedTable:
         """All landed rows: the columns of ``schema``, then the number of their batch."""
         return self.lake.read_partitioned(self._folders, _with_batch(schema))
 
-    def append_new(self, rows: DataFrame) -> dict[str, int]:
-        """Land the rows whose cursor is above their source's mark; returns how many, per source that had any.
+    def append_new(self, rows: DataFrame, at: datetime | None = None) -> dict[str, int]:
+        """Stamp and land the rows above their source's mark; returns how many, per source that had any.
 
         A row that becomes visible only after a greater cursor value has landed is never picked
         up; ``missed_by_bookmark`` tells how often that happens. Nor is a row without a cursor
         value, once the first batch has landed.
         """
         bookmarks = self.bookmarks()
+        rows = self._recent_copies(rows, bookmarks, at)
         position, mark = self._position(rows), self._marks(bookmarks)
-        if (floor := self._lowest_mark(rows, bookmarks)) is not None:
-            rows = rows.where(column(self.cursor) > floor)
         is_first_batch = per_source(self.sources, lambda source: bookmarks[source].batch is None, "boolean")
         return self._append(rows.where(F.coalesce(position > mark, position.isNotNull() | is_first_batch)), bookmarks)
 
-    def append_with_lookback(self, rows: DataFrame, keys: Sequence[str], lookback: timedelta) -> dict[str, int]:
-        """Land new rows of an append-only table, looking back behind the mark for late ones.
+    def append_with_lookback(
+        self, rows: DataFrame, keys: Sequence[str], lookback: timedelta, at: datetime | None = None
+    ) -> dict[str, int]:
+        """Stamp and land new rows of an append-only table, looking back behind the mark for late ones.
 
         Rows with a null cursor are always looked at. Of the landing, only the same window is
         read to leave out the ``keys`` that are there already. ``_recovered`` is true for a row
@@ -100,10 +106,10 @@ class BatchedTable:
         if not isinstance(self._cursor_type(rows), TimestampType):
             raise TypeError("looking back needs a timestamp cursor")
         bookmarks = self.bookmarks()
-        cursor, position, mark = column(self.cursor), self._position(rows), self._marks(bookmarks)
-        in_window = F.coalesce(position >= mark - micros(lookback), F.lit(True))
-        if (floor := self._lowest_mark(rows, bookmarks, lookback)) is not None:
-            in_window &= cursor.isNull() | (cursor >= floor)
+        rows = self._recent_copies(rows, bookmarks, at, lookback)
+        position, mark = self._position(rows), self._marks(bookmarks)
+        marks = {source.name: bookmark.mark for source, bookmark in bookmarks.items()}
+        in_window = self._past_marks(rows, F.col(SOURCE_SCHEMA), marks.items(), lookback)
 
         fresh = rows.where(in_window)
         if started := [source for source, bookmark in bookmarks.items() if bookmark.batch is not None]:
@@ -128,7 +134,9 @@ class BatchedTable:
         files = {name: max(1, count // rows_per_file) for name, count in expected.items()}
         first_task = dict(zip(files, accumulate(files.values(), initial=0)))
         name = F.col(SOURCE_SCHEMA)
-        file_no = F.pmod(F.xxhash64(*map(column, rows.columns)), mapped(name, files, "int")).cast("int")
+        # Where a row is stored tells even equal rows apart, and stays the same if a task runs again.
+        row_hash = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        file_no = F.pmod(row_hash, mapped(name, files, "int")).cast("int")
         placed = rows.repartitionById(sum(files.values()) or 1, mapped(name, first_task, "int") + file_no)
         newest = {source: Bookmark(max(numbers)) for source, numbers in batches.items() if source.name in files}
         with self.lake.staging() as stage:
@@ -200,15 +208,32 @@ class BatchedTable:
     def _marks(self, bookmarks: dict[Source, Bookmark]) -> Column:
         return per_source(self.sources, lambda source: bookmarks[source].mark, "bigint")
 
-    def _lowest_mark(
-        self, rows: DataFrame, bookmarks: dict[Source, Bookmark], lookback: timedelta = timedelta()
-    ) -> Column | None:
-        """A bound for all sources, typed like the cursor so that a database or a file can apply it."""
-        marks = [bookmark.mark for bookmark in bookmarks.values()]
-        if not marks or None in marks:
-            return None
-        lowest = F.lit(min(marks) - micros(lookback))
-        return F.timestamp_micros(lowest) if isinstance(self._cursor_type(rows), TimestampType) else lowest
+    def _recent_copies(
+        self, rows: DataFrame, bookmarks: dict[Source, Bookmark], at: datetime | None, lookback: timedelta | None = None
+    ) -> DataFrame:
+        """Stamped copies of the rows that some source of their database may still lack."""
+        marks = [(source.database, bookmark.mark) for source, bookmark in bookmarks.items()]
+        database = F.col(DATABASE) if self._pooled else F.lit(self.sources[0].database)
+        recent = rows.where(self._past_marks(rows, database, marks, lookback))
+        if self._pooled:
+            return source_copies(recent, self.sources, self.table, at)
+        (source,) = self.sources
+        return stamp(recent, source.name, self.table, at)
+
+    def _past_marks(
+        self, rows: DataFrame, owner: Column, marks: Iterable[tuple[str, int | None]], lookback: timedelta | None
+    ) -> Column:
+        """Plain comparisons with each owner's mark, which a database or Parquet can apply while it reads."""
+        cursor, is_time = column(self.cursor), isinstance(self._cursor_type(rows), TimestampType)
+
+        def past(mark: int | None) -> Column:
+            if mark is None:
+                return F.lit(True)
+            if lookback is not None:
+                return cursor.isNull() | (cursor >= F.timestamp_micros(F.lit(mark - micros(lookback))))
+            return cursor > (F.timestamp_micros(F.lit(mark)) if is_time else F.lit(mark))
+
+        return reduce(operator.or_, ((owner == name) & past(mark) for name, mark in marks), F.lit(False))
 
     def _position(self, rows: DataFrame) -> Column:
         cursor = column(self.cursor)
@@ -226,9 +251,12 @@ def extract_incremental(
     lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None, *, cursor: str
 ) -> TableOutcome:
     """Land a table's rows past its bookmark as a new batch. The database applies the filter."""
-    rows = stamp(database.read(table), source.name, table, at)
-    appended = BatchedTable(lake, [source], table, cursor).append_new(rows).get(source.name, 0)
-    return TableOutcome(source, table, LANDED, appended, _with_batch(rows.schema), partition_by=(BATCH,))
+    batches = BatchedTable(lake, [source], table, cursor, pooled=False)
+    mark = batches.bookmarks()[source].mark
+    rows = database.read(table) if mark is None else database.read_for_tail(table, cursor, mark)
+    appended = batches.append_new(rows, at).get(source.name, 0)
+    schema = _with_batch(stamp(rows, source.name, table).schema)
+    return TableOutcome(source, table, LANDED, appended, schema, partition_by=(BATCH,))
 
 
 def missed_by_bookmark(rows: DataFrame, database: str, cursor: str, committed_at: str) -> DataFrame:

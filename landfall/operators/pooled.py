@@ -34,7 +34,9 @@ from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake
 from landfall.sources.export import DATABASE, Export, base_tables
 
-_READER = "_reading_source"
+DATABASE_FOLDER = "_database"
+
+_READER = "_landfall_reader"
 
 
 def source_copies(
@@ -61,6 +63,11 @@ def table_folder(sources: Sequence[Source], table: str) -> Column:
     return per_source(sources, lambda source: source.folder(table))
 
 
+def database_folder(parent: str) -> Column:
+    """For a pooled row, its database's partition of ``parent``. The name is escaped, and never empty."""
+    return F.concat(F.lit(f"{parent}/{DATABASE_FOLDER}=db-"), F.url_encode(DATABASE))
+
+
 def land_together(lake: Lake, copies: Mapping[str, DataFrame], sources: Sequence[Source]) -> list[TableOutcome]:
     """Replace tables in every source with their stamped rows, but only once all of them are written.
 
@@ -124,7 +131,7 @@ def folder_contents(lake: Lake, sources: Sequence[Source], controls: Mapping[str
     names = ["source_schema", "source_table"]
     folders = report_frame(
         lake.spark,
-        [(source.name, table, f"{source.folder(table)}/") for source in sources for table in controls],
+        [(source.name, table, source.path(table)) for source in sources for table in controls],
         "source_schema string, source_table string, path string",
     )
 

@@ -12,7 +12,7 @@ from landfall.functions.clock import local_date, utc
 from landfall.functions.columns import money_total
 from landfall.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA
 from landfall.operators import merge
-from landfall.operators.dated import DatedTables
+from landfall.operators.dated import DatedBySource
 from landfall.operators.incremental import RECOVERED, BatchedTable, missed_by_bookmark
 from landfall.operators.pooled import source_copies
 from landfall.plans.ledgers import (
@@ -43,7 +43,7 @@ def extract_incremental(
     sources, postings = export.sources(), export.table("postings")
     table = BatchedTable(Lake(spark, lake_root), sources, "postings", cursor="posting_id")
     for at in runs:
-        table.append_new(source_copies(committed_by(postings, at), sources, "postings", at))
+        table.append_new(committed_by(postings, at), at)
     return table.read(source_copies(postings, sources, "postings").schema)
 
 
@@ -59,8 +59,7 @@ def extract_incremental_lookback(
     sources, postings = export.sources(), export.table("postings")
     table = BatchedTable(Lake(spark, lake_root), sources, "postings", cursor="created_at")
     for at in runs:
-        visible = source_copies(committed_by(postings, at), sources, "postings", at)
-        table.append_with_lookback(visible, ["posting_id"], lookback)
+        table.append_with_lookback(committed_by(postings, at), ["posting_id"], lookback, at)
     landed = table.read(source_copies(postings, sources, "postings").withColumn(RECOVERED, F.lit(False)).schema)
     return landed.select(
         SOURCE_SCHEMA, "posting_id", "amount", "created_at", EXTRACTION_TS, F.col(RECOVERED).alias("recovered")
@@ -114,7 +113,7 @@ def backfill_dates(
     export = Export(spark, data_dir)
     sources = export.sources()
     postings = export.table("postings").withColumn("created_date", local_date("created_at"))
-    tables = DatedTables.of_sources(Lake(spark, lake_root), sources, "postings", "created_date")
+    tables = DatedBySource(Lake(spark, lake_root), sources, "postings", "created_date")
 
     full_run = source_copies(committed_by(postings, full_run_at), sources, "postings", full_run_at)
     tables.replace_dates(full_run)

@@ -54,7 +54,7 @@ def extract_sources_csv(
 
     def describe(outcome: TableOutcome) -> tuple:
         header = lake.storage.first_line(lake.data_files(outcome.folder)[0])
-        return outcome.source.name, outcome.table, f"{outcome.folder}/", header, outcome.row_count
+        return outcome.source.name, outcome.table, outcome.source.path(outcome.table), header, outcome.row_count
 
     return report_frame(
         spark,

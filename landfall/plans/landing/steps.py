@@ -29,7 +29,7 @@ def row_count_audit(spark: SparkSession, data_dir: str, lake_root: str | None =
     export, lake = Export(spark, data_dir), Lake(spark, lake_root)
 
     def write(table: str) -> tuple:
-        return table, f"{TRADE.folder(table)}/", lake.replace(export.table(table), TRADE.folder(table))
+        return table, TRADE.path(table), lake.replace(export.table(table), TRADE.folder(table))
 
     written = in_parallel(spark, write, ["customer", "orders", "lineitem"])
     return report_frame(spark, written, "source_table string, path string, row_count bigint")

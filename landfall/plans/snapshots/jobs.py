@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import local_date
 from landfall.functions.columns import money_total
 from landfall.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA
-from landfall.operators.dated import EXTRACTION_DATE, DatedTables, last_run_of_each_date, with_extraction_date
-from landfall.operators.pooled import per_source
+from landfall.operators.dated import (
+    EXTRACTION_DATE,
+    DatedByDatabase,
+    DatedBySource,
+    last_run_of_each_date,
+    with_extraction_date,
+)
+from landfall.operators.pooled import database_folder, per_source
 from landfall.operators.skew import latest_version, lookup, measured
 from landfall.operators.versions import FullReads
 from landfall.plans.ledgers import account_reads, stamped_reads
-from landfall.runtime import collect_settings, in_parallel, union_all
+from landfall.runtime import in_parallel, union_all
 from landfall.scratch import materialize
 from landfall.settings import Source
 from landfall.sinks.catalog import SourceCatalog, catalog_name, colliding_names
 from landfall.sinks.lake import QUARANTINE, Lake
 from landfall.sources.export import DATABASE, Export
-from landfall.sources.jdbc import MAX_TABLES
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -27,7 +32,7 @@ def daily_snapshot(spark: SparkSession, data_dir: str, lake_root: str | None = N
     export = Export(spark, data_dir)
     sources = export.sources()
     runs = with_extraction_date(stamped_reads(export.table("account_reads"), sources))
-    tables = DatedTables.of_sources(Lake(spark, lake_root), sources, "accounts")
+    tables = DatedBySource(Lake(spark, lake_root), sources, "accounts")
 
     run = [SOURCE_SCHEMA, EXTRACTION_TS]
     dates = measured(
@@ -52,7 +57,7 @@ def register_daily_partitions(
     newest = dict(runs.groupBy(SOURCE_SCHEMA).agg(F.max(EXTRACTION_DATE).cast("string")).collect())
     sources = [source for source in sources if source.name in newest]
     is_newest = F.col(EXTRACTION_DATE) == per_source(sources, lambda source: newest[source.name], "date")
-    snapshots, tables = last_run_of_each_date(runs), DatedTables.of_sources(lake, sources, "accounts")
+    snapshots, tables = last_run_of_each_date(runs), DatedBySource(lake, sources, "accounts")
     colliding = colliding_names(newest)
 
     def register(source: Source) -> SourceCatalog:
@@ -86,11 +91,7 @@ def snapshot_retention(
     dated = Export(spark, data_dir).table("account_reads").withColumn("snapshot_date", local_date("read_at"))
     snapshot = [DATABASE, "snapshot_date"]
     snapshots = latest_version(dated, snapshot, "read_at")
-    folder = _database_folder("snapshots")
-    databases = dated.select(DATABASE).distinct()
-    folders = [row[0] for row in collect_settings(databases.select(folder), MAX_TABLES, "table folders")]
-
-    tables = DatedTables(Lake(spark, lake_root), folders, folder, "snapshot_date")
+    tables = DatedByDatabase(Lake(spark, lake_root), "snapshots/accounts", "snapshot_date")
     tables.replace_dates(snapshots)
     tables.expire(keep_newest)
     landed = snapshots.groupBy(snapshot).agg(F.count(F.lit(1)).alias("row_count"))
@@ -107,7 +108,8 @@ def guarded_overwrite(spark: SparkSession, data_dir: str, lake_root: str | None
     reads, lake = account_reads(Export(spark, data_dir)), Lake(spark, lake_root)
     decisions = materialize(reads.publication_decisions())
     served = F.max("serving_read_at").over(Window.partitionBy(DATABASE)) == F.col("read_at")
-    folder = F.when(served, _database_folder("published")).when(~F.col("published"), _database_folder(QUARANTINE))
+    table = "published/accounts"
+    folder = F.when(served, database_folder(table)).when(~F.col("published"), database_folder(f"{QUARANTINE}/{table}"))
     destinations = decisions.select(DATABASE, "read_at", folder.alias("destination")).dropna()
     placed = lookup(reads.rows, destinations, [DATABASE, "read_at"])
     with lake.staging() as stage:
@@ -132,8 +134,3 @@ def snapshot_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = export.table("postings").select(DATABASE, "posting_id", "account_id", "created_at")
     joined = FullReads(states, DATABASE, "read_at", ["account_id"]).as_of(postings, "created_at")
     return joined.select(DATABASE, "posting_id", "account_id", "read_at", "found", "status", "balance")
-
-
-def _database_folder(parent: str) -> Column:
-    """A folder of accounts for each database. The name comes from the data, so it is escaped."""
-    return F.concat(F.lit(f"{parent}/database-"), F.url_encode(DATABASE), F.lit("/accounts"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -91,7 +90,14 @@ def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if not frames:
+        raise ValueError("a union needs at least one frame")
+    if len(frames) == 1:
+        return frames[0]
+    # Spark analyses every union anew, so adding one frame at a time would take quadratic time.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def input_bytes(rows: DataFrame) -> int:

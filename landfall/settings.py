@@ -43,8 +43,14 @@ class Source:
 
     def folder(self, table: str) -> str:
         """Where ``table`` lands, relative to the root of the lake."""
-        levels = self.prefix.strip("/").split("/") if self.prefix else [self.name]
-        return "/".join(folder_name(level) for level in [*levels, table])
+        return "/".join(map(folder_name, self._levels(table)))
+
+    def path(self, table: str) -> str:
+        """That folder as reports show it, with names as they are even where ``folder_name`` escapes them."""
+        return "/".join(self._levels(table)) + "/"
+
+    def _levels(self, table: str) -> list[str]:
+        return [*(self.prefix.strip("/").split("/") if self.prefix else [self.name]), table]
 
 
 def validate_sources(sources: Sequence[Source]) -> None:

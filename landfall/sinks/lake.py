@@ -32,7 +32,7 @@ QUARANTINE = "_quarantine"
 
 # While a folder is swapped, its previous copy waits beside it under this hidden prefix.
 _ASIDE = ".replaced-"
-_FOLDER = "_folder"
+_FOLDER = "_landfall_folder"
 
 
 class Lake:

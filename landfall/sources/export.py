@@ -69,6 +69,9 @@ class ExportedDatabase:
             raise LookupError(f"the export of {self.name} has no table {table!r}")
         return self.export.table(table)
 
+    def read_for_tail(self, table: str, cursor: str, mark: int) -> DataFrame:
+        return self.read(table)
+
 
 def base_tables(listed: dict[str, str]) -> list[str]:
     """The base tables in one database's directory, in code point order."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import parse_qsl, quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,11 +103,25 @@ class JdbcDatabase:
             return self.scan_ranges(table, self._split_columns[table], self._max_ranges)
         whole = self.scan(table)
         key, estimated_rows = self._primary_key(table)
-        ranges = min(self._max_ranges, math.ceil(estimated_rows / self._rows_per_range))
+        ranges = self._ranges_for(estimated_rows)
         if ranges > 1 and _can_split(whole.schema[key].dataType):
             return self.scan_ranges(table, key, ranges, distinct_values=estimated_rows)
         return whole
 
+    def read_for_tail(self, table: str, cursor: str, mark: int) -> DataFrame:
+        """All rows of ``table``, with ranges that divide only those above ``mark`` in an integer ``cursor``.
+
+        Ranges over the whole table would leave every new row to the last task.
+        """
+        whole = self.scan(table)
+        if not is_whole_number(whole.schema[cursor].dataType):
+            return whole
+        key, name = self.dialect.name(cursor), self.qualified(table)
+        sql = f"SELECT MAX({key}) AS high_key, COUNT(*) AS new_rows FROM {name} WHERE {key} > {mark}"
+        high, new_rows = self.query(sql).first()
+        ranges = self._ranges_for(new_rows)
+        return self._scan_balanced(table, cursor, ranges, mark + 1, int(high)) if ranges > 1 else whole
+
     def scan(self, table: str) -> DataFrame:
         """All rows of ``table`` over one connection."""
         return self._load(self.qualified(table))
@@ -134,8 +149,7 @@ class JdbcDatabase:
             return self.scan(table)
         if isinstance(key_type, _TIME_TYPES) or distinct_values / 2 <= int(high) - int(low) <= distinct_values * 2:
             return self._scan_equal_widths(table, column, ranges, low, high)
-        cuts = balanced_cuts(int(low), int(high), ranges, lambda *span: self._histogram(name, key, *span))
-        return self.scan_between(table, column, cuts)
+        return self._scan_balanced(table, column, ranges, int(low), int(high))
 
     def scan_between(self, table: str, column: str, cuts: Iterable[int]) -> DataFrame:
         """All rows of ``table`` exactly once, with a new range starting at each cut, whatever the cuts are.
@@ -145,11 +159,19 @@ class JdbcDatabase:
         predicates = range_predicates(self.dialect.name(column), sorted(set(map(int, cuts))))
         return self._load(self.qualified(table), predicates)
 
+    def _ranges_for(self, rows: int) -> int:
+        return min(self._max_ranges, math.ceil(rows / self._rows_per_range))
+
+    def _scan_balanced(self, table: str, column: str, ranges: int, low: int, high: int) -> DataFrame:
+        cuts = balanced_cuts(low, high, ranges, partial(self._histogram, table, column))
+        return self.scan_between(table, column, cuts)
+
     def _scan_equal_widths(self, table: str, column: str, ranges: int, low: str, high: str) -> DataFrame:
         split = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": str(ranges)}
         return self._load(self.qualified(table), **split)
 
-    def _histogram(self, name: str, key: str, low: int, high: int) -> list[KeyBin]:
+    def _histogram(self, table: str, column: str, low: int, high: int) -> list[KeyBin]:
+        key, name = self.dialect.name(column), self.qualified(table)
         width = (high - low) // BINS_PER_PASS + 1
         bins = self.query(
             f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT(*) AS bin_rows FROM {name}"

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from landfall.functions.clock import utc
-from landfall.functions.lineage import stamp
 from landfall.functions.widening import wider_type
 from landfall.operators import incremental
-from landfall.operators.dated import DatedTables, dates_to_keep
+from landfall.operators.dated import DatedBySource, dates_to_keep
 from landfall.operators.incremental import BatchedTable, Bookmark, extract_incremental
 from landfall.operators.merge import KeyedTable, merge_full_read
 from landfall.settings import Source
@@ -32,13 +31,15 @@ def files(lake, folder):
 class TestBookmarks:
     @pytest.fixture
     def table(self, lake):
-        return BatchedTable(lake, [SHOP], "t", cursor="id")
+        return BatchedTable(lake, [SHOP], "t", cursor="id", pooled=False)
 
     @pytest.fixture
     def ids(self, frame):
-        return lambda *values: stamp(frame([(value,) for value in values], "id bigint"), "shop", "t", AT)
+        return lambda *values: frame([(value,) for value in values], "id bigint")
 
-    def test_the_database_filters_by_the_mark(self, lake, derby, monkeypatch):
+    @pytest.fixture
+    def plans(self, monkeypatch):
+        """The plans of the batches that get written."""
         plans, write_each = [], Stage.write_each
 
         def recording(stage, rows, folder):
@@ -46,6 +47,15 @@ class TestBookmarks:
             return write_each(stage, rows, folder)
 
         monkeypatch.setattr(Stage, "write_each", recording)
+        return plans
+
+    def test_parquet_filters_by_each_mark_although_a_source_has_none(self, lake, frame, plans):
+        pooled = lake.store(frame([(5, "shop_db"), (9, "other_db")], "id bigint, db_name string"), "export")
+        table = BatchedTable(lake, [SHOP, Source("new", "empty_db")], "t", cursor="id")
+        assert [table.append_new(pooled) for _ in range(2)] == [{"shop": 1}, {}]
+        assert "PushedFilters: [Or(And(EqualTo(db_name,shop_db),GreaterThan(id,5))" in plans[1]
+
+    def test_the_database_filters_by_the_mark(self, lake, derby, plans):
         derby.execute('CREATE TABLE "t" ("id" INT)')
         counts = []
         for values in ("1, 5", "3, 6", "4"):
@@ -58,7 +68,7 @@ class TestBookmarks:
         table.append_new(ids(1, 2))
         earlier = files(lake, "shop/t")
         with pytest.raises(Exception, match="stopped"):
-            table.append_new(ids(3).repartition(1).withColumn("_source_table", F.raise_error("stopped").cast("string")))
+            table.append_new(ids(3).repartition(1).withColumn("broken", F.raise_error("stopped").cast("string")))
         assert table.bookmarks() == {SHOP: Bookmark(1, 2)}
         assert table.append_new(ids(1, 2, 3)) == {"shop": 1}
         assert earlier.items() < files(lake, "shop/t").items()
@@ -74,12 +84,11 @@ class TestBookmarks:
         assert table.bookmarks() == {SHOP: Bookmark(10, 9)}
 
     def test_a_batch_of_only_late_rows_does_not_lower_the_mark(self, lake, frame):
-        table = BatchedTable(lake, [SHOP], "t", cursor="at")
+        table = BatchedTable(lake, [SHOP], "t", cursor="at", pooled=False)
         hours_ago = {1: 0, 2: 6, 3: None, 4: 7}
         rows = [(key, None if hours is None else AT - timedelta(hours=hours)) for key, hours in hours_ago.items()]
         for visible in (1, 3, 4):
-            stamped = stamp(frame(rows[:visible], "id int, at timestamp"), "shop", "t")
-            table.append_with_lookback(stamped, ["id"], timedelta(hours=6))
+            table.append_with_lookback(frame(rows[:visible], "id int, at timestamp"), ["id"], timedelta(hours=6))
         assert tuples(lake.read("shop/t").select("id", "_recovered")) == [(1, False), (2, True), (3, False)]
 
     def test_compaction_keeps_rows_and_bookmark_and_splits_a_large_source(self, lake, table, ids):
@@ -101,11 +110,11 @@ class TestBookmarks:
             table.compact()
         assert files(lake, "shop/t") == before
 
-    def test_unsuitable_formats_and_cursors_are_refused(self, spark, lake, ids):
+    def test_unsuitable_formats_and_cursors_are_refused(self, spark, lake, table, frame):
         with pytest.raises(ValueError, match="Parquet"):
             BatchedTable(Lake(spark, lake.root, CSV), [SHOP], "t", "id")
         with pytest.raises(TypeError, match="string"):
-            BatchedTable(lake, [SHOP], "t", "_source_table").append_new(ids(1))
+            table.append_new(frame([("1",)], "id string"))
 
 
 class TestMerges:
@@ -159,16 +168,21 @@ class TestMerges:
 class TestDatedTables:
     @pytest.fixture
     def tables(self, lake):
-        return DatedTables(lake, ["t"], F.lit("t"), "day")
+        return DatedBySource(lake, [SHOP], "t", "day")
+
+    @pytest.fixture
+    def frame(self, frame):
+        return lambda rows, schema: frame(rows, schema).withColumn("_source_schema", F.lit("shop"))
 
     def test_a_backfill_empties_dates_in_its_range_and_touches_no_other(self, lake, tables, frame):
         days = [date(2024, 1, day) for day in (1, 2, 3, 4)]
         tables.replace_dates(frame([("old", day) for day in [*days, None]], "run string, day date"))
-        untouched = files(lake, "t/day=2024-01-04")
+        untouched = files(lake, "shop/t/day=2024-01-04")
         again = frame([("new", day) for day in (days[1], days[3], None)], "run string, day date")
         tables.backfill(again, days[1], days[2])
-        assert tuples(lake.read("t")) == [("new", days[1]), ("old", None), ("old", days[0]), ("old", days[3])]
-        assert files(lake, "t/day=2024-01-04") == untouched
+        left = lake.read("shop/t").select("run", "day")
+        assert tuples(left) == [("new", days[1]), ("old", None), ("old", days[0]), ("old", days[3])]
+        assert files(lake, "shop/t/day=2024-01-04") == untouched
 
     def test_retention_keeps_the_newest_and_each_months_first(self):
         days = [date(2022, 1, 9), date(2023, 1, 5), date(2023, 1, 6), *(date(2023, 2, day) for day in (1, 2, 7))]
@@ -176,22 +190,22 @@ class TestDatedTables:
 
     def test_expiring_again_retires_nothing_more(self, tables, frame):
         tables.replace_dates(frame([(1, date(2024, 1, day)) for day in range(1, 6)], "n int, day date"))
-        assert (tables.expire(), tables.expire()) == (["t/day=2024-01-02"], [])
+        assert (tables.expire(), tables.expire()) == (["shop/t/day=2024-01-02"], [])
 
     def test_history_is_read_across_added_dropped_and_widened_columns(self, lake, tables, frame):
         first, second = date(2024, 1, 1), date(2024, 1, 2)
         old = frame([(1, Decimal("1.25"), 7, "x", first)], "id int, sum decimal(5,2), code int, old string, day date")
         new = frame([("007", Decimal("0.0001"), 2**40, second)], "code string, sum decimal(6,4), ID bigint, day date")
         tables.replace_dates(old)
-        old_files = files(lake, "t")
+        old_files = files(lake, "shop/t")
         tables.replace_dates(new)
-        history = tables.read_evolved()
+        history = tables.read_evolved().drop("_source_schema")
         assert [kind for _, kind in history.dtypes] == ["bigint", "decimal(7,4)", "string", "string", "date"]
         assert tuples(history) == [
             (1, Decimal("1.25"), "7", "x", first),
             (2**40, Decimal("0.0001"), "007", None, second),
         ]
-        assert old_files.items() <= files(lake, "t").items()
+        assert old_files and old_files.items() <= files(lake, "shop/t").items()
 
     @pytest.mark.parametrize(
         ("left", "right", "wider"),
