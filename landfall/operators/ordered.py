@@ -1,22 +1,25 @@
 """Running totals and look-backs over ordered groups, even when one group is too large for a task.
 
 A window sends each group to a single task. Here the hot groups are first cut into consecutive
-blocks at quantiles of their order. Every block is worked on alone, and gets what it needs from
+blocks of about equal size. Every block is worked on alone, and gets what it needs from
 the blocks before it through a small table with one row per block. Results equal the window's.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from landfall.operators.skew import HotKeys, piece_count
+from landfall.operators.skew import HotKeys
 from landfall.runtime import planning_sample
 
+_DRAWS_PER_BLOCK = 10
+
 _BLOCK = "_block"
 _CARRIED = "_carried"
 
@@ -25,31 +28,31 @@ _CARRIED = "_carried"
 class OrderedGroups:
     """Groups by ``keys``, each sorted by ``order``.
 
-    Neither may hold nulls, and ``order`` must have no ties within a group. Its first column,
-    along which blocks are cut, is an integer or a timestamp.
+    Neither may hold nulls. ``order`` consists of integers and timestamps, and has no ties within a group.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot: HotKeys
-    cuts: tuple[int, ...]
+    cuts: tuple[Row, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Choose blocks from a sample of ``rows``. They are valid for any rows with these columns."""
-        pieces = piece_count(rows)
-        shares = F.expr(f"array({', '.join(f'{piece / pieces!r}D' for piece in range(1, pieces))})")
-        quantiles = F.percentile_approx(_position(rows, order[0]), shares, 4 * pieces).alias("cuts")
-        summary = planning_sample(rows).agg(quantiles, *HotKeys.measures(keys, pieces)).first()
-        cuts = tuple(sorted(set(summary.cuts or ())))
-        return cls(tuple(keys), tuple(order), HotKeys.from_summary(summary, keys, pieces), cuts)
+        hot, cuts = HotKeys.find(rows, keys), []
+        if hot:
+            positions = planning_sample(rows).where(hot.is_hot).select(_position(rows, order))
+            # This collects about ``_DRAWS_PER_BLOCK`` positions per block, however many rows there are.
+            drawn = positions.sample(min(1.0, _DRAWS_PER_BLOCK / hot.piece_rows), seed=1).collect()
+            cuts = sorted(drawn)[:: min(_DRAWS_PER_BLOCK, int(hot.piece_rows))]
+        return cls(tuple(keys), tuple(order), hot, tuple(cuts))
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
         rows = self._with_blocks(rows)
         within = F.sum(value).over(self._in_block().rowsBetween(Window.unboundedPreceding, 0))
         local = rows.withColumn(name, within)
-        if not self.hot:
+        if not self.cuts:
             return local.drop(_BLOCK)
 
         totals = rows.where(self.hot.is_hot).groupBy(*self.keys, _BLOCK).agg(F.sum(value).alias(_CARRIED))
@@ -66,7 +69,7 @@ class OrderedGroups:
         rows = self._with_blocks(rows)
         lags = (F.lag(value, distance).over(self._in_block()) for distance in range(count, 0, -1))
         local = rows.withColumn(name, F.array_compact(F.array(*lags)))
-        if not self.hot:
+        if not self.cuts:
             return local.drop(_BLOCK)
 
         from_end = Window.partitionBy(*self.keys, _BLOCK).orderBy(*map(F.desc, self.order))
@@ -85,9 +88,9 @@ class OrderedGroups:
         return self._combine(local, tails.withColumn(_CARRIED, before), name, recent)
 
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
-        if not self.hot:
+        if not self.cuts:
             return rows.withColumn(_BLOCK, F.lit(0))
-        block = _cuts_at_or_below(_position(rows, self.order[0]), self.cuts)
+        block = _cuts_at_or_below(F.struct(*_position(rows, self.order)), self.cuts)
         return rows.withColumn(_BLOCK, F.when(self.hot.is_hot, block).otherwise(0))
 
     def _in_block(self) -> WindowSpec:
@@ -101,14 +104,16 @@ class OrderedGroups:
         return joined.withColumn(name, value).drop(_BLOCK, _CARRIED)
 
 
-def _position(rows: DataFrame, name: str) -> Column:
-    is_time = isinstance(rows.schema[name].dataType, TimestampType)
-    return F.unix_micros(name) if is_time else F.col(name).cast("bigint")
+def _position(rows: DataFrame, order: Sequence[str]) -> list[Column]:
+    """The columns of ``order`` as whole numbers."""
+    times = {name for name, kind in rows.dtypes if kind == "timestamp"}
+    return [(F.unix_micros(name) if name in times else F.col(name).cast("bigint")).alias(name) for name in order]
 
 
-def _cuts_at_or_below(position: Column, cuts: Sequence[int]) -> Column:
-    """A binary search in the sorted ``cuts``."""
-    table = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
+def _cuts_at_or_below(position: Column, cuts: Sequence[Row]) -> Column:
+    """A binary search for a struct in the sorted ``cuts``."""
+    cut_type = StructType([StructField(name, LongType()) for name in cuts[0].asDict()])
+    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(cut_type))
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(found: Column, stride: Column) -> Column:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import column, quoted
@@ -22,42 +22,48 @@ _RANK = "_rank"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more rows than one task should, known by their hashes."""
+    """The keys that hold more rows than one task should.
+
+    ``counts`` has their rows in the planning sample by key hash, and ``piece_rows`` is how many
+    rows of that sample make one even piece of the work.
+    """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    # How many pieces the hottest key needs.
-    pieces: int
+    counts: Mapping[int, int]
+    piece_rows: float
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.counts)
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """One pass over a sample, with a frequent-items sketch of bounded size."""
-        pieces = piece_count(rows)
-        return cls.from_summary(planning_sample(rows).agg(*cls.measures(keys, pieces)).first(), keys, pieces)
-
-    @staticmethod
-    def measures(keys: Sequence[str], pieces: int) -> list[Column]:
-        """The aggregates that ``from_summary`` needs, for callers that take others in the same pass."""
-        frequent = F.expr(f"approx_top_k({_key_hash(keys)}, {pieces}, {8 * pieces})")
-        return [frequent.alias("frequent"), F.count(F.lit(1)).alias("sampled")]
-
-    @classmethod
-    def from_summary(cls, summary: Row, keys: Sequence[str], pieces: int) -> HotKeys:
-        fair_share = max(summary.sampled / pieces, 1)
-        hot = {key_hash: rows for key_hash, rows in summary.frequent if rows > 2 * fair_share}
-        return cls(tuple(keys), tuple(hot), math.ceil(max(hot.values(), default=0) / fair_share))
+        # A few pieces per task, so that hashing them to tasks evens out.
+        pieces = min(4 * task_count(rows), MAX_PIECES)
+        sketch = F.expr(f"approx_top_k({_key_hash(keys)}, {pieces}, {8 * pieces})")
+        frequent, sampled = planning_sample(rows).agg(sketch, F.count(F.lit(1))).first()
+        piece_rows = max(sampled / pieces, 1)
+        return cls(tuple(keys), {key: count for key, count in frequent if count > 2 * piece_rows}, piece_rows)
 
     @property
     def is_hot(self) -> Column:
-        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.counts)})")
 
+    def salt(self, facts: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides, and the keys to match them on, with each hot key's facts dealt out to several tasks.
 
-def piece_count(rows: DataFrame) -> int:
-    """Into how many even pieces to cut ``rows``: a few per task, so that hashing evens them out."""
-    return min(4 * task_count(rows), MAX_PIECES)
+        Only the hot keys' dimension rows are repeated. The salt is a hash of the whole row, so a
+        task that is run again deals alike; facts that are exact copies should be aggregated first.
+        """
+        if not self:
+            return facts, dimension, list(self.keys)
+        if any(dict(facts.dtypes)[key] != dict(dimension.dtypes)[key] for key in self.keys):
+            raise TypeError(f"both sides need the same types in {self.keys}, or equal keys would hash apart")
+        salts = math.ceil(max(self.counts.values()) / self.piece_rows)
+        row_hash = F.xxhash64(*map(column, facts.columns))
+        one_salt = F.when(self.is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(self.is_hot, salts - 1).otherwise(0)))
+        return facts.withColumn(_SALT, one_salt), dimension.withColumn(_SALT, every_salt), [*self.keys, _SALT]
 
 
 def lookup(
@@ -70,23 +76,13 @@ def lookup(
     """Join ``facts``, whose keys may be skewed, to ``dimension``; ``how`` is inner or any left join.
 
     A dimension within the session's broadcast threshold is left to Spark to broadcast. Beyond
-    it, the facts of each hot key are dealt out to several tasks, and only those keys' dimension
-    rows are repeated. The salt is a hash of the row, so a task that is run again deals alike;
-    facts that are exact copies of each other should be aggregated first. If the facts are costly
-    to compute, name their input as ``skewed_like``, and hot keys are looked for there.
+    it, hot keys are salted. If the facts are costly to compute, name their input as
+    ``skewed_like``, and hot keys are looked for there.
     """
-    keys = list(keys)
-    hot = None if fits_broadcast(dimension) else HotKeys.find(facts if skewed_like is None else skewed_like, keys)
-    if not hot:
-        return facts.join(dimension, keys, how)
-    if any(facts.schema[key].dataType != dimension.schema[key].dataType for key in keys):
-        raise TypeError(f"both sides need the same types in {keys}, or equal keys would hash apart")
-
-    row_hash = F.xxhash64(*map(column, facts.columns))
-    salt = F.when(hot.is_hot, F.pmod(row_hash, F.lit(hot.pieces)).cast("int")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.is_hot, hot.pieces - 1).otherwise(0))
-    repeated = dimension.withColumn(_SALT, F.explode(every_salt))
-    return facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+    if not fits_broadcast(dimension):
+        hot = HotKeys.find(facts if skewed_like is None else skewed_like, keys)
+        facts, dimension, keys = hot.salt(facts, dimension)
+    return facts.join(dimension, list(keys), how).drop(_SALT)
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 from itertools import count
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 Link = tuple[str, str | None]
@@ -21,9 +22,13 @@ Link = tuple[str, str | None]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def links_in(rows: pa.Table) -> list[Link]:
+    return list(zip(rows["table_name"].to_pylist(), rows["parent"].to_pylist()))
+
+
 def waves(links: Iterable[Link]) -> dict[str, int | None]:
     """Each table's load wave; None for a table on or behind a cycle."""
-    parents = _adjacent(links)
+    parents = adjacency(links)
     order = TopologicalSorter(parents)
     with suppress(CycleError):
         order.prepare()
@@ -38,27 +43,23 @@ def waves(links: Iterable[Link]) -> dict[str, int | None]:
 
 def groups(links: list[Link]) -> dict[str, str]:
     """For each table, the first name among all tables that it is linked with."""
-    neighbours = _adjacent(links + [(parent, table) for table, parent in links if parent is not None])
+    neighbours = adjacency(links + [(parent, table) for table, parent in links if parent is not None])
     found: dict[str, str] = {}
     for table in sorted(neighbours):
         if table not in found:
-            found.update(dict.fromkeys(_distances(neighbours, [table]), table))
+            found.update(dict.fromkeys(distances(neighbours, [table]), table))
     return found
 
 
-def distances(links: Iterable[Link], listed: Iterable[str]) -> dict[str, int]:
-    """The tables reached from ``listed``, with the fewest links needed."""
-    return _distances(_adjacent(links), listed)
-
-
-def _adjacent(links: Iterable[Link]) -> dict[str, set[str]]:
+def adjacency(links: Iterable[Link]) -> dict[str, set[str]]:
     adjacent = defaultdict(set)
     for table, other in links:
         adjacent[table].update([] if other is None else [other])
     return dict(adjacent)
 
 
-def _distances(adjacent: Mapping[str, set[str]], start: Iterable[str]) -> dict[str, int]:
+def distances(adjacent: Mapping[str, set[str]], start: Iterable[str]) -> dict[str, int]:
+    """The tables reached from ``start``, with the fewest links needed."""
     found: dict[str, int] = {}
     frontier = set(start)
     for distance in count():

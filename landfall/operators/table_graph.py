@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landfall.operators import small_graphs
 from landfall.operators.schemas import latest_captures
-from landfall.operators.skew import lookup, measured
+from landfall.operators.skew import HotKeys, lookup, measured
 from landfall.scratch import CHANGED, materialize, until_stable
 
-TASK_LINKS = 2_000
+TASK_LINKS = 20_000
 
 _DATABASE = "table_schema"
 _TABLE = [_DATABASE, "table_name"]
@@ -58,13 +61,11 @@ class TableGraph:
         still gets a row, with ``in_capture`` false.
         """
         links = self._links.where(F.col("parent").isNotNull())
-
-        def in_tasks(small: DataFrame) -> DataFrame:
-            graphs = _per_database(self._of_small_databases(links))
-            walk = _walk(small_graphs.distances, "distance int", F.col("listed"))
-            return lookup(small, graphs, [_DATABASE], "left").select(owner, _DATABASE, walk)
-
-        reached = self._solve(lists, in_tasks, lambda large: _closure_by_joins(links, large, owner))
+        reached = self._solve(
+            lists,
+            lambda small: _closure_in_tasks(self._of_small_databases(links), small, owner),
+            lambda large: _closure_by_joins(links, large, owner),
+        )
         known = self._tables.withColumn("in_capture", F.lit(True))
         return lookup(reached, known, _TABLE, "left").select(
             owner, "table_name", "distance", F.col("in_capture").isNotNull().alias("in_capture")
@@ -88,22 +89,35 @@ class TableGraph:
         return solved.unionByName(by_joins(materialize(lookup(rows, self._large, [_DATABASE], "left_semi"))))
 
 
-def _per_database(links: DataFrame) -> DataFrame:
-    return links.groupBy(_DATABASE).agg(F.collect_list(F.array("table_name", "parent")).alias("_links"))
+def _in_tasks(links: DataFrame, walk: Callable[[list[small_graphs.Link]], dict], result: str) -> DataFrame:
+    """Per table, the ``result`` column that ``walk`` finds from the links of its database."""
+    schema = StructType.fromDDL(f"{_DATABASE} string, table_name string, {result}")
+    arrow_schema = to_arrow_schema(schema)
 
+    def walk_database(database: pa.Table) -> pa.Table:
+        found = walk(small_graphs.links_in(database))
+        columns = [pa.repeat(database[_DATABASE][0], len(found)), list(found), list(found.values())]
+        return pa.table(columns, schema=arrow_schema)
 
-def _walk(walk: Callable[..., dict], result: str, *arguments: Column) -> Column:
-    """Rows of ``table_name`` and ``result`` from walking the links in ``_links``."""
+    return links.groupBy(_DATABASE).applyInArrow(walk_database, schema)
 
-    @F.udf(f"array<struct<table_name string, {result}>>", useArrow=True)
-    def walked(links, *values):
-        return list(walk([] if links is None else list(links), *values).items())
 
-    return F.inline(walked("_links", *arguments))
+def _closure_in_tasks(links: DataFrame, lists: DataFrame, owner: str) -> DataFrame:
+    schema = StructType([*lists.select(owner, _DATABASE).schema]).add("table_name", "string").add("distance", "integer")
+    arrow_schema = to_arrow_schema(schema)
 
+    def walk_lists(owners: pa.Table, database: pa.Table) -> pa.Table:
+        parents = small_graphs.adjacency(small_graphs.links_in(database))
+        reached = [
+            {**row, "table_name": table, "distance": distance}
+            for row in owners.to_pylist()
+            for table, distance in small_graphs.distances(parents, row["listed"]).items()
+        ]
+        return pa.Table.from_pylist(reached, arrow_schema)
 
-def _in_tasks(links: DataFrame, walk: Callable[..., dict], result: str) -> DataFrame:
-    return _per_database(links).select(_DATABASE, _walk(walk, result))
+    # A small database may still have very many lists.
+    lists, links, keys = HotKeys.find(lists, [_DATABASE]).salt(lists, links)
+    return lists.groupBy(keys).cogroup(links.groupBy(keys)).applyInArrow(walk_lists, schema)
 
 
 def _groups_in_tasks(links: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ class TableFeed:
     """A Parquet table as a file stream of at least ``batches`` batches.
 
     A folder of files is streamed where it lies, and may grow. A table that is a single file is
-    cut up once, inside ``lake``, so that a stream that resumes there finds the same pieces.
+    cut up once, inside ``lake``, so that a stream that resumes there finds the same pieces;
+    later changes to that file are not seen.
     """
 
     def __init__(self, lake: Lake, path: str, batches: int = 3):

@@ -17,6 +17,7 @@ from landfall.functions.log_lines import is_done, is_error, is_write, started_ta
 from landfall.operators.incremental import BATCH
 from landfall.operators.skew import latest, lookup, measured
 from landfall.sinks.lake import Lake
+from landfall.streaming.copies import without_copies
 from landfall.streaming.tables import StreamTable
 
 _DURATIONS = "run_id long, line_no long, source_table string, start_line_no long, row_count long, duration_ms long"
@@ -52,7 +53,7 @@ def run_progress(log: DataFrame) -> DataFrame:
     progress = F.when(F.bool_or("done"), "complete").when(F.bool_or("error"), "failed").otherwise("open")
     rows_written = F.coalesce(F.sum(F.col("row_count").cast("decimal(28,0)")), F.lit(0))
     return (
-        facts.dropDuplicates(["run_id", "line_no"])
+        without_copies(facts, ["run_id", "line_no"])
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),

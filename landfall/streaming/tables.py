@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from landfall.functions.lineage import SOURCE_SCHEMA
 from landfall.operators.merge import LAST_CHANGE, KeyedTable
 from landfall.sinks.lake import HOUSEKEEPING, Lake
+from landfall.streaming.copies import without_copies
 from landfall.streaming.feed import catch_up
 
 _SOURCE_FOLDER = "_source"
@@ -41,8 +42,8 @@ class StreamTable:
         return self.append(routed, _SOURCE_FOLDER).drop(_SOURCE_FOLDER)
 
     def append_once(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append the first row of each key. No watermark is set, so a copy is known however late it comes."""
-        return self.append(stream.dropDuplicates(list(keys)))
+        """Append the first row of each key, and none of its copies."""
+        return self.append(without_copies(stream, keys))
 
     def merge(self, journal: DataFrame, start: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Merge each batch of changes into a ``KeyedTable``, which begins as ``start`` on the first call."""

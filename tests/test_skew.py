@@ -47,7 +47,7 @@ def test_a_small_dimension_is_broadcast_without_salt(spark, skewed):
 
 
 def test_even_keys_are_not_hot(skewed):
-    assert len(HotKeys.find(skewed, ["group"]).hashes) == 1
+    assert len(HotKeys.find(skewed, ["group"]).counts) == 1
     assert not HotKeys.find(skewed, ["position"]) and not HotKeys.find(skewed.limit(0), ["group"])
 
 
@@ -63,6 +63,14 @@ def test_running_sums_equal_the_window(skewed):
     assert largest_task_share(summed) < 0.4
 
 
+def test_a_hot_group_is_cut_even_where_its_first_order_column_is_tied(skewed):
+    tied = skewed.withColumn("at", F.timestamp_seconds(F.lit(0)))
+    numbered = OrderedGroups.of(tied, ["group"], ["at", "position"]).row_number(tied, "n")
+    in_order = Window.partitionBy("group").orderBy("position")
+    assert_same_rows(numbered, tied.withColumn("n", F.row_number().over(in_order)))
+    assert largest_task_share(numbered) < 0.4
+
+
 @pytest.mark.parametrize("rows", [12, 60, ROWS])
 def test_look_backs_equal_the_window_even_across_tiny_blocks(skewed, rows):
     some = skewed.where(F.col("position") < rows * rows * 1000 - 10**11)
