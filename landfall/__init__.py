@@ -1,3 +1,7 @@
 """Land relational databases in a data lake with Spark, and keep the landing trustworthy."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

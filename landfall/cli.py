@@ -86,5 +86,4 @@ def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
 
 
 def _list_jobs() -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))

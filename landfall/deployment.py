@@ -52,7 +52,8 @@ class SourceSettings:
 
     @property
     def source(self) -> Source:
-        return Source(self.name, self.db_name, tuple(self.tables))
+        # In a real list, unlike in the text of a job argument, a name may hold a comma.
+        return Source(self.name, self.db_name, tuple(filter(None, map(str.strip, self.tables))))
 
     def open(self, spark: SparkSession, read_secret: SecretReader) -> JdbcDatabase:
         credentials = Credentials.from_json(read_secret(spark, self.secret_ref))
@@ -72,6 +73,7 @@ class Deployment:
     environment: str = "dev"
     landing_bucket: str = "dev-landing"
     output_format: str = "parquet"
+    format_options: Mapping[str, str] = field(default_factory=dict)
     max_parallel: int = 4
     tables_in_flight: int = 4
     max_retries: int = 1
@@ -91,7 +93,8 @@ class Deployment:
         self, spark: SparkSession, read_secret: SecretReader = read_secret_file, at: datetime | None = None
     ) -> list[TableOutcome]:
         """Land all sources and register what landed, also when some of them then raise ``ExtractionError``."""
-        lake = Lake(spark, lake_root(self.landing_bucket), format_named(self.output_format))
+        file_format = format_named(self.output_format).with_options(**self.format_options)
+        lake = Lake(spark, lake_root(self.landing_bucket), file_format)
         settings_of = {settings.source: settings for settings in self.sources}
 
         def connect(source: Source) -> JdbcDatabase:

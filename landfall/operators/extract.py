@@ -111,7 +111,7 @@ def extract_selected_tables(
             outcomes.append(replace(outcome, position=position))
             log_written(lake, outcome)
     except Exception as error:
-        log.error("ERROR %s of %s was not landed: %s", tables[len(outcomes)], source.name, error)
+        log_failure(source, tables[len(outcomes)], str(error))
         outcomes += unlanded_outcomes(source, tables, len(outcomes))
         raise ExtractionError({source.name: error}, outcomes) from error
     log_complete(source)
@@ -208,5 +208,9 @@ def log_written(lake: Lake, outcome: TableOutcome) -> None:
     log.info("     Written to %s/  (%d rows)", lake.path(outcome.folder), outcome.row_count)
 
 
+def log_failure(source: Source, table: str, reason: str) -> None:
+    log.error("ERROR %r of %r was not landed: %s", table, source.name, reason)
+
+
 def log_complete(source: Source) -> None:
     log.info("[%s] Extraction complete.", source.name)

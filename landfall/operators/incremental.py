@@ -28,7 +28,6 @@ from landfall.operators.skew import lookup, measured
 from landfall.runtime import in_parallel
 from landfall.settings import Source
 from landfall.sinks.audit import rows_per_source
-from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake, Stage
 from landfall.sources.export import DATABASE
 
@@ -63,7 +62,7 @@ class BatchedTable:
     """
 
     def __init__(self, lake: Lake, sources: Sequence[Source], table: str, cursor: str, pooled: bool = True):
-        if lake.format is not PARQUET:
+        if not lake.format.is_parquet:
             raise ValueError("batches need Parquet, since CSV keeps neither types nor microseconds")
         self.lake = lake
         self.sources = list(sources)

@@ -14,7 +14,7 @@ from landfall.functions.columns import column, record
 from landfall.functions.lineage import EXTRACTION_TS
 from landfall.operators.layout import require_layout
 from landfall.operators.skew import latest
-from landfall.runtime import input_bytes
+from landfall.runtime import fits_broadcast, input_bytes
 from landfall.sinks.lake import Lake
 
 LAST_CHANGE = "last_change_id"
@@ -69,8 +69,7 @@ class KeyedTable:
             stage.write(typed, f"{self.folder}/{_PENDING}/{uuid.uuid4().hex}")
 
         pending = self._pending()
-        added, stored = (input_bytes(self.lake.read(folders, self._schema)) for folders in (pending, self.folder))
-        if added >= self._rewrite_share * stored or len(pending) >= self._max_pending:
+        if self._are_many(self.lake.read(pending, self._schema)) or len(pending) >= self._max_pending:
             self.rewrite()
 
     def rewrite(self) -> None:
@@ -78,13 +77,26 @@ class KeyedTable:
         if pending := self._pending():
             _store(self.lake, self.folder, self._current(pending), self.keys)
 
+    def _are_many(self, changes: DataFrame) -> bool:
+        return input_bytes(changes) >= self._rewrite_share * input_bytes(self.lake.read(self.folder, self._schema))
+
     def _pending(self) -> list[str]:
         folder = f"{self.folder}/{_PENDING}"
         return [f"{folder}/{name}" for name in self.lake.storage.names(self.lake.path(folder))]
 
     def _current(self, pending: Sequence[str]) -> DataFrame:
-        rows = self.lake.read([self.folder, *pending], self._schema)
-        return latest(rows, self.keys, [LAST_CHANGE]) if pending else rows
+        stored = self.lake.read(self.folder, self._schema)
+        if not pending:
+            return stored
+        changes = self.lake.read(pending, self._schema)
+        if self._are_many(changes) or not fits_broadcast(changes):
+            return latest(stored.union(changes), self.keys, [LAST_CHANGE])
+
+        # The few changed keys go to where the table lies, and only their rows are shuffled.
+        changed_keys = changes.select(record(self.keys).alias("_changed_key"))
+        is_changed = record(self.keys) == F.col("_changed_key")
+        contested = stored.join(changed_keys, is_changed, "left_semi").union(changes)
+        return stored.join(changed_keys, is_changed, "left_anti").union(latest(contested, self.keys, [LAST_CHANGE]))
 
 
 def merge_full_read(landed: DataFrame, read: DataFrame, keys: Sequence[str], at: datetime) -> DataFrame:

@@ -22,6 +22,7 @@ from landfall.operators.extract import (
     LANDED,
     TableOutcome,
     log_complete,
+    log_failure,
     log_table_list,
     log_written,
     unlanded_outcomes,
@@ -30,7 +31,6 @@ from landfall.operators.layout import require_layout
 from landfall.runtime import in_parallel, report_frame, union_all
 from landfall.settings import Source, validate_sources
 from landfall.sinks.audit import rows_per_source, source_audit
-from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake
 from landfall.sources.export import DATABASE, Export, base_tables
 
@@ -79,7 +79,7 @@ def land_together(lake: Lake, copies: Mapping[str, DataFrame], sources: Sequence
         def write(table: str) -> dict[str, int]:
             rows, folder_of = copies[table], table_folder(sources, table)
             folders = [source.folder(table) for source in sources]
-            if lake.format is PARQUET:
+            if lake.format.is_parquet:
                 return rows_per_source(stage.read(stage.write_each(rows, folder_of, folders), rows.schema))
             # CSV files would have to be parsed to be counted, so their rows are counted on the way.
             audited, counts = source_audit(rows, [source.name for source in sources])
@@ -168,7 +168,9 @@ def extract_pooled_sources(
     for source in sources:
         unlanded = unlanded_outcomes(source, wanted[source], len(readable[source]))
         outcomes += unlanded
-        if not unlanded:
+        if unlanded:
+            log_failure(source, unlanded[0].table, "the export has no such table")
+        else:
             log_complete(source)
     return sorted(outcomes, key=lambda outcome: (outcome.source.name, outcome.position))
 

@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 BYTES_PER_TASK = 128 * 1024**2
+MAX_GATHERED = 16
 SAMPLE_BYTES = 1024**3
 # What Spark reports for a relation whose size it does not know, such as a JDBC table.
 UNKNOWN_SIZE = 2**63 - 1
@@ -124,6 +125,16 @@ def planning_sample(rows: DataFrame) -> DataFrame:
     return rows if size <= SAMPLE_BYTES else rows.sample(SAMPLE_BYTES / size, seed=0)
 
 
+def gather(rows: DataFrame, fan_out: int) -> DataFrame:
+    """Give each task more input if it will divide that among ``fan_out`` files, so that those are not tiny.
+
+    This needs no shuffle, and happens only while enough tasks remain to keep the cluster busy.
+    """
+    tasks = task_count(rows)
+    fewer = max(4 * rows.sparkSession.sparkContext.defaultParallelism, tasks // min(max(fan_out, 1), MAX_GATHERED))
+    return rows.coalesce(fewer) if fewer < tasks else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly parsing. A large one is left alone."""
     if input_bytes(rows) > BYTES_PER_TASK:

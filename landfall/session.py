@@ -30,8 +30,12 @@ DEFAULTS = {
     # Spark's default, INT96, has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# Adaptive execution merges small shuffle partitions, but cannot split those of an aggregation.
-CLUSTER_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192"}
+CLUSTER_DEFAULTS = {
+    # Adaptive execution merges small shuffle partitions, but cannot split those of an aggregation.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    # One open file per source lets a large task fan its rows out without sorting and spilling them.
+    "spark.sql.maxConcurrentOutputFileWriters": "40",
+}
 
 
 def build_session(

@@ -35,7 +35,7 @@ class SourceCatalog:
         self._spark = lake.spark
         self.source = source
         self.database = database
-        home = _literal(lake.path(f"{HOUSEKEEPING}/databases/{database}"))
+        home = _literal(lake.storage.qualified(lake.path(f"{HOUSEKEEPING}/databases/{database}")))
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
 
     def name(self, table: str) -> str:
@@ -58,7 +58,8 @@ class SourceCatalog:
                 raise ValueError(f"{name} exists and is not an external table")
             self._spark.sql(f"DROP TABLE {name}")
 
-        file_format, location = self._lake.format, self._lake.path(folder)
+        file_format, location = self._lake.format, self._lake.storage.qualified(self._lake.path(folder))
+        self._lake.storage.make_folder(location)
         options = dict(file_format.read_options)
         if literal_path(location) != location:
             options["__globPaths__"] = "false"
@@ -68,7 +69,7 @@ class SourceCatalog:
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
         self._spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
-        if partition_by and self._lake.exists(folder):
+        if partition_by:
             catalog.recoverPartitions(name)
 
     def add_partition(self, table: str, column: str, value: str) -> None:

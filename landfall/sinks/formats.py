@@ -22,6 +22,14 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_parquet(self) -> bool:
+        return self.name == "parquet"
+
+    def with_options(self, **options: str) -> FileFormat:
+        """This format with more of Spark's options, such as ``compression`` or ``sep``, for writing and reading."""
+        return type(self)(self.name, {**self.write_options, **options}, {**self.read_options, **options})
+
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write to a new ``path``. Replacing a folder is the work of ``Lake``."""
         rows.write.format(self.name).options(**self.write_options).partitionBy(*partition_by).save(path)
@@ -81,7 +89,8 @@ PARQUET = FileFormat("parquet")
 # Spark's usual CSV with a header: it trims text and cuts timestamps to milliseconds.
 CSV = FileFormat(
     "csv",
-    write_options={"header": "true", "timeZone": "UTC"},
+    # Records may span lines, so one task has to read a whole file. That is why files are kept short.
+    write_options={"header": "true", "timeZone": "UTC", "maxRecordsPerFile": "1000000"},
     # By default Spark reads "" as null. No trimmed text is a space, so that marker matches nothing.
     read_options={"header": "true", "timeZone": "UTC", "multiLine": "true", "lineSep": "\n", "nullValue": " "},
 )

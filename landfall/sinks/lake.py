@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.runtime import in_parallel, union_all
+from landfall.runtime import gather, in_parallel, union_all
 from landfall.scratch import scratch_path
 from landfall.sinks.audit import row_count_audit
 from landfall.sinks.formats import PARQUET, FileFormat
@@ -192,7 +192,7 @@ class Stage:
         """
         storage = self._lake.storage
         rows = rows.withColumn(_FOLDER, folder).drop(*omit)
-        path = self._written(rows.hint("rebalance", _FOLDER) if rebalance else rows, _FOLDER)
+        path = self._written(rows.hint("rebalance", _FOLDER) if rebalance else gather(rows, len(tables)), _FOLDER)
         names = storage.names(path, f"{_FOLDER}=*")
         filled = {unquote(name.removeprefix(f"{_FOLDER}=")): f"{path}/{name}" for name in names}
         for target, part in filled.items():

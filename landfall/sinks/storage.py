@@ -24,6 +24,10 @@ class Storage:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(uri).getFileSystem(self._settings)
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme, so that it means the same from anywhere."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -44,6 +48,10 @@ class Storage:
         """How many ``names`` there are, without fetching them."""
         return len(self._matches(folder, pattern) or ())
 
+    def make_folder(self, path: str) -> None:
+        if not self._files.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         destination = self._path(target)
@@ -99,9 +107,8 @@ class TemporaryFolder(Storage):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
         self.path = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(self.path)
         self._made = self._path(self.path)
-        if not self._files.mkdirs(self._made):
-            raise OSError(f"could not create {self.path}")
 
     def discard(self) -> None:
         self._files.delete(self._made, True)

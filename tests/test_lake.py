@@ -1,6 +1,7 @@
 """Publishing is safe against failed writes and crashes, and the formats keep what they promise."""
 
 import itertools
+import os
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.runtime import session_settings
 from landfall.scratch import CHANGED, shared_folder, until_stable
 from landfall.settings import Source
@@ -118,6 +120,15 @@ def test_tables_without_rows_keep_their_columns(spark, frame, tmp_path, file_for
         assert lake.exists(f"{folder}/_SUCCESS")
 
 
+def test_a_large_input_fans_out_to_fewer_files_than_it_has_splits(spark, lake, monkeypatch):
+    splits = 8 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * splits, numPartitions=splits)
+    monkeypatch.setattr(runtime, "BYTES_PER_TASK", runtime.input_bytes(rows) // splits)
+    with lake.staging() as stage:
+        stage.write_each(rows, F.when(F.col("id") % 2 == 0, "even").otherwise("odd"), tables=["even", "odd"])
+    assert len(lake.data_files("even")) == splits // 2 and lake.read(["even", "odd"]).count() == rows.count()
+
+
 def test_default_csv_has_the_usual_form(spark, frame, tmp_path):
     at = datetime(2024, 1, 2, 10, 0, 0, 123999, timezone.utc)
     lake = Lake(spark, str(tmp_path), CSV)
@@ -125,6 +136,13 @@ def test_default_csv_has_the_usual_form(spark, frame, tmp_path):
     assert Path(lake.data_files("t")[-1]).read_text() == 'a,b,c,d,e\n,"",x,"a,\\"b\\"",2024-01-02T10:00:00.123Z\n'
 
 
+def test_format_options_apply_to_writing_and_reading(spark, frame, tmp_path):
+    lake = Lake(spark, str(tmp_path), CSV.with_options(sep=";", compression="gzip"))
+    rows = frame([(1, "a;b")], "n int, text string")
+    assert_same_rows(lake.store(rows, "t"), rows)
+    assert all(name.endswith(".csv.gz") for name in lake.data_files("t"))
+
+
 def test_default_csv_loses_nothing_of_a_text_but_its_padding(spark, frame, tmp_path):
     texts, schema = short_texts('a "\\,\n\r\0#é'), "first string, n int, last string"
     trimmed = [text and text.strip("".join(map(chr, range(33)))) for text in texts]
@@ -144,7 +162,7 @@ def test_lossless_csv_returns_every_text_even_from_split_files(spark, frame, tmp
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=["parquet", "csv"])
 def test_a_catalog_name_follows_reloads_without_copying(spark, frame, tmp_path, file_format):
-    lake, source = Lake(spark, str(tmp_path), file_format), Source("it's", "db")
+    lake, source = Lake(spark, os.path.relpath(tmp_path), file_format), Source("it's", "db")
     catalog, folder = SourceCatalog(lake, source, "reloaded"), source.folder("Month End")
     for rows in (frame([(1,)], "id int"), frame([(1, "a\nb"), (2, "")], "id int, `new.col` string")):
         lake.replace(rows, folder)
