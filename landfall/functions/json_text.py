@@ -45,8 +45,8 @@ def object_member(members: Column, key: str, keys: Sequence[str]) -> Column:
 
 
 def string_member(members: Column, key: str) -> Column:
-    value = members[_TAG + key]
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+    """What follows the tag; a value of another type has none."""
+    return F.get(F.split(members[_TAG + key], rf"\A\{_TAG}", 2), 1)
 
 
 def integer_member(members: Column, key: str) -> Column:

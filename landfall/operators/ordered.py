@@ -1,113 +1,177 @@
-"""Running totals and look-backs over ordered groups, even when one group is too large for a task.
+"""Running totals and neighbours in ordered groups, even when one group is too large for a task.
 
 A window sends each group to a single task. Here the hot groups are first cut into consecutive
-blocks of about equal size. Every block is worked on alone, and gets what it needs from
-the blocks before it through a small table with one row per block. Results equal the window's.
+blocks of about equal size. Every block is worked on alone, and gets what it needs from the other
+blocks through a small table with one row per block. Results equal the window's, and without a
+hot group the plan is that window.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from landfall.functions.columns import column, record
 from landfall.operators.skew import HotKeys
 from landfall.runtime import planning_sample
 
 _DRAWS_PER_BLOCK = 10
 
 _BLOCK = "_block"
+_SUMMARY = "_summary"
 _CARRIED = "_carried"
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups by ``keys``, each sorted by ``order``.
+    """Groups by ``keys``, each sorted by ``order``, which consists of integers, dates and timestamps.
 
-    Neither may hold nulls. ``order`` consists of integers and timestamps, and has no ties within a group.
+    Neither may hold nulls. Use ``of``, unless the groups are known to be small.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    hot: HotKeys
-    cuts: tuple[Row, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
+    hot: HotKeys | None = None
+    cuts: Sequence[Row] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Choose blocks from a sample of ``rows``. They are valid for any rows with these columns."""
-        hot, cuts = HotKeys.find(rows, keys), []
-        if hot:
-            positions = planning_sample(rows).where(hot.is_hot).select(_position(rows, order))
-            # This collects about ``_DRAWS_PER_BLOCK`` positions per block, however many rows there are.
-            drawn = positions.sample(min(1.0, _DRAWS_PER_BLOCK / hot.piece_rows), seed=1).collect()
-            cuts = sorted(drawn)[:: min(_DRAWS_PER_BLOCK, int(hot.piece_rows))]
-        return cls(tuple(keys), tuple(order), hot, tuple(cuts))
+        hot = HotKeys.find(rows, keys)
+        if not hot:
+            return cls(keys, order)
+        positions = planning_sample(rows).where(hot.is_hot).select(_position(rows, order))
+        # This collects about ``_DRAWS_PER_BLOCK`` positions per block, however many rows there are.
+        drawn = positions.sample(min(1.0, _DRAWS_PER_BLOCK / hot.piece_rows), seed=1).collect()
+        return cls(keys, order, hot, sorted(drawn)[:: min(_DRAWS_PER_BLOCK, int(hot.piece_rows))])
+
+    @property
+    def is_split(self) -> bool:
+        return bool(self.cuts)
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
-        rows = self._with_blocks(rows)
-        within = F.sum(value).over(self._in_block().rowsBetween(Window.unboundedPreceding, 0))
-        local = rows.withColumn(name, within)
-        if not self.cuts:
-            return local.drop(_BLOCK)
-
-        totals = rows.where(self.hot.is_hot).groupBy(*self.keys, _BLOCK).agg(F.sum(value).alias(_CARRIED))
-        before = F.sum(_CARRIED).over(self._across_blocks().rowsBetween(Window.unboundedPreceding, -1))
-        total = F.col(name) + F.coalesce(_CARRIED, F.lit(0))
-        return self._combine(local, totals.withColumn(_CARRIED, before), name, total)
+        """Add ``name``: the sum of ``value``, never null, over the group's rows up to and including this one."""
+        return self._add(
+            rows,
+            name,
+            in_block=F.sum(value).over(self._in_block.rowsBetween(_START, 0)),
+            summary=F.sum(value),
+            carried=F.sum(_SUMMARY).over(self._across_blocks.rowsBetween(_START, -1)),
+            combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
+        )
+
+    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``: the greatest ``value`` in the group's rows up to and including this one."""
+        return self._add(
+            rows,
+            name,
+            in_block=F.max(value).over(self._in_block.rowsBetween(_START, 0)),
+            summary=F.max(value),
+            carried=F.max(_SUMMARY).over(self._across_blocks.rowsBetween(_START, -1)),
+            combine=F.greatest,
+        )
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``name``: the row's place in its group, from 1, as a bigint."""
         return self.running_sum(rows, name, F.lit(1))
 
+    def group_size(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: the number of rows in the group."""
+        return self._add(
+            rows,
+            name,
+            in_block=F.count(F.lit(1)).over(self._in_block.rowsBetween(_START, _END)),
+            summary=F.count(F.lit(1)),
+            carried=F.sum(_SUMMARY).over(self._across_blocks.rowsBetween(_START, _END)),
+            combine=F.greatest,
+        )
+
+    def neighbours(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``: a struct of ``value``, never null, in the ``previous`` and in the ``next`` row."""
+
+        def pair(previous: Column, following: Column) -> Column:
+            return F.struct(previous.alias("previous"), following.alias("next"))
+
+        def shifted(previous: Column, following: Column, window: WindowSpec) -> Column:
+            return pair(F.lag(previous).over(window), F.lead(following).over(window))
+
+        ends, position = F.col(_SUMMARY), record(self.order)
+        return self._add(
+            rows,
+            name,
+            in_block=shifted(value, value, self._in_block),
+            summary=pair(F.max_by(value, position), F.min_by(value, position)),
+            carried=shifted(ends["previous"], ends["next"], self._across_blocks),
+            combine=lambda own, other: pair(*(F.coalesce(own[side], other[side]) for side in ("previous", "next"))),
+        )
+
     def preceding(self, rows: DataFrame, name: str, value: str, count: int) -> DataFrame:
         """Add ``name``: an array of ``value``, never null, in the up to ``count`` rows before this one."""
-        rows = self._with_blocks(rows)
-        lags = (F.lag(value, distance).over(self._in_block()) for distance in range(count, 0, -1))
-        local = rows.withColumn(name, F.array_compact(F.array(*lags)))
-        if not self.cuts:
-            return local.drop(_BLOCK)
-
-        from_end = Window.partitionBy(*self.keys, _BLOCK).orderBy(*map(F.desc, self.order))
-        entry = F.struct("_from_end", F.col(value).alias("value"))
-        tails = (
-            rows.where(self.hot.is_hot)
-            .withColumn("_from_end", F.row_number().over(from_end))
-            .where(F.col("_from_end") <= count)
-            .groupBy(*self.keys, _BLOCK)
-            .agg(F.sort_array(F.collect_list(entry), asc=False)["value"].alias(_CARRIED))
+        lags = (F.lag(value, distance).over(self._in_block) for distance in range(count, 0, -1))
+        from_end = F.row_number().over(Window.partitionBy(*self._block).orderBy(*map(F.desc, self.order)))
+
+        def last_of_both(own: Column, earlier: Column) -> Column:
+            both = F.coalesce(F.concat(earlier, own), own)
+            return F.slice(both, F.greatest(F.size(both) - count + 1, F.lit(1)), count)
+
+        return self._add(
+            rows,
+            name,
+            in_block=F.array_compact(F.array(*lags)),
+            summarised=lambda block: block.withColumn("_from_end", from_end).where(F.col("_from_end") <= count),
+            summary=F.sort_array(F.collect_list(F.struct("_from_end", value)), asc=False)[value],
+            # No block is empty, so the ``count`` blocks before a block hold enough rows.
+            carried=F.flatten(F.collect_list(_SUMMARY).over(self._across_blocks.rowsBetween(-count, -1))),
+            combine=last_of_both,
         )
-        # No block is empty, so the ``count`` blocks before a block hold enough rows.
-        before = F.flatten(F.collect_list(_CARRIED).over(self._across_blocks().rowsBetween(-count, -1)))
-        history = F.coalesce(F.concat(_CARRIED, name), F.col(name))
-        recent = F.slice(history, F.greatest(F.size(history) - count + 1, F.lit(1)), count)
-        return self._combine(local, tails.withColumn(_CARRIED, before), name, recent)
-
-    def _with_blocks(self, rows: DataFrame) -> DataFrame:
-        if not self.cuts:
-            return rows.withColumn(_BLOCK, F.lit(0))
+
+    def _add(
+        self,
+        rows: DataFrame,
+        name: str,
+        in_block: Column,
+        summary: Column,
+        carried: Column,
+        combine: Callable[[Column, Column], Column],
+        summarised: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add a window function's result ``in_block``, combined with what is ``carried`` from other blocks.
+
+        ``carried`` is a window function over the ``summary`` of each block's ``summarised`` rows.
+        """
+        if not self.is_split:
+            return rows.withColumn(name, in_block)
         block = _cuts_at_or_below(F.struct(*_position(rows, self.order)), self.cuts)
-        return rows.withColumn(_BLOCK, F.when(self.hot.is_hot, block).otherwise(0))
+        blocked = rows.withColumn(_BLOCK, F.when(self.hot.is_hot, block).otherwise(0))
+        summaries = summarised(blocked.where(self.hot.is_hot)).groupBy(*self._block).agg(summary.alias(_SUMMARY))
+        carries = summaries.select(*self._block, carried.alias(_CARRIED))
+        joined = blocked.withColumn(name, in_block).join(carries, [*self.keys, _BLOCK], "left")
+        return joined.select(*map(column, rows.columns), combine(F.col(name), F.col(_CARRIED)).alias(name))
+
+    @property
+    def _block(self) -> list[Column]:
+        return [column(name) for name in (*self.keys, *([_BLOCK] if self.is_split else []))]
 
+    @property
     def _in_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
+        return Window.partitionBy(*self._block).orderBy(*map(column, self.order))
 
+    @property
     def _across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_BLOCK)
-
-    def _combine(self, local: DataFrame, carried: DataFrame, name: str, value: Column) -> DataFrame:
-        joined = local.join(carried, [*self.keys, _BLOCK], "left")
-        return joined.withColumn(name, value).drop(_BLOCK, _CARRIED)
+        return Window.partitionBy(*map(column, self.keys)).orderBy(_BLOCK)
 
 
 def _position(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     """The columns of ``order`` as whole numbers."""
-    times = {name for name, kind in rows.dtypes if kind == "timestamp"}
-    return [(F.unix_micros(name) if name in times else F.col(name).cast("bigint")).alias(name) for name in order]
+    as_number = {"timestamp": F.unix_micros, "date": F.unix_date}
+    types = dict(rows.dtypes)
+    return [as_number.get(types[name], F.lit)(column(name)).cast("bigint").alias(name) for name in order]
 
 
 def _cuts_at_or_below(position: Column, cuts: Sequence[Row]) -> Column:

@@ -69,11 +69,12 @@ def unlanded_tables(log: DataFrame, runs: DataFrame) -> DataFrame:
 def freshness(log: DataFrame, stale_after: timedelta = DAY + RUN_LIMIT) -> DataFrame:
     """Per table: its last write, its age when the log ends, and the longest wait between two writes."""
     writes = write_lines(log)
-    spaced = OrderedGroups.of(writes, LANDED_TABLE, IN_TIME).preceding(writes.distinct(), "_before", "logged_at", 1)
+    in_time = OrderedGroups.of(writes, LANDED_TABLE, IN_TIME)
+    spaced = in_time.neighbours(writes.distinct(), "_times", F.col("logged_at"))
     tables = spaced.groupBy(LANDED_TABLE).agg(
         F.max("logged_at").alias("written_at"),
         F.max_by("row_count", F.struct(*IN_TIME)).alias("row_count"),
-        F.max(elapsed(F.get("_before", 0), "logged_at")).alias("longest_gap_seconds"),
+        F.max(elapsed("_times.previous", "logged_at")).alias("longest_gap_seconds"),
     )
     now = log.agg(F.max("logged_at")).scalar()
     return tables.withColumn("_now", now).select(

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import column, quoted
-from landfall.runtime import fits_broadcast, planning_sample, task_count
+from landfall.runtime import fits_broadcast, input_bytes, planning_sample, sampled_share, task_count
 from landfall.scratch import materialize
 
 # Bounds the number of hot keys, and of the pieces that one of them is cut into.
 MAX_PIECES = 10_000
+# A session setting: a key with fewer rows than this is not worth splitting, whatever its share.
+MIN_HOT_ROWS = "spark.landfall.minHotRows"
 
 _SALT = "_salt"
 _RANK = "_rank"
@@ -38,12 +40,17 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """One pass over a sample, with a frequent-items sketch of bounded size."""
+        least_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "5000"))
+        if 0 < input_bytes(rows) < least_rows:
+            return cls(tuple(keys), {}, 1)
         # A few pieces per task, so that hashing them to tasks evens out.
         pieces = min(4 * task_count(rows), MAX_PIECES)
         sketch = F.expr(f"approx_top_k({_key_hash(keys)}, {pieces}, {8 * pieces})")
         frequent, sampled = planning_sample(rows).agg(sketch, F.count(F.lit(1))).first()
         piece_rows = max(sampled / pieces, 1)
-        return cls(tuple(keys), {key: count for key, count in frequent if count > 2 * piece_rows}, piece_rows)
+        threshold = max(2 * piece_rows, least_rows * sampled_share(rows))
+        hot = {key: count for key, count in frequent if count > threshold}
+        return cls(tuple(keys), hot, piece_rows)
 
     @property
     def is_hot(self) -> Column:

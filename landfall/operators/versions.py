@@ -6,23 +6,27 @@ from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from landfall.functions.clock import local_date
 from landfall.functions.columns import column, record
+from landfall.operators.ordered import OrderedGroups
 from landfall.operators.skew import lookup, measured
+from landfall.runtime import union_all
+from landfall.scratch import materialize
 
 BEFORE, AFTER = "_before", "_after"
 PREVIOUS, NEXT = "_previous_read", "_next_read"
 
+_BEFORE_ALL_TIME = -(2**63)
+
 
 class FullReads:
     """Full copies of one table. A *read* is all rows with one ``database`` and ``read_at``.
 
-    ``keys`` identify a row within a read and are never null. Groups here are either one row's
-    copies or one database's list of reads: both grow with the days, not with the data.
+    ``keys`` identify a row within a read and are never null.
     """
 
     def __init__(self, rows: DataFrame, database: str, read_at: str, keys: Sequence[str]):
@@ -36,9 +40,9 @@ class FullReads:
     @cached_property
     def calendar(self) -> DataFrame:
         """One row per read, with the times of its database's previous and next read."""
-        in_time = Window.partitionBy(self.database).orderBy(self.read_at)
-        neighbours = {PREVIOUS: F.lag(self.read_at).over(in_time), NEXT: F.lead(self.read_at).over(in_time)}
-        return measured(self.rows.select(self._read).distinct().withColumns(neighbours))
+        reads = self._reads_in_time.neighbours(self._reads, "_times", F.col(self.read_at))
+        times = F.col("_times")
+        return measured(reads.select(*self._read, times["previous"].alias(PREVIOUS), times["next"].alias(NEXT)))
 
     def changes(self) -> DataFrame:
         """One row per read and key that differs from the previous read.
@@ -83,33 +87,22 @@ class FullReads:
         """
         opens = ~F.col(BEFORE).eqNullSafe(F.col(AFTER))
         closes = ~F.col("_following").eqNullSafe(F.col(AFTER))
+        edges = self._with_neighbours().where(opens | closes)
         # Among the rows that open or close a version, an opening row is followed by its closing row.
-        valid_to = F.when(closes, F.col(NEXT)).otherwise(F.lead(NEXT).over(self._key_in_time))
-        return (
-            self._with_neighbours()
-            .where(opens | closes)
-            .withColumn("valid_to", valid_to)
-            .where(opens)
-            .select(
-                self.database,
-                *self.keys,
-                F.row_number().over(self._key_in_time).alias("version_no"),
-                *(F.col(AFTER)[name].alias(name) for name in self.values),
-                F.col(self.read_at).alias("valid_from"),
-                "valid_to",
-            )
+        versions = self._copies_in_time.neighbours(edges, "_edges", F.struct(NEXT)).where(opens)
+        return self._copies_in_time.row_number(versions, "version_no").select(
+            self.database,
+            *self.keys,
+            F.col("version_no").cast("int"),
+            *(F.col(AFTER)[name].alias(name) for name in self.values),
+            F.col(self.read_at).alias("valid_from"),
+            F.when(closes, F.col(NEXT)).otherwise(F.col("_edges.next")[NEXT]).alias("valid_to"),
         )
 
     def cursor_coverage(self, cursor: str) -> DataFrame:
         """Per read but the first, the changes that a bookmark on ``cursor`` would catch and miss."""
-        in_time = Window.partitionBy(self.database).orderBy(self.read_at)
-        marks = measured(
-            self.rows.groupBy(self._read)
-            .agg(F.max(cursor).alias("mark"))
-            .withColumns({"mark": F.lag("mark").over(in_time), PREVIOUS: F.lag(self.read_at).over(in_time)})
-            .where(F.col(PREVIOUS).isNotNull())
-            .drop(PREVIOUS)
-        )
+        greatest = self.rows.groupBy(self._read).agg(F.max(cursor)).toDF(self.database, PREVIOUS, "mark")
+        marks = materialize(self.calendar.join(greatest, [self.database, PREVIOUS]).select(*self._read, "mark"))
         position, deleted = F.col(AFTER)[cursor], F.col(AFTER).isNull()
         caught = position.isNotNull() & (F.col("mark").isNull() | (position > F.col("mark")))
         tallies = {"caught_rows": caught, "missed_rows": ~deleted & ~caught, "deleted_rows": deleted}
@@ -120,27 +113,17 @@ class FullReads:
         )
         return marks.join(counts, self._read, "left").fillna(0, list(tallies))
 
-    def as_of(self, events: DataFrame, event_time: str) -> DataFrame:
+    def as_of(self, events: DataFrame, event_time: str, reads_per_day: int = 100) -> DataFrame:
         """Give each event its key's values in the read that was current at ``event_time``.
 
-        Adds the read's time, ``found`` and the values. The read is found by an equi-join on the
-        day, so an event is compared with the reads of one day and not with all of them.
+        Adds the read's time, ``found`` and the values. Finding the read needs no shuffle, unless
+        a database was read more than ``reads_per_day`` times on one day.
         """
-        by_day = [self.database, "_day"]
-        last_day = measured(self.calendar.groupBy(self.database).agg(F.max(local_date(self.read_at)).alias("_day")))
-        dated = lookup(events, last_day, [self.database], "left")
-        # After its last read a database never changes, so later events use that day.
-        dated = dated.withColumn("_day", F.least(local_date(event_time), F.col("_day")))
-
-        days = F.sequence(local_date(self.read_at), local_date(F.coalesce(NEXT, self.read_at)))
-        current = (
-            self.calendar.select(*self._read, F.explode(days).alias("_day"))
-            .groupBy(by_day)
-            .agg(F.collect_list(self.read_at).alias("_reads"))
-        )
-        read_at = F.array_max(F.filter("_reads", lambda at: at <= F.col(event_time)))
-        with_reads = lookup(dated, measured(current), by_day, "left")
-        timed = with_reads.select(*events.columns, read_at.alias(self.read_at))
+        days = self._reads.groupBy(self.database, local_date(self.read_at)).count()
+        if days.where(F.col("count") > reads_per_day).isEmpty():
+            timed = self._current_read_by_day(events, event_time)
+        else:
+            timed = materialize(self._current_read_by_sorting(events, event_time))
         states = self.rows.withColumn("found", F.lit(True))
         return lookup(timed, states, [*self._read, *self.keys], "left").fillna({"found": False})
 
@@ -171,17 +154,56 @@ class FullReads:
         published = (F.col(serving_name) == F.col(self.read_at)).alias("published")
         return decided.select(*counts.columns, "baseline_count", published, serving_name)
 
-    @property
-    def _key_in_time(self) -> WindowSpec:
-        return Window.partitionBy(self.database, *self.keys).orderBy(self.read_at)
+    @cached_property
+    def _reads(self) -> DataFrame:
+        return materialize(self.rows.select(self._read).distinct())
+
+    @cached_property
+    def _reads_in_time(self) -> OrderedGroups:
+        return OrderedGroups.of(self._reads, [self.database], [self.read_at])
+
+    @cached_property
+    def _copies_in_time(self) -> OrderedGroups:
+        """Each key's rows. It has one per read at most, so it can be hot only if a database has very many reads."""
+        grouping = [self.database, *self.keys], [self.read_at]
+        return OrderedGroups.of(self.rows, *grouping) if self._reads_in_time.is_split else OrderedGroups(*grouping)
 
     def _with_neighbours(self) -> DataFrame:
         """Each row's values, with its key's values in the reads just before and after, or null."""
         rows = self.rows.select(*self._read, *map(column, self.keys), record(self.values).alias(AFTER))
+        dated = lookup(rows, self.calendar, self._read)
 
-        def neighbour(offset: int, expected_read: str) -> Column:
-            adjacent = F.lag(self.read_at, offset).over(self._key_in_time) == F.col(expected_read)
-            return F.when(adjacent, F.lag(AFTER, offset).over(self._key_in_time))
+        def values_in(read: str, copy: Column) -> Column:
+            return F.when(copy[self.read_at] == F.col(read), copy[AFTER])
+
+        return self._copies_in_time.neighbours(dated, "_copies", F.struct(self.read_at, AFTER)).select(
+            *map(column, dated.columns),
+            values_in(PREVIOUS, F.col("_copies.previous")).alias(BEFORE),
+            values_in(NEXT, F.col("_copies.next")).alias("_following"),
+        )
 
-        neighbours = {BEFORE: neighbour(1, PREVIOUS), "_following": neighbour(-1, NEXT)}
-        return lookup(rows, self.calendar, self._read).withColumns(neighbours)
+    def _current_read_by_day(self, events: DataFrame, event_time: str) -> DataFrame:
+        """Look each event up among the few reads that were current on its day. This moves no event."""
+        by_day = [self.database, "_day"]
+        last_day = measured(self._reads.groupBy(self.database).agg(F.max(local_date(self.read_at)).alias("_day")))
+        dated = lookup(events, last_day, [self.database], "left")
+        # After its last read a database never changes, so later events use that day.
+        dated = dated.withColumn("_day", F.least(local_date(event_time), F.col("_day")))
+
+        days = F.sequence(local_date(self.read_at), local_date(F.coalesce(NEXT, self.read_at)))
+        current = (
+            self.calendar.select(*self._read, F.explode(days).alias("_day"))
+            .groupBy(by_day)
+            .agg(F.collect_list(self.read_at).alias("_reads"))
+        )
+        read_at = F.array_max(F.filter("_reads", lambda at: at <= F.col(event_time)))
+        return lookup(dated, measured(current), by_day, "left").select(*events.columns, read_at.alias(self.read_at))
+
+    def _current_read_by_sorting(self, events: DataFrame, event_time: str) -> DataFrame:
+        """Sort events and reads into one line, with a read ahead of events at its very moment."""
+        moment = F.coalesce(F.unix_micros(event_time), F.lit(_BEFORE_ALL_TIME))
+        reads = self._reads.select(self.database, F.unix_micros(self.read_at).alias("_at"), F.lit(0).alias("_is_event"))
+        line = union_all([events.withColumns({"_at": moment, "_is_event": F.lit(1)}), reads])
+        read_at = F.timestamp_micros(F.when(F.col("_is_event") == 0, F.col("_at")))
+        timed = OrderedGroups.of(line, [self.database], ["_at", "_is_event"]).running_max(line, self.read_at, read_at)
+        return timed.where(F.col("_is_event") == 1).select(*events.columns, self.read_at)

@@ -119,10 +119,15 @@ def task_count(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // BYTES_PER_TASK)
 
 
+def sampled_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that ``planning_sample`` takes."""
+    return SAMPLE_BYTES / max(input_bytes(rows), SAMPLE_BYTES)
+
+
 def planning_sample(rows: DataFrame) -> DataFrame:
     """About a gigabyte of ``rows``, to decide how work is divided. No result depends on it."""
-    size = input_bytes(rows)
-    return rows if size <= SAMPLE_BYTES else rows.sample(SAMPLE_BYTES / size, seed=0)
+    share = sampled_share(rows)
+    return rows.sample(share, seed=0) if share < 1 else rows
 
 
 def gather(rows: DataFrame, fan_out: int) -> DataFrame:

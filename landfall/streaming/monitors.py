@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,9 @@ from landfall.functions.clock import HOUR, RUN_LIMIT, elapsed, hour_start, micro
 from landfall.functions.columns import floor_div, money_total
 from landfall.functions.log_lines import is_done, is_error, is_write, started_table, write_facts
 from landfall.operators.incremental import BATCH
+from landfall.operators.ordered import OrderedGroups
 from landfall.operators.skew import latest, lookup, measured
+from landfall.scratch import materialize
 from landfall.sinks.lake import Lake
 from landfall.streaming.copies import without_copies
 from landfall.streaming.tables import StreamTable
@@ -82,7 +84,7 @@ def track_table_durations(log: DataFrame, durations: StreamTable) -> DataFrame:
         # Run ids rise over time, so this filter lets Parquet skip the files of old batches.
         known = lake.read(seen, batch.schema).drop(BATCH).where(F.col("run_id").between(span["low"], span["high"]))
         mentioned = measured(arrived.select(_COPY).distinct())
-        return pair_lines(lookup(known.distinct(), mentioned, _COPY, "left_semi", skewed_like=known))
+        return pair_lines(materialize(lookup(known.distinct(), mentioned, _COPY, "left_semi", skewed_like=known)))
 
     schema = StructType.fromDDL(_DURATIONS)
     return durations.upsert(start_and_write_lines(log), schema, ["run_id", "line_no"], revised_pairs)
@@ -123,21 +125,22 @@ def pair_lines(lines: DataFrame, limit: timedelta = RUN_LIMIT) -> DataFrame:
 
     cases = F.array(case("same", slot, offset), case("before", slot + is_start.cast("int"), -offset))
     search = [*_COPY, "_case", "_slot"]
-    in_line_order = Window.partitionBy(*search).orderBy("line_no")
-    whole = in_line_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = lines.select("*", F.inline(cases)).withColumns(
-        {"_rank": F.row_number().over(in_line_order) - 1, "_last_rank": F.count(F.lit(1)).over(whole) - 1}
+    slotted = lines.select("*", F.inline(cases), (~is_start).cast("int").alias("_is_write"))
+    slots = OrderedGroups.of(slotted, search, ["line_no"])
+    ranked = slots.row_number(slots.group_size(slotted, "_size"), "_place").where(F.col("_size") > 1)
+
+    upper_bits = F.call_function("shiftright", F.col("_place") - 1, F.col("_bit"))
+    meeting_rows = (
+        (materialize(ranked) if slots.is_split else ranked)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("_size") - 1)) - 1)))
+        .where(upper_bits.bitwiseAND(1) == F.col("_is_write"))
+        .withColumn("_above", F.shiftright(upper_bits, 1))
     )
-
-    upper_bits = F.call_function("shiftright", F.col("_rank"), F.col("_bit"))
-    meeting = Window.partitionBy(*search, "_bit", F.shiftright(upper_bits, 1)).orderBy("_order", is_start.desc())
-    nearest = F.max(F.when(is_start, F.struct("line_no", "logged_at")))
+    grouping = [*search, "_bit", "_above"], ["_order", "_is_write", "line_no"]
+    meetings = OrderedGroups.of(meeting_rows, *grouping) if slots.is_split else OrderedGroups(*grouping)
     start = F.col("_start")
     return (
-        ranked.where(F.col("_last_rank") > 0)
-        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("_last_rank")) - 1)))
-        .where((upper_bits.bitwiseAND(1) == 0) == is_start)
-        .withColumn("_start", nearest.over(meeting.rowsBetween(Window.unboundedPreceding, 0)))
+        meetings.running_max(meeting_rows, "_start", F.when(is_start, F.struct("line_no", "logged_at")))
         .where(~is_start & start.isNotNull())
         .transform(latest, [*_COPY, "line_no"], ["_start"])
         .select(

@@ -9,9 +9,11 @@ from landfall.operators.hierarchy import Hierarchy
 from landfall.operators.ordered import OrderedGroups
 from landfall.operators.skew import HotKeys, latest, lookup
 from landfall.operators.table_graph import TableGraph
-from landfall.runtime import session_settings
+from landfall.plans import all_jobs, equivalent_sql
+from landfall.runtime import session_settings, union_all
 from landfall.sources.export import Export
-from tests.support import assert_same_rows, physical_plan
+from tests.awkward import NOW
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 ROWS = 30_000
 
@@ -28,6 +30,23 @@ def skewed(spark):
         )
 
 
+@pytest.fixture(scope="module")
+def polled_dir(spark, awkward_dir, tmp_path_factory):
+    """The awkward reads, and one more of a single account every few seconds."""
+    export, folder = Export(spark, awkward_dir), tmp_path_factory.mktemp("polled")
+    number = F.col("id")
+    polls = spark.range(12_000).select(
+        F.when(number % 500 == 7, 2).otherwise(1).cast("bigint").alias("account_id"),
+        F.lit("hot").alias("db_name"),
+        F.timestamp_seconds(int(NOW.timestamp()) - 5 * number).alias("read_at"),
+        F.floor(number / 40).cast("string").alias("status"),
+    )
+    reads = union_all([export.table("account_reads"), polls]).dropDuplicates(["db_name", "read_at", "account_id"])
+    reads.write.parquet(str(folder / "account_reads.parquet"))
+    export.table("postings").write.parquet(str(folder / "postings.parquet"))
+    return str(folder)
+
+
 def largest_task_share(rows):
     return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() / ROWS
 
@@ -63,6 +82,29 @@ def test_running_sums_equal_the_window(skewed):
     assert largest_task_share(summed) < 0.4
 
 
+def test_maxima_sizes_and_neighbours_equal_the_window(skewed):
+    groups, window = OrderedGroups.of(skewed, ["group"], ["position"]), Window.partitionBy("group").orderBy("position")
+    rare = F.when(F.xxhash64("position") % 3000 == 0, F.xxhash64("position"))
+    found = groups.group_size(groups.running_max(skewed, "max", rare), "size")
+    found = groups.neighbours(found, "near", F.col("value"))
+    expected = skewed.withColumns(
+        {
+            "max": F.max(rare).over(window),
+            "size": F.count("*").over(Window.partitionBy("group")),
+            "previous": F.lag("value").over(window),
+            "next": F.lead("value").over(window),
+        }
+    )
+    assert groups.is_split
+    assert_same_rows(found.select("*", "near.*").drop("near"), expected)
+
+
+@pytest.mark.parametrize("name", ["snapshot_diff", "snapshot_history", "snapshot_as_of_join", "cursor_blind_spots"])
+def test_an_account_that_is_read_all_day_long(spark, polled_dir, name):
+    job = all_jobs()[name]
+    assert_same_rows(job(spark, polled_dir), run_sql(polled_dir, equivalent_sql(job)))
+
+
 def test_a_hot_group_is_cut_even_where_its_first_order_column_is_tied(skewed):
     tied = skewed.withColumn("at", F.timestamp_seconds(F.lit(0)))
     numbered = OrderedGroups.of(tied, ["group"], ["at", "position"]).row_number(tied, "n")
@@ -72,7 +114,7 @@ def test_a_hot_group_is_cut_even_where_its_first_order_column_is_tied(skewed):
 
 
 @pytest.mark.parametrize("rows", [12, 60, ROWS])
-def test_look_backs_equal_the_window_even_across_tiny_blocks(skewed, rows):
+def test_look_backs_equal_the_window_even_across_tiny_blocks(skewed, hostile, rows):
     some = skewed.where(F.col("position") < rows * rows * 1000 - 10**11)
     before = Window.partitionBy("group").orderBy("position").rowsBetween(-7, -1)
     recent = OrderedGroups.of(some, ["group"], ["position"]).preceding(some, "past", "value", 7)

@@ -88,10 +88,11 @@ def test_a_late_start_line_pairs_and_then_corrects_a_write(lake, inbox):
     assert tuples(track_table_durations(later, table)) == [(1, 9, "t", 5, 5, 60_000)]
 
 
-def test_pairing_equals_trying_every_pair(frame):
+@pytest.mark.parametrize("hours", [1, 24], ids=["crowded", "spread out"])
+def test_pairing_equals_trying_every_pair(frame, hostile, hours):
     chance = random.Random(3)
     numbers = chance.sample([*range(-300, 300), -(2**63), 2**63 - 1], 602)
-    times = [AT + timedelta(minutes=minutes) for minutes in range(-400, 400, 10)]
+    times = [AT + timedelta(minutes=minutes) for minutes in range(-60 * hours, 60 * hours, 10)]
     lines = [(chance.randint(1, 2), number, chance.choice(times), "t", chance.choice([None, 5])) for number in numbers]
     starts = [line[:3] for line in lines if line[4] is None]
     expected = []
