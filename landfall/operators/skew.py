@@ -41,6 +41,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """One pass over a sample, with a frequent-items sketch of bounded size."""
         least_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "5000"))
+        # Files with fewer bytes than that are not worth a look.
         if 0 < input_bytes(rows) < least_rows:
             return cls(tuple(keys), {}, 1)
         # A few pieces per task, so that hashing them to tasks evens out.

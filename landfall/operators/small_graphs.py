@@ -1,7 +1,7 @@
-"""Walks over the foreign keys of one small database, run inside a task.
+"""Walks over the foreign keys of some small databases, run inside a task.
 
-Each takes that database's rows of ``table_name`` and ``parent``, where a null parent only says
-that the table exists. ``table_graph`` checks the size first, and has joins for larger databases.
+A link with no parent only says that its table exists. ``table_graph`` checks each database's
+size first, and has joins for the larger ones.
 """
 
 from __future__ import annotations
@@ -16,17 +16,20 @@ from itertools import count
 import pyarrow as pa
 from pyspark import cloudpickle
 
-Link = tuple[str, str | None]
+# A table is known by its database and its name.
+Table = tuple[str, str]
+Link = tuple[Table, Table | None]
 
 # Sent to the executors with the task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def links_in(rows: pa.Table) -> list[Link]:
-    return list(zip(rows["table_name"].to_pylist(), rows["parent"].to_pylist()))
+    triples = zip(*(rows[name].to_pylist() for name in ("table_schema", "table_name", "parent")))
+    return [((database, table), None if parent is None else (database, parent)) for database, table, parent in triples]
 
 
-def waves(links: Iterable[Link]) -> dict[str, int | None]:
+def waves(links: Iterable[Link]) -> dict[Table, int | None]:
     """Each table's load wave; None for a table on or behind a cycle."""
     parents = adjacency(links)
     order = TopologicalSorter(parents)
@@ -41,26 +44,26 @@ def waves(links: Iterable[Link]) -> dict[str, int | None]:
         order.done(*ready)
 
 
-def groups(links: list[Link]) -> dict[str, str]:
+def groups(links: list[Link]) -> dict[Table, str]:
     """For each table, the first name among all tables that it is linked with."""
     neighbours = adjacency(links + [(parent, table) for table, parent in links if parent is not None])
-    found: dict[str, str] = {}
-    for table in sorted(neighbours):
-        if table not in found:
-            found.update(dict.fromkeys(distances(neighbours, [table]), table))
+    found: dict[Table, str] = {}
+    for database, name in sorted(neighbours):
+        if (database, name) not in found:
+            found.update(dict.fromkeys(distances(neighbours, [(database, name)]), name))
     return found
 
 
-def adjacency(links: Iterable[Link]) -> dict[str, set[str]]:
+def adjacency(links: Iterable[Link]) -> dict[Table, set[Table]]:
     adjacent = defaultdict(set)
     for table, other in links:
         adjacent[table].update([] if other is None else [other])
     return dict(adjacent)
 
 
-def distances(adjacent: Mapping[str, set[str]], start: Iterable[str]) -> dict[str, int]:
+def distances(adjacent: Mapping[Table, set[Table]], start: Iterable[Table]) -> dict[Table, int]:
     """The tables reached from ``start``, with the fewest links needed."""
-    found: dict[str, int] = {}
+    found: dict[Table, int] = {}
     frontier = set(start)
     for distance in count():
         if not frontier:

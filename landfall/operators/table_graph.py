@@ -25,6 +25,8 @@ TASK_LINKS = 20_000
 _DATABASE = "table_schema"
 _TABLE = [_DATABASE, "table_name"]
 _PARENT = [_DATABASE, "parent"]
+# Small databases are walked in bundles, since each call into Python costs more than a small walk.
+_BUNDLE = "_bundle"
 
 
 class TableGraph:
@@ -34,11 +36,14 @@ class TableGraph:
         target = F.nullif(F.col("referenced_table"), F.col("table_name"))
         # Beside its links, each table has one row with a null parent that stands for the table itself.
         with_own_row = F.explode(F.array(target, F.lit(None))).alias("parent")
-        links = materialize(latest_captures(columns, "referenced_table").select(*_TABLE, with_own_row).distinct())
-        self._tables = links.where(F.col("parent").isNull()).select(_TABLE)
-        self._links = links
-        self._large = measured(links.groupBy(_DATABASE).count().where(F.col("count") > task_links).select(_DATABASE))
-        self._any_large = not self._large.isEmpty()
+        rows = materialize(latest_captures(columns, "referenced_table").select(*_TABLE, with_own_row).distinct())
+        self._tables = rows.where(F.col("parent").isNull()).select(_TABLE)
+        self._links = rows.where(F.col("parent").isNotNull())
+
+        sizes, is_large = rows.groupBy(_DATABASE).count(), F.col("count") > task_links
+        total, self._any_large = sizes.agg(F.sum("count"), F.bool_or(is_large)).first()
+        self._large = measured(sizes.where(is_large).select(_DATABASE)) if self._any_large else None
+        self._bundle = F.pmod(F.xxhash64(_DATABASE), F.lit((total or 0) // TASK_LINKS + 1))
 
     def load_waves(self) -> DataFrame:
         """Per table: its ``parent_count``, and the ``wave`` in which it can load after all its parents.
@@ -60,11 +65,10 @@ class TableGraph:
         ``distance`` is the fewest links from a listed table. A name that the capture lacks
         still gets a row, with ``in_capture`` false.
         """
-        links = self._links.where(F.col("parent").isNotNull())
         reached = self._solve(
             lists,
-            lambda small: _closure_in_tasks(self._of_small_databases(links), small, owner),
-            lambda large: _closure_by_joins(links, large, owner),
+            lambda small: _closure_in_tasks(self._in_bundles(self._links), small, owner),
+            lambda large: _closure_by_joins(self._of_large_databases(self._links), large, owner),
         )
         known = self._tables.withColumn("in_capture", F.lit(True))
         return lookup(reached, known, _TABLE, "left").select(
@@ -73,59 +77,58 @@ class TableGraph:
 
     def _inner_links(self) -> DataFrame:
         """The tables' own rows, and the links whose target is in the capture."""
-        links = self._links.where(F.col("parent").isNotNull())
-        inside = lookup(links, self._tables.toDF(*_PARENT), _PARENT, "left_semi")
+        inside = lookup(self._links, self._tables.toDF(*_PARENT), _PARENT, "left_semi")
         return self._tables.unionByName(inside, allowMissingColumns=True)
 
-    def _of_small_databases(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._large, [_DATABASE], "left_anti") if self._any_large else rows
+    def _in_bundles(self, rows: DataFrame) -> DataFrame:
+        small = lookup(rows, self._large, [_DATABASE], "left_anti") if self._any_large else rows
+        return small.withColumn(_BUNDLE, self._bundle)
+
+    def _of_large_databases(self, rows: DataFrame) -> DataFrame:
+        return materialize(lookup(rows, self._large, [_DATABASE], "left_semi"))
 
     def _solve(
         self, rows: DataFrame, in_tasks: Callable[[DataFrame], DataFrame], by_joins: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        solved = in_tasks(self._of_small_databases(rows))
-        if not self._any_large:
-            return solved
-        return solved.unionByName(by_joins(materialize(lookup(rows, self._large, [_DATABASE], "left_semi"))))
+        solved = in_tasks(self._in_bundles(rows))
+        return solved.unionByName(by_joins(self._of_large_databases(rows))) if self._any_large else solved
 
 
 def _in_tasks(links: DataFrame, walk: Callable[[list[small_graphs.Link]], dict], result: str) -> DataFrame:
-    """Per table, the ``result`` column that ``walk`` finds from the links of its database."""
+    """Per table, the ``result`` column that ``walk`` finds."""
     schema = StructType.fromDDL(f"{_DATABASE} string, table_name string, {result}")
     arrow_schema = to_arrow_schema(schema)
 
-    def walk_database(database: pa.Table) -> pa.Table:
-        found = walk(small_graphs.links_in(database))
-        columns = [pa.repeat(database[_DATABASE][0], len(found)), list(found), list(found.values())]
+    def walk_bundle(bundle: pa.Table) -> pa.Table:
+        found = walk(small_graphs.links_in(bundle))
+        columns = [[database for database, _ in found], [name for _, name in found], list(found.values())]
         return pa.table(columns, schema=arrow_schema)
 
-    return links.groupBy(_DATABASE).applyInArrow(walk_database, schema)
+    return links.groupBy(_BUNDLE).applyInArrow(walk_bundle, schema)
+
+
+def _groups_in_tasks(links: DataFrame) -> DataFrame:
+    members = _in_tasks(links, small_graphs.groups, "group_name string")
+    size = F.count(F.lit(1)).over(Window.partitionBy(_DATABASE, "group_name"))
+    return members.withColumn("group_size", size.cast("int"))
 
 
 def _closure_in_tasks(links: DataFrame, lists: DataFrame, owner: str) -> DataFrame:
     schema = StructType([*lists.select(owner, _DATABASE).schema]).add("table_name", "string").add("distance", "integer")
     arrow_schema = to_arrow_schema(schema)
 
-    def walk_lists(owners: pa.Table, database: pa.Table) -> pa.Table:
-        parents = small_graphs.adjacency(small_graphs.links_in(database))
-        reached = [
-            {**row, "table_name": table, "distance": distance}
-            for row in owners.to_pylist()
-            for table, distance in small_graphs.distances(parents, row["listed"]).items()
-        ]
+    def walk_lists(owners: pa.Table, bundle: pa.Table) -> pa.Table:
+        parents, reached = small_graphs.adjacency(small_graphs.links_in(bundle)), []
+        for row in owners.to_pylist():
+            found = small_graphs.distances(parents, [(row[_DATABASE], name) for name in row["listed"]])
+            reached += [{**row, "table_name": name, "distance": distance} for (_, name), distance in found.items()]
         return pa.Table.from_pylist(reached, arrow_schema)
 
     # A small database may still have very many lists.
-    lists, links, keys = HotKeys.find(lists, [_DATABASE]).salt(lists, links)
+    lists, links, keys = HotKeys.find(lists, [_BUNDLE]).salt(lists, links)
     return lists.groupBy(keys).cogroup(links.groupBy(keys)).applyInArrow(walk_lists, schema)
 
 
-def _groups_in_tasks(links: DataFrame) -> DataFrame:
-    members = _in_tasks(links, small_graphs.groups, "group_name string")
-    size = F.count(F.lit(1)).over(Window.partitionBy(_DATABASE, "group_name"))
-    return members.withColumn("group_size", size.cast("int"))
-
-
 def _waves_by_joins(links: DataFrame) -> DataFrame:
     """Each step gives a wave to the tables with no link left, and drops the links to them."""
 
