@@ -40,7 +40,7 @@ class SourceSettings:
     tables: Sequence[str] = ()
     cursors: Mapping[str, str] = field(default_factory=dict)
     keep_daily: Sequence[str] = ()
-    split_columns: Mapping[str, str] = field(default_factory=dict)
+    split_columns: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
     max_ranges: int = 8
     jdbc_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 

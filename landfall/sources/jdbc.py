@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from urllib.parse import parse_qsl, quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from landfall.functions.widening import is_whole_number
 from landfall.runtime import collect_settings
 from landfall.settings import Credentials
 from landfall.sources.dialects import MYSQL, Dialect, dialect_of
-from landfall.sources.ranges import BINS_PER_PASS, KeyBin, balanced_cuts, range_predicates
+from landfall.sources.ranges import BINS_PER_PASS, Cut, KeyBin, balanced_cuts, range_predicates
 
 FETCH_ROWS = 10_000
 MAX_TABLES = 100_000
@@ -68,7 +67,7 @@ class Connection:
 class JdbcDatabase:
     """One source database.
 
-    ``read`` divides a table into key ranges if ``split_columns`` names a column for it, or if
+    ``read`` divides a table into key ranges if ``split_columns`` names columns for it, or if
     the database reports a suitable primary key and more than ``rows_per_range`` rows.
     ``max_ranges`` bounds the connections that one table opens. Ranges are read in separate
     sessions and share no snapshot; see ``operators.consistent`` for a copy as of one moment.
@@ -78,7 +77,7 @@ class JdbcDatabase:
         self,
         spark: SparkSession,
         connection: Connection,
-        split_columns: Mapping[str, str] | None = None,
+        split_columns: Mapping[str, str | Sequence[str]] | None = None,
         max_ranges: int = 8,
         rows_per_range: int = 1_000_000,
     ):
@@ -119,8 +118,9 @@ class JdbcDatabase:
         key, name = self.dialect.name(cursor), self.qualified(table)
         sql = f"SELECT MAX({key}) AS high_key, COUNT(*) AS new_rows FROM {name} WHERE {key} > {mark}"
         high, new_rows = self.query(sql).first()
-        ranges = self._ranges_for(new_rows)
-        return self._scan_balanced(table, cursor, ranges, mark + 1, int(high)) if ranges > 1 else whole
+        if (ranges := self._ranges_for(new_rows)) <= 1:
+            return whole
+        return self._scan_balanced(table, [cursor], ranges, [KeyBin((), mark + 1, int(high), new_rows)])
 
     def scan(self, table: str) -> DataFrame:
         """All rows of ``table`` over one connection."""
@@ -130,54 +130,80 @@ class JdbcDatabase:
         """The result of a ``SELECT`` that the database evaluates, so only that result leaves it."""
         return self._load(f"({sql}) pushed_query")
 
-    def scan_ranges(self, table: str, column: str, ranges: int, distinct_values: int = 0) -> DataFrame:
-        """All rows of ``table`` exactly once, as up to ``ranges`` parallel ranges of ``column``.
+    def scan_ranges(self, table: str, columns: str | Sequence[str], ranges: int, distinct_values: int = 0) -> DataFrame:
+        """All rows of ``table`` exactly once, nulls included, as up to ``ranges`` parallel ranges of a column.
 
-        Integer ranges hold about equal numbers of rows, however skewed the values are. The database
-        is spared that count if ``distinct_values`` shows the column to be a counter with few gaps.
-        Date and time ranges have equal width. Rows with a null come with the first range.
+        Integer ranges hold about equal numbers of rows, however skewed the values are, and further
+        integer ``columns`` divide a value that is too frequent for one range. The database is
+        spared that count if ``distinct_values`` shows the column to be a counter with few gaps.
+        Date and time ranges have equal width.
         """
         if ranges < 1:
             raise ValueError("a scan needs at least one range")
-        key, name = self.dialect.name(column), self.qualified(table)
-        bounds = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {name}")
-        key_type = bounds.schema[0].dataType
-        if not _can_split(key_type):
-            raise ValueError(f"cannot split {table} on {column} of type {key_type.simpleString()}")
-        low, high = bounds.select([F.col(bound).cast("string") for bound in bounds.columns]).first()
-        if ranges == 1 or low == high:
-            return self.scan(table)
-        if isinstance(key_type, _TIME_TYPES) or distinct_values / 2 <= int(high) - int(low) <= distinct_values * 2:
-            return self._scan_equal_widths(table, column, ranges, low, high)
-        return self._scan_balanced(table, column, ranges, int(low), int(high))
+        column, *tie_breakers = [columns] if isinstance(columns, str) else columns
+        whole = self.scan(table)
+        key_type, *other_types = (whole.schema[name].dataType for name in (column, *tie_breakers))
+        if not (_can_split(key_type) and all(map(is_whole_number, other_types))):
+            raise ValueError(f"cannot split {table} on {columns}: ranges need integers, or one date or time")
+        if ranges == 1:
+            return whole
+
+        low, high = self._bounds(table, column)
+        is_counter = is_whole_number(key_type) and distinct_values / 2 < _span(low, high) <= distinct_values * 2
+        if is_counter or isinstance(key_type, _TIME_TYPES):
+            split = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": str(ranges)}
+            return whole if low == high else self._load(self.qualified(table), **split)
+        bins = self._histogram(table, column, (), _span(low, high))
+        return self._scan_balanced(table, [column, *tie_breakers], ranges, bins)
 
     def scan_between(self, table: str, column: str, cuts: Iterable[int]) -> DataFrame:
         """All rows of ``table`` exactly once, with a new range starting at each cut, whatever the cuts are.
 
         ``operators.splits`` finds good cuts in an earlier landing, at no cost to the database.
         """
-        predicates = range_predicates(self.dialect.name(column), sorted(set(map(int, cuts))))
-        return self._load(self.qualified(table), predicates)
+        rising = [(cut,) for cut in sorted(set(map(int, cuts)))]
+        return self._load(self.qualified(table), range_predicates([self.dialect.name(column)], rising))
 
     def _ranges_for(self, rows: int) -> int:
         return min(self._max_ranges, math.ceil(rows / self._rows_per_range))
 
-    def _scan_balanced(self, table: str, column: str, ranges: int, low: int, high: int) -> DataFrame:
-        cuts = balanced_cuts(low, high, ranges, partial(self._histogram, table, column))
-        return self.scan_between(table, column, cuts)
-
-    def _scan_equal_widths(self, table: str, column: str, ranges: int, low: str, high: str) -> DataFrame:
-        split = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": str(ranges)}
-        return self._load(self.qualified(table), **split)
-
-    def _histogram(self, table: str, column: str, low: int, high: int) -> list[KeyBin]:
-        key, name = self.dialect.name(column), self.qualified(table)
-        width = (high - low) // BINS_PER_PASS + 1
+    def _scan_balanced(self, table: str, columns: Sequence[str], ranges: int, bins: Sequence[KeyBin]) -> DataFrame:
+        keys = [self.dialect.name(column) for column in columns]
+
+        def having(prefix: Cut) -> list[str]:
+            return [f"{key} IS NULL" if value is None else f"{key} = {value}" for key, value in zip(keys, prefix)]
+
+        def finer(crowded: KeyBin) -> list[KeyBin]:
+            prefix, low, high, _ = crowded
+            if low != high:
+                within = [*having(prefix), f"{keys[len(prefix)]} BETWEEN {low} AND {high}"]
+                return self._histogram(table, columns[len(prefix)], prefix, high - low, within)
+            prefix = (*prefix, low)
+            if len(prefix) == len(columns):
+                return []
+            column, within = columns[len(prefix)], having(prefix)
+            return self._histogram(table, column, prefix, _span(*self._bounds(table, column, within)), within)
+
+        return self._load(self.qualified(table), range_predicates(keys, balanced_cuts(bins, ranges, finer)))
+
+    def _bounds(self, table: str, column: str, within: Sequence[str] = ()) -> tuple[str | None, str | None]:
+        """The least and greatest value as text, which is how Spark's reader takes them."""
+        key = self.dialect.name(column)
+        bounds = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self._part(table, within)}")
+        return tuple(bounds.select([F.col(bound).cast("string") for bound in bounds.columns]).first())
+
+    def _histogram(self, table: str, column: str, prefix: Cut, span: int, within: Sequence[str] = ()) -> list[KeyBin]:
+        key, width = self.dialect.name(column), span // BINS_PER_PASS + 1
         bins = self.query(
-            f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT(*) AS bin_rows FROM {name}"
-            f" WHERE {key} BETWEEN {low} AND {high} GROUP BY {key} {self.dialect.integer_division} {width}"
+            f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT(*) AS bin_rows"
+            f" FROM {self._part(table, within)} GROUP BY {key} {self.dialect.integer_division} {width}"
         )
-        return sorted(KeyBin(*map(int, row)) for row in collect_settings(bins, BINS_PER_PASS + 1, "bins"))
+        # There are some more bins than planned if rows have arrived since the bounds were taken.
+        counted = collect_settings(bins, 100 * BINS_PER_PASS, "bins")
+        return [KeyBin(prefix, *(None if value is None else int(value) for value in row)) for row in counted]
+
+    def _part(self, table: str, conditions: Sequence[str]) -> str:
+        return self.qualified(table) + (f" WHERE {' AND '.join(conditions)}" if conditions else "")
 
     def _primary_key(self, table: str) -> tuple[str | None, int]:
         if self.dialect.primary_key is None:
@@ -192,5 +218,9 @@ class JdbcDatabase:
         return self._spark.read.jdbc(self._connection.url, relation, predicates=predicates, properties=properties)
 
 
+def _span(low: str | None, high: str | None) -> int:
+    return 0 if low is None else int(high) - int(low)
+
+
 def _can_split(key_type: DataType) -> bool:
     return is_whole_number(key_type) or isinstance(key_type, _TIME_TYPES)
