@@ -37,11 +37,13 @@ class Hierarchy:
         and cycle, with neither root nor depth, if the walk never ends.
         """
         database, key = self.database, self.key
-        walk = ["state", "root_id", "depth", "_next"]
+        is_open = F.col("state").isNull()
 
-        def extend(walks: DataFrame, _: int) -> DataFrame:
-            above = walks.select(database, F.col(key).alias("_next"), F.struct(*walk).alias("_above"))
-            is_open, rest = F.col("state").isNull(), F.col("_above")
+        def extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
+            """Continue each open walk with the ``onward`` walk that starts at its next row."""
+            walk = F.struct("state", "root_id", "depth", "_next")
+            above = onward.select(database, F.col(key).alias("_next"), walk.alias("_above"))
+            rest = F.col("_above")
             state = F.when(rest.isNull(), "dangling").otherwise(rest["state"])
             extended = lookup(walks.where(is_open), above, [database, "_next"], "left").select(
                 database,
@@ -63,13 +65,16 @@ class Hierarchy:
             F.lit(0).cast("bigint").alias("depth"),
             F.col(self.parent).alias("_next"),
         )
-        ends = F.col("state").isNotNull()
-        return until_stable(start, extend).select(
+        # Most rows are nobody's parent. They stay out of the iteration and take a single step after it.
+        parents = self.rows.select(database, F.col(self.parent).alias(key)).distinct()
+        inner = start.join(parents, [database, key], "left_semi")
+        resolved = until_stable(inner, lambda walks, _: extend(walks, walks))
+        return extend(start, resolved).select(
             database,
             key,
             F.coalesce("state", F.lit("cycle")).alias("state"),
-            F.when(ends, F.col("root_id")).alias("root_id"),
-            F.when(ends, F.col("depth")).cast("int").alias("depth"),
+            F.when(~is_open, F.col("root_id")).alias("root_id"),
+            F.when(~is_open, F.col("depth")).cast("int").alias("depth"),
         )
 
     def closure(self, chosen: Column) -> DataFrame:

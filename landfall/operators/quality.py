@@ -27,14 +27,14 @@ def land_with_quarantine(
     sides, so each row is in exactly one of them even if the source is changing.
     """
     reason = F.coalesce(*(F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()))
-    judged = copies.withColumn(REJECTED_FOR, reason)
+    checked = copies.withColumn(REJECTED_FOR, reason)
     good = [source.folder(table) for source in sources]
     bad = [f"{QUARANTINE}/{folder}" for folder in good]
     side = F.when(F.col(REJECTED_FOR).isNull(), "").otherwise(f"{QUARANTINE}/")
     require_layout(lake, good, partition_column=None)
     with lake.staging() as stage:
-        stage.write_each(judged, F.concat(side, table_folder(sources, table)), tables=good + bad)
-    return lake.read(good, copies.schema), lake.read(bad, judged.schema)
+        stage.write_each(checked, F.concat(side, table_folder(sources, table)), tables=good + bad)
+    return lake.read(good, copies.schema), lake.read(bad, checked.schema)
 
 
 def reconcile(source: DataFrame, landed: DataFrame, database: str, keys: Sequence[str], control: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Both use hierarchical shrinkage. An estimate begins as the mean of all past runs and moves
 towards the mean of ever narrower groups of similar runs, the further the more runs a group has.
-A job with a long record is judged by that record, and a new one by jobs like it. Fitting is one
+A job with a long record is predicted from that record, and a new one from jobs like it. Fitting is one
 aggregation, and the sums are exact, so the same input always gives the same predictions.
 """
 

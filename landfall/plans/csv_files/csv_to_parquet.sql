@@ -21,7 +21,7 @@ WITH headers AS (
         fields[list_position(names, 'paid_on')] AS paid_on,
         fields[list_position(names, 'settled')] AS settled
     FROM split
-), judged AS (
+), rated AS (
     SELECT *, CASE
         WHEN NOT well_formed THEN 'malformed'
         WHEN NOT regexp_full_match(payout_id, '[0-9]{1,18}')
@@ -39,4 +39,4 @@ SELECT file_path, line_no, status,
     CASE WHEN status = 'ok' THEN TRY_CAST(amount AS DECIMAL(14, 2)) END AS amount,
     CASE WHEN status = 'ok' THEN TRY_CAST(paid_on AS DATE) END AS paid_on,
     CASE WHEN status = 'ok' THEN settled = 'true' END AS settled
-FROM judged
+FROM rated

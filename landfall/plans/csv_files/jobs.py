@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions import csv_text
 from landfall.operators.csv_repair import OK, infer_types, parse_lines, rejoin_records
-from landfall.runtime import in_parallel, union_all
-from landfall.scratch import materialize
 from landfall.sinks.formats import LOSSLESS_CSV
 from landfall.sinks.lake import QUARANTINE, Lake
 from landfall.sources.export import Export
@@ -29,17 +27,14 @@ def csv_lossless_round_trip(spark: SparkSession, data_dir: str, lake_root: str |
 
 def csv_to_parquet(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Turn payout files with differing headers into one typed table, and quarantine the lines that do not parse."""
-    lake = Lake(spark, lake_root)
-    judged = parse_lines(Export(spark, data_dir).table("csv_lines"), PAYOUT_COLUMNS)
-    is_ok = F.col("status") == OK
-    # Parsing is the costly part, so it is done once for both tables.
-    judged = materialize(judged.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
-    tables = {
-        "typed/payouts": judged.where(is_ok).drop("line_text", "status"),
-        f"{QUARANTINE}/typed/payouts": judged.where(~is_ok).drop(*PAYOUT_COLUMNS),
-    }
-    stored = in_parallel(spark, lambda folder: lake.store(tables[folder], folder), tables)
-    return union_all(stored).fillna({"status": OK}).select("file_path", "line_no", "status", *PAYOUT_COLUMNS)
+    lake, is_ok = Lake(spark, lake_root), F.col("status") == OK
+    parsed = parse_lines(Export(spark, data_dir).table("csv_lines"), PAYOUT_COLUMNS)
+    lines = parsed.withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+    table, quarantine = "typed/payouts", f"{QUARANTINE}/typed/payouts"
+    # Both get the same columns, so that one pass of parsing and one write serve the two.
+    with lake.staging() as stage:
+        stage.write_each(lines, F.when(is_ok, table).otherwise(quarantine), tables=[table, quarantine])
+    return lake.read([table, quarantine], lines.schema).drop("line_text")
 
 
 def csv_rejoin_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ WITH reads AS (
         OR l.opened_on IS DISTINCT FROM e.opened_on
         OR l.updated_at IS DISTINCT FROM e.updated_at AS changed
     FROM later l FULL JOIN earlier e USING (db_name, read_at, account_id)
-), judged AS (
+), rated AS (
     SELECT *, updated_at IS NOT NULL AND (mark IS NULL OR updated_at > mark) AS past_mark
     FROM compared JOIN marks USING (db_name, read_at)
 )
@@ -27,4 +27,4 @@ SELECT db_name, read_at, mark,
     count(*) FILTER (WHERE changed AND past_mark) AS caught_rows,
     count(*) FILTER (WHERE changed AND NOT past_mark AND NOT deleted) AS missed_rows,
     count(*) FILTER (WHERE deleted) AS deleted_rows
-FROM judged GROUP BY ALL
+FROM rated GROUP BY ALL

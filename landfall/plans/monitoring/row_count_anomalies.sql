@@ -10,9 +10,9 @@ WITH writes AS (
         ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
     )) AS past
     FROM writes
-), judged AS (
+), rated AS (
     SELECT *, past[(len(past) + 1) // 2] + past[len(past) // 2 + 1] AS twice_median FROM recent WHERE len(past) >= 3
 )
 SELECT run_id, line_no, bucket_name, source_schema, source_table, row_count, twice_median / 2 AS baseline,
     CASE WHEN row_count > twice_median THEN 'jump' ELSE 'drop' END AS direction
-FROM judged WHERE 4 * row_count < twice_median OR row_count > twice_median
+FROM rated WHERE 4 * row_count < twice_median OR row_count > twice_median

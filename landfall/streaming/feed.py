@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _MAX_FIRST_FILES = 64
 _LEAST_PIECE_BYTES = 1024**2
 _PIECES = "_feeds"
+_STARTING = threading.Lock()
 
 
 class TableFeed:
@@ -75,8 +77,8 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: in
     }
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    # A query takes its own copy of the settings when it starts.
-    with session_settings(spark, settings):
+    # A query takes its own copy of the settings when it starts, so queries start one at a time.
+    with _STARTING, session_settings(spark, settings):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -10,19 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.skew import MIN_HOT_ROWS
 from landfall.runtime import report_frame, session_settings
 from landfall.session import build_session
 from landfall.sinks.lake import Lake
 from landfall.sources.jdbc import Connection, JdbcDatabase
 from tests.awkward import AwkwardExport, write_empty_export
-
-# A time zone far from UTC. With no broadcasts and no group too small to split, few rows take the paths of many.
-HOSTILE_SETTINGS = {
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    MIN_HOT_ROWS: "0",
-}
+from tests.support import HOSTILE_SETTINGS
 
 
 @pytest.fixture(scope="session")

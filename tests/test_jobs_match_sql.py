@@ -1,40 +1,36 @@
 """Every job that SQL can state gives the same rows as DuckDB, from a plan that can scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from landfall.plans import all_jobs, equivalent_sql
-from tests.support import assert_same_rows, physical_plan, run_sql
+from landfall.runtime import session_settings
+from tests.support import HOSTILE_SETTINGS, assert_same_rows, physical_plan, run_sql
 
 JOBS = all_jobs()
 STATED_IN_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
-# Jobs that branch on what they find, write by folder, iterate or stream: an empty input is a case of its own.
-SENSITIVE_TO_EMPTY_INPUT = [
-    "extract_sources_csv",
-    "overwrite_snapshot",
-    "extract_incremental",
-    "merge_changes",
-    "backfill_dates",
-    "register_daily_partitions",
-    "snapshot_retention",
-    "guarded_overwrite",
-    "flatten_hierarchy",
-    "keyset_chunks",
-    "table_load_order",
-    "stream_dedup_changes",
-    "stream_table_durations",
-]
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """One export's comparisons by job. On so few rows a job leaves most cores idle, so several run at once."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_same_rows(result, run_sql(data_dir, equivalent_sql(JOBS[name])))
+    def compare(name):
+        result = JOBS[name](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert_same_rows(result, run_sql(data_dir, equivalent_sql(JOBS[name])))
+
+    cases = (item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = [case["name"] for case in cases if case[request.fixturename] == request.param]
+    settings = HOSTILE_SETTINGS if request.param == "awkward" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), run_sql(empty_dir, equivalent_sql(JOBS[name])))
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

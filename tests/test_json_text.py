@@ -48,7 +48,7 @@ def test_every_posting_is_flattened(spark, data_dir):
     assert_flattened_like_python(spark, data_dir)
 
 
-def test_damaged_json_is_judged_strictly(spark, tmp_path):
+def test_damaged_json_is_read_strictly(spark, tmp_path):
     # Made-up JSON, damaged on purpose by inserting, replacing and dropping characters.
     chance = random.Random(7)
     whole = '{"channel":"a\\"b","terminal":-12,"geo":{"zone":"z","n":[1.5e3,true]},"tags":["x",{}],"more":{"k":"v"}}'

@@ -1,4 +1,4 @@
-"""The models are judged on runs that they have not seen, and never learn from those."""
+"""The models are scored on runs that they have not seen, and never learn from those."""
 
 import math
 from datetime import timedelta
@@ -23,17 +23,17 @@ def test_durations_beat_the_median_on_later_runs(spark, larger_dir):
         "SELECT run_id, started_at, ln(epoch(ended_at - started_at)) AS actual FROM job_runs"
         " WHERE ended_at > started_at AND run_state IN ('SUCCEEDED', 'TIMEOUT')",
     ).to_pandas()
-    judged = learn_run_duration(spark, larger_dir).toPandas().merge(runs)
-    error = (judged.predicted_seconds.map(math.log) - judged.actual).abs().mean()
-    naive = (runs[runs.started_at < TRAINING_CUTOFF].actual.median() - judged.actual).abs().mean()
-    assert len(judged) >= 100 and error <= 0.3 * naive
-    assert (judged.near_limit == (judged.predicted_seconds >= 2700)).all()
+    scored = learn_run_duration(spark, larger_dir).toPandas().merge(runs)
+    error = (scored.predicted_seconds.map(math.log) - scored.actual).abs().mean()
+    naive = (runs[runs.started_at < TRAINING_CUTOFF].actual.median() - scored.actual).abs().mean()
+    assert len(scored) >= 100 and error <= 0.3 * naive
+    assert (scored.near_limit == (scored.predicted_seconds >= 2700)).all()
 
 
 def test_failed_runs_rank_above_succeeded_ones(spark, larger_dir):
-    judged = learn_run_failure(spark, larger_dir).dropna().toPandas()
-    failed, succeeded = judged.failed.sum(), (~judged.failed).sum()
-    pairs_in_order = judged.failure_probability.rank()[judged.failed].sum() - failed * (failed + 1) / 2
+    scored = learn_run_failure(spark, larger_dir).dropna().toPandas()
+    failed, succeeded = scored.failed.sum(), (~scored.failed).sum()
+    pairs_in_order = scored.failure_probability.rank()[scored.failed].sum() - failed * (failed + 1) / 2
     assert min(failed, succeeded) >= 20 and pairs_in_order / (failed * succeeded) >= 0.75
 
 
