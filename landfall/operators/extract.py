@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.lineage import stamp
 from landfall.operators.layout import require_layout
-from landfall.runtime import in_parallel, in_turn, report_frame
+from landfall.runtime import in_parallel, in_turn, job_description, report_frame
 from landfall.settings import Source, validate_sources
 from landfall.sinks.lake import Lake
 
@@ -150,7 +150,8 @@ def extract_sources(
 
     def land(source: Source) -> list[TableOutcome]:
         try:
-            return with_retries(lambda: extract_schema(lake, connect(source), source, at, load, in_flight), retries)
+            with job_description(lake.spark, f"extract {source.name}"):
+                return with_retries(lambda: extract_schema(lake, connect(source), source, at, load, in_flight), retries)
         except ExtractionError as error:
             causes.update(error.causes)
             return error.outcomes

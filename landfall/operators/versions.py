@@ -142,13 +142,14 @@ class FullReads:
             current_database = serving_at = serving_rows = None
             for batch in batches:
                 baselines, serving = [], []
-                for database, read_at, rows in zip(*(values.to_pylist() for values in batch.columns)):
+                databases, times, row_counts = batch.columns
+                for database, read_at, rows in zip(databases.to_pylist(), times, row_counts.to_pylist()):
                     baselines.append(serving_rows if database == current_database else None)
                     if baselines[-1] is None or rows * most_shrinkage >= serving_rows:
                         current_database, serving_at, serving_rows = database, read_at, rows
                     serving.append(serving_at)
                 with_baseline = batch.append_column("baseline_count", pa.array(baselines, pa.int64()))
-                yield with_baseline.append_column(serving_name, pa.array(serving, batch.column(1).type))
+                yield with_baseline.append_column(serving_name, pa.array(serving, times.type))
 
         decided = counts.repartition(self.database).sortWithinPartitions(self._read).mapInArrow(decide, schema)
         published = (F.col(serving_name) == F.col(self.read_at)).alias("published")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import local_date
@@ -107,10 +107,11 @@ def guarded_overwrite(spark: SparkSession, data_dir: str, lake_root: str | None
     """
     reads, lake = account_reads(Export(spark, data_dir)), Lake(spark, lake_root)
     decisions = materialize(reads.publication_decisions())
-    served = F.max("serving_read_at").over(Window.partitionBy(DATABASE)) == F.col("read_at")
-    table = "published/accounts"
-    folder = F.when(served, database_folder(table)).when(~F.col("published"), database_folder(f"{QUARANTINE}/{table}"))
-    destinations = decisions.select(DATABASE, "read_at", folder.alias("destination")).dropna()
+    served = decisions.groupBy(DATABASE).agg(F.max("serving_read_at").alias("read_at"))
+    chosen = {"published/accounts": served, f"{QUARANTINE}/published/accounts": decisions.where(~F.col("published"))}
+    destinations = union_all(
+        rows.select(DATABASE, "read_at", database_folder(table).alias("destination")) for table, rows in chosen.items()
+    )
     placed = lookup(reads.rows, destinations, [DATABASE, "read_at"])
     with lake.staging() as stage:
         stage.write_each(placed, F.col("destination"), omit=["destination"], rebalance=True)

@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 BYTES_PER_TASK = 128 * 1024**2
+# At most this many tasks' input goes to one task; see ``gather``.
 MAX_GATHERED = 16
 SAMPLE_BYTES = 1024**3
 # What Spark reports for a relation whose size it does not know, such as a JDBC table.
@@ -45,7 +46,7 @@ def in_turn(
     """Like ``in_parallel``, for work whose last step must keep the order of the items.
 
     ``work`` gets an item and a function that waits until all earlier items have succeeded, and
-    raises if one has not. Results are yielded up to the first failure, after which nothing starts.
+    raises if one has not. Results are yielded up to the first failure, which cancels the rest.
     """
     with ThreadPoolExecutor(workers) as pool:
         futures: list[Future] = []
@@ -74,6 +75,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def job_description(spark: SparkSession, description: str) -> Iterator[None]:
+    """Label the Spark jobs that this thread starts inside the block, so that logs tell whose they are."""
+    context = spark.sparkContext
+    earlier = context.getLocalProperty("spark.job.description")
+    context.setJobDescription(description)
+    try:
+        yield
+    finally:
+        context.setJobDescription(earlier)
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from landfall import runtime
 from landfall.functions.columns import table_list
 from landfall.operators.hierarchy import Hierarchy
 from landfall.operators.ordered import OrderedGroups
@@ -70,6 +71,14 @@ def test_even_keys_are_not_hot(skewed):
     assert not HotKeys.find(skewed, ["position"]) and not HotKeys.find(skewed.limit(0), ["group"])
 
 
+def test_a_sample_is_enough_to_find_and_cut_a_hot_group(skewed, monkeypatch):
+    monkeypatch.setattr(runtime, "SAMPLE_BYTES", runtime.input_bytes(skewed) // 50)
+    assert runtime.planning_sample(skewed).count() < ROWS / 20
+    numbered = OrderedGroups.of(skewed, ["group"], ["position"]).row_number(skewed, "n")
+    assert largest_task_share(numbered) < 0.4
+    assert numbered.select("group", "n").distinct().count() == ROWS
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
     plan = physical_plan(latest(skewed, ["group"], ["position"]))
     assert "Partial" in plan.partition("Exchange")[2]
