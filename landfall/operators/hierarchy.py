@@ -67,7 +67,7 @@ class Hierarchy:
         )
         # Most rows are nobody's parent. They stay out of the iteration and take a single step after it.
         parents = self.rows.select(database, F.col(self.parent).alias(key)).distinct()
-        inner = start.join(parents, [database, key], "left_semi")
+        inner = start.join(parents, [key, database], "left_semi")
         resolved = until_stable(inner, lambda walks, _: extend(walks, walks))
         return extend(start, resolved).select(
             database,
@@ -102,7 +102,7 @@ class Hierarchy:
         )
         reached = until_stable(start, stride).where(F.col("distance").isNotNull())
         distances = reached.select(database, key, F.col("distance").cast("int"))
-        return self.rows.join(distances, [database, key]).select(*self.rows.columns, "distance")
+        return self.rows.join(distances, [key, database]).select(*self.rows.columns, "distance")
 
 
 def consolidate(copies: DataFrame, sources: Sequence[Source], key: str, parent: str) -> DataFrame:

@@ -112,7 +112,7 @@ class BatchedTable:
 
         fresh = rows.where(in_window)
         if started := [source for source, bookmark in bookmarks.items() if bookmark.batch is not None]:
-            identity = [SOURCE_SCHEMA, *keys]
+            identity = [*keys, SOURCE_SCHEMA]
             landed = self._scan(started, rows.schema).where(in_window).select(identity)
             fresh = fresh.join(landed, identity, "left_anti")
         recovered = F.coalesce(position <= mark, F.lit(False)).alias(RECOVERED)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from landfall.functions.columns import column, record
 from landfall.functions.lineage import EXTRACTION_TS
 from landfall.operators.layout import require_layout
-from landfall.operators.skew import latest
+from landfall.operators.skew import ids_first, latest
 from landfall.runtime import fits_broadcast, input_bytes
 from landfall.sinks.lake import Lake
 
@@ -110,7 +110,7 @@ def merge_full_read(landed: DataFrame, read: DataFrame, keys: Sequence[str], at:
     after = read.select(*keys, record(values).alias("_after"))
     gone, current = F.col("_after").isNull(), F.coalesce("_after", "_before")
     unchanged = F.col(IS_DELETED).eqNullSafe(gone) & current.eqNullSafe(F.col("_before"))
-    return before.join(after, list(keys), "full").select(
+    return before.join(after, ids_first(read, keys), "full").select(
         *keys,
         *(current[name].alias(name) for name in values),
         F.when(unchanged, F.col(EXTRACTION_TS)).otherwise(F.lit(at)).alias(EXTRACTION_TS),

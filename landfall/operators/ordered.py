@@ -114,6 +114,7 @@ class OrderedGroups:
     def preceding(self, rows: DataFrame, name: str, value: str, count: int) -> DataFrame:
         """Add ``name``: an array of ``value``, never null, in the up to ``count`` rows before this one."""
         lags = (F.lag(value, distance).over(self._in_block) for distance in range(count, 0, -1))
+        available = F.least(F.row_number().over(self._in_block) - 1, F.lit(count))
         from_end = F.row_number().over(Window.partitionBy(*self._block).orderBy(*map(F.desc, self.order)))
 
         def last_of_both(own: Column, earlier: Column) -> Column:
@@ -123,7 +124,7 @@ class OrderedGroups:
         return self._add(
             rows,
             name,
-            in_block=F.array_compact(F.array(*lags)),
+            in_block=F.slice(F.array(*lags), count - available + 1, available),
             summarised=lambda block: block.withColumn("_from_end", from_end).where(F.col("_from_end") <= count),
             summary=F.sort_array(F.collect_list(F.struct("_from_end", value)), asc=False)[value],
             # No block is empty, so the ``count`` blocks before a block hold enough rows.
@@ -147,13 +148,28 @@ class OrderedGroups:
         """
         if not self.is_split:
             return rows.withColumn(name, in_block)
-        block = _cuts_at_or_below(F.struct(*_position(rows, self.order)), self.cuts)
-        blocked = rows.withColumn(_BLOCK, F.when(self.hot.is_hot, block).otherwise(0))
+        blocked = self._with_blocks(rows)
         summaries = summarised(blocked.where(self.hot.is_hot)).groupBy(*self._block).agg(summary.alias(_SUMMARY))
         carries = summaries.select(*self._block, carried.alias(_CARRIED))
         joined = blocked.withColumn(name, in_block).join(carries, [*self.keys, _BLOCK], "left")
         return joined.select(*map(column, rows.columns), combine(F.col(name), F.col(_CARRIED)).alias(name))
 
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Number a hot row's block by the cuts at or below it. All other rows are in block 0.
+
+        This is a binary search with one projection per step, a form that Spark can compile.
+        """
+        cut_type = StructType([StructField(name, LongType()) for name in self.order])
+        cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in self.cuts])), ArrayType(cut_type))
+        position, found = F.col("_position"), F.col(_BLOCK)
+        rows = rows.withColumns(
+            {"_position": F.when(self.hot.is_hot, F.struct(*_position(rows, self.order))), _BLOCK: F.lit(0)}
+        )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = found + 2**bit
+            rows = rows.withColumn(_BLOCK, F.when(F.get(cuts, further - 1) <= position, further).otherwise(found))
+        return rows.drop("_position")
+
     @property
     def _block(self) -> list[Column]:
         return [column(name) for name in (*self.keys, *([_BLOCK] if self.is_split else []))]
@@ -172,15 +188,3 @@ def _position(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     as_number = {"timestamp": F.unix_micros, "date": F.unix_date}
     types = dict(rows.dtypes)
     return [as_number.get(types[name], F.lit)(column(name)).cast("bigint").alias(name) for name in order]
-
-
-def _cuts_at_or_below(position: Column, cuts: Sequence[Row]) -> Column:
-    """A binary search for a struct in the sorted ``cuts``."""
-    cut_type = StructType([StructField(name, LongType()) for name in cuts[0].asDict()])
-    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(cut_type))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(table, found + stride) <= position, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

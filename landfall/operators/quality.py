@@ -39,7 +39,7 @@ def land_with_quarantine(
 
 def reconcile(source: DataFrame, landed: DataFrame, database: str, keys: Sequence[str], control: str) -> DataFrame:
     """Per database, how the landed rows compare with the source's, and the gap in the ``control`` total."""
-    identity = [database, *keys]
+    identity = [*keys, database]
     values = record([name for name in source.columns if name not in identity])
     matched = source.select(*identity, values.alias("_source")).join(
         landed.select(*identity, values.alias("_landed")), identity, "full"
@@ -107,4 +107,4 @@ def orphans(
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
     known = parents.select(database, F.col(key).alias("missing_id"))
-    return counted.join(known, [database, "missing_id"], "left_anti").select(counted.columns)
+    return counted.join(known, ["missing_id", database], "left_anti").select(counted.columns)

@@ -68,9 +68,9 @@ def unlanded_tables(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def freshness(log: DataFrame, stale_after: timedelta = DAY + RUN_LIMIT) -> DataFrame:
     """Per table: its last write, its age when the log ends, and the longest wait between two writes."""
-    writes = write_lines(log)
+    writes = _stored_writes(log)
     in_time = OrderedGroups.of(writes, LANDED_TABLE, IN_TIME)
-    spaced = in_time.neighbours(writes.distinct(), "_times", F.col("logged_at"))
+    spaced = in_time.neighbours(writes, "_times", F.col("logged_at"))
     tables = spaced.groupBy(LANDED_TABLE).agg(
         F.max("logged_at").alias("written_at"),
         F.max_by("row_count", F.struct(*IN_TIME)).alias("row_count"),
@@ -89,14 +89,15 @@ def freshness(log: DataFrame, stale_after: timedelta = DAY + RUN_LIMIT) -> DataF
 
 def row_count_anomalies(log: DataFrame, history: int = 7, least_history: int = 3) -> DataFrame:
     """Writes with under half, or over twice, the median row count of the table's writes just before."""
-    writes = write_lines(log)
-    recent = OrderedGroups.of(writes, LANDED_TABLE, IN_TIME).preceding(writes.distinct(), "_past", "row_count", history)
+    writes = _stored_writes(log)
+    recent = OrderedGroups.of(writes, LANDED_TABLE, IN_TIME).preceding(writes, "_past", "row_count", history)
     size, rows = F.size("_past"), F.col("row_count")
     # Twice the median is a whole number, so even counts of 18 digits are compared exactly.
     twice_median = F.get("_past", F.shiftright(size - 1, 1)) + F.get("_past", F.shiftright(size, 1))
     direction = F.when(4 * rows < twice_median, "drop").when(rows > twice_median, "jump")
     return (
-        recent.withColumn("_past", F.sort_array("_past"))
+        # Through a generator, or else Spark would repeat the sort for each mention in the filter.
+        recent.withColumn("_past", F.explode(F.array(F.sort_array("_past"))))
         .where((size >= least_history) & direction.isNotNull())
         .select(
             "run_id", "line_no", *LANDED_TABLE, rows, (twice_median / 2).alias("baseline"), direction.alias("direction")
@@ -133,3 +134,8 @@ def growth_forecast(log: DataFrame, today: date, days_ahead: int = 30, least_poi
         F.when(F.abs(slope) < _NEGLIGIBLE, 0.0).otherwise(slope).alias("rows_per_day"),
         F.when(forecast < _NEGLIGIBLE, 0.0).otherwise(forecast).alias("forecast_rows"),
     )
+
+
+def _stored_writes(log: DataFrame) -> DataFrame:
+    """Each write line once, written out so that several passes parse the log only one time."""
+    return materialize(write_lines(log).distinct())

@@ -58,20 +58,20 @@ class HotKeys:
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.counts)})")
 
     def salt(self, facts: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both sides, and the keys to match them on, with each hot key's facts dealt out to several tasks.
+        """Both sides, and a further key to match them on, that deals each hot key's facts out to several tasks.
 
         Only the hot keys' dimension rows are repeated. The salt is a hash of the whole row, so a
         task that is run again deals alike; facts that are exact copies should be aggregated first.
         """
         if not self:
-            return facts, dimension, list(self.keys)
+            return facts, dimension, []
         if any(dict(facts.dtypes)[key] != dict(dimension.dtypes)[key] for key in self.keys):
             raise TypeError(f"both sides need the same types in {self.keys}, or equal keys would hash apart")
         salts = math.ceil(max(self.counts.values()) / self.piece_rows)
         row_hash = F.xxhash64(*map(column, facts.columns))
         one_salt = F.when(self.is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self.is_hot, salts - 1).otherwise(0)))
-        return facts.withColumn(_SALT, one_salt), dimension.withColumn(_SALT, every_salt), [*self.keys, _SALT]
+        return facts.withColumn(_SALT, one_salt), dimension.withColumn(_SALT, every_salt), [_SALT]
 
 
 def lookup(
@@ -85,12 +85,24 @@ def lookup(
 
     A dimension within the session's broadcast threshold is left to Spark to broadcast. Beyond
     it, hot keys are salted. If the facts are costly to compute, name their input as
-    ``skewed_like``, and hot keys are looked for there.
+    ``skewed_like``: hot keys are then looked for there, by those of ``keys`` that it has.
     """
+    salt_keys = []
     if not fits_broadcast(dimension):
-        hot = HotKeys.find(facts if skewed_like is None else skewed_like, keys)
-        facts, dimension, keys = hot.salt(facts, dimension)
-    return facts.join(dimension, list(keys), how).drop(_SALT)
+        searched = facts if skewed_like is None else skewed_like
+        hot = HotKeys.find(searched, [key for key in keys if key in searched.columns])
+        facts, dimension, salt_keys = hot.salt(facts, dimension)
+    joined = facts.join(dimension, [*ids_first(facts, keys), *salt_keys], how).drop(*salt_keys)
+    return joined.select(*map(column, dict.fromkeys([*keys, *joined.columns])))
+
+
+def ids_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """``keys`` in the order that sorts fastest.
+
+    Spark compares whole rows only where their first keys tie, which a database's name nearly always does.
+    """
+    types = dict(rows.dtypes)
+    return sorted(keys, key=lambda key: types[key] != "bigint")
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -107,7 +119,7 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
     Spark keeps only each task's best row per key before it shuffles, so a hot key stays small.
     """
-    ranked = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order))
+    ranked = F.row_number().over(Window.partitionBy(*map(column, ids_first(rows, keys))).orderBy(*order))
     return rows.withColumn(_RANK, ranked).where(F.col(_RANK) == 1).drop(_RANK)
 
 

@@ -125,8 +125,8 @@ def _closure_in_tasks(links: DataFrame, lists: DataFrame, owner: str) -> DataFra
         return pa.Table.from_pylist(reached, arrow_schema)
 
     # A small database may still have very many lists.
-    lists, links, keys = HotKeys.find(lists, [_BUNDLE]).salt(lists, links)
-    return lists.groupBy(keys).cogroup(links.groupBy(keys)).applyInArrow(walk_lists, schema)
+    lists, links, salt = HotKeys.find(lists, [_BUNDLE]).salt(lists, links)
+    return lists.groupBy(_BUNDLE, *salt).cogroup(links.groupBy(_BUNDLE, *salt)).applyInArrow(walk_lists, schema)
 
 
 def _waves_by_joins(links: DataFrame) -> DataFrame:

@@ -113,19 +113,19 @@ class FullReads:
         )
         return marks.join(counts, self._read, "left").fillna(0, list(tallies))
 
-    def as_of(self, events: DataFrame, event_time: str, reads_per_day: int = 100) -> DataFrame:
+    def as_of(self, events: DataFrame, event_time: str, reads_per_day: int = 48) -> DataFrame:
         """Give each event its key's values in the read that was current at ``event_time``.
 
         Adds the read's time, ``found`` and the values. Finding the read needs no shuffle, unless
         a database was read more than ``reads_per_day`` times on one day.
         """
         days = self._reads.groupBy(self.database, local_date(self.read_at)).count()
-        if days.where(F.col("count") > reads_per_day).isEmpty():
-            timed = self._current_read_by_day(events, event_time)
+        if (most_reads := days.agg(F.max("count")).first()[0] or 0) <= reads_per_day:
+            timed = self._current_read_by_day(events, event_time, most_reads)
         else:
-            timed = materialize(self._current_read_by_sorting(events, event_time))
+            timed = self._current_read_by_sorting(events, event_time)
         states = self.rows.withColumn("found", F.lit(True))
-        return lookup(timed, states, [*self._read, *self.keys], "left").fillna({"found": False})
+        return lookup(timed, states, [*self._read, *self.keys], "left", skewed_like=events).fillna({"found": False})
 
     def publication_decisions(self, most_shrinkage: int = 2) -> DataFrame:
         """Per read, whether it may replace the last published one: not if it shrank by more than that factor.
@@ -166,7 +166,7 @@ class FullReads:
     @cached_property
     def _copies_in_time(self) -> OrderedGroups:
         """Each key's rows. It has one per read at most, so it can be hot only if a database has very many reads."""
-        grouping = [self.database, *self.keys], [self.read_at]
+        grouping = [*self.keys, self.database], [self.read_at]
         return OrderedGroups.of(self.rows, *grouping) if self._reads_in_time.is_split else OrderedGroups(*grouping)
 
     def _with_neighbours(self) -> DataFrame:
@@ -183,7 +183,7 @@ class FullReads:
             values_in(NEXT, F.col("_copies.next")).alias("_following"),
         )
 
-    def _current_read_by_day(self, events: DataFrame, event_time: str) -> DataFrame:
+    def _current_read_by_day(self, events: DataFrame, event_time: str, most_reads: int) -> DataFrame:
         """Look each event up among the few reads that were current on its day. This moves no event."""
         by_day = [self.database, "_day"]
         last_day = measured(self._reads.groupBy(self.database).agg(F.max(local_date(self.read_at)).alias("_day")))
@@ -195,9 +195,11 @@ class FullReads:
         current = (
             self.calendar.select(*self._read, F.explode(days).alias("_day"))
             .groupBy(by_day)
-            .agg(F.collect_list(self.read_at).alias("_reads"))
+            .agg(F.sort_array(F.collect_list(self.read_at), asc=False).alias("_reads"))
         )
-        read_at = F.array_max(F.filter("_reads", lambda at: at <= F.col(event_time)))
+        # The day's own reads, and the last one before it.
+        newest_first = [F.get("_reads", index) for index in range(most_reads + 1)]
+        read_at = F.coalesce(*(F.when(at <= F.col(event_time), at) for at in newest_first))
         return lookup(dated, measured(current), by_day, "left").select(*events.columns, read_at.alias(self.read_at))
 
     def _current_read_by_sorting(self, events: DataFrame, event_time: str) -> DataFrame:

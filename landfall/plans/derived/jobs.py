@@ -55,7 +55,7 @@ def cross_source_report(
     accounts, postings = in_parallel(
         spark, lambda table: land_pooled(lake, export.table(table), sources, table, at), ["accounts", "postings"]
     )
-    account = [SOURCE_SCHEMA, "account_id"]
+    account = ["account_id", SOURCE_SCHEMA]
     per_account = postings.groupBy(*account, local_date("created_at").alias("created_date"), "currency").agg(
         F.count(F.lit(1)).alias("postings"), money_total("amount").alias("amount")
     )
