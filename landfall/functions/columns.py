@@ -38,6 +38,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def opaque(value: Column) -> Column:
+    """``value`` as a new column whose definition Spark will not copy into later filters and joins."""
+    return F.explode(F.array(value))
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division by a positive number, towards minus infinity."""
     divisor = F.lit(divisor)

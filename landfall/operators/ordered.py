@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from landfall.functions.columns import column, record
+from landfall.functions.columns import column, opaque, record
 from landfall.operators.skew import HotKeys
 from landfall.runtime import planning_sample
 
@@ -168,7 +168,8 @@ class OrderedGroups:
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = found + 2**bit
             rows = rows.withColumn(_BLOCK, F.when(F.get(cuts, further - 1) <= position, further).otherwise(found))
-        return rows.drop("_position")
+        # Every step mentions the one before it three times, so written out in full they would be enormous.
+        return rows.withColumn(_BLOCK, opaque(found)).drop("_position")
 
     @property
     def _block(self) -> list[Column]:

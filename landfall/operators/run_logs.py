@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import DAY, RUN_LIMIT, elapsed, local_date
+from landfall.functions.columns import opaque
 from landfall.functions.log_lines import announced_tables, is_write, started_table, write_facts
 from landfall.operators.ordered import OrderedGroups
 from landfall.operators.skew import latest, lookup
@@ -97,8 +98,7 @@ def row_count_anomalies(log: DataFrame, history: int = 7, least_history: int = 3
     twice_median = F.get("_past", F.shiftright(size - 1, 1)) + F.get("_past", F.shiftright(size, 1))
     direction = F.when(4 * rows < twice_median, "drop").when(rows > twice_median, "jump")
     return (
-        # Through a generator, or else Spark would repeat the sort for each mention in the filter.
-        recent.withColumn("_past", F.explode(F.array(F.sort_array("_past"))))
+        recent.withColumn("_past", opaque(F.sort_array("_past")))
         .where((size >= least_history) & direction.isNotNull())
         .select(
             "run_id", "line_no", *LANDED_TABLE, rows, (twice_median / 2).alias("baseline"), direction.alias("direction")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from landfall import runtime
 from landfall.functions.columns import table_list
+from landfall.operators import skew
 from landfall.operators.hierarchy import Hierarchy
 from landfall.operators.ordered import OrderedGroups
 from landfall.operators.skew import HotKeys, latest, lookup
@@ -79,6 +80,13 @@ def test_a_sample_is_enough_to_find_and_cut_a_hot_group(skewed, monkeypatch):
     assert numbered.select("group", "n").distinct().count() == ROWS
 
 
+def test_a_plan_with_as_many_blocks_as_a_huge_table_has_stays_manageable(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "task_count", lambda _: 1_000_000)
+    groups = OrderedGroups.of(skewed, ["group"], ["position"])
+    assert len(groups.cuts) > skew.MAX_PIECES / 2
+    assert groups.row_number(skewed, "n").select("group", "n").distinct().count() == ROWS
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
     plan = physical_plan(latest(skewed, ["group"], ["position"]))
     assert "Partial" in plan.partition("Exchange")[2]
