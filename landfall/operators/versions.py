@@ -121,11 +121,11 @@ class FullReads:
         """
         days = self._reads.groupBy(self.database, local_date(self.read_at)).count()
         if (most_reads := days.agg(F.max("count")).first()[0] or 0) <= reads_per_day:
-            timed = self._current_read_by_day(events, event_time, most_reads)
+            timed, skewed_like = self._current_read_by_day(events, event_time, most_reads), events
         else:
-            timed = self._current_read_by_sorting(events, event_time)
+            timed = skewed_like = materialize(self._current_read_by_sorting(events, event_time))
         states = self.rows.withColumn("found", F.lit(True))
-        return lookup(timed, states, [*self._read, *self.keys], "left", skewed_like=events).fillna({"found": False})
+        return lookup(timed, states, [*self._read, *self.keys], "left", skewed_like).fillna({"found": False})
 
     def publication_decisions(self, most_shrinkage: int = 2) -> DataFrame:
         """Per read, whether it may replace the last published one: not if it shrank by more than that factor.

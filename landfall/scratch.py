@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from landfall.sinks.storage import TemporaryFolder
 
 CHANGED = "_changed"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -30,7 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_SCOPE.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the tables that this thread materializes inside the block. Others stay, for lazy results need them."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _SCOPE.set(folder.path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from landfall.runtime import input_bytes, session_settings, task_count
+from landfall.runtime import BYTES_PER_TASK, input_bytes, session_settings, task_count
 from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake
 from landfall.sinks.storage import Storage, literal_path
@@ -36,8 +36,7 @@ class TableFeed:
         if not Storage(lake.spark, path).is_folder(path):
             pieces = f"{_PIECES}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
             if not lake.exists(pieces):
-                per_batch = min(task_count(table), 1 + input_bytes(table) // batches // _LEAST_PIECE_BYTES)
-                lake.store(table.repartition(batches * per_batch), pieces)
+                lake.store(_in_pieces(table, batches), pieces)
             path, table = lake.path(pieces), lake.read(pieces, table.schema)
         files = sorted(table.inputFiles())
         self._spark = lake.spark
@@ -84,3 +83,11 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: in
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _in_pieces(table: DataFrame, batches: int) -> DataFrame:
+    """``table`` in enough tasks to give every batch some files. A large file is read in that many anyway."""
+    batch_bytes = input_bytes(table) // batches
+    if batch_bytes > BYTES_PER_TASK:
+        return table
+    return table.repartition(batches * min(task_count(table), 1 + batch_bytes // _LEAST_PIECE_BYTES))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.lineage import SOURCE_SCHEMA
 from landfall.operators.merge import LAST_CHANGE, KeyedTable
+from landfall.scratch import scratch_scope
 from landfall.sinks.lake import HOUSEKEEPING, Lake
 from landfall.streaming.copies import without_copies
 from landfall.streaming.feed import catch_up
@@ -81,7 +82,8 @@ class StreamTable:
             KeyedTable.create(self.lake, self.folder, start, keys)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            apply(KeyedTable(Lake(batch.sparkSession, self.lake.root), self.folder), batch, batch_id)
+            with scratch_scope(batch.sparkSession):
+                apply(KeyedTable(Lake(batch.sparkSession, self.lake.root), self.folder), batch, batch_id)
 
         self._catch_up(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
         return KeyedTable(self.lake, self.folder).read()

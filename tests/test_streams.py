@@ -12,6 +12,7 @@ from landfall.operators.merge import KeyedTable
 from landfall.plans import equivalent_sql
 from landfall.plans.landing.jobs import extract_table
 from landfall.plans.streams.jobs import stream_land_table
+from landfall.scratch import shared_folder
 from landfall.streaming.feed import TableFeed
 from landfall.streaming.monitors import pair_lines, run_progress, track_table_durations
 from landfall.streaming.tables import StreamTable
@@ -88,6 +89,12 @@ def test_a_late_start_line_pairs_and_then_corrects_a_write(lake, inbox):
     assert tuples(track_table_durations(later, table)) == [(1, 9, "t", 5, 5, 60_000)]
 
 
+def test_batches_leave_no_intermediate_tables_behind(spark, lake, inbox):
+    before = lake.storage.names(shared_folder(spark))
+    assert track_table_durations(inbox.receive((1, 0, START), (2, 1, WRITE)), StreamTable(lake, "t")).count() == 1
+    assert lake.storage.names(shared_folder(spark)) == before
+
+
 @pytest.mark.parametrize("hours", [1, 24], ids=["crowded", "spread out"])
 def test_pairing_equals_trying_every_pair(frame, hostile, hours):
     chance = random.Random(3)
