@@ -143,6 +143,9 @@ def folder_contents(lake: Lake, sources: Sequence[Source], controls: Mapping[str
             money_total(controls[table] or F.lit(None)).alias("control_total"),
         )
 
+    if not sources:
+        measures = {"row_count": "bigint", "extraction_ts": "timestamp", "control_total": "decimal(38,2)"}
+        return folders.withColumns({name: F.lit(None).cast(kind) for name, kind in measures.items()})
     return folders.join(union_all(in_parallel(lake.spark, measure, controls)), names, "left").fillna({"row_count": 0})
 
 
