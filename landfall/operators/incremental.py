@@ -7,6 +7,7 @@ one rename that publishes a batch also moves the bookmark, and no crash can part
 from __future__ import annotations
 
 import operator
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -232,7 +233,11 @@ class BatchedTable:
                 return cursor.isNull() | (cursor >= F.timestamp_micros(F.lit(mark - micros(lookback))))
             return cursor > (F.timestamp_micros(F.lit(mark)) if is_time else F.lit(mark))
 
-        return reduce(operator.or_, ((owner == name) & past(mark) for name, mark in marks), F.lit(False))
+        owners_at = defaultdict(set)
+        for name, mark in marks:
+            owners_at[mark].add(name)
+        alternatives = (owner.isin(sorted(names)) & past(mark) for mark, names in owners_at.items())
+        return reduce(operator.or_, alternatives, F.lit(False))
 
     def _position(self, rows: DataFrame) -> Column:
         cursor = column(self.cursor)
