@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Exactly the characters that Python's ``str.strip`` removes, so settings parse alike everywhere.
@@ -23,6 +23,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name like the lower-case ``name`` for a working column, which no column of ``rows`` has."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def record(names: Sequence[str]) -> Column:
     """The named columns as one struct. In comparisons of structs, null equals null."""
     return F.struct(*map(column, names))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import column, quoted
+from landfall.functions.columns import column, free_name, quoted
 from landfall.runtime import fits_broadcast, input_bytes, planning_sample, sampled_share, task_count
 from landfall.scratch import materialize
 
@@ -19,7 +19,6 @@ MAX_PIECES = 10_000
 MIN_HOT_ROWS = "spark.landfall.minHotRows"
 
 _SALT = "_salt"
-_RANK = "_rank"
 
 
 @dataclass(frozen=True)
@@ -27,19 +26,20 @@ class HotKeys:
     """The keys that hold more rows than one task should.
 
     ``counts`` has their rows in the planning sample by key hash, and ``piece_rows`` is how many
-    rows of that sample make one even piece of the work.
+    rows of that sample make one even piece of the work. ``quantiles`` cut it into such pieces.
     """
 
     keys: tuple[str, ...]
     counts: Mapping[int, int]
     piece_rows: float
+    quantiles: Sequence[int] = ()
 
     def __bool__(self) -> bool:
         return bool(self.counts)
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """One pass over a sample, with a frequent-items sketch of bounded size."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], quantiles_of: Column | None = None) -> HotKeys:
+        """One pass over a sample, with sketches of bounded size: for frequent keys, and for an integer's quantiles."""
         least_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "5000"))
         # Files with fewer bytes than that are not worth a look.
         if 0 < input_bytes(rows) < least_rows:
@@ -47,11 +47,12 @@ class HotKeys:
         # A few pieces per task, so that hashing them to tasks evens out.
         pieces = min(4 * task_count(rows), MAX_PIECES)
         sketch = F.expr(f"approx_top_k({_key_hash(keys)}, {pieces}, {8 * pieces})")
-        frequent, sampled = planning_sample(rows).agg(sketch, F.count(F.lit(1))).first()
+        cuts = F.array() if quantiles_of is None else _quantiles(quantiles_of, pieces)
+        frequent, sampled, quantiles = planning_sample(rows).agg(sketch, F.count(F.lit(1)), cuts).first()
         piece_rows = max(sampled / pieces, 1)
         threshold = max(2 * piece_rows, least_rows * sampled_share(rows))
         hot = {key: count for key, count in frequent if count > threshold}
-        return cls(tuple(keys), hot, piece_rows)
+        return cls(tuple(keys), hot, piece_rows, sorted(set(quantiles or ())))
 
     @property
     def is_hot(self) -> Column:
@@ -120,7 +121,8 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     Spark keeps only each task's best row per key before it shuffles, so a hot key stays small.
     """
     ranked = F.row_number().over(Window.partitionBy(*map(column, ids_first(rows, keys))).orderBy(*order))
-    return rows.withColumn(_RANK, ranked).where(F.col(_RANK) == 1).drop(_RANK)
+    rank = free_name(rows, "_rank")
+    return rows.withColumn(rank, ranked).where(F.col(rank) == 1).drop(rank)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -134,5 +136,10 @@ def latest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return lookup(rows, newest, [*keys, version], "left_semi").select(*map(column, rows.columns))
 
 
+def _quantiles(value: Column, pieces: int) -> Column:
+    shares = F.expr(f"array({', '.join(f'{number / pieces}D' for number in range(pieces))})")
+    return F.percentile_approx(value, shares, 10 * pieces)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
