@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import free_name
 from landfall.llm.arrays import mix
-from landfall.llm.frames import free_name, text_of, vectorised, with_fields
+from landfall.llm.frames import text_of, vectorised, with_fields
 from landfall.llm.spans import between
 from landfall.llm.suffix_automaton import SuffixAutomaton
 from landfall.llm.texts import Spans, TextBatch, byte_class
@@ -63,7 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text"
     """Add what each whole text shares with the benchmark.
 
     - ``n_words``, and ``n_hit``: the words inside matches that count
-    - ``longest_match``: the words of the longest such match, or 0
+    - ``longest_match``: the most words that any item matches up to the end of such a match, or 0
     - ``item_ids``: the distinct items so matched, as sorted strings
     - ``spans``: the runs of hit words, as code points and as word numbers, ends exclusive
     """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from landfall.functions.columns import column
+from landfall.functions.columns import column, free_name
 from landfall.llm.arrays import bounds_of
 
 # A kernel's working arrays are some tens of times as large as the text it is given.
@@ -67,14 +67,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*(column(name) for name in rows.columns if name.lower() not in taken), fields)
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """A name like ``name`` for a working column, which no column of ``rows`` has."""
-    taken = {existing.lower() for existing in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def row_key(key: str, text: str) -> Column:
     """Tells documents apart in joins even if their ids are null or repeat. Only repeated rows share it."""
     return F.struct(F.xxhash64(column(key), text_of(text)).alias("digest"), column(key).alias("id"))

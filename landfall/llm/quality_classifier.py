@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import column, opaque
+from landfall.functions.columns import column, free_name, opaque
 from landfall.llm.arrays import as_lists, mix, share, totals
-from landfall.llm.frames import free_name, summed, text_of, vectorised, with_fields
+from landfall.llm.frames import summed, text_of, vectorised, with_fields
 from landfall.llm.texts import TextBatch, byte_class, repeated
 from landfall.scratch import materialize, scratch_scope
 

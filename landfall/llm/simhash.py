@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from landfall.functions.columns import column
+from landfall.functions.columns import column, free_name
 from landfall.llm.arrays import bounds_of, owners, ranges
 from landfall.llm.components import connected_components
-from landfall.llm.frames import free_name, row_key, text_of, vectorised
+from landfall.llm.frames import row_key, text_of, vectorised
 from landfall.llm.pigeonring import close_pairs
 from landfall.llm.texts import NOT_SPACE, TextBatch
 from landfall.operators.skew import first_by, lookup
