@@ -10,7 +10,7 @@ from landfall.scratch import CHANGED, until_stable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For stored links with ``low`` < ``high``: each ``node`` that has a lesser one in its component, and that ``root``.
+    """For stored links with ``low`` < ``high``: every ``node`` but the least of its component, and that ``root``.
 
     The links are rewired until every component is a star around its least node. Their number never
     grows, the steps needed grow with the logarithm of a component's size, and no node's links are gathered.

@@ -62,9 +62,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
     The struct is computed once per row, whatever is later selected or filtered from its fields.
     """
-    fields = F.inline(F.array(struct))
-    taken = {name.lower() for name in rows.select(fields).columns}
-    return rows.select(*(column(name) for name in rows.columns if name.lower() not in taken), fields)
+    both = rows.select("*", F.inline(F.array(struct)))
+    added, replaced = both.columns[len(rows.columns) :], free_name(both, "replaced")
+    taken = {name.lower() for name in added}
+    return both.toDF(*(replaced if name.lower() in taken else name for name in rows.columns), *added).drop(replaced)
 
 
 def row_key(key: str, text: str) -> Column:

@@ -119,7 +119,7 @@ def sanitise(
 
 
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text: str = "text") -> DataFrame:
-    """Each lower-case ``term`` that discloses too much, its greatest ``disclosure``, and if it is safe to ``generalise``.
+    """Each lower-case ``term`` that discloses too much, its greatest ``disclosure``, and whether to ``generalise``.
 
     Pairs are formed only within the window, so their number grows with the mentions and not with
     the square of a document. An entity that every document has holds no information to disclose.
@@ -217,8 +217,8 @@ def _term_spans(text: Column, generalise: Column, prefix_length: int) -> Column:
     def marked(word: Column, term: Column) -> Column:
         def labelled(choice: Column) -> Column:
             general = F.concat(F.substring(word["value"], 1, prefix_length), F.lit("*"))
-            replacement = F.when(choice, general).otherwise(REMOVED)
-            return F.when(choice.isNotNull(), span(word["start"], word["end"], kind=F.lit(TERM), replacement=replacement))
+            labels = {"kind": F.lit(TERM), "replacement": F.when(choice, general).otherwise(REMOVED)}
+            return F.when(choice.isNotNull(), span(word["start"], word["end"], **labels))
 
         return once(F.try_element_at(generalise, F.xxhash64(term)), labelled)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
-from landfall.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, mix, ranges
+from landfall.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, mix
 from landfall.llm.frames import slices, text_of, vectorised, with_fields
 from landfall.llm.texts import TextBatch
 

@@ -21,7 +21,7 @@ from landfall.llm.frames import row_key, text_of, vectorised
 from landfall.llm.pigeonring import close_pairs
 from landfall.llm.texts import NOT_SPACE, TextBatch
 from landfall.operators.skew import first_by, lookup
-from landfall.scratch import materialize
+from landfall.scratch import materialize, scratch_path, scratch_scope
 
 # The seed of Spark's own ``xxhash64``.
 HASH_SEED = 42
@@ -64,15 +64,18 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, key: str, te
     """Every document's fingerprint, and for every distinct fingerprint the ``first`` document of its group."""
     print_of_text = fingerprint(text_of(text), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(row_key(key, text).alias("document"), print_of_text))
-    # Copies become one node here, so however many there are, they make no pairs.
-    rank = F.struct(F.isnull("document.id").alias("has_no_id"), "document.id", "document.digest")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
-    roots = connected_components(materialize(close_pairs(nodes, max_distance)))
-
-    rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = lookup(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
-    return prints, firsts.select("fingerprint", "first", (F.col("root") == F.col("fingerprint")).alias("is_root"))
+    path = scratch_path(docs.sparkSession, "groups")
+    with scratch_scope(docs.sparkSession):
+        # Copies become one node here, so however many there are, they make no pairs.
+        rank = F.struct(F.isnull("document.id").alias("has_no_id"), "document.id", "document.digest")
+        nodes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+        roots = connected_components(materialize(close_pairs(nodes, max_distance)))
+
+        rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+        firsts = lookup(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
+        is_root = (F.col("root") == F.col("fingerprint")).alias("is_root")
+        return prints, materialize(firsts.select("fingerprint", "first", is_root), path)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -19,10 +19,10 @@ ODD_TEXTS = [
     " two  spaces ",
     "line\r\nline\r\nline",
     "\0nul\0 \0",
-    "no break here\u0085now\x1cor",
-    "ÉCOLE École İstanbul ΟΔΟΣ K",
-    "😀 👩‍👩‍👧 𝔘𝔫𝔦 漢字かな",
-    "﻿mark � ▁piece▁",
+    "no\u00a0break\u2028here\u0085now\x1cor",
+    "ÉCOLE École İstanbul ΟΔΟΣ \u212a",
+    "😀 👩\u200d👩\u200d👧 𝔘𝔫𝔦 漢字かな",
+    "\ufeffmark \ufffd ▁piece▁",
     "<s> </s> <unk> <0x41>",
     "x " * 40,
 ]

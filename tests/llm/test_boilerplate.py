@@ -16,7 +16,8 @@ def test_lines_go_exactly_from_the_threshold_on(frame, hostile):
     chance = random.Random(0)
 
     def line():
-        return chance.choice(["", " \r", *(f"{pad}line {int(chance.expovariate(0.03))}{pad}" for pad in ["", "", "\t"])])
+        content = f"line {int(chance.expovariate(0.03))}"
+        return chance.choice(["", " \r", content, content, f"\t{content} "])
 
     texts = [*ODD_TEXTS, *("\n".join(line() for _ in range(chance.randint(1, 6))) for _ in range(300))]
     texts.append("line 1\nonce\n" * 30_000)

@@ -67,7 +67,8 @@ def test_hits_equal_comparing_every_window(docs, frame, max_words, max_coverage,
 def test_spans_are_cut_and_clean_documents_left_alone(docs, frame):
     item = words(30, 1)
     passage, too_short, long_text = " ".join(item[5:20]), " ".join(item[:9]), prose(200_000, 2)
-    texts = [f"Né 😀 ({passage.title().replace('Ñ', 'ñ')}) end", f"{passage}!", f"{long_text} 1 {passage}", too_short, None, ""]
+    quoted = passage.encode().upper().decode()
+    texts = [f"Né 😀 ({quoted}) end", f"{passage}!", f"{long_text} 1 {passage}", too_short, None, ""]
     cleaned = remove_contamination(docs(texts), Benchmark(frame([(1, " ".join(item))], ITEMS)))
     assert tuples(cleaned) == [(0, "Né 😀 () end"), (2, f"{long_text} 1 "), (3, too_short), (4, None), (5, "")]
     assert physical_plan(cleaned).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(cleaned)

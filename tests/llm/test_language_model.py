@@ -74,7 +74,8 @@ def test_word_order_counts_in_held_out_text(docs):
 
 
 def test_without_training_rows_all_scores_are_zero(docs):
-    assert tuples(score_documents(docs(["a b", None]), F.lit(True))) == [(0, True, 3, 0, 0, 0, 0), (1, True, 1, 0, 0, 0, 0)]
+    scores = score_documents(docs(["a b", None]), F.lit(True))
+    assert tuples(scores) == [(0, True, 3, 0, 0, 0, 0), (1, True, 1, 0, 0, 0, 0)]
 
 
 def test_texts_are_shuffled_once(spark, sample_dir):

@@ -33,7 +33,7 @@ def by_plain_agenda(library, text, key, dropout):
     dropped = set()
     while True:
         pairs = [(at, library.piece_to_id(left + right)) for (at, left), (_, right) in zip(symbols, symbols[1:])]
-        agenda = [(-library.get_score(pair[1]), n) for n, pair in enumerate(pairs) if pair[1] > 258 and pair not in dropped]
+        agenda = [(-library.get_score(pair[1]), n) for n, pair in enumerate(pairs) if pair[1] and pair not in dropped]
         if not agenda:
             break
         number = min(agenda)[1]
@@ -90,5 +90,6 @@ def test_seed_and_key_change_the_segmentation_but_partitioning_does_not(docs, mo
 
 def test_ids_that_spell_no_text(model, library):
     word = library.piece_to_id("▁a")
-    ids = pa.array([None, [], [1, word, 2], [word, -1, 32_000, None, 0], [library.piece_to_id("<0xFF>")]], pa.list_(pa.int32()))
-    assert model.decode(ids).to_pylist() == [None, "", "a", "a" + "�" * 4, "�"]
+    lists = [None, [], [1, word, 2], [word, -1, 32_000, None, 0], [library.piece_to_id("<0xFF>")]]
+    ids = pa.array(lists, pa.list_(pa.int32()))
+    assert model.decode(ids).to_pylist() == [None, "", "a", "a" + "\ufffd" * 4, "\ufffd"]

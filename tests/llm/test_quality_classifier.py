@@ -70,7 +70,8 @@ def test_unlabelled_documents_are_told_apart_and_odd_ones_get_a_score(docs, fram
 @pytest.mark.parametrize(("labels", "score"), [([], 1), ([(0, 0)], 0), ([(0, 1), (1, 1)], 1), ([(0, 0), (0, 1)], 0.5)])
 def test_labels_that_teach_nothing_give_one_score(docs, frame, labels, score):
     rows = docs(TEXTS[:9])
-    assert tuples(classify(rows, fit_quality_model(rows, frame(labels, LABELS))).select("score").distinct()) == [(score,)]
+    fitted = fit_quality_model(rows, frame(labels, LABELS))
+    assert tuples(classify(rows, fitted).select("score").distinct()) == [(score,)]
 
 
 def test_held_out_accuracy_on_the_sample(spark, data_root):

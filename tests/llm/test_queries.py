@@ -33,9 +33,9 @@ QUERIES = {
 }
 OPERATORS = {
     "encode": lambda docs, model: pieces.encode(docs, model),
-    "classify": lambda docs, _: classify(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "doc_id % 2 quality"))),
+    "classify": lambda docs, _: classify(docs, fit_quality_model(docs, docs.selectExpr("*", "doc_id % 2 quality"))),
     "measure_repetition": lambda docs, _: measure_repetition(docs),
-    "find_contamination": lambda docs, _: find_contamination(docs, Benchmark(docs.selectExpr("doc_id item_id", "text"))),
+    "find_contamination": lambda docs, _: find_contamination(docs, Benchmark(docs.selectExpr("*", "doc_id item_id"))),
     "strip_boilerplate": lambda docs, _: strip_boilerplate(docs, min_sites=2),
     "write_training_order": lambda docs, model: read_index(
         docs.sparkSession, write_training_order(docs, scratch_path(docs.sparkSession, "shards"), model, 16)

@@ -49,7 +49,7 @@ def test_verdicts(docs):
     def with_passage(length):
         return f"{distinct('a', length)} {distinct('b', 100 - 2 * length)} {distinct('a', length)}"
 
-    texts = [distinct("a", 49), distinct("a", 50), with_passage(15), with_passage(16), with_passage(25), with_passage(26)]
+    texts = [distinct("a", 49), distinct("a", 50), *map(with_passage, (15, 16, 25, 26))]
     verdicts = tuples(measure_repetition(docs(texts)).select("doc_id", "base_failed", "kept"))
     assert [verdict[1:] for verdict in verdicts] == [(1, 0), (0, 1), (0, 1), (0, 0), (0, 0), (1, 0)]
 

@@ -25,12 +25,14 @@ def random_keys(encoding, length, count):
 
 def battery(strings):
     lengths = np.array([len(string) for string in strings])
-    encodings, p_values = run_battery(np.frombuffer("".join(strings).encode(), np.uint8), bounds_of(lengths)[:-1], lengths)
+    data = np.frombuffer("".join(strings).encode(), np.uint8)
+    encodings, p_values = run_battery(data, bounds_of(lengths)[:-1], lengths)
     return [list(ENCODINGS)[number] for number in encodings], p_values
 
 
 def test_matches_equal_the_plain_patterns(docs):
-    parts = [*"=: '\"\né😀", "Token=", "api_KEY", "ſecret=", "toKen=", "AKIA", "ABCDEFGH", "0123abcd", "0123abcd" * 2]
+    names = ["Token=", "api_KEY", "\N{LATIN SMALL LETTER LONG S}ecret=", "to\N{KELVIN SIGN}en="]
+    parts = [*"=: '\"\né😀", *names, "AKIA", "ABCDEFGH", "0123abcd", "0123abcd" * 2]
     texts, kinds = [*ODD_TEXTS, *jumbles(parts, 3000, 14), "a" * 10**6, "token: abcdef " * 20_000], set()
     for row in find_secrets(docs(texts)).collect():
         expected = [
@@ -77,7 +79,7 @@ def test_keys_are_found_among_thousands_of_long_words(docs):
     ordinary = [*long_words, *map(str.title, long_words), "/usr/share/doc/some-package/examples", "A" * 40, "ab12" * 9]
     encodings = ("upper_hex", "base32", "lower_base36", "base62", "base64")
     keys = [key for encoding in encodings for length in (20, 32, 70) for key in random_keys(encoding, length, 20)]
-    rows = find_secrets(docs([f"{prose(20, n)} 😀 {string} end" for n, string in enumerate(ordinary + keys)])).collect()
+    rows = find_secrets(docs([f"{prose(20, n)} 😀 {run} end" for n, run in enumerate(ordinary + keys)])).collect()
     found = {row.text[span.start : span.end] for row in rows for span in row.spans if span.kind == "random"}
     assert len(found & set(keys)) >= 0.97 * len(keys) and len(found - set(keys)) <= 0.02 * len(found)
 
@@ -85,4 +87,4 @@ def test_keys_are_found_among_thousands_of_long_words(docs):
 def test_a_lone_key_is_found_and_one_inside_a_match_is_not_listed_twice(docs):
     (key,) = random_keys("base62", 40, 1)
     rows = find_secrets(docs([key, f"token={key}"])).orderBy("doc_id").collect()
-    assert [[span[:4] for span in row.spans] for row in rows] == [[("random", 0, 40, "base62")], [("assign", 0, 46, None)]]
+    assert [span[:4] for row in rows for span in row.spans] == [("random", 0, 40, "base62"), ("assign", 0, 46, None)]

@@ -35,7 +35,8 @@ def least_reachable(nodes, links):
 
 def by_comparing_all(rows):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
-    least = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    least = least_reachable(prints, links)
     return sorted((doc_id, prints[doc_id], least[doc_id]) for doc_id in prints)
 
 
@@ -52,7 +53,8 @@ def test_groups_equal_comparing_every_pair(docs, hostile):
 
 def test_the_sample_equals_comparing_every_pair(spark, sample_dir):
     expected = by_comparing_all(plain_rows(run_sql(sample_dir, "SELECT doc_id, text FROM documents")))
-    assert tuples(near_duplicate_components(spark, sample_dir)) == [(n, f"{value:016x}", least) for n, value, least in expected]
+    found = near_duplicate_components(spark, sample_dir)
+    assert tuples(found) == [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected]
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
@@ -64,7 +66,7 @@ def test_crowded_buckets_lose_no_pair(frame, hostile, max_distance):
         return {centre ^ sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 4))) for _ in range(count)}
 
     values = varied(range(52, 64), 900) | varied(range(64), 400) | {0, 1, 2**63, 2**64 - 1, 2**64 - 4}
-    expected = [sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance]
+    expected = [sorted(map(signed, (a, b))) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= max_distance]
     prints = frame([(signed(value),) for value in values], "fingerprint long")
     assert tuples(close_pairs(prints, max_distance, 2 ** (max_distance + 3))) == sorted(map(tuple, expected))
 
@@ -86,7 +88,8 @@ def test_components_of_a_long_path_a_star_and_random_links(frame):
 
 def test_exactly_one_row_of_each_group_stays(frame):
     first, second, third = (prose(40, seed) for seed in range(3))
-    rows = [(4, first), (4, first), (4, first + " "), (9, first), (None, first), (4, second), (None, third), (None, third)]
+    rows = [(4, first), (None, third)] * 2 + [(4, first + " "), (9, first), (None, first), (4, second)]
     kept = drop_near_duplicates(frame([*rows, (7, None), (8, "")], DOCS))
-    assert {(doc_id, text and text.strip()) for doc_id, text in kept.collect()} == {(4, first), (4, second), (None, third), (7, None)}
+    found = {(doc_id, text and text.strip()) for doc_id, text in kept.collect()}
+    assert found == {(4, first), (4, second), (None, third), (7, None)}
     assert kept.count() == 4
