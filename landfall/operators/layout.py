@@ -1,4 +1,4 @@
-"""A table's folder has one layout: plain files, or partitions of one column."""
+"""A table's folder has one layout: plain files, partitions of one column, or pointers to versions."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from landfall.runtime import in_parallel
 from landfall.sinks.lake import Lake
+from landfall.sinks.versioned import PUBLISHED, VersionedLake
 
 
 class LayoutError(ValueError):
@@ -23,9 +24,11 @@ def require_layout(lake: Lake, folders: Iterable[str], partition_column: str | N
         lake.recover(folder)
         path, count = lake.path(folder), lake.storage.count
         if partition_column is None:
-            if count(path, "*=*"):
-                raise LayoutError(f"{folder} should hold plain files, but it is partitioned")
-        elif count(path, "{*=*,part-*}") != count(path, f"{partition_column}=*"):
+            # Whichever of a plain copy and a published version is older would still look current to its readers.
+            other_copy = "part-" if isinstance(lake, VersionedLake) else PUBLISHED
+            if count(path, f"{{*=*,{other_copy}*}}"):
+                raise LayoutError(f"{folder} should hold a full copy, but is partitioned or published in another mode")
+        elif count(path, f"{{*=*,part-*,{PUBLISHED}*}}") != count(path, f"{partition_column}=*"):
             raise LayoutError(f"{folder} should hold nothing but partitions of {partition_column}")
 
     in_parallel(lake.spark, check, folders)

@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the tables that this thread materializes inside the block. Others stay, for lazy results need them."""
+    """Discard the tables that are materialized inside the block. Others stay, for lazy results need them."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     outer = _SCOPE.set(folder.path)
     try:
@@ -74,3 +74,20 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame, int], DataFrame])
         superseded = folder
         if not progress.get["rows"]:
             return state
+
+
+def until_exhausted(first: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Repeat ``step(newest, all_so_far)`` until it marks no row in ``CHANGED``; returns those two at the end.
+
+    Only each step's own rows are written, so a walk costs what its frontiers hold.
+    """
+    spark = first.sparkSession
+    folder, rows = scratch_path(spark, "steps"), first.withColumn(CHANGED, F.lit(True))
+    for step_no in itertools.count():
+        progress = Observation()
+        observed = rows.observe(progress, F.count_if(CHANGED).alias("rows"))
+        newest = materialize(observed.drop(CHANGED), f"{folder}/{step_no}")
+        so_far = PARQUET.read(spark, [folder], newest.schema, recursiveFileLookup="true")
+        if not progress.get["rows"]:
+            return newest, so_far
+        rows = step(newest, so_far)

@@ -3,6 +3,7 @@
 Rows are first written to a staging folder and only then renamed into place. The copy they
 replace is not deleted: it is kept under ``_landfall/retired/``, from where a bad load can be
 undone. A folder has one writer at a time; different folders may be written concurrently.
+Where a rename is a copy, as on an object store, use ``versioned.VersionedLake``.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from landfall.runtime import gather, in_parallel, union_all
 from landfall.scratch import scratch_path
 from landfall.sinks.audit import row_count_audit
 from landfall.sinks.formats import PARQUET, FileFormat
-from landfall.sinks.storage import Storage, TemporaryFolder
+from landfall.sinks.storage import OwnCopies, Storage, TemporaryFolder
 
 HOUSEKEEPING = "_landfall"
 STAGING = f"{HOUSEKEEPING}/staging"
@@ -33,17 +34,28 @@ QUARANTINE = "_quarantine"
 # While a folder is swapped, its previous copy waits beside it under this hidden prefix.
 _ASIDE = ".replaced-"
 _FOLDER = "_landfall_folder"
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
 
 class Lake:
-    """Folders under ``root``, addressed by relative path. Without a root, a new scratch lake."""
+    """Folders under ``root``, addressed by relative path. Without a root, a new scratch lake.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, file_format: FileFormat = PARQUET):
+    Only a ``purgeable`` lake ever frees storage, and only when ``purge`` is called.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, file_format: FileFormat = PARQUET, purgeable: bool = False
+    ):
         self.spark = spark
         self.root = (root or scratch_path(spark, "lake")).rstrip("/")
         self.format = file_format
         self.storage = Storage(spark, f"{self.root}/")
         self._before_publishing: Callable[[], object] = lambda: None
+        self._own = OwnCopies(spark, f"{self.root}/") if purgeable else None
+
+    def in_place(self) -> Lake:
+        """The same lake for tables that grow by partitions, which readers find by listing their folder."""
+        return self
 
     def publishing_after(self, wait: Callable[[], object]) -> Lake:
         """The same lake, but staged writes are published only once ``wait`` has returned."""
@@ -56,6 +68,10 @@ class Lake:
             raise ValueError(f"{folder!r} is not a folder inside the lake")
         return f"{self.root}/{folder}"
 
+    def location(self, folder: str) -> str:
+        """Where readers find the files of ``folder``."""
+        return self.path(folder)
+
     def exists(self, folder: str) -> bool:
         return self.storage.exists(self.path(folder))
 
@@ -65,18 +81,24 @@ class Lake:
         return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
 
     def data_files(self, folder: str) -> list[str]:
-        path = self.path(folder)
+        path = self.location(folder)
         return [f"{path}/{name}" for name in self.storage.names(path, "part-*")]
 
+    def schema(self, folder: str) -> StructType:
+        """The columns in a folder of plain files. Those of CSV files are all text."""
+        files = self.data_files(folder) if self.format.is_parquet else []
+        written = self.storage.footer_entry(files[0], _SPARK_SCHEMA) if files else None
+        return StructType.fromJson(json.loads(written)).toNullable() if written else self.read(folder).schema
+
     def note(self, folder: str, name: str) -> dict | None:
         """What ``Stage.annotate`` stored with ``folder``, if anything."""
-        path = f"{self.path(folder)}/_{name}.json"
+        path = f"{self.location(folder)}/_{name}.json"
         return json.loads(self.storage.read_text(path)) if self.storage.exists(path) else None
 
     def read(self, folders: str | Iterable[str], schema: StructType | None = None, **options: str) -> DataFrame:
         """The rows of one folder, or of several that are not partitioned, as one scan."""
         folders = [folders] if isinstance(folders, str) else folders
-        return self.format.read(self.spark, [self.path(folder) for folder in folders], schema, **options)
+        return self.format.read(self.spark, [self.location(folder) for folder in folders], schema, **options)
 
     def read_partitioned(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """The rows of several partitioned tables. A table that does not exist yet has none."""
@@ -91,12 +113,21 @@ class Lake:
         try:
             stage = Stage(self, area.path)
             yield stage
-            self._before_publishing()
-            archive = self._new_archive()
-            in_parallel(self.spark, lambda item: self._publish(*item, archive), stage.staged.items())
+            self.publish(stage)
         finally:
             area.discard()
 
+    def publish(self, stage: Stage, folders: Iterable[str] | None = None) -> None:
+        """Show staged ``folders`` to readers, by default all of them. They are no longer staged afterwards."""
+        self._before_publishing()
+        archive = self._new_archive()
+        in_parallel(self.spark, lambda item: self._publish(*item, archive), stage.take(folders).items())
+
+    def claim(self, written: str) -> None:
+        """Note that this run wrote a staged folder, so that it may purge it once it is replaced."""
+        if self._own:
+            self._own.mark(written)
+
     def replace(self, rows: DataFrame, folder: str) -> int:
         """Make ``rows`` the whole content of ``folder``, and return how many there are."""
         rows, audit = row_count_audit(rows)
@@ -115,15 +146,28 @@ class Lake:
         archive = self._new_archive()
         in_parallel(self.spark, lambda folder: self.storage.move(self.path(folder), f"{archive}/{folder}"), folders)
 
+    def retired_copies(self, folder: str) -> list[str]:
+        """The copies of ``folder`` that were replaced or retired, oldest first."""
+        kept = (f"{RETIRED}/{name}" for name in self.storage.names(self.path(RETIRED), f"*/{literal_path(folder)}"))
+        # A folder with neither is merely the parent of a retired partition.
+        return [retired for retired in kept if self.storage.count(self.path(retired), "{_SUCCESS,part-*}")]
+
+    def purge(self, folders: Iterable[str], keep: int = 0) -> list[str]:
+        """Delete the ``retired_copies`` of ``folders`` but for the newest ``keep``, as far as this object wrote them.
+
+        A run never deletes what another run made. It returns the paths of those copies, for the lake's owner to remove.
+        """
+
+        def unwanted(folder: str) -> list[str]:
+            return [self.path(retired) for retired in self.retired_copies(folder)[: -keep or None]]
+
+        return self._discard([path for paths in in_parallel(self.spark, unwanted, folders) for path in paths])
+
     def roll_back(self, folder: str) -> None:
         """Undo the last change of ``folder``: its newest retired copy and the current one trade places."""
-        for archive in reversed(self.storage.names(self.path(RETIRED))):
-            retired = f"{RETIRED}/{archive}/{folder}"
-            # A folder with neither is merely the parent of a retired partition.
-            if self.exists(f"{retired}/_SUCCESS") or self.data_files(retired):
-                self._publish(folder, self.path(retired), self._new_archive())
-                return
-        raise FileNotFoundError(f"{folder} has no retired copy")
+        if not (copies := self.retired_copies(folder)):
+            raise FileNotFoundError(f"{folder} has no retired copy")
+        self._publish(folder, self.path(copies[-1]), self._new_archive())
 
     def recover(self, folder: str) -> None:
         """Finish or undo swaps of ``folder`` and its partitions that a crash interrupted.
@@ -134,6 +178,11 @@ class Lake:
         for name in self.storage.names(self.path(folder), f"{_ASIDE}*"):
             self._settle(f"{folder}/{name.removeprefix(_ASIDE)}")
 
+    def _discard(self, paths: list[str]) -> list[str]:
+        if self._own is None:
+            raise PermissionError("this lake was not opened as purgeable")
+        return [path for path, gone in zip(paths, in_parallel(self.spark, self._own.discard, paths)) if not gone]
+
     def _settle(self, folder: str) -> None:
         aside = self._aside(folder)
         if self.storage.exists(aside):
@@ -173,6 +222,7 @@ class Stage:
     def write(self, rows: DataFrame, folder: str) -> None:
         """Stage ``rows`` as the next content of ``folder``."""
         self._add(folder, self._written(rows))
+        self._lake.claim(self.staged[folder])
 
     def write_each(
         self,
@@ -192,9 +242,7 @@ class Stage:
         """
         storage = self._lake.storage
         rows = rows.withColumn(_FOLDER, folder).drop(*omit)
-        path = self._written(rows.hint("rebalance", _FOLDER) if rebalance else gather(rows, len(tables)), _FOLDER)
-        names = storage.names(path, f"{_FOLDER}=*")
-        filled = {unquote(name.removeprefix(f"{_FOLDER}=")): f"{path}/{name}" for name in names}
+        filled = self._written_apart(rows.hint("rebalance", _FOLDER) if rebalance else gather(rows, len(tables)))
         for target, part in filled.items():
             self._add(target, part)
 
@@ -208,8 +256,22 @@ class Stage:
                 storage.copy(empty_table, self.staged[table])
 
         in_parallel(rows.sparkSession, complete, tables)
+        for target in {*filled, *tables}:
+            self._lake.claim(self.staged[target])
+        return list(filled)
+
+    def write_files(self, rows: DataFrame, file: Column, omit: Iterable[str] = ()) -> list[str]:
+        """Like ``write_each``, but the expression names single files. Each one's rows must be in one task."""
+        filled = self._written_apart(rows.withColumn(_FOLDER, file).drop(*omit), maxRecordsPerFile="0")
+        for target, part in filled.items():
+            (name,) = self._lake.storage.names(part, "part-*")
+            self._add(target, f"{part}/{name}")
         return list(filled)
 
+    def take(self, folders: Iterable[str] | None = None) -> dict[str, str]:
+        """Withdraw staged ``folders``, by default all of them, so that the end of the block does not publish them."""
+        return {folder: self.staged.pop(folder) for folder in list(self.staged if folders is None else folders)}
+
     def read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """What is staged for ``folders``, to measure or check it before it is published."""
         return self._lake.format.read(self._lake.spark, [self.staged[folder] for folder in folders], schema)
@@ -218,22 +280,29 @@ class Stage:
         """Store a note inside a staged folder, so that both are published by the same rename."""
         self._lake.storage.write_text(f"{self.staged[folder]}/_{name}.json", json.dumps(content))
 
-    def replace_siblings(self, folder: str) -> None:
-        """Publish a staged ``folder`` as the only content of its parent, in one swap."""
-        parent, name = posixpath.split(folder)
-        self._add(parent, self._new_path())
-        self._lake.storage.move(self.staged.pop(folder), f"{self.staged[parent]}/{name}")
-        self._lake.storage.write_text(f"{self.staged[parent]}/_SUCCESS", "")
+    def replace_whole(self, folder: str) -> None:
+        """Publish what is staged for ``folder`` and below it as its only content, in one swap."""
+        storage = self._lake.storage
+        if folder not in self.staged:
+            self._add(folder, self._new_path())
+            storage.write_text(f"{self.staged[folder]}/_SUCCESS", "")
+        for inner, path in self.take([name for name in list(self.staged) if name.startswith(f"{folder}/")]).items():
+            storage.move(path, self.staged[folder] + inner.removeprefix(folder))
 
     def _add(self, folder: str, path: str) -> None:
         if f"{self._lake.path(folder)}/".startswith(f"{self._lake.path(HOUSEKEEPING)}/"):
             raise ValueError(f"{HOUSEKEEPING!r} is reserved for the lake's own use")
         self.staged[folder] = path
 
-    def _written(self, rows: DataFrame, *partition_by: str) -> str:
+    def _written(self, rows: DataFrame, *partition_by: str, **options: str) -> str:
         path = self._new_path()
-        self._lake.format.write(rows, path, partition_by)
+        self._lake.format.with_options(**options).write(rows, path, partition_by)
         return path
 
+    def _written_apart(self, rows: DataFrame, **options: str) -> dict[str, str]:
+        path = self._written(rows, _FOLDER, **options)
+        names = self._lake.storage.names(path, f"{_FOLDER}=*")
+        return {unquote(name.removeprefix(f"{_FOLDER}=")): f"{path}/{name}" for name in names}
+
     def _new_path(self) -> str:
         return f"{self._area}/{uuid.uuid4().hex}"

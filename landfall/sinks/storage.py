@@ -35,14 +35,15 @@ class Storage:
         return self._files.getFileStatus(self._path(path)).isDirectory()
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The sorted names directly inside ``folder`` that match a glob; none if it does not exist."""
+        """The sorted paths below ``folder`` that match a glob, relative to it; none if it does not exist."""
         matches = self._matches(folder, pattern)
         if not matches:
             return []
         # As one text, since each entry of a JVM array would take calls of its own to fetch.
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         joined = self._class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0"))
+        levels = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-levels:]) for path in joined.split("\0"))
 
     def count(self, folder: str, pattern: str) -> int:
         """How many ``names`` there are, without fetching them."""
@@ -94,6 +95,16 @@ class Storage:
         finally:
             stream.close()
 
+    def footer_entry(self, path: str, key: str) -> str | None:
+        """A value from the metadata of a Parquet file. Reading it starts no Spark job."""
+        file = self._class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path(path), self._settings)
+        options = self._class("org.apache.parquet.HadoopReadOptions").builder(self._settings).build()
+        reader = self._class("org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+        try:
+            return reader.getFileMetaData().getKeyValueMetaData().get(key)
+        finally:
+            reader.close()
+
     def _matches(self, folder: str, pattern: str) -> JavaArray | None:
         return self._files.globStatus(self._path(f"{literal_path(folder)}/{pattern}"))
 
@@ -102,7 +113,7 @@ class Storage:
 
 
 class TemporaryFolder(Storage):
-    """A new, uniquely named folder. It is the only kind of path that this library deletes."""
+    """A new, uniquely named folder. Beside ``OwnCopies``, it is all that this library deletes."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
@@ -112,3 +123,19 @@ class TemporaryFolder(Storage):
 
     def discard(self) -> None:
         self._files.delete(self._made, True)
+
+
+class OwnCopies(Storage):
+    """Folders that this very object has marked as written by its run, wherever they were moved since."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        super().__init__(spark, uri)
+        self._marker = f"_written-by-{uuid.uuid4().hex}"
+
+    def mark(self, written: str) -> None:
+        self.write_text(f"{written}/{self._marker}", "")
+
+    def discard(self, folder: str) -> bool:
+        """Delete ``folder`` if it has the mark and no subfolders, which could be another run's. Tells if it did."""
+        is_own = self.exists(f"{folder}/{self._marker}") and not self.count(folder, "*/*")
+        return is_own and self._files.delete(self._path(folder), True)

@@ -42,6 +42,8 @@ def hostile(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample exports", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
