@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,48 +13,53 @@ from landfall.functions.columns import column, record
 from landfall.functions.lineage import EXTRACTION_TS
 from landfall.operators.layout import require_layout
 from landfall.operators.skew import ids_first, latest
-from landfall.runtime import fits_broadcast, input_bytes
-from landfall.sinks.lake import Lake
+from landfall.runtime import input_bytes
+from landfall.scratch import materialize, scratch_scope
+from landfall.sinks.lake import Lake, Stage
 
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
 
+BYTES_PER_BUCKET = 64 * 1024**2
+MIN_BUCKETS = 8
+
 _TOMBSTONE = "_tombstone"
-_PENDING = "_pending"
+_BUCKET = "_bucket"
 _NOTE = "keyed"
+# A table is divided anew once its buckets have grown to this many times their size.
+_OUTGROWN = 4
 
 
 class KeyedTable:
-    """A stored table with one row per key, into which changes are merged at a cost that follows their size.
+    """A folder of plain Parquet with one row per key, which any reader finds up to date after each merge.
 
-    Each row remembers the change that made it, and a deleted row stays behind as a hidden
-    tombstone, so changes may come twice, late or out of order. A merge adds its changes to the
-    table with one rename. The table itself is rewritten only once the added changes reach
-    ``rewrite_share`` of its size, or are ``max_pending`` merges; until then ``read`` applies them.
+    Keys are hashed to buckets of one file each, and a merge rewrites only the buckets that it
+    touches. Each row remembers the change that made it, and deleted keys are remembered in
+    ``_tombstones/``, which readers skip. So changes may come twice, late or out of order. Files are
+    swapped only when all are written; a merge that stops among the swaps is completed by repeating it.
     """
 
-    def __init__(self, lake: Lake, folder: str, rewrite_share: float = 0.1, max_pending: int = 256):
+    def __init__(self, lake: Lake, folder: str):
         layout = lake.note(folder, _NOTE)
         if layout is None:
             raise FileNotFoundError(f"{folder} is not a keyed table")
         self.lake = lake
         self.folder = folder
         self.keys: list[str] = layout["keys"]
+        self.buckets: int = layout["buckets"]
         self._schema = StructType.fromJson(layout["schema"])
-        self._rewrite_share = rewrite_share
-        self._max_pending = max_pending
 
     @classmethod
     def create(cls, lake: Lake, folder: str, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Store ``rows`` as the table's starting state."""
         require_layout(lake, [folder], partition_column=None)
-        unchanged = {LAST_CHANGE: F.lit(None).cast("bigint"), _TOMBSTONE: F.lit(False)}
-        _store(lake, folder, rows.withColumns(unchanged), keys)
+        unchanged = rows.withColumns({LAST_CHANGE: F.lit(None).cast("bigint"), _TOMBSTONE: F.lit(False)})
+        _store_whole(lake, folder, unchanged, keys, _buckets_for(input_bytes(rows)))
         return cls(lake, folder)
 
     def read(self) -> DataFrame:
         """The rows that exist, each with ``last_change_id``: null if it was never changed."""
-        return self._current(self._pending()).where(~F.col(_TOMBSTONE)).drop(_TOMBSTONE)
+        return self.lake.read(self.folder, self._schema)
 
     def merge(self, journal: DataFrame, change_id: str = "change_id", op: str = "op") -> None:
         """Apply ``journal``: per key, the greatest change id decides. The op ``D`` deletes; others upsert."""
@@ -63,40 +67,39 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: Column, deleted: Column | bool = False) -> None:
         """Set each key to its row with the greatest ``version``, unless the table already has a greater one."""
-        changes = rows.withColumns({LAST_CHANGE: version, _TOMBSTONE: F.lit(deleted)})
-        typed = changes.select([column(field.name).cast(field.dataType) for field in self._schema])
-        with self.lake.staging() as stage:
-            stage.write(typed, f"{self.folder}/{_PENDING}/{uuid.uuid4().hex}")
-
-        pending = self._pending()
-        if self._are_many(self.lake.read(pending, self._schema)) or len(pending) >= self._max_pending:
-            self.rewrite()
-
-    def rewrite(self) -> None:
-        """Work all added changes into the table's own files. One swap replaces both."""
-        if pending := self._pending():
-            _store(self.lake, self.folder, self._current(pending), self.keys)
-
-    def _are_many(self, changes: DataFrame) -> bool:
-        return input_bytes(changes) >= self._rewrite_share * input_bytes(self.lake.read(self.folder, self._schema))
-
-    def _pending(self) -> list[str]:
-        folder = f"{self.folder}/{_PENDING}"
-        return [f"{folder}/{name}" for name in self.lake.storage.names(self.lake.path(folder))]
-
-    def _current(self, pending: Sequence[str]) -> DataFrame:
-        stored = self.lake.read(self.folder, self._schema)
-        if not pending:
-            return stored
-        changes = self.lake.read(pending, self._schema)
-        if self._are_many(changes) or not fits_broadcast(changes):
-            return latest(stored.union(changes), self.keys, [LAST_CHANGE])
-
-        # The few changed keys go to where the table lies, and only their rows are shuffled.
-        changed_keys = changes.select(record(self.keys).alias("_changed_key"))
-        is_changed = record(self.keys) == F.col("_changed_key")
-        contested = stored.join(changed_keys, is_changed, "left_semi").union(changes)
-        return stored.join(changed_keys, is_changed, "left_anti").union(latest(contested, self.keys, [LAST_CHANGE]))
+        lake, marked = self.lake, rows.withColumns({LAST_CHANGE: version, _TOMBSTONE: F.lit(deleted)})
+        typed = marked.select(*(column(field.name).cast(field.dataType) for field in self._schema), _TOMBSTONE)
+        with scratch_scope(lake.spark):
+            # A hot key shrinks to one row here, before it reaches its bucket's task.
+            changes = materialize(latest(typed, self.keys, [LAST_CHANGE]))
+            files = self._files()
+            needed = _buckets_for(input_bytes(self.read()) + input_bytes(changes))
+            if needed > _OUTGROWN * self.buckets:
+                _store_whole(lake, self.folder, self._rows_in(files).union(changes), self.keys, needed)
+                self.buckets = needed
+                return
+
+            buckets = {bucket for (bucket,) in changes.select(_bucket(self.keys, self.buckets)).distinct().collect()}
+            touched = {file: place for file, place in files.items() if place[0] in buckets}
+            with lake.staging() as stage:
+                written = _stage(stage, self.folder, self._rows_in(touched).union(changes), self.keys, self.buckets)
+            lake.retire(touched.keys() - written)
+
+    def _files(self) -> dict[str, tuple[int, bool]]:
+        """Every bucket file, with its bucket and whether it holds tombstones."""
+        files = {}
+        for is_tombstones, folder in enumerate((self.folder, _tombstones(self.folder))):
+            self.lake.recover(folder)
+            for name in self.lake.storage.names(self.lake.path(folder), "part-bucket-*"):
+                files[f"{folder}/{name}"] = int("".join(filter(str.isdigit, name))), bool(is_tombstones)
+        return files
+
+    def _rows_in(self, files: dict[str, tuple[int, bool]]) -> DataFrame:
+        def of_kind(tombstones: bool) -> DataFrame:
+            chosen = [file for file, (_, is_tombstones) in files.items() if is_tombstones == tombstones]
+            return self.lake.read(chosen, self._schema).withColumn(_TOMBSTONE, F.lit(tombstones))
+
+        return of_kind(False).union(of_kind(True))
 
 
 def merge_full_read(landed: DataFrame, read: DataFrame, keys: Sequence[str], at: datetime) -> DataFrame:
@@ -118,7 +121,31 @@ def merge_full_read(landed: DataFrame, read: DataFrame, keys: Sequence[str], at:
     )
 
 
-def _store(lake: Lake, folder: str, rows: DataFrame, keys: Sequence[str]) -> None:
+def _buckets_for(size: int) -> int:
+    return max(MIN_BUCKETS, size // BYTES_PER_BUCKET)
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*map(column, keys)), F.lit(buckets)).cast("int")
+
+
+def _tombstones(folder: str) -> str:
+    return f"{folder}/_tombstones"
+
+
+def _stage(stage: Stage, folder: str, versions: DataFrame, keys: Sequence[str], buckets: int) -> list[str]:
+    """Stage the newest of each key's ``versions`` in its bucket's files. One shuffle serves both steps."""
+    placed = versions.withColumn(_BUCKET, _bucket(keys, buckets)).repartitionById(buckets, _BUCKET)
+    parent = F.when(F.col(_TOMBSTONE), _tombstones(folder)).otherwise(folder)
+    file = F.concat(parent, F.lit("/part-bucket-"), F.col(_BUCKET).cast("string"), F.lit(".parquet"))
+    return stage.write_files(latest(placed, [*keys, _BUCKET], [LAST_CHANGE]), file, omit=[_BUCKET, _TOMBSTONE])
+
+
+def _store_whole(lake: Lake, folder: str, versions: DataFrame, keys: Sequence[str], buckets: int) -> None:
+    columns = versions.drop(_TOMBSTONE)
     with lake.staging() as stage:
-        stage.write(rows, folder)
-        stage.annotate(folder, _NOTE, {"keys": list(keys), "schema": rows.schema.jsonValue()})
+        # An empty file tells readers the columns even when no row is left.
+        stage.write(columns.limit(0), folder)
+        stage.annotate(folder, _NOTE, {"keys": list(keys), "buckets": buckets, "schema": columns.schema.jsonValue()})
+        _stage(stage, folder, versions, keys, buckets)
+        stage.replace_whole(folder)

@@ -84,7 +84,6 @@ def merge_changes(spark: SparkSession, data_dir: str, lake_root: str | None = No
     accounts = export.table("accounts").select(*ACCOUNT_KEY, *ACCOUNT_VALUES)
     table = merge.KeyedTable.create(Lake(spark, lake_root), "merged/accounts", accounts, ACCOUNT_KEY)
     table.merge(export.table("account_deltas"))
-    table.rewrite()
     return table.read()
 
 
@@ -116,7 +115,7 @@ def backfill_dates(
     tables = DatedBySource(Lake(spark, lake_root), sources, "postings", "created_date")
 
     full_run = source_copies(committed_by(postings, full_run_at), sources, "postings", full_run_at)
-    tables.replace_dates(full_run)
+    tables.replace_dates(full_run, rebalance=True)
     tables.backfill(source_copies(committed_by(postings, at), sources, "postings", at), first, last)
     return (
         tables.read(full_run.schema)
