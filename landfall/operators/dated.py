@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timezone
 
@@ -12,15 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from landfall.functions.clock import LOCAL_ZONE, local_date
-from landfall.functions.columns import column
-from landfall.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA, stamp
+from landfall.functions.lineage import EXTRACTION_TS, stamp
 from landfall.functions.widening import common_schema
 from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import DATABASE_FOLDER, database_folder, table_folder
-from landfall.operators.skew import latest_version
 from landfall.runtime import in_parallel, union_all
 from landfall.settings import Source
+from landfall.sinks.evolution import by_schema, widening
 from landfall.sinks.lake import Lake
 
 EXTRACTION_DATE = "_extraction_date"
@@ -53,22 +51,30 @@ class DatedTables(ABC):
         partitions = self.lake.partitions(folder, self.date_column)
         return {date.fromisoformat(day): part for day, part in partitions.items() if day != _NULL_PARTITION}
 
-    def replace_dates(self, rows: DataFrame) -> list[str]:
-        """Replace, in each table, exactly the dates that ``rows`` hold. Returns their folders."""
-        require_layout(self.lake, self.folders(), self.date_column)
+    def partition_of_row(self) -> Column:
         day = F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NULL_PARTITION))
-        partition = F.concat(self.folder_of_row(), F.lit(f"/{self.date_column}="), day)
+        return F.concat(self.folder_of_row(), F.lit(f"/{self.date_column}="), day)
+
+    def replace_dates(self, rows: DataFrame, rebalance: bool = False) -> list[str]:
+        """Replace, in each table, exactly the dates that ``rows`` hold. Returns their folders.
+
+        Nothing is shuffled, unless ``rebalance`` says that every task has rows of many dates.
+        """
+        require_layout(self.lake, self.folders(), self.date_column)
         with self.lake.staging() as stage:
-            return stage.write_each(rows, partition, omit=[self.date_column], rebalance=True)
+            return stage.write_each(rows, self.partition_of_row(), omit=[self.date_column], rebalance=rebalance)
 
     def backfill(self, rows: DataFrame, first: date, last: date) -> None:
         """Land the dates from ``first`` to ``last`` again. One that has no rows any more is retired."""
-        written = set(self.replace_dates(rows.where(F.col(self.date_column).between(first, last))))
+        written = set(self.replace_dates(rows.where(F.col(self.date_column).between(first, last)), rebalance=True))
         partitions = (item for folder in self.folders() for item in self.dates(folder).items())
         self.lake.retire([part for day, part in partitions if first <= day <= last and part not in written])
 
     def expire(self, keep_newest: int = 3) -> list[str]:
-        """Retire all but each table's newest dates and its first of every month; returns the retired."""
+        """Retire all but each table's newest dates and its first of every month.
+
+        Returns the retired folders, which ``Lake.purge`` takes to free their storage.
+        """
         require_layout(self.lake, self.folders(), self.date_column)
         tables = in_parallel(self.lake.spark, self.dates, self.folders())
         expired = [dates[day] for dates in tables for day in sorted(dates.keys() - dates_to_keep(dates, keep_newest))]
@@ -82,20 +88,17 @@ class DatedTables(ABC):
         there. Nothing is rewritten, and the dates of a table that share a schema are one scan.
         Columns in ``at_least`` are present even if no date has them.
         """
-        lake, tables = self.lake, self.folders()
-        parts = [(table, part) for table in tables for part in lake.partitions(table, self.date_column).values()]
-        schemas = in_parallel(lake.spark, lambda item: lake.read(item[1]).schema, parts)
-        scans: dict[tuple[str, StructType], list[str]] = defaultdict(list)
-        for (table, part), schema in zip(parts, schemas):
-            scans[table, StructType([*schema, StructField(self.date_column, DateType())])].append(part)
-        common = common_schema([schema for _, schema in scans] + [at_least or StructType()])
-
-        def widened(scan: tuple[str, StructType]) -> DataFrame:
-            table, schema = scan
-            rows = lake.read(scans[scan], schema, basePath=lake.path(table))
-            present = {name.lower() for name in schema.names}
-            values = (column(f.name) if f.name.lower() in present else F.lit(None) for f in common)
-            return rows.select([value.cast(f.dataType).alias(f.name) for value, f in zip(values, common)])
+        lake, day = self.lake, StructField(self.date_column, DateType())
+        scans = [
+            (table, StructType([*schema, day]), parts)
+            for table in self.folders()
+            for schema, parts in by_schema(lake, lake.partitions(table, self.date_column).values()).items()
+        ]
+        common = common_schema([schema for _, schema, _ in scans] + [at_least or StructType()])
+
+        def widened(scan: tuple[str, StructType, list[str]]) -> DataFrame:
+            table, schema, parts = scan
+            return lake.read(parts, schema, basePath=lake.path(table)).selectExpr(widening(schema, common))
 
         return union_all(in_parallel(lake.spark, widened, scans) or [lake.read([], common)])
 
@@ -146,11 +149,6 @@ def with_extraction_date(stamped: DataFrame, zone: str = LOCAL_ZONE) -> DataFram
     return stamped.withColumn(EXTRACTION_DATE, local_date(EXTRACTION_TS, zone))
 
 
-def last_run_of_each_date(runs: DataFrame) -> DataFrame:
-    """Of dated, stamped rows from many runs, those that a date's snapshot ends up holding."""
-    return latest_version(runs, [SOURCE_SCHEMA, EXTRACTION_DATE], EXTRACTION_TS)
-
-
 def daily_snapshot(
     lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None, *, zone: str = LOCAL_ZONE
 ) -> TableOutcome:
@@ -159,7 +157,7 @@ def daily_snapshot(
     A rerun replaces its own date and no other, even if it finds the table empty.
     """
     at = at or datetime.now(timezone.utc)
-    folder = source.folder(table)
+    lake, folder = lake.in_place(), source.folder(table)
     require_layout(lake, [folder], EXTRACTION_DATE)
     rows = stamp(database.read(table), source.name, table, at)
     day = lake.spark.range(1).select(local_date(F.lit(at), zone)).first()[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from landfall.functions.columns import quoted
+from landfall.functions.widening import common_schema
 from landfall.settings import Source
+from landfall.sinks.evolution import by_schema, plain_schema, widening
 from landfall.sinks.lake import HOUSEKEEPING, Lake
 from landfall.sinks.storage import literal_path
 
@@ -45,21 +48,54 @@ class SourceCatalog:
         return self._spark.table(self.name(table))
 
     def register(self, table: str, schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Point the table's name at its folder. Call it after each load.
+        """Point the table's name at its files. Call it after each load, with the ``schema`` of that load.
 
-        The entry is made anew, so readers see the new files and any new columns. Without a
-        ``schema`` it comes from the files, which for CSV makes every column text.
+        Without a schema it comes from the files, which for CSV makes every column text. While the
+        columns stay the same, the entry is only refreshed and the name never goes missing. If they
+        differ between partitions, the name becomes a view of all columns in their widest types.
         """
-        folder, name, catalog = self.source.folder(table), self.name(table), self._spark.catalog
-        schema = schema or self._lake.read(folder).schema
-        if catalog.tableExists(name):
-            # Dropping an external table leaves its files; dropping any other would delete them.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            self._spark.sql(f"DROP TABLE {name}")
-
-        file_format, location = self._lake.format, self._lake.storage.qualified(self._lake.path(folder))
-        self._lake.storage.make_folder(location)
+        folder, name = self.source.folder(table), catalog_name(table)
+        schema = plain_schema(schema or self._lake.read(folder).schema)
+        eras = self._eras(folder, schema, *partition_by) if len(partition_by) == 1 else {}
+        if set(eras) <= {schema}:
+            self._define(name, folder, schema, partition_by)
+            if partition_by:
+                self._spark.sql(f"MSCK REPAIR TABLE {self.name(name)} SYNC PARTITIONS")
+            return
+
+        common, parts = common_schema([*eras, schema]), []
+        for number, (columns, values) in enumerate(eras.items(), 1):
+            part = f"{name}__schema_{number}"
+            self._define(part, folder, columns, partition_by)
+            self._spark.sql(f"MSCK REPAIR TABLE {self.name(part)} SYNC PARTITIONS")
+            in_era = f"CAST({quoted(partition_by[0])} AS STRING) IN ({', '.join(map(_literal, values))})"
+            parts.append(f"SELECT {', '.join(widening(columns, common))} FROM {self.name(part)} WHERE {in_era}")
+        if self._kind(name) == "EXTERNAL":
+            self._spark.sql(f"DROP TABLE {self.name(name)}")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {' UNION ALL '.join(parts)}")
+
+    def add_partition(self, table: str, column: str, value: str) -> None:
+        """Make one new partition folder visible without listing or touching the others."""
+        partition = f"{quoted(column)} = {_literal(value)}"
+        self._spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({partition})")
+
+    def _eras(self, folder: str, newest: StructType, column: str) -> dict[StructType, list[str]]:
+        """The values of the partition ``column``, grouped by the schema that their files are read with."""
+        value_of = {part: value for value, part in self._lake.partitions(folder, column).items()}
+        stored = StructType([field for field in newest if field.name != column])
+
+        def read_as(found: StructType) -> StructType:
+            # CSV files tell their names but not their types.
+            is_newest = found == stored if self._lake.format.is_parquet else found.names == stored.names
+            return newest if is_newest else StructType([*found, newest[column]])
+
+        groups = by_schema(self._lake, value_of)
+        return {read_as(found): [value_of[part] for part in parts] for found, parts in groups.items()}
+
+    def _define(self, table: str, folder: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        name, file_format, storage = self.name(table), self._lake.format, self._lake.storage
+        location = storage.qualified(self._lake.location(folder))
+        storage.make_folder(location)
         options = dict(file_format.read_options)
         if literal_path(location) != location:
             options["__globPaths__"] = "false"
@@ -68,14 +104,26 @@ class SourceCatalog:
             clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        self._spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
-        if partition_by:
-            catalog.recoverPartitions(name)
-
-    def add_partition(self, table: str, column: str, value: str) -> None:
-        """Make one new partition folder visible without listing or touching the others."""
-        partition = f"{quoted(column)} = {_literal(value)}"
-        self._spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({partition})")
+        # Partitions have locations of their own, so a partitioned table cannot simply be pointed elsewhere.
+        definition = " ".join([*clauses, location if partition_by else ""])
+        comment = f"landed table, definition {hashlib.sha256(definition.encode()).hexdigest()[:16]}"
+
+        kind = self._kind(table)
+        if kind == "EXTERNAL" and self._spark.catalog.getTable(name).description == comment:
+            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            self._spark.catalog.refreshTable(name)
+            return
+        if kind:
+            self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        self._spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)} COMMENT {_literal(comment)}"]))
+
+    def _kind(self, table: str) -> str | None:
+        """What has the name now. Dropping an external table or a view leaves the files; anything else is refused."""
+        name, catalog = self.name(table), self._spark.catalog
+        kind = catalog.getTable(name).tableType if catalog.tableExists(name) else None
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} exists and is not an external table")
+        return kind
 
 
 def _definition(field: StructField) -> str:
