@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import quoted
 from landfall.runtime import collect_settings
 from landfall.settings import Source, parse_table_list
 from landfall.sinks.formats import PARQUET
@@ -72,6 +73,9 @@ class ExportedDatabase:
     def read_for_tail(self, table: str, cursor: str, mark: int) -> DataFrame:
         return self.read(table)
 
+    def count_nulls(self, table: str, column: str) -> int:
+        return self.read(table).where(F.isnull(quoted(column))).count()
+
 
 def base_tables(listed: dict[str, str]) -> list[str]:
     """The base tables in one database's directory, in code point order."""

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import parse_qsl, quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
+from landfall.functions.cursors import TIME_TYPES, cursor_value
 from landfall.functions.widening import is_whole_number
 from landfall.runtime import collect_settings
 from landfall.settings import Credentials
@@ -20,7 +22,8 @@ from landfall.sources.ranges import BINS_PER_PASS, Cut, KeyBin, balanced_cuts, r
 FETCH_ROWS = 10_000
 MAX_TABLES = 100_000
 
-_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+# Where Spark notes that a text column has a declared length. Longer text cannot be sorted or compared.
+_SIZED_TEXT = "__CHAR_VARCHAR_TYPE_STRING"
 _TLS_MODES = ("REQUIRED", "VERIFY_CA", "VERIFY_IDENTITY")
 
 
@@ -67,8 +70,8 @@ class Connection:
 class JdbcDatabase:
     """One source database.
 
-    ``read`` divides a table into key ranges if ``split_columns`` names columns for it, or if
-    the database reports a suitable primary key and more than ``rows_per_range`` rows.
+    ``read`` divides a table into ranges if ``split_columns`` names columns for it, or if it has
+    more than ``rows_per_range`` rows: on its primary key, or else on integer, time or text columns.
     ``max_ranges`` bounds the connections that one table opens. Ranges are read in separate
     sessions and share no snapshot; see ``operators.consistent`` for a copy as of one moment.
     """
@@ -101,27 +104,34 @@ class JdbcDatabase:
         if table in self._split_columns:
             return self.scan_ranges(table, self._split_columns[table], self._max_ranges)
         whole = self.scan(table)
-        key, estimated_rows = self._primary_key(table)
+        key, estimated_rows = self._key_and_size(table)
         ranges = self._ranges_for(estimated_rows)
-        if ranges > 1 and _can_split(whole.schema[key].dataType):
+        if ranges > 1 and key and _can_split(whole.schema[key]):
             return self.scan_ranges(table, key, ranges, distinct_values=estimated_rows)
+        if ranges > 1 and (columns := _best_split(whole.schema)):
+            return self.scan_ranges(table, columns, ranges)
         return whole
 
     def read_for_tail(self, table: str, cursor: str, mark: int) -> DataFrame:
-        """All rows of ``table``, with ranges that divide only those above ``mark`` in an integer ``cursor``.
+        """All rows of ``table``, with ranges that divide only those whose ``cursor`` is above ``mark``.
 
         Ranges over the whole table would leave every new row to the last task.
         """
         whole = self.scan(table)
-        if not is_whole_number(whole.schema[cursor].dataType):
-            return whole
-        key, name = self.dialect.name(cursor), self.qualified(table)
-        sql = f"SELECT MAX({key}) AS high_key, COUNT(*) AS new_rows FROM {name} WHERE {key} > {mark}"
-        high, new_rows = self.query(sql).first()
+        key, cursor_type = self.dialect.name(cursor), whole.schema[cursor].dataType
+        is_new = [f"{key} > {self._constant(mark, cursor_type)}"]
+        sql = f"SELECT MAX({key}) AS high_key, COUNT(*) AS new_rows FROM {self._part(table, is_new)}"
+        high, new_rows = self.query(sql).toDF("high", "rows").select(F.col("high").cast("string"), "rows").first()
         if (ranges := self._ranges_for(new_rows)) <= 1:
             return whole
+        if isinstance(cursor_type, TIME_TYPES):
+            return self._scan_quantiles(table, cursor, math.ceil(new_rows / ranges), is_new)
         return self._scan_balanced(table, [cursor], ranges, [KeyBin((), mark + 1, int(high), new_rows)])
 
+    def count_nulls(self, table: str, column: str) -> int:
+        """How many rows have no value in ``column``. Only the number leaves the database."""
+        return self._count(table, [f"{self.dialect.name(column)} IS NULL"])
+
     def scan(self, table: str) -> DataFrame:
         """All rows of ``table`` over one connection."""
         return self._load(self.qualified(table))
@@ -136,24 +146,26 @@ class JdbcDatabase:
         Integer ranges hold about equal numbers of rows, however skewed the values are, and further
         integer ``columns`` divide a value that is too frequent for one range. The database is
         spared that count if ``distinct_values`` shows the column to be a counter with few gaps.
-        Date and time ranges have equal width.
+        Ranges of dates, times or text are cut at quantiles that the database finds.
         """
         if ranges < 1:
             raise ValueError("a scan needs at least one range")
         column, *tie_breakers = [columns] if isinstance(columns, str) else columns
         whole = self.scan(table)
-        key_type, *other_types = (whole.schema[name].dataType for name in (column, *tie_breakers))
-        if not (_can_split(key_type) and all(map(is_whole_number, other_types))):
-            raise ValueError(f"cannot split {table} on {columns}: ranges need integers, or one date or time")
+        are_integers = all(is_whole_number(whole.schema[name].dataType) for name in (column, *tie_breakers))
+        if not are_integers and (tie_breakers or not _can_split(whole.schema[column])):
+            raise ValueError(f"cannot split {table} on {columns}: ranges need integers, or one time or short text")
         if ranges == 1:
             return whole
+        if not are_integers:
+            has_value = [f"{self.dialect.name(column)} IS NOT NULL"]
+            return self._scan_quantiles(table, column, self._count(table, has_value) // ranges + 1, has_value)
 
         low, high = self._bounds(table, column)
-        is_counter = is_whole_number(key_type) and distinct_values / 2 < _span(low, high) <= distinct_values * 2
-        if is_counter or isinstance(key_type, _TIME_TYPES):
+        if distinct_values / 2 < _span(low, high) <= distinct_values * 2:
             split = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": str(ranges)}
-            return whole if low == high else self._load(self.qualified(table), **split)
-        bins = self._histogram(table, column, (), _span(low, high))
+            return self._load(self.qualified(table), **split)
+        bins = self._histogram(table, column, _span(low, high))
         return self._scan_balanced(table, [column, *tie_breakers], ranges, bins)
 
     def scan_between(self, table: str, column: str, cuts: Iterable[int]) -> DataFrame:
@@ -169,58 +181,120 @@ class JdbcDatabase:
 
     def _scan_balanced(self, table: str, columns: Sequence[str], ranges: int, bins: Sequence[KeyBin]) -> DataFrame:
         keys = [self.dialect.name(column) for column in columns]
+        cuts = balanced_cuts(bins, ranges, lambda crowded: self._finer_bins(table, keys, crowded))
+        return self._load(self.qualified(table), range_predicates(keys, cuts))
+
+    def _finer_bins(self, table: str, keys: Sequence[str], bins: Sequence[KeyBin]) -> dict[KeyBin, list[KeyBin]]:
+        """Count all of ``bins`` again in one query. A single value gives way to the extent of the next key."""
+        cases = {}
+        for key_bin in bins:
+            prefix, low, high, _ = key_bin
+            prefix = (*prefix, low) if low == high else prefix
+            if len(prefix) < len(keys):
+                key, slot = keys[len(prefix)], f"{keys[len(prefix)]} * 0"
+                within = [f"{k} IS NULL" if value is None else f"{k} = {value}" for k, value in zip(keys, prefix)]
+                if low != high:
+                    within, slot = [*within, f"{key} BETWEEN {low} AND {high}"], self._slot(key, high - low)
+                cases[key_bin] = _Recount(len(cases), prefix, " AND ".join(within), key, slot)
+        if not cases:
+            return {}
+
+        def by_case(part: str) -> str:
+            return f"CASE {' '.join(f'WHEN {case.where} THEN {getattr(case, part)}' for case in cases.values())} END"
+
+        counted = self.query(
+            "SELECT bin_no, MIN(k) AS low_key, MAX(k) AS high_key, COUNT(*) AS bin_rows FROM"
+            f" (SELECT {by_case('number')} AS bin_no, {by_case('key')} AS k, {by_case('slot')} AS slot"
+            f" FROM {self._part(table, [' OR '.join(case.where for case in cases.values())])}) binned"
+            " GROUP BY bin_no, slot"
+        )
+        found: list[list[tuple]] = [[] for _ in cases]
+        for number, *extent in collect_settings(counted, 100 * BINS_PER_PASS * len(cases), "bins"):
+            found[number].append(_integers(extent))
+        return {key_bin: [KeyBin(case.prefix, *row) for row in found[case.number]] for key_bin, case in cases.items()}
 
-        def having(prefix: Cut) -> list[str]:
-            return [f"{key} IS NULL" if value is None else f"{key} = {value}" for key, value in zip(keys, prefix)]
-
-        def finer(crowded: KeyBin) -> list[KeyBin]:
-            prefix, low, high, _ = crowded
-            if low != high:
-                within = [*having(prefix), f"{keys[len(prefix)]} BETWEEN {low} AND {high}"]
-                return self._histogram(table, columns[len(prefix)], prefix, high - low, within)
-            prefix = (*prefix, low)
-            if len(prefix) == len(columns):
-                return []
-            column, within = columns[len(prefix)], having(prefix)
-            return self._histogram(table, column, prefix, _span(*self._bounds(table, column, within)), within)
-
-        return self._load(self.qualified(table), range_predicates(keys, balanced_cuts(bins, ranges, finer)))
+    def _scan_quantiles(self, table: str, column: str, step: int, within: Sequence[str]) -> DataFrame:
+        """All rows, with a new range after every ``step`` of those ``within`` the conditions.
 
-    def _bounds(self, table: str, column: str, within: Sequence[str] = ()) -> tuple[str | None, str | None]:
+        The cuts keep the database's own order, so they divide the rows exactly under any collation.
+        """
+        key = self.dialect.name(column)
+        sql = self.dialect.quantiles.format(key=key, rows=self._part(table, within), step=step)
+        found = sorted(collect_settings(self.query(sql), 100 * BINS_PER_PASS, "cuts"), key=lambda row: row[1])
+        cuts = list(dict.fromkeys((self.dialect.text(cut),) for cut, _ in found))
+        return self._load(self.qualified(table), range_predicates([key], cuts[1:]))
+
+    def _constant(self, mark: int, cursor_type: DataType) -> str:
+        """A bookmark in the database's SQL. Over JDBC, instants are written in the time zone of the JVM."""
+        if not isinstance(cursor_type, TIME_TYPES):
+            return str(mark)
+        value = cursor_value(mark, cursor_type)
+        if isinstance(cursor_type, TimestampType):
+            zone = self._spark._jvm.java.time.ZoneId.systemDefault().getId()
+            value = F.convert_timezone(None, F.lit(zone), value.cast("timestamp_ntz"))
+        return self.dialect.text(self._spark.sql("VALUES 1").select(value.cast("string")).first()[0])
+
+    def _count(self, table: str, within: Sequence[str] = ()) -> int:
+        return int(self.query(f"SELECT COUNT(*) AS row_total FROM {self._part(table, within)}").first()[0])
+
+    def _bounds(self, table: str, column: str) -> tuple[str | None, str | None]:
         """The least and greatest value as text, which is how Spark's reader takes them."""
         key = self.dialect.name(column)
-        bounds = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self._part(table, within)}")
+        bounds = self.query(f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {self.qualified(table)}")
         return tuple(bounds.select([F.col(bound).cast("string") for bound in bounds.columns]).first())
 
-    def _histogram(self, table: str, column: str, prefix: Cut, span: int, within: Sequence[str] = ()) -> list[KeyBin]:
-        key, width = self.dialect.name(column), span // BINS_PER_PASS + 1
+    def _histogram(self, table: str, column: str, span: int) -> list[KeyBin]:
+        key = self.dialect.name(column)
         bins = self.query(
             f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key, COUNT(*) AS bin_rows"
-            f" FROM {self._part(table, within)} GROUP BY {key} {self.dialect.integer_division} {width}"
+            f" FROM {self.qualified(table)} GROUP BY {self._slot(key, span)}"
         )
         # There are some more bins than planned if rows have arrived since the bounds were taken.
-        counted = collect_settings(bins, 100 * BINS_PER_PASS, "bins")
-        return [KeyBin(prefix, *(None if value is None else int(value) for value in row)) for row in counted]
+        return [KeyBin((), *_integers(row)) for row in collect_settings(bins, 100 * BINS_PER_PASS, "bins")]
+
+    def _slot(self, key: str, span: int) -> str:
+        return f"{key} {self.dialect.integer_division} {span // BINS_PER_PASS + 1}"
 
     def _part(self, table: str, conditions: Sequence[str]) -> str:
         return self.qualified(table) + (f" WHERE {' AND '.join(conditions)}" if conditions else "")
 
-    def _primary_key(self, table: str) -> tuple[str | None, int]:
-        if self.dialect.primary_key is None:
-            return None, 0
-        text = self.dialect.text
-        sql = self.dialect.primary_key.format(database=text(self._connection.database), table=text(table))
-        key, estimated_rows = self.query(sql).first() or (None, 0)
-        return key, int(estimated_rows or 0)
+    def _key_and_size(self, table: str) -> tuple[str | None, int]:
+        """The table's leading key column and its rows, which are counted if the database has no estimate."""
+        key = estimated_rows = None
+        if self.dialect.primary_key:
+            text = self.dialect.text
+            sql = self.dialect.primary_key.format(database=text(self._connection.database), table=text(table))
+            key, estimated_rows = self.query(sql).first() or (None, None)
+        return key, self._count(table) if estimated_rows is None else int(estimated_rows)
 
     def _load(self, relation: str, predicates: Sequence[str] | None = None, **options: str) -> DataFrame:
         properties = self._connection.properties() | options
         return self._spark.read.jdbc(self._connection.url, relation, predicates=predicates, properties=properties)
 
 
+class _Recount(NamedTuple):
+    """How one crowded bin is counted again, in the database's SQL."""
+
+    number: int
+    prefix: Cut
+    where: str
+    key: str
+    slot: str
+
+
+def _integers(values: Iterable) -> tuple[int | None, ...]:
+    return tuple(None if value is None else int(value) for value in values)
+
+
 def _span(low: str | None, high: str | None) -> int:
     return 0 if low is None else int(high) - int(low)
 
 
-def _can_split(key_type: DataType) -> bool:
-    return is_whole_number(key_type) or isinstance(key_type, _TIME_TYPES)
+def _can_split(key: StructField) -> bool:
+    return is_whole_number(key.dataType) or isinstance(key.dataType, TIME_TYPES) or _SIZED_TEXT in key.metadata
+
+
+def _best_split(schema: StructType) -> list[str]:
+    """All integer columns, as each can divide a frequent value of the one before; or else one time or text."""
+    others = sorted(filter(_can_split, schema), key=lambda key: _SIZED_TEXT in key.metadata)
+    return [key.name for key in schema if is_whole_number(key.dataType)] or [key.name for key in others[:1]]
