@@ -7,6 +7,7 @@ files. Progress is logged in the form that ``functions.log_lines`` parses.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -39,13 +40,16 @@ class Database(Protocol):
     def read_for_tail(self, table: str, cursor: str, mark: int) -> DataFrame:
         """The whole table, to be read by a caller that wants only the rows with ``cursor`` above ``mark``."""
 
+    def count_nulls(self, table: str, column: str) -> int: ...
+
 
 @dataclass(frozen=True)
 class TableOutcome:
     """What became of one table in a run.
 
     ``row_count`` is the rows that the run wrote, ``schema`` and ``partition_by`` are the table's
-    as readers see it, and ``position`` is its place in its source's list.
+    as readers see it, and ``position`` is its place in its source's list. ``null_cursor_rows`` are
+    the source's rows that an incremental load could not consider, for want of a cursor value.
     """
 
     source: Source
@@ -55,6 +59,7 @@ class TableOutcome:
     schema: StructType | None = field(default=None, repr=False)
     partition_by: tuple[str, ...] = ()
     position: int = 1
+    null_cursor_rows: int = 0
 
     @property
     def folder(self) -> str:
@@ -63,6 +68,8 @@ class TableOutcome:
 
 # A way to land one table: ``extract_table``, or an incremental or daily load with its settings bound.
 TableLoad = Callable[[Lake, Database, Source, str, datetime | None], TableOutcome]
+# A way to land one source, such as ``extract_schema``.
+SourceLoad = Callable[[Lake, Database, Source, datetime | None, TableLoad, int], list[TableOutcome]]
 
 
 class ExtractionError(RuntimeError):
@@ -140,8 +147,9 @@ def extract_sources(
     in_flight: int = TABLES_IN_FLIGHT,
     max_parallel: int = 4,
     retries: int = 1,
+    extract: SourceLoad = extract_schema,
 ) -> list[TableOutcome]:
-    """Land many sources side by side in one session, each with its own connection and retries.
+    """Land many sources side by side in one session, each by ``extract`` with its own connection and retries.
 
     A failing source stops no other. When all have ended, one ``ExtractionError`` names them.
     """
@@ -151,7 +159,7 @@ def extract_sources(
     def land(source: Source) -> list[TableOutcome]:
         try:
             with job_description(lake.spark, f"extract {source.name}"):
-                return with_retries(lambda: extract_schema(lake, connect(source), source, at, load, in_flight), retries)
+                return with_retries(lambda: extract(lake, connect(source), source, at, load, in_flight), retries)
         except ExtractionError as error:
             causes.update(error.causes)
             return error.outcomes
@@ -206,7 +214,8 @@ def log_table_list(source: Source, tables: Sequence[str]) -> None:
 
 
 def log_written(lake: Lake, outcome: TableOutcome) -> None:
-    log.info("     Written to %s/  (%d rows)", lake.path(outcome.folder), outcome.row_count)
+    address = re.sub("^s3a:", "s3:", lake.path(outcome.folder))
+    log.info("     Written to %s/  (%d rows)", address, outcome.row_count)
 
 
 def log_failure(source: Source, table: str, reason: str) -> None:

@@ -6,6 +6,7 @@ one rename that publishes a batch also moves the bookmark, and no crash can part
 
 from __future__ import annotations
 
+import logging
 import operator
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -14,33 +15,39 @@ from datetime import datetime, timedelta
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType, TimestampType
 
 from landfall.functions.clock import micros, next_daily_run
 from landfall.functions.columns import column, mapped, money_total
+from landfall.functions.cursors import cursor_number, cursor_value
 from landfall.functions.lineage import SOURCE_SCHEMA, stamp
-from landfall.functions.widening import is_whole_number
+from landfall.functions.widening import common_schema
 from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import per_source, source_copies
 from landfall.operators.skew import lookup, measured
-from landfall.runtime import in_parallel
+from landfall.runtime import in_parallel, union_all
 from landfall.settings import Source
 from landfall.sinks.audit import rows_per_source
+from landfall.sinks.evolution import by_schema, widening
 from landfall.sinks.lake import Lake, Stage
 from landfall.sources.export import DATABASE
 
+log = logging.getLogger(__name__)
+
 BATCH = "_batch"
 RECOVERED = "_recovered"
 
 _NOTE = "bookmark"
+_COMPACTED = "compacted"
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
 class Bookmark:
-    """A source's newest batch, and its greatest landed cursor: an id, or microseconds since 1970."""
+    """A source's newest batch, and its greatest landed cursor value as a ``cursor_number``."""
 
     batch: int | None = None
     mark: int | None = None
@@ -56,7 +63,7 @@ class Compaction:
 
 
 class BatchedTable:
-    """One table of several sources, landed in batches along an integer or timestamp ``cursor``.
+    """One table of several sources, landed in batches along an integer, date or timestamp ``cursor``.
 
     It is loaded from a pooled table, for all sources in one pass. If it is not ``pooled``, there
     is a single source and the rows are its own.
@@ -86,14 +93,30 @@ class BatchedTable:
 
         A row that becomes visible only after a greater cursor value has landed is never picked
         up; ``missed_by_bookmark`` tells how often that happens. Nor is a row without a cursor
-        value, once the first batch has landed.
+        value, once the first batch has landed; those are counted and logged as a warning.
         """
         bookmarks = self.bookmarks()
+        if started := {source.name: source for source, bookmark in bookmarks.items() if bookmark.batch is not None}:
+            for name, count in rows_per_source(self._copies(rows.where(column(self.cursor).isNull()), at)).items():
+                if name in started:
+                    _warn_of_null_cursors(started[name], self.table, self.cursor, count)
+        return self.append_past(bookmarks, rows, at)
+
+    def append_past(self, bookmarks: dict[Source, Bookmark], rows: DataFrame, at: datetime | None) -> dict[str, int]:
+        """``append_new`` for a caller that has read the ``bookmarks``, and itself accounts for null cursors."""
         rows = self._recent_copies(rows, bookmarks, at)
         position, mark = self._position(rows), self._marks(bookmarks)
         is_first_batch = per_source(self.sources, lambda source: bookmarks[source].batch is None, "boolean")
         return self._append(rows.where(F.coalesce(position > mark, position.isNotNull() | is_first_batch)), bookmarks)
 
+    def reload(self, rows: DataFrame, at: datetime | None = None) -> dict[str, int]:
+        """Replace all batches by one that holds ``rows``, from whose mark later loads go on."""
+        targets = {source: Bookmark(max(numbers, default=0) + 1) for source, numbers in self._batches().items()}
+        with self.lake.staging() as stage:
+            counts = self._stage(stage, self._copies(rows, at), targets, even_empty=True)
+            in_parallel(self.lake.spark, stage.replace_whole, self._folders)
+        return counts
+
     def append_with_lookback(
         self, rows: DataFrame, keys: Sequence[str], lookback: timedelta, at: datetime | None = None
     ) -> dict[str, int]:
@@ -103,7 +126,7 @@ class BatchedTable:
         read to leave out the ``keys`` that are there already. ``_recovered`` is true for a row
         that the mark alone would have lost.
         """
-        if not isinstance(self._cursor_type(rows), TimestampType):
+        if not isinstance(rows.schema[self.cursor].dataType, (TimestampType, TimestampNTZType)):
             raise TypeError("looking back needs a timestamp cursor")
         bookmarks = self.bookmarks()
         rows = self._recent_copies(rows, bookmarks, at, lookback)
@@ -120,30 +143,19 @@ class BatchedTable:
         return self._append(fresh.select(*map(column, rows.columns), recovered), bookmarks)
 
     def compact(self, rows_per_file: int = 2_000_000) -> list[Compaction]:
-        """Rewrite each source's batches as one batch of few files.
+        """Rewrite each source's batches since its last compaction as one batch of few files.
 
-        The new batch keeps the newest number, and the greatest cursor as its mark, so loading
-        goes on as before. It takes the place of the old ones only if its files hold as many rows.
+        The last compacted batch joins in while it is smaller than a file, and older ones are never
+        touched. Columns take the widest of their types. The new batch keeps the newest number and
+        the mark, and takes the place of the old ones only if its files hold as many rows.
         """
         batches = {source: numbers for source, numbers in self._batches().items() if numbers}
-        if not batches:
-            return []
-
-        rows = self._scan(batches, mergeSchema="true")
-        expected = rows_per_source(rows)
-        files = {name: max(1, count // rows_per_file) for name, count in expected.items()}
-        first_task = dict(zip(files, accumulate(files.values(), initial=0)))
-        name = F.col(SOURCE_SCHEMA)
-        # Where a row is stored tells even equal rows apart, and stays the same if a task runs again.
-        row_hash = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        file_no = F.pmod(row_hash, mapped(name, files, "int")).cast("int")
-        placed = rows.repartitionById(sum(files.values()) or 1, mapped(name, first_task, "int") + file_no)
-        newest = {source: Bookmark(max(numbers)) for source, numbers in batches.items() if source.name in files}
-        with self.lake.staging() as stage:
-            if (found := self._stage(stage, placed, newest)) != expected:
-                raise RuntimeError(f"compaction of {self.table} gave {found} rows instead of {expected}")
-            in_parallel(self.lake.spark, stage.replace_siblings, list(stage.staged))
-        return [Compaction(s, len(batches[s]), self._batch_folder(s, newest[s].batch)) for s in newest]
+        found = in_parallel(self.lake.spark, lambda item: self._loose(*item, rows_per_file), batches.items())
+        loose = dict(zip(batches, found))
+        if merged := {source: numbers for source, numbers in loose.items() if numbers}:
+            self._merge(merged, batches, rows_per_file)
+            self.lake.retire([self._batch_folder(source, n) for source in merged for n in merged[source][:-1]])
+        return [Compaction(s, len(loose[s]) or 1, self._batch_folder(s, batches[s][-1])) for s in batches]
 
     def describe(self, compactions: Sequence[Compaction], schema: StructType, control: str) -> DataFrame:
         """Per compacted source: its batches before, and the rows, ``control`` total, mark and files it has now."""
@@ -161,35 +173,85 @@ class BatchedTable:
             .withColumnRenamed(SOURCE_SCHEMA, "source_schema")
         )
 
+    def _loose(self, source: Source, batches: list[int], rows_per_file: int) -> list[int]:
+        """The batches that a compaction merges."""
+        for place in reversed(range(len(batches))):
+            if note := self.lake.note(self._batch_folder(source, batches[place]), _COMPACTED):
+                newer = batches[place + 1 :]
+                return batches[place:] if newer and note["rows"] < rows_per_file else newer
+        return batches
+
+    def _merge(self, merged: dict[Source, list[int]], batches: dict[Source, list[int]], rows_per_file: int) -> None:
+        scans = by_schema(self.lake, [self._batch_folder(source, n) for source in merged for n in merged[source]])
+        common = common_schema(scans)
+        # Where a row is stored tells even equal rows apart, and stays the same if a task runs again.
+        place = f"xxhash64(_metadata.file_path, _metadata.row_index) AS {_PLACE}"
+        rows = union_all(
+            self.lake.read(folders, schema).selectExpr(*widening(schema, common), place)
+            for schema, folders in scans.items()
+        )
+
+        expected = rows_per_source(rows)
+        files = {name: max(1, count // rows_per_file) for name, count in expected.items()}
+        first_task, name = dict(zip(files, accumulate(files.values(), initial=0))), F.col(SOURCE_SCHEMA)
+        task = mapped(name, first_task, "int") + F.pmod(_PLACE, mapped(name, files, "int")).cast("int")
+        placed = rows.repartitionById(sum(files.values()) or 1, task).drop(_PLACE)
+        # The rows of all batches tell the mark themselves; those of some must not lower it.
+        targets = {
+            source: Bookmark(numbers[-1]) if numbers == batches[source] else self._bookmark(source, batches[source])
+            for source, numbers in merged.items()
+        }
+        with self.lake.staging() as stage:
+            if (found := self._stage(stage, placed, targets, even_empty=True)) != expected:
+                raise RuntimeError(f"compaction of {self.table} gave {found} rows instead of {expected}")
+            for source, numbers in merged.items():
+                note = {"first": numbers[0], "rows": found.get(source.name, 0)}
+                stage.annotate(self._batch_folder(source, numbers[-1]), _COMPACTED, note)
+
     def _append(self, rows: DataFrame, bookmarks: dict[Source, Bookmark]) -> dict[str, int]:
         following = {source: Bookmark((last.batch or 0) + 1, last.mark) for source, last in bookmarks.items()}
         with self.lake.staging() as stage:
             return self._stage(stage, rows, following)
 
-    def _stage(self, stage: Stage, rows: DataFrame, targets: dict[Source, Bookmark]) -> dict[str, int]:
+    def _stage(
+        self, stage: Stage, rows: DataFrame, targets: dict[Source, Bookmark], even_empty: bool = False
+    ) -> dict[str, int]:
         """Stage each source's rows as its target batch, with a mark that is no lower than the target's."""
         folders = {source: self._batch_folder(source, target.batch) for source, target in targets.items()}
-        staged = stage.read(stage.write_each(rows, per_source(self.sources, folders.get)), rows.schema)
-        totals = staged.groupBy(SOURCE_SCHEMA).agg(
-            F.count(F.lit(1)).alias("rows"), F.max(self._position(rows)).alias("mark")
-        )
-        found = {row[SOURCE_SCHEMA]: row for row in totals.collect()}
+        measures, on_the_way = [F.count("*").alias("rows"), F.max(self._position(rows)).alias("mark")], Observation()
+        written = rows if self._pooled else rows.observe(on_the_way, *measures)
+        folder_of_row = per_source(self.sources, folders.get)
+        filled = stage.write_each(written, folder_of_row, tables=folders.values() if even_empty else ())
+        if self._pooled:
+            # Reading two columns back costs less than a pair of counters for each of many sources.
+            found = stage.read(filled, rows.schema).groupBy(SOURCE_SCHEMA).agg(*measures).collect()
+        else:
+            found = [(self.sources[0].name, on_the_way.get["rows"], on_the_way.get["mark"])] if filled else []
+        greatest = {name: mark for name, _, mark in found}
 
         def move_bookmark(source: Source) -> None:
-            marks = (targets[source].mark, found[source.name].mark)
+            marks = (targets[source].mark, greatest.get(source.name))
             mark = max((mark for mark in marks if mark is not None), default=None)
             stage.annotate(folders[source], _NOTE, {"cursor": self.cursor, "mark": mark})
 
-        in_parallel(self.lake.spark, move_bookmark, [source for source in targets if source.name in found])
-        return {name: row.rows for name, row in found.items()}
+        in_parallel(self.lake.spark, move_bookmark, [source for source in targets if folders[source] in stage.staged])
+        return {name: count for name, count, _ in found}
 
     def _batch_folder(self, source: Source, batch: int) -> str:
         return f"{source.folder(self.table)}/{BATCH}={batch}"
 
     def _batches(self) -> dict[Source, list[int]]:
+        """Each source's batch numbers in order, after retiring those that a stopped compaction left behind."""
         require_layout(self.lake, self._folders, BATCH)
-        listings = in_parallel(self.lake.spark, lambda folder: self.lake.partitions(folder, BATCH), self._folders)
-        return {source: [int(number) for number in listing] for source, listing in zip(self.sources, listings)}
+
+        def current(source: Source) -> list[int]:
+            numbers = sorted(map(int, self.lake.partitions(source.folder(self.table), BATCH)))
+            note = self.lake.note(self._batch_folder(source, numbers[-1]), _COMPACTED) if len(numbers) > 1 else None
+            superseded = [number for number in numbers[:-1] if note and number >= note["first"]]
+            self.lake.retire([self._batch_folder(source, number) for number in superseded])
+            return [number for number in numbers if number not in superseded]
+
+        return dict(zip(self.sources, in_parallel(self.lake.spark, current, self.sources)))
 
     def _bookmark(self, source: Source, batches: list[int]) -> Bookmark:
         if not batches:
@@ -201,9 +263,8 @@ class BatchedTable:
         landed = self.lake.read(source.folder(self.table))
         return Bookmark(max(batches), landed.agg(F.max(self._position(landed))).first()[0])
 
-    def _scan(self, sources: Iterable[Source], schema: StructType | None = None, **options: str) -> DataFrame:
-        folders = [source.folder(self.table) for source in sources]
-        return self.lake.read(folders, schema, recursiveFileLookup="true", **options)
+    def _scan(self, sources: Iterable[Source], schema: StructType) -> DataFrame:
+        return self.lake.read([source.folder(self.table) for source in sources], schema, recursiveFileLookup="true")
 
     def _marks(self, bookmarks: dict[Source, Bookmark]) -> Column:
         return per_source(self.sources, lambda source: bookmarks[source].mark, "bigint")
@@ -214,24 +275,26 @@ class BatchedTable:
         """Stamped copies of the rows that some source of their database may still lack."""
         marks = [(source.database, bookmark.mark) for source, bookmark in bookmarks.items()]
         database = F.col(DATABASE) if self._pooled else F.lit(self.sources[0].database)
-        recent = rows.where(self._past_marks(rows, database, marks, lookback))
+        return self._copies(rows.where(self._past_marks(rows, database, marks, lookback)), at)
+
+    def _copies(self, rows: DataFrame, at: datetime | None) -> DataFrame:
         if self._pooled:
-            return source_copies(recent, self.sources, self.table, at)
+            return source_copies(rows, self.sources, self.table, at)
         (source,) = self.sources
-        return stamp(recent, source.name, self.table, at)
+        return stamp(rows, source.name, self.table, at)
 
     def _past_marks(
         self, rows: DataFrame, owner: Column, marks: Iterable[tuple[str, int | None]], lookback: timedelta | None
     ) -> Column:
         """Plain comparisons with each owner's mark, which a database or Parquet can apply while it reads."""
-        cursor, is_time = column(self.cursor), isinstance(self._cursor_type(rows), TimestampType)
+        cursor, cursor_type = column(self.cursor), rows.schema[self.cursor].dataType
 
         def past(mark: int | None) -> Column:
             if mark is None:
                 return F.lit(True)
             if lookback is not None:
-                return cursor.isNull() | (cursor >= F.timestamp_micros(F.lit(mark - micros(lookback))))
-            return cursor > (F.timestamp_micros(F.lit(mark)) if is_time else F.lit(mark))
+                return cursor.isNull() | (cursor >= cursor_value(mark - micros(lookback), cursor_type))
+            return cursor > cursor_value(mark, cursor_type)
 
         owners_at = defaultdict(set)
         for name, mark in marks:
@@ -240,27 +303,36 @@ class BatchedTable:
         return reduce(operator.or_, alternatives, F.lit(False))
 
     def _position(self, rows: DataFrame) -> Column:
-        cursor = column(self.cursor)
-        is_time = isinstance(self._cursor_type(rows), TimestampType)
-        return F.unix_micros(cursor) if is_time else cursor.cast("bigint")
-
-    def _cursor_type(self, rows: DataFrame) -> DataType:
-        cursor_type = rows.schema[self.cursor].dataType
-        if not (is_whole_number(cursor_type) or isinstance(cursor_type, TimestampType)):
-            raise TypeError(f"a cursor is an integer or a timestamp, not {cursor_type.simpleString()}")
-        return cursor_type
+        return cursor_number(column(self.cursor), rows.schema[self.cursor].dataType)
 
 
 def extract_incremental(
-    lake: Lake, database: Database, source: Source, table: str, at: datetime | None = None, *, cursor: str
+    lake: Lake,
+    database: Database,
+    source: Source,
+    table: str,
+    at: datetime | None = None,
+    *,
+    cursor: str,
+    use_bookmark: bool = True,
 ) -> TableOutcome:
-    """Land a table's rows past its bookmark as a new batch. The database applies the filter."""
-    batches = BatchedTable(lake, [source], table, cursor, pooled=False)
-    mark = batches.bookmarks()[source].mark
-    rows = database.read(table) if mark is None else database.read_for_tail(table, cursor, mark)
-    appended = batches.append_new(rows, at).get(source.name, 0)
+    """Land a table's rows past its bookmark as a new batch. The database applies the filter.
+
+    Rows without a cursor value are left out then, and counted in the outcome. While no cursor
+    value has landed, or without ``use_bookmark``, the table is replaced by a full copy instead.
+    """
+    batches = BatchedTable(lake.in_place(), [source], table, cursor, pooled=False)
+    bookmarks = batches.bookmarks()
+    if use_bookmark and (mark := bookmarks[source].mark) is not None:
+        rows = database.read_for_tail(table, cursor, mark)
+        if left_out := database.count_nulls(table, cursor):
+            _warn_of_null_cursors(source, table, cursor, left_out)
+        counts = batches.append_past(bookmarks, rows, at)
+    else:
+        rows, left_out = database.read(table), 0
+        counts = batches.reload(rows, at)
     schema = _with_batch(stamp(rows, source.name, table).schema)
-    return TableOutcome(source, table, LANDED, appended, schema, partition_by=(BATCH,))
+    return TableOutcome(source, table, LANDED, counts.get(source.name, 0), schema, (BATCH,), null_cursor_rows=left_out)
 
 
 def missed_by_bookmark(rows: DataFrame, database: str, cursor: str, committed_at: str) -> DataFrame:
@@ -279,5 +351,9 @@ def missed_by_bookmark(rows: DataFrame, database: str, cursor: str, committed_at
     return lookup(rows, measured(marks), [database, "first_run"]).where(F.col(cursor) < F.col("mark"))
 
 
+def _warn_of_null_cursors(source: Source, table: str, cursor: str, count: int) -> None:
+    log.warning("WARN %d rows of %r in %r have no %s; only a full load lands them", count, table, source.name, cursor)
+
+
 def _with_batch(schema: StructType) -> StructType:
     return StructType([*schema, StructField(BATCH, IntegerType())])

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from landfall.functions.clock import utc
 from landfall.functions.widening import wider_type
-from landfall.operators import incremental
+from landfall.operators import incremental, merge
 from landfall.operators.dated import DatedBySource, dates_to_keep
 from landfall.operators.incremental import BatchedTable, Bookmark, extract_incremental
 from landfall.operators.merge import KeyedTable, merge_full_read
@@ -42,9 +42,9 @@ class TestBookmarks:
         """The plans of the batches that get written."""
         plans, write_each = [], Stage.write_each
 
-        def recording(stage, rows, folder):
+        def recording(stage, rows, *places):
             plans.append(physical_plan(rows))
-            return write_each(stage, rows, folder)
+            return write_each(stage, rows, *places)
 
         monkeypatch.setattr(Stage, "write_each", recording)
         return plans
@@ -73,10 +73,21 @@ class TestBookmarks:
         assert table.append_new(ids(1, 2, 3)) == {"shop": 1}
         assert earlier.items() < files(lake, "shop/t").items()
 
-    def test_rows_without_a_cursor_land_once(self, lake, table, ids):
+    def test_rows_without_a_cursor_land_once_and_are_reported_afterwards(self, lake, table, ids, caplog):
         for visible in ([None], [None], [None, 1], [None, 1]):
             table.append_new(ids(*visible))
         assert tuples(lake.read("shop/t").select("id", "_batch")) == [(None, 1), (1, 2)]
+        assert caplog.text.count("1 rows of 't' in 'shop' have no id") == 3
+
+    @pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
+    def test_dates_and_times_are_cursors(self, lake, frame, hostile, plans, kind):
+        table = BatchedTable(lake, [SHOP], "t", cursor="at", pooled=False)
+        times = ["1969-12-30 23:59:59.999999", "2024-03-10 02:30:00.000001", "9999-12-31 00:00:00"]
+        for count in (1, 2, 2, 3):
+            rows = frame([(time,) for time in times[:count]], "at string").select(F.col("at").cast(kind))
+            table.append_new(lake.store(rows, "export"))
+        assert tuples(lake.read("shop/t").select("_batch")) == [(1,), (2,), (3,)]
+        assert "GreaterThan(at," in plans[-1]
 
     def test_batches_without_a_note_tell_their_own_mark(self, lake, table, ids):
         lake.replace(ids(9), "shop/t/_batch=2")
@@ -101,6 +112,38 @@ class TestBookmarks:
         table.append_new(ids(*range(301)))
         assert_same_rows(table.read(ids().schema).drop("_batch"), ids(*range(301)))
 
+    def test_compaction_rewrites_only_what_is_new(self, lake, table, ids):
+        for end in (100, 200):
+            table.append_new(ids(*range(end)))
+        table.compact(rows_per_file=100)
+        compacted = files(lake, "shop/t")
+        table.compact(rows_per_file=100)
+        assert files(lake, "shop/t") == compacted
+        for end in (210, 220):
+            table.append_new(ids(*range(end)))
+            table.compact(rows_per_file=100)
+        assert compacted.items() < files(lake, "shop/t").items()
+        assert list(lake.partitions("shop/t", "_batch")) == ["2", "4"]
+        assert table.bookmarks() == {SHOP: Bookmark(4, 219)} and lake.read("shop/t").count() == 220
+
+    def test_widened_and_added_columns_compact(self, lake, table, frame):
+        table.append_new(frame([(1,)], "id int"))
+        table.append_new(frame([(2**40, "x")], "id bigint, added string"))
+        table.compact()
+        assert tuples(lake.read("shop/t").select("id", "added")) == [(1, None), (2**40, "x")]
+
+    def test_the_next_load_finishes_a_compaction_that_stopped(self, lake, table, ids, monkeypatch):
+        def stop(folders):
+            assert not folders, "stopped"
+
+        table.append_new(ids(1))
+        table.append_new(ids(2))
+        with monkeypatch.context() as patch, pytest.raises(AssertionError, match="stopped"):
+            patch.setattr(lake, "retire", stop)
+            table.compact()
+        table.append_new(ids(1, 2, 3))
+        assert tuples(lake.read("shop/t").select("id")) == [(1,), (2,), (3,)]
+
     def test_compaction_that_loses_rows_retires_nothing(self, lake, table, ids, monkeypatch):
         table.append_new(ids(1))
         table.append_new(ids(2))
@@ -123,24 +166,35 @@ class TestMerges:
         rows = frame([(key, "old") for key in range(40)], "id int, value string")
         return KeyedTable.create(lake, "t", rows, ["id"])
 
-    @pytest.mark.parametrize("rewrite_share", [0, 1000])
-    def test_late_and_repeated_changes_undo_nothing(self, lake, table, frame, rewrite_share):
+    def test_late_and_repeated_changes_undo_nothing(self, lake, table, frame):
         newer = frame([(9, "D", 1, None), (8, "U", 2, None), (7, "D", 77, None)], JOURNAL)
         older = frame([(1, "I", 1, "late"), (2, "U", 2, "late"), (3, "I", 77, "late"), (-4, "U", 3, "new")], JOURNAL)
         for journal in (newer, older, newer):
-            KeyedTable(lake, "t", rewrite_share).merge(journal)
+            KeyedTable(lake, "t").merge(journal)
         affected = table.read().where(F.col("id").isin(0, 1, 2, 3, 77))
         assert tuples(affected) == [(0, "old", None), (2, None, 8), (3, "new", -4)]
 
-    def test_small_merges_leave_a_large_table_alone_until_they_add_up(self, spark, lake, frame):
-        rows = spark.range(20_000).select(F.col("id").cast("int"), F.md5(F.col("id").cast("string")).alias("value"))
-        KeyedTable.create(lake, "t", rows, ["id"])
-        table, original = KeyedTable(lake, "t", max_pending=3), lake.data_files("t")
-        for key in (1, 2, 3):
-            assert lake.data_files("t") == original
-            table.merge(frame([(key, "D", key, None)], JOURNAL))
-            assert table.read().count() == 20_000 - key
-        assert lake.data_files("t") != original and not lake.exists("t/_pending")
+    def test_a_small_merge_reaches_plain_readers_and_spares_other_buckets(self, spark, lake, frame):
+        rows = spark.range(200_000).select(F.col("id").cast("int"), F.lit("old").alias("value"))
+        table = KeyedTable.create(lake, "t", rows, ["id"])
+        before = files(lake, "t")
+        table.merge(frame([(1, "U", 5, "new"), (2, "D", 6, None)], JOURNAL))
+        plain = spark.read.parquet(lake.path("t"))
+        assert plain.count() == 199_999 and tuples(plain.where("id IN (5, 6)")) == [(5, "new", 1)]
+        assert 1 <= len(before.items() - files(lake, "t").items()) <= 2 < table.buckets
+
+    def test_a_table_can_lose_all_its_rows_and_get_them_back(self, spark, lake, table, frame):
+        table.merge(frame([(1, "D", key, None) for key in range(40)], JOURNAL))
+        assert spark.read.parquet(lake.path("t")).isEmpty()
+        table.merge(frame([(2, "I", key, "back") for key in range(40)], JOURNAL))
+        assert table.read().count() == 40 and not lake.data_files("t/_tombstones")
+
+    def test_a_table_that_outgrows_its_buckets_gets_more_and_still_knows_its_deletes(self, table, frame, monkeypatch):
+        table.merge(frame([(5, "D", 1, None)], JOURNAL))
+        monkeypatch.setattr(merge, "BYTES_PER_BUCKET", 200)
+        table.merge(frame([(4, "U", 1, "late"), (6, "U", 2, "new")], JOURNAL))
+        assert KeyedTable(table.lake, "t").buckets > 4 * merge.MIN_BUCKETS
+        assert table.read().count() == 39 and tuples(table.read().where("id IN (1, 2)")) == [(2, "new", 6)]
 
     def test_a_merge_that_stops_leaves_the_table_readable(self, lake, table, frame):
         before = files(lake, "t")
