@@ -10,14 +10,25 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from landfall.job import SecretReader, lake_root, read_secret_file
+from landfall.job import DEFAULT_SCHEME, SecretReader, lake_root, read_secret_file
+from landfall.operators.consistent import JournalTables, land_as_of_one_moment
 from landfall.operators.dated import daily_snapshot
-from landfall.operators.extract import LANDED, Database, ExtractionError, TableOutcome, extract_sources, extract_table
+from landfall.operators.extract import (
+    LANDED,
+    Database,
+    ExtractionError,
+    TableLoad,
+    TableOutcome,
+    extract_schema,
+    extract_sources,
+    extract_table,
+)
 from landfall.operators.incremental import extract_incremental
 from landfall.settings import Credentials, Source, validate_sources
 from landfall.sinks.catalog import SourceCatalog, catalog_name, colliding_names
 from landfall.sinks.formats import format_named
 from landfall.sinks.lake import Lake
+from landfall.sinks.versioned import lake_kind
 from landfall.sources.jdbc import Connection, JdbcDatabase
 
 log = logging.getLogger(__name__)
@@ -29,6 +40,9 @@ class SourceSettings:
 
     It is a MySQL database at ``db_host``, or any supported one at ``url``. A table is replaced on
     every run, unless ``cursors`` gives it a column to load along or ``keep_daily`` names it.
+
+    With ``journalled``, exactly those tables are landed, all as of one moment. It gives each one's
+    key columns, or null; the database keeps their journals as ``consistent.JournalTables`` describes.
     """
 
     name: str
@@ -42,6 +56,8 @@ class SourceSettings:
     keep_daily: Sequence[str] = ()
     split_columns: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
     max_ranges: int = 8
+    rows_per_range: int = 1_000_000
+    journalled: Mapping[str, Sequence[str] | None] = field(default_factory=dict)
     jdbc_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -49,6 +65,8 @@ class SourceSettings:
             raise ValueError(f"source {self.name} needs either db_host or url")
         if both := set(self.cursors) & set(self.keep_daily):
             raise ValueError(f"source {self.name} cannot load {sorted(both)} both incrementally and daily")
+        if self.journalled and (self.tables or self.cursors or self.keep_daily):
+            raise ValueError(f"source {self.name} is journalled, so it takes no tables, cursors or keep_daily")
 
     @property
     def source(self) -> Source:
@@ -61,7 +79,7 @@ class SourceSettings:
             connection = Connection(self.url, self.db_name, credentials, self.jdbc_options)
         else:
             connection = Connection.mysql(self.db_host, self.db_port, self.db_name, credentials, **self.jdbc_options)
-        return JdbcDatabase(spark, connection, self.split_columns, self.max_ranges)
+        return JdbcDatabase(spark, connection, self.split_columns, self.max_ranges, self.rows_per_range)
 
 
 @dataclass(frozen=True)
@@ -72,6 +90,8 @@ class Deployment:
     sources: Sequence[SourceSettings]
     environment: str = "dev"
     landing_bucket: str = "dev-landing"
+    landing_scheme: str = DEFAULT_SCHEME
+    publish_mode: str = "rename"
     output_format: str = "parquet"
     format_options: Mapping[str, str] = field(default_factory=dict)
     max_parallel: int = 4
@@ -81,6 +101,7 @@ class Deployment:
     def __post_init__(self) -> None:
         validate_sources([settings.source for settings in self.sources])
         format_named(self.output_format)
+        lake_kind(self.publish_mode)
         if colliding := colliding_names(settings.name for settings in self.sources):
             raise ValueError(f"these sources would share a catalog database: {sorted(colliding)}")
 
@@ -94,7 +115,7 @@ class Deployment:
     ) -> list[TableOutcome]:
         """Land all sources and register what landed, also when some of them then raise ``ExtractionError``."""
         file_format = format_named(self.output_format).with_options(**self.format_options)
-        lake = Lake(spark, lake_root(self.landing_bucket), file_format)
+        lake = lake_kind(self.publish_mode)(spark, lake_root(self.landing_bucket, self.landing_scheme), file_format)
         settings_of = {settings.source: settings for settings in self.sources}
 
         def connect(source: Source) -> JdbcDatabase:
@@ -108,10 +129,16 @@ class Deployment:
                 return daily_snapshot(lake, database, source, table, at)
             return extract_table(lake, database, source, table, at)
 
+        def extract(
+            lake: Lake, database: JdbcDatabase, source: Source, at: datetime | None, load: TableLoad, in_flight: int
+        ) -> list[TableOutcome]:
+            if keys := settings_of[source].journalled:
+                return land_as_of_one_moment(lake, [source], database.read, JournalTables(database, [*keys]), keys, at)
+            return extract_schema(lake, database, source, at, load, in_flight)
+
+        limits = self.tables_in_flight, self.max_parallel, self.max_retries
         try:
-            outcomes = extract_sources(
-                lake, list(settings_of), connect, at, load, self.tables_in_flight, self.max_parallel, self.max_retries
-            )
+            outcomes = extract_sources(lake, list(settings_of), connect, at, load, *limits, extract)
         except ExtractionError as error:
             self._register(lake, error.outcomes)
             raise

@@ -7,6 +7,7 @@ shuffle, so a database with a third of all rows is still spread over all tasks.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
@@ -31,9 +32,12 @@ from landfall.operators.layout import require_layout
 from landfall.runtime import in_parallel, report_frame, union_all
 from landfall.settings import Source, validate_sources
 from landfall.sinks.audit import rows_per_source, source_audit
-from landfall.sinks.lake import Lake
+from landfall.sinks.catalog import SourceCatalog, catalog_name, colliding_names
+from landfall.sinks.lake import Lake, Stage
 from landfall.sources.export import DATABASE, Export, base_tables
 
+log = logging.getLogger(__name__)
+
 DATABASE_FOLDER = "_database"
 
 _READER = "_landfall_reader"
@@ -68,6 +72,19 @@ def database_folder(parent: str) -> Column:
     return F.concat(F.lit(f"{parent}/{DATABASE_FOLDER}=db-"), F.url_encode(DATABASE))
 
 
+def stage_copies(lake: Lake, stage: Stage, copies: DataFrame, sources: Sequence[Source], table: str) -> dict[str, int]:
+    """Stage stamped rows as each source's whole ``table``; returns how many, by the source's name."""
+    folders, folder_of = [source.folder(table) for source in sources], table_folder(sources, table)
+    if not sources:
+        return {}
+    if lake.format.is_parquet:
+        return rows_per_source(stage.read(stage.write_each(copies, folder_of, folders), copies.schema))
+    # CSV files would have to be parsed to be counted, so their rows are counted on the way.
+    audited, counts = source_audit(copies, [source.name for source in sources])
+    stage.write_each(audited, folder_of, folders)
+    return counts()
+
+
 def land_together(lake: Lake, copies: Mapping[str, DataFrame], sources: Sequence[Source]) -> list[TableOutcome]:
     """Replace tables in every source with their stamped rows, but only once all of them are written.
 
@@ -75,19 +92,8 @@ def land_together(lake: Lake, copies: Mapping[str, DataFrame], sources: Sequence
     """
     require_layout(lake, [source.folder(table) for source in sources for table in copies], partition_column=None)
     with lake.staging() as stage:
-
-        def write(table: str) -> dict[str, int]:
-            rows, folder_of = copies[table], table_folder(sources, table)
-            folders = [source.folder(table) for source in sources]
-            if lake.format.is_parquet:
-                return rows_per_source(stage.read(stage.write_each(rows, folder_of, folders), rows.schema))
-            # CSV files would have to be parsed to be counted, so their rows are counted on the way.
-            audited, counts = source_audit(rows, [source.name for source in sources])
-            stage.write_each(audited, folder_of, folders)
-            return counts()
-
-        written = dict(zip(copies, in_parallel(lake.spark, write, copies if sources else [])))
-
+        counts = in_parallel(lake.spark, lambda table: stage_copies(lake, stage, copies[table], sources, table), copies)
+    written = dict(zip(copies, counts))
     outcomes = [
         TableOutcome(source, table, LANDED, written[table].get(source.name, 0), rows.schema, position=position)
         for source in sources
@@ -155,8 +161,8 @@ def extract_pooled_sources(
     """The daily run over an export whose ``exported`` tables are pooled.
 
     Each source takes its listed tables, or else its base tables. A table is readable if it is
-    exported and the directory lists it for the source's database; the first that is not ends
-    that source only. Since the directory settles this in advance, each table is read once.
+    exported and the directory lists it for the source's database. The first table that is not,
+    or that fails to land, ends that source only.
     """
     validate_sources(sources)
     directory = export.directory(source.database for source in sources)
@@ -167,26 +173,81 @@ def extract_pooled_sources(
         readable[source] = list(takewhile(lambda table: table in exported and table in listed, wanted[source]))
         log_table_list(source, wanted[source])
 
-    outcomes = land_tables(lake, export, readable, at)
-    for source in sources:
-        unlanded = unlanded_outcomes(source, wanted[source], len(readable[source]))
-        outcomes += unlanded
-        if unlanded:
-            log_failure(source, unlanded[0].table, "the export has no such table")
-        else:
+    outcomes = []
+    for source, landed in land_tables(lake, export, readable, at).items():
+        outcomes += [*landed, *unlanded_outcomes(source, wanted[source], len(landed))]
+        if len(landed) == len(wanted[source]):
             log_complete(source)
-    return sorted(outcomes, key=lambda outcome: (outcome.source.name, outcome.position))
+        elif len(landed) == len(readable[source]):
+            log_failure(source, wanted[source][len(landed)], "the export has no such table")
+    return outcomes
+
+
+def land_and_register(
+    lake: Lake, export: Export, exported: Collection[str], project: str, environment: str, at: datetime | None = None
+) -> list[tuple[SourceCatalog, str]]:
+    """Land every source's base tables among the ``exported``, and name those that landed in its catalog database.
+
+    Sources that would share a catalog database are all left out.
+    """
+    sources = export.sources()
+    if refused := colliding_names(source.name for source in sources):
+        log.warning("WARN these sources would share a catalog database: %s", sorted(refused))
+    directory = export.directory(source.database for source in sources)
+    tables = {
+        source: [table for table in base_tables(directory[source.database]) if table in exported]
+        for source in sources
+        if source.name not in refused
+    }
+    landed = land_tables(lake, export, tables, at)
+
+    def register(source: Source) -> list[tuple[SourceCatalog, str]]:
+        catalog = SourceCatalog(lake, source, catalog_name(project, environment, source.name))
+        for outcome in landed[source]:
+            catalog.register(outcome.table, outcome.schema)
+        return [(catalog, outcome.table) for outcome in landed[source]]
+
+    return [entry for entries in in_parallel(lake.spark, register, tables) for entry in entries]
 
 
 def land_tables(
     lake: Lake, export: Export, tables: dict[Source, list[str]], at: datetime | None = None
-) -> list[TableOutcome]:
-    """Land each source's ``tables`` from the export, with one concurrent job per pooled table."""
+) -> dict[Source, list[TableOutcome]]:
+    """Land each source's ``tables`` from the export, and return those that landed.
 
-    def land(table: str) -> list[TableOutcome]:
-        takers = [source for source in tables if table in tables[source]]
-        landed = land_copies(lake, source_copies(export.table(table), takers, table, at), takers, table)
-        return [replace(outcome, position=tables[outcome.source].index(table) + 1) for outcome in landed]
+    Every pooled table is read and staged once for all sources. Then each source publishes its own
+    in list order, up to its first failure, which is logged and holds up no other source.
+    """
+    with lake.staging() as stage:
 
-    distinct = sorted({table for names in tables.values() for table in names})
-    return [outcome for landed in in_parallel(lake.spark, land, distinct) for outcome in landed]
+        def write(table: str, takers: list[Source]) -> dict[Source, TableOutcome | Exception]:
+            try:
+                copies = source_copies(export.table(table), takers, table, at)
+                counts = stage_copies(lake, stage, copies, takers, table)
+                return {s: TableOutcome(s, table, LANDED, counts.get(s.name, 0), copies.schema) for s in takers}
+            except Exception as error:
+                if len(takers) == 1:
+                    return {takers[0]: error}
+                # One database's rows may be to blame, so halve the sources until it is alone.
+                return write(table, takers[::2]) | write(table, takers[1::2])
+
+        def publish(source: Source) -> list[TableOutcome]:
+            landed = []
+            for position, table in enumerate(tables[source], 1):
+                try:
+                    if isinstance(outcome := written[table][source], Exception):
+                        raise outcome
+                    require_layout(lake, [outcome.folder], partition_column=None)
+                    lake.publish(stage, [outcome.folder])
+                except Exception as error:
+                    log_failure(source, table, str(error))
+                    break
+                landed.append(replace(outcome, position=position))
+                log_written(lake, outcome)
+            return landed
+
+        takers = {table: [s for s in tables if table in tables[s]] for names in tables.values() for table in names}
+        written = dict(zip(takers, in_parallel(lake.spark, lambda item: write(*item), takers.items())))
+        outcomes = dict(zip(tables, in_parallel(lake.spark, publish, tables)))
+        stage.take()
+    return outcomes

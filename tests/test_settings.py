@@ -87,7 +87,8 @@ def test_job_arguments_ignore_what_a_scheduler_adds():
     arguments = JobArguments.from_argv(["--job-language", "python", *argv(ARGUMENTS), "--SECRET_ARN", "other"])
     assert arguments.source.tables == ("b", "a") and arguments.source.folder("a") == "raw/shop/a"
     assert arguments.secret_ref == "other"
-    assert [lake_root(bucket) for bucket in ("landing", "/lake", "gs://b")] == ["s3://landing", "/lake", "gs://b"]
+    assert [lake_root(bucket) for bucket in ("landing", "/lake", "gs://b")] == ["s3a://landing", "/lake", "gs://b"]
+    assert lake_root("landing", scheme="s3") == "s3://landing"
 
 
 @pytest.mark.parametrize("missing", ARGUMENTS)
