@@ -1,38 +1,28 @@
 """The foreign keys between a database's tables: load order, closed table lists and linked groups.
 
-Nearly every database has few enough links to be walked inside a task, whatever their depth, and
-Spark spreads those databases over the cluster. One with more than ``task_links`` never meets in
-one task: it gets the same answers from repeated joins.
+All databases are walked at once by repeated joins, so none of them has to fit in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from landfall.operators import small_graphs
 from landfall.operators.schemas import latest_captures
-from landfall.operators.skew import HotKeys, lookup, measured
-from landfall.scratch import CHANGED, materialize, until_stable
-
-TASK_LINKS = 20_000
+from landfall.operators.skew import lookup, measured
+from landfall.scratch import CHANGED, materialize, until_exhausted, until_stable
 
 _DATABASE = "table_schema"
 _TABLE = [_DATABASE, "table_name"]
 _PARENT = [_DATABASE, "parent"]
-# Small databases are walked in bundles, since each call into Python costs more than a small walk.
-_BUNDLE = "_bundle"
+# Only a path that runs in circles gets this long.
+_ENDLESS = 2**29
 
 
 class TableGraph:
     """The tables and links of every database's newest capture of ``columns``."""
 
-    def __init__(self, columns: DataFrame, task_links: int = TASK_LINKS):
+    def __init__(self, columns: DataFrame):
         target = F.nullif(F.col("referenced_table"), F.col("table_name"))
         # Beside its links, each table has one row with a null parent that stands for the table itself.
         with_own_row = F.explode(F.array(target, F.lit(None))).alias("parent")
@@ -40,24 +30,22 @@ class TableGraph:
         self._tables = rows.where(F.col("parent").isNull()).select(_TABLE)
         self._links = rows.where(F.col("parent").isNotNull())
 
-        sizes, is_large = rows.groupBy(_DATABASE).count(), F.col("count") > task_links
-        total, self._any_large = sizes.agg(F.sum("count"), F.bool_or(is_large)).first()
-        self._large = measured(sizes.where(is_large).select(_DATABASE)) if self._any_large else None
-        self._bundle = F.pmod(F.xxhash64(_DATABASE), F.lit((total or 0) // TASK_LINKS + 1))
-
     def load_waves(self) -> DataFrame:
         """Per table: its ``parent_count``, and the ``wave`` in which it can load after all its parents.
 
         A table on a cycle, or one that depends on a cycle, is ``blocked`` and has no wave.
         """
         links = self._inner_links()
-        waves = self._solve(links, lambda small: _in_tasks(small, small_graphs.waves, "wave int"), _waves_by_joins)
+        left_over, paths = until_exhausted(links.withColumn("length", F.lit(0)), lambda paths, _: _shortened(paths))
+        waves = paths.where(F.col("parent").isNull()).groupBy(_TABLE).agg(F.max("length").alias("wave"))
+        stuck = left_over.where(F.col("parent").isNotNull()).select(*_TABLE, F.lit(True).alias("blocked")).distinct()
         parents = links.groupBy(_TABLE).agg(F.count("parent").cast("int").alias("parent_count"))
-        return parents.join(waves, _TABLE).withColumn("blocked", F.col("wave").isNull())
+        placed = parents.join(waves, _TABLE).join(stuck, _TABLE, "left").fillna({"blocked": False})
+        return placed.withColumn("wave", F.when(~F.col("blocked"), F.col("wave")))
 
     def linked_groups(self) -> DataFrame:
         """Per table: the first name in, and the size of, the set that links in either direction connect it to."""
-        return self._solve(self._inner_links(), _groups_in_tasks, _groups_by_joins)
+        return _groups(materialize(self._inner_links())).select(*_TABLE, "group_name", "group_size")
 
     def closure(self, lists: DataFrame, owner: str) -> DataFrame:
         """For rows of ``owner``, ``table_schema`` and an array ``listed``: all tables that the list depends on.
@@ -65,11 +53,14 @@ class TableGraph:
         ``distance`` is the fewest links from a listed table. A name that the capture lacks
         still gets a row, with ``in_capture`` false.
         """
-        reached = self._solve(
-            lists,
-            lambda small: _closure_in_tasks(self._in_bundles(self._links), small, owner),
-            lambda large: _closure_by_joins(self._of_large_databases(self._links), large, owner),
-        )
+
+        def follow(frontier: DataFrame, reached: DataFrame) -> DataFrame:
+            further = lookup(frontier, self._links, _TABLE).select(owner, *_PARENT, F.col("distance") + 1)
+            new = further.toDF(*reached.columns).distinct().join(reached, [owner, *_TABLE], "left_anti")
+            return new.withColumn(CHANGED, F.lit(True))
+
+        listed = lists.select(owner, _DATABASE, F.explode("listed").alias("table_name"), F.lit(0).alias("distance"))
+        _, reached = until_exhausted(listed, follow)
         known = self._tables.withColumn("in_capture", F.lit(True))
         return lookup(reached, known, _TABLE, "left").select(
             owner, "table_name", "distance", F.col("in_capture").isNotNull().alias("in_capture")
@@ -80,72 +71,47 @@ class TableGraph:
         inside = lookup(self._links, self._tables.toDF(*_PARENT), _PARENT, "left_semi")
         return self._tables.unionByName(inside, allowMissingColumns=True)
 
-    def _in_bundles(self, rows: DataFrame) -> DataFrame:
-        small = lookup(rows, self._large, [_DATABASE], "left_anti") if self._any_large else rows
-        return small.withColumn(_BUNDLE, self._bundle)
-
-    def _of_large_databases(self, rows: DataFrame) -> DataFrame:
-        return materialize(lookup(rows, self._large, [_DATABASE], "left_semi"))
-
-    def _solve(
-        self, rows: DataFrame, in_tasks: Callable[[DataFrame], DataFrame], by_joins: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        solved = in_tasks(self._in_bundles(rows))
-        return solved.unionByName(by_joins(self._of_large_databases(rows))) if self._any_large else solved
-
-
-def _in_tasks(links: DataFrame, walk: Callable[[list[small_graphs.Link]], dict], result: str) -> DataFrame:
-    """Per table, the ``result`` column that ``walk`` finds."""
-    schema = StructType.fromDDL(f"{_DATABASE} string, table_name string, {result}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def walk_bundle(bundle: pa.Table) -> pa.Table:
-        found = walk(small_graphs.links_in(bundle))
-        columns = [[database for database, _ in found], [name for _, name in found], list(found.values())]
-        return pa.table(columns, schema=arrow_schema)
-
-    return links.groupBy(_BUNDLE).applyInArrow(walk_bundle, schema)
-
-
-def _groups_in_tasks(links: DataFrame) -> DataFrame:
-    members = _in_tasks(links, small_graphs.groups, "group_name string")
-    size = F.count(F.lit(1)).over(Window.partitionBy(_DATABASE, "group_name"))
-    return members.withColumn("group_size", size.cast("int"))
 
+def _shortened(paths: DataFrame) -> DataFrame:
+    """One step towards the waves, for the tables that still wait for a parent.
 
-def _closure_in_tasks(links: DataFrame, lists: DataFrame, owner: str) -> DataFrame:
-    schema = StructType([*lists.select(owner, _DATABASE).schema]).add("table_name", "string").add("distance", "integer")
-    arrow_schema = to_arrow_schema(schema)
-
-    def walk_lists(owners: pa.Table, bundle: pa.Table) -> pa.Table:
-        parents, reached = small_graphs.adjacency(small_graphs.links_in(bundle)), []
-        for row in owners.to_pylist():
-            found = small_graphs.distances(parents, [(row[_DATABASE], name) for name in row["listed"]])
-            reached += [{**row, "table_name": name, "distance": distance} for (_, name), distance in found.items()]
-        return pa.Table.from_pylist(reached, arrow_schema)
-
-    # A small database may still have very many lists.
-    lists, links, salt = HotKeys.find(lists, [_BUNDLE]).salt(lists, links)
-    return lists.groupBy(_BUNDLE, *salt).cogroup(links.groupBy(_BUNDLE, *salt)).applyInArrow(walk_lists, schema)
-
-
-def _waves_by_joins(links: DataFrame) -> DataFrame:
-    """Each step gives a wave to the tables with no link left, and drops the links to them."""
-
-    def peel(state: DataFrame, wave: int) -> DataFrame:
-        waiting = state.where(F.col("wave").isNull())
-        ready = waiting.groupBy(_TABLE).agg((F.count("parent") == 0).alias(CHANGED)).where(CHANGED)
-        tables = state.where(F.col("parent").isNull()).join(ready, _TABLE, "left")
-        loaded = ready.select(_TABLE).toDF(*_PARENT)
-        remaining = lookup(state.where(F.col("parent").isNotNull()), loaded, _PARENT, "left_anti")
-        placed = tables.withColumn("wave", F.when(F.col(CHANGED), wave).otherwise(F.col("wave")))
-        return placed.unionByName(remaining, allowMissingColumns=True)
-
-    final = until_stable(links.withColumn("wave", F.lit(None).cast("int")), peel)
-    return final.where(F.col("parent").isNull()).select(*_TABLE, "wave")
-
-
-def _groups_by_joins(links: DataFrame) -> DataFrame:
+    A table's own row has the least wave that is known for it, and a link has the ``length`` of the
+    tables that it passes over. A link to a finished table becomes a least wave. One to a table with
+    a single link goes on along that link, so a chain takes steps in the logarithm of its length.
+    """
+    is_link = F.col("parent").isNotNull()
+    tables = paths.groupBy(_TABLE).agg(
+        F.count("parent").alias("links"),
+        F.max(F.when(~is_link, F.col("length"))).alias("least_wave"),
+        F.max("parent").alias("onward"),
+        F.max(F.when(is_link, F.col("length"))).alias("onward_length"),
+    )
+    passable = tables.where(F.col("links") <= 1).withColumnRenamed("table_name", "parent")
+    joined = lookup(paths.where(is_link), passable, _PARENT, "left")
+
+    def path(parent: Column, further: Column) -> Column:
+        length = F.least(F.col("length") + further, F.lit(_ENDLESS))
+        return F.struct("table_name", parent.alias("parent"), length.alias("length"))
+
+    no_parent = F.lit(None).cast("string").alias("parent")
+    least_wave = path(no_parent, F.col("least_wave") + 1)
+    # A finished table stays while it has dependents, since links that pass over those are about to reach it.
+    finished = F.struct(F.col("parent").alias("table_name"), no_parent, F.col("least_wave").alias("length"))
+    following = (
+        F.when(F.col("links") == 0, F.array(least_wave, finished))
+        .when(F.col("links") == 1, F.array(least_wave, path(F.col("onward"), F.col("onward_length") + 1)))
+        .otherwise(F.array(path(F.col("parent"), F.lit(0))))
+    )
+    waiting = tables.where(F.col("links") > 0).select(*_TABLE, F.col("least_wave").alias("length"))
+    return (
+        joined.select(_DATABASE, F.inline(following), (F.col("links") == 0).alias(CHANGED))
+        .unionByName(waiting, allowMissingColumns=True)
+        .groupBy(*_TABLE, "parent")
+        .agg(F.max("length").alias("length"), F.bool_or(CHANGED).alias(CHANGED))
+    )
+
+
+def _groups(links: DataFrame) -> DataFrame:
     """Each step passes a table's least known name to its neighbours, and on to the tables that they name.
 
     Following names as well as links shortens long chains, so the steps grow with the logarithm.
@@ -167,16 +133,3 @@ def _groups_by_joins(links: DataFrame) -> DataFrame:
     names = until_stable(alone, merge)
     group = [_DATABASE, "group_name"]
     return lookup(names, measured(names.groupBy(group).agg(F.count(F.lit(1)).cast("int").alias("group_size"))), group)
-
-
-def _closure_by_joins(links: DataFrame, lists: DataFrame, owner: str) -> DataFrame:
-    """Each step follows the links of the tables that the step before it reached."""
-
-    def follow(reached: DataFrame, distance: int) -> DataFrame:
-        frontier = lookup(reached.where(F.col("distance") == distance), links, _TABLE)
-        further = frontier.select(owner, _DATABASE, "parent", F.lit(distance + 1))
-        nearest = reached.union(further).groupBy(owner, *_TABLE).agg(F.min("distance").alias("distance"))
-        return nearest.withColumn(CHANGED, F.col("distance") > distance)
-
-    listed = lists.select(owner, _DATABASE, F.explode("listed").alias("table_name"), F.lit(0).alias("distance"))
-    return until_stable(listed, follow)

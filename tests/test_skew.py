@@ -1,11 +1,12 @@
 """Hot groups are spread over tasks, and the answers are those of the plain join or window."""
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landfall import runtime
-from landfall.functions.columns import table_list
 from landfall.operators import skew
 from landfall.operators.hierarchy import Hierarchy
 from landfall.operators.ordered import OrderedGroups
@@ -148,29 +149,16 @@ def test_a_very_long_chain_is_resolved_in_few_steps(spark):
     assert chain.closure(F.col("id") == 2500).where("distance = 2500 - id").count() == 2501
 
 
-@pytest.fixture(scope="module")
-def columns(spark, awkward_dir):
-    return Export(spark, awkward_dir).table("db_columns")
-
-
-@pytest.fixture(scope="module")
-def graphs(columns):
-    """The same graph with some of its databases, and with none, counting as too large for a task."""
-    shallow = columns.where(F.col("table_schema") != "deep")
-    return TableGraph(shallow, task_links=18), TableGraph(shallow)
-
-
-class TestLargeDatabasesGetTheSameAnswersFromJoins:
-    def test_load_waves(self, graphs):
-        by_joins, in_tasks = (graph.load_waves() for graph in graphs)
-        assert physical_plan(by_joins).count("Union") > physical_plan(in_tasks).count("Union")
-        assert_same_rows(by_joins, in_tasks)
-
-    def test_linked_groups(self, columns):
-        assert_same_rows(TableGraph(columns, task_links=0).linked_groups(), TableGraph(columns).linked_groups())
-
-    def test_closure(self, spark, awkward_dir, graphs):
-        lists = Export(spark, awkward_dir).table("job_runs").select(
-            "run_id", F.col("source_db").alias("table_schema"), table_list(F.col("tables_to_extract")).alias("listed")
-        )
-        assert_same_rows(*(graph.closure(lists, "run_id") for graph in graphs))
+@pytest.mark.parametrize("seed", range(2))
+def test_load_waves_of_a_tangled_schema_equal_peeling_it_table_by_table(frame, hostile, seed):
+    chance, names = random.Random(seed), [f"t{number}" for number in range(200)]
+    counts = [0, *chance.choices([1, 1, 1, 2], k=199)]
+    parents = {name: set(chance.choices(names[:n], k=counts[n])) for n, name in enumerate(names)}
+    parents["t30"].add("t31")
+    parents["t31"].add("t30")
+    waves = {}
+    while ready := [name for name in names if name not in waves and parents[name] <= waves.keys()]:
+        waves |= dict.fromkeys(ready, max(waves.values(), default=-1) + 1)
+    rows = [("d", NOW.date(), name, parent) for name in names for parent in [None, *parents[name]]]
+    graph = TableGraph(frame(rows, "table_schema string, captured_on date, table_name string, referenced_table string"))
+    assert dict(graph.load_waves().select("table_name", "wave").collect()) == {name: waves.get(name) for name in names}
