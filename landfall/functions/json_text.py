@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from landfall.functions.columns import once
+from landfall.functions.json_limits import within_parser_limits
 
 _TAG = "$"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -25,7 +26,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
     """The members ``keys`` of ``text`` if that is exactly one valid JSON object, else null."""
-    tagged = F.regexp_replace(text, _STRING, rf'"\{_TAG}$1')
+    tagged = F.regexp_replace(within_parser_limits(text), _STRING, rf'"\{_TAG}$1')
     # The closing marker is the second item only if nothing but white space follows the object.
     framed = F.concat(F.lit(f'{{"{_ITEMS}":['), tagged, F.lit(f',{{"{_END}":""}}]}}'))
     frame = StructType().add(_ITEMS, ArrayType(_members(keys).add(_END, StringType()))).add(_ERROR, StringType())

@@ -61,6 +61,10 @@ def test_damaged_json_is_read_strictly(spark, tmp_path):
         return text
 
     texts = [damaged(chance.choice(seeds)) for _ in range(20_000)]
+    # An ignored member beyond each of the limits of Spark's parser.
+    excesses = ['"x":' + '[{"y":' * 550 + "0" + "}]" * 550, '"x":' + "7" * 1200, f'"{"k" * 60_000}":0']
+    texts += [f"{{{excess},{text[1:]}" for excess in excesses for text in [whole, *texts[:300]]]
+    texts += [f'{{"terminal":{"7" * 1200},"tags":[{"[" * 1100}{"]" * 1100},1],"geo":{{{excesses[2]},"zone":"z"}}}}']
     table = pa.table({"db_name": ["d"] * len(texts), "posting_id": range(len(texts)), "details": texts})
     pq.write_table(table, tmp_path / "postings.parquet")
     assert_flattened_like_python(spark, str(tmp_path))
