@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.operators.pooled import source_copies
 from landfall.plans.ledgers import ACCOUNT_KEY, ACCOUNT_VALUES
@@ -48,9 +49,14 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str, lake_root: str | No
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Follow every run's progress live from its printed lines."""
+    """Follow every run's progress live from its printed lines.
+
+    The stored totals are exact. Reading the report fails if one of them does not fit a bigint.
+    """
     feed, runs = _open(Export(spark, data_dir), "run_log", lake_root, "monitoring/run_progress")
-    return runs.update(monitors.run_progress(feed.stream()), ["run_id"])
+    progress, total = runs.update(monitors.run_progress(feed.stream()), ["run_id"]), F.col("rows_written")
+    too_many = F.raise_error(F.format_string("run %d reports %s rows", "run_id", total.cast("string")))
+    return progress.withColumn("rows_written", F.coalesce(total.try_cast("bigint"), too_many))
 
 
 def stream_table_durations(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ WITH writes AS (
     WHERE regexp_full_match(message, ' *Written to s3://[^/]+/[^/]+/[^/]+/  \([0-9]{1,18} rows\)')
 )
 SELECT run_id, count(*) AS line_count, count(row_count) AS write_count,
-    TRY_CAST(coalesce(sum(row_count), 0) AS BIGINT) AS rows_written, max(lines.logged_at) AS last_logged_at,
+    CAST(coalesce(sum(row_count), 0) AS BIGINT) AS rows_written, max(lines.logged_at) AS last_logged_at,
     CASE
         WHEN bool_or(starts_with(message, '[') AND ends_with(message, '] Extraction complete.')) THEN 'complete'
         WHEN bool_or(starts_with(message, 'ERROR')) THEN 'failed'

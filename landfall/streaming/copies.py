@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_READER = "_reader"
 
 
 def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key. No watermark is set, so a copy is known however late it comes.
 
-    On a stream, Spark shuffles every row to its key's task before it drops any. So each task
-    first thins out its own rows, and a message that is resent a billion times floods no one.
+    On a stream, Spark shuffles every row to its key's task before it drops any. So copies are
+    first dropped per task that read them, and a message that is resent a billion times floods no one.
     """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            first_rows = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
-            yield batch.take(first_rows.combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    thinned = stream.withColumn(_READER, F.spark_partition_id()).dropDuplicates([*keys, _READER])
+    return thinned.drop(_READER).dropDuplicates(list(keys))

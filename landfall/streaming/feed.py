@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from landfall.runtime import BYTES_PER_TASK, input_bytes, session_settings, task_count
+from landfall.runtime import input_bytes, session_settings, task_count
 from landfall.sinks.formats import PARQUET
 from landfall.sinks.lake import Lake
 from landfall.sinks.storage import Storage, literal_path
@@ -25,25 +27,24 @@ _STARTING = threading.Lock()
 class TableFeed:
     """A Parquet table as a file stream of at least ``batches`` batches.
 
-    A folder of files is streamed where it lies, and may grow. A table that is a single file is
-    cut up once, inside ``lake``, so that a stream that resumes there finds the same pieces;
-    later changes to that file are not seen.
+    A folder of enough files is streamed where it lies. Fewer files are each cut up once, inside
+    ``lake``, so that a stream that resumes there finds the same pieces. Either way a folder may
+    grow, but later changes to a file are not seen.
     """
 
     def __init__(self, lake: Lake, path: str, batches: int = 3):
         table = PARQUET.read(lake.spark, [path])
         self.state_partitions = task_count(table)
-        if not Storage(lake.spark, path).is_folder(path):
-            pieces = f"{_PIECES}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-            if not lake.exists(pieces):
-                lake.store(_in_pieces(table, batches), pieces)
-            path, table = lake.path(pieces), lake.read(pieces, table.schema)
-        files = sorted(table.inputFiles())
-        self._spark = lake.spark
-        self._path = path
-        self._schema = table.schema
+        self._spark, self._path, self._schema, self._options = lake.spark, path, table.schema, {}
+        files, pieces = table.inputFiles(), f"{_PIECES}/{_digest(path)}"
+        if len(files) < batches or not Storage(lake.spark, path).is_folder(path) or lake.exists(pieces):
+            for file in (file for file in files if not lake.exists(f"{pieces}/{_digest(file)}")):
+                rows = table.where(F.col("_metadata.file_path") == re.sub("^file:/+", "file:/", file))
+                lake.store(_in_pieces(rows, batches), f"{pieces}/{_digest(file)}")
+            self._path, self._options = lake.path(pieces), {"recursiveFileLookup": "true"}
+            files = lake.read(pieces, self._schema, **self._options).inputFiles()
         self._files_per_batch = max(1, len(files) // batches)
-        self._first_files = files[: min(self._files_per_batch, _MAX_FIRST_FILES)]
+        self._first_files = sorted(files)[: min(self._files_per_batch, _MAX_FIRST_FILES)]
 
     def stream(self, **options: str) -> DataFrame:
         """All rows of the table."""
@@ -51,6 +52,7 @@ class TableFeed:
             maxFilesPerTrigger=self._files_per_batch,
             # By default Spark passes over files that are a week older than the newest it has seen.
             maxFileAge="36500d",
+            **self._options,
             **options,
         )
         return reader.parquet(literal_path(self._path))
@@ -85,9 +87,10 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: in
         query.stop()
 
 
-def _in_pieces(table: DataFrame, batches: int) -> DataFrame:
-    """``table`` in enough tasks to give every batch some files. A large file is read in that many anyway."""
-    batch_bytes = input_bytes(table) // batches
-    if batch_bytes > BYTES_PER_TASK:
-        return table
-    return table.repartition(batches * min(task_count(table), 1 + batch_bytes // _LEAST_PIECE_BYTES))
+def _in_pieces(rows: DataFrame, batches: int) -> DataFrame:
+    """``rows`` in as many tasks for each batch as its size is worth."""
+    return rows.repartition(batches * min(task_count(rows), 1 + input_bytes(rows) // batches // _LEAST_PIECE_BYTES))
+
+
+def _digest(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:16]

@@ -7,14 +7,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.clock import HOUR, RUN_LIMIT, elapsed, hour_start, micros
 from landfall.functions.columns import floor_div, money_total
 from landfall.functions.log_lines import is_done, is_error, is_write, started_table, write_facts
-from landfall.operators.incremental import BATCH
 from landfall.operators.ordered import OrderedGroups
 from landfall.operators.skew import latest, lookup, measured
 from landfall.scratch import materialize
@@ -24,6 +23,8 @@ from landfall.streaming.tables import StreamTable
 
 _DURATIONS = "run_id long, line_no long, source_table string, start_line_no long, row_count long, duration_ms long"
 _COPY = ["run_id", "source_table"]
+# Run ids rise over time, so a batch has lines of few buckets.
+_RUNS_PER_BUCKET, _BUCKETS = 4096, 65_536
 
 
 def hourly_volume(rows: DataFrame, database: str, late_after: timedelta = HOUR) -> DataFrame:
@@ -42,7 +43,10 @@ def hourly_volume(rows: DataFrame, database: str, late_after: timedelta = HOUR)
 
 
 def run_progress(log: DataFrame) -> DataFrame:
-    """Per run: its lines, writes and rows so far, and whether it is complete, failed or open."""
+    """Per run: its lines, writes and rows so far, and whether it is complete, failed or open.
+
+    ``rows_written`` is a decimal, which holds the sum of any counts that a log can state.
+    """
     message = F.col("message")
     facts = log.select(
         "run_id",
@@ -60,8 +64,7 @@ def run_progress(log: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("line_count"),
             F.count("row_count").alias("write_count"),
-            # One run with absurd counts gets a null total, instead of stopping the stream for good.
-            rows_written.try_cast("bigint").alias("rows_written"),
+            rows_written.alias("rows_written"),
             F.max("logged_at").alias("last_logged_at"),
             progress.alias("progress"),
         )
@@ -71,20 +74,23 @@ def run_progress(log: DataFrame) -> DataFrame:
 def track_table_durations(log: DataFrame, durations: StreamTable) -> DataFrame:
     """Catch up on ``log``, and return how long each table took, as ``pair_lines`` defines it.
 
-    A late start line can be a better partner for a write that was paired long ago. So each batch
-    stores its lines, and pairs anew the tables of the runs that it mentions.
+    A late start line can be a better partner for a write that was paired long ago. So lines are
+    kept in buckets of neighbouring run ids. Each batch adds its lines to their buckets, reading no
+    others, and pairs anew the tables of the runs that it mentions.
     """
     seen = f"{durations.folder}_lines"
-
-    def revised_pairs(lake: Lake, batch: DataFrame, batch_id: int) -> DataFrame:
-        runs = Observation()
-        observed = batch.observe(runs, F.min("run_id").alias("low"), F.max("run_id").alias("high"))
-        arrived = lake.store(observed, f"{seen}/{BATCH}={batch_id}")
-        span = runs.get
-        # Run ids rise over time, so this filter lets Parquet skip the files of old batches.
-        known = lake.read(seen, batch.schema).drop(BATCH).where(F.col("run_id").between(span["low"], span["high"]))
+    bucket_no = F.pmod(floor_div(F.col("run_id"), _RUNS_PER_BUCKET), F.lit(_BUCKETS))
+    bucket = F.concat(F.lit(f"{seen}/_runs="), bucket_no.cast("string"))
+
+    def revised_pairs(lake: Lake, batch: DataFrame, _: int) -> DataFrame:
+        lake.recover(seen)
+        arrived = materialize(batch)
+        buckets = [folder for (folder,) in arrived.select(bucket).distinct().collect()]
+        with lake.staging() as stage:
+            earlier = lake.read(filter(lake.exists, buckets), batch.schema)
+            stage.write_each(earlier.union(arrived).distinct(), bucket, rebalance=True)
         mentioned = measured(arrived.select(_COPY).distinct())
-        return pair_lines(materialize(lookup(known.distinct(), mentioned, _COPY, "left_semi", skewed_like=known)))
+        return pair_lines(materialize(lookup(lake.read(buckets, batch.schema), mentioned, _COPY, "left_semi")))
 
     schema = StructType.fromDDL(_DURATIONS)
     return durations.upsert(start_and_write_lines(log), schema, ["run_id", "line_no"], revised_pairs)

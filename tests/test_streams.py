@@ -62,6 +62,30 @@ def test_a_folder_is_streamed_in_place_however_old_its_files_are(lake, inbox):
     assert landed == [2, 6] and not lake.exists("_feeds")
 
 
+def test_a_folder_of_one_file_comes_in_several_batches_and_may_still_grow(lake, frame, tmp_path):
+    inbox, table, landed = Inbox(frame, tmp_path / "in box%20"), StreamTable(lake, "t"), []
+    inbox.receive(*((number, 0, START) for number in range(9)))
+    for stream in TableFeed(lake, inbox.path).sittings():
+        landed.append(table.append(stream).count())
+    for number in range(9, 12):
+        inbox.receive((number, 0, START))
+    assert [*landed, table.append(TableFeed(lake, inbox.path).stream()).count()] == [3, 9, 12]
+
+
+def test_a_total_beyond_a_bigint_is_kept_exactly(lake, inbox):
+    absurd = [(number, 0, WRITE.replace("5", "9" * 18)) for number in range(10)]
+    progress = StreamTable(lake, "t").update(run_progress(inbox.receive(*absurd)), ["run_id"])
+    assert progress.first().rows_written == 10 * (10**18 - 1)
+
+
+def test_a_batch_reads_only_the_lines_of_runs_near_its_own(lake, inbox):
+    far_away = Path(lake.path("t_lines/_runs=7/part-0.parquet"))
+    far_away.parent.mkdir(parents=True)
+    far_away.write_text("made unreadable for the test")
+    durations = track_table_durations(inbox.receive((1, 0, START), (2, 1, WRITE)), StreamTable(lake, "t"))
+    assert durations.count() == lake.read("t").count() == 1
+
+
 def test_a_copy_is_known_after_a_restart_however_late(lake, inbox):
     journal = StreamTable(lake, "t")
     journal.append_once(inbox.receive((1, 0, "a"), (1, 0, "a"), (2, 10**6, "b")), ["line_no"])
@@ -70,12 +94,13 @@ def test_a_copy_is_known_after_a_restart_however_late(lake, inbox):
 
 
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(lake, inbox, monkeypatch):
-    def stop(_):
+    def stop(*arguments):
+        upsert(*arguments)
         raise RuntimeError("stopped before the commit")
 
-    table = StreamTable(lake, "t")
+    table, upsert = StreamTable(lake, "t"), KeyedTable.upsert
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
-        patch.setattr(KeyedTable, "rewrite", stop)
+        patch.setattr(KeyedTable, "upsert", stop)
         table.update(run_progress(inbox.receive((1, 0, WRITE), (2, 1, "ERROR made up"))), ["run_id"])
     lines = inbox.receive((1, 0, WRITE), (3, 2, WRITE), (4, 3, "[s] Extraction complete."))
     assert tuples(table.update(run_progress(lines), ["run_id"]).drop("last_logged_at")) == [(1, 4, 2, 10, "complete")]
