@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from landfall.functions.columns import column, opaque, record
 from landfall.operators.skew import HotKeys
 from landfall.runtime import planning_sample
+from landfall.scratch import materialize
 
 _DRAWS_PER_BLOCK = 10
 
@@ -43,9 +44,12 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Choose blocks from a sample of ``rows``. They are valid for any rows with these columns."""
-        hot = HotKeys.find(rows, keys)
+        # One column's cuts come from the same pass as the hot keys. No sketch does that for several.
+        hot = HotKeys.find(rows, keys, *(_position(rows, order) if len(order) == 1 else ()))
         if not hot:
             return cls(keys, order)
+        if hot.quantiles:
+            return cls(keys, order, hot, [Row(*order)(cut) for cut in hot.quantiles])
         positions = planning_sample(rows).where(hot.is_hot).select(_position(rows, order))
         # This collects about ``_DRAWS_PER_BLOCK`` positions per block, however many rows there are.
         drawn = positions.sample(min(1.0, _DRAWS_PER_BLOCK / hot.piece_rows), seed=1).collect()
@@ -148,7 +152,8 @@ class OrderedGroups:
         """
         if not self.is_split:
             return rows.withColumn(name, in_block)
-        blocked = self._with_blocks(rows)
+        # Stored once, since the summaries and the rows themselves would each compute the input anew.
+        blocked = materialize(self._with_blocks(rows))
         summaries = summarised(blocked.where(self.hot.is_hot)).groupBy(*self._block).agg(summary.alias(_SUMMARY))
         carries = summaries.select(*self._block, carried.alias(_CARRIED))
         joined = blocked.withColumn(name, in_block).join(carries, [*self.keys, _BLOCK], "left")

@@ -116,16 +116,22 @@ class FullReads:
     def as_of(self, events: DataFrame, event_time: str, reads_per_day: int = 48) -> DataFrame:
         """Give each event its key's values in the read that was current at ``event_time``.
 
-        Adds the read's time, ``found`` and the values. Finding the read needs no shuffle, unless
-        a database was read more than ``reads_per_day`` times on one day.
+        Adds the read's time, ``found`` and the values. Finding the read needs no shuffle, except for
+        the events of a database that was read more than ``reads_per_day`` times on one day.
         """
         days = self._reads.groupBy(self.database, local_date(self.read_at)).count()
-        if (most_reads := days.agg(F.max("count")).first()[0] or 0) <= reads_per_day:
-            timed, skewed_like = self._current_read_by_day(events, event_time, most_reads), events
-        else:
-            timed = skewed_like = materialize(self._current_read_by_sorting(events, event_time))
+        most_reads = days.agg(F.max("count")).first()[0] or 0
+        calm_events, calm_reads, sorted_events = events, self.calendar, []
+        if most_reads > reads_per_day:
+            busy = materialize(days.where(F.col("count") > reads_per_day).select(self.database).distinct())
+            calm_events = lookup(events, busy, [self.database], "left_anti")
+            calm_reads = lookup(calm_reads, busy, [self.database], "left_anti")
+            busy_events = lookup(events, busy, [self.database], "left_semi")
+            sorted_events = [self._current_read_by_sorting(busy_events, event_time)]
+        by_day = self._current_read_by_day(calm_events, calm_reads, event_time, min(most_reads, reads_per_day))
+        timed = union_all([by_day, *sorted_events])
         states = self.rows.withColumn("found", F.lit(True))
-        return lookup(timed, states, [*self._read, *self.keys], "left", skewed_like).fillna({"found": False})
+        return lookup(timed, states, [*self._read, *self.keys], "left", events).fillna({"found": False})
 
     def publication_decisions(self, most_shrinkage: int = 2) -> DataFrame:
         """Per read, whether it may replace the last published one: not if it shrank by more than that factor.
@@ -183,7 +189,7 @@ class FullReads:
             values_in(NEXT, F.col("_copies.next")).alias("_following"),
         )
 
-    def _current_read_by_day(self, events: DataFrame, event_time: str, most_reads: int) -> DataFrame:
+    def _current_read_by_day(self, events: DataFrame, reads: DataFrame, event_time: str, most_reads: int) -> DataFrame:
         """Look each event up among the few reads that were current on its day. This moves no event."""
         by_day = [self.database, "_day"]
         last_day = measured(self._reads.groupBy(self.database).agg(F.max(local_date(self.read_at)).alias("_day")))
@@ -193,7 +199,7 @@ class FullReads:
 
         days = F.sequence(local_date(self.read_at), local_date(F.coalesce(NEXT, self.read_at)))
         current = (
-            self.calendar.select(*self._read, F.explode(days).alias("_day"))
+            reads.select(*self._read, F.explode(days).alias("_day"))
             .groupBy(by_day)
             .agg(F.sort_array(F.collect_list(self.read_at), asc=False).alias("_reads"))
         )

@@ -17,6 +17,7 @@ from landfall.operators.pooled import land_pooled, source_copies
 from landfall.operators.skew import lookup
 from landfall.plans.ledgers import ACCOUNT_KEY, EXPORT_TIME, TRADE, TRADE_TABLES
 from landfall.runtime import in_parallel, spread
+from landfall.scratch import scratch_scope
 from landfall.sinks.lake import Lake
 from landfall.sources.export import DATABASE, Export, ExportedDatabase
 
@@ -74,11 +75,12 @@ def consolidate_sources(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, at: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Store all sources' accounts as one table, with ids that do not collide and parents rewritten to them."""
-    export = Export(spark, data_dir)
+    export, lake = Export(spark, data_dir), Lake(spark, lake_root)
     sources = export.sources()
     copies = source_copies(export.table("accounts"), sources, "accounts", at)
-    combined = consolidate(copies, sources, "account_id", "parent_id")
-    stored = Lake(spark, lake_root).store(combined, "combined/accounts")
+    with scratch_scope(spark):
+        combined = consolidate(copies, sources, "account_id", "parent_id")
+        stored = lake.store(combined, "combined/accounts")
     return stored.select(
         SOURCE_SCHEMA, "account_id", "parent_id", "holder", "balance", "global_id", "parent_global_id", "id_sources"
     )
@@ -110,8 +112,9 @@ def extract_closed_subset(
 ) -> DataFrame:
     """Land the accounts of one status with their postings and all their ancestors, as a copy that stands alone."""
     export, lake = Export(spark, data_dir), Lake(spark, lake_root)
-    hierarchy = Hierarchy(export.table("accounts"), DATABASE, "account_id", "parent_id")
-    accounts = lake.store(hierarchy.closure(F.col("status") == status), "subset/accounts")
+    with scratch_scope(spark):
+        hierarchy = Hierarchy(export.table("accounts"), DATABASE, "account_id", "parent_id")
+        accounts = lake.store(hierarchy.closure(F.col("status") == status), "subset/accounts")
     chosen = accounts.where(F.col("distance") == 0)
     postings = lake.store(_postings_of(export.table("postings"), chosen), "subset/postings")
     return _with_posting_totals(accounts, postings).select(*ACCOUNT_KEY, "parent_id", "distance", "posting_count")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import operator
+from collections import defaultdict
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.clock import utc
+from landfall.functions.clock import local_date, utc
 from landfall.operators.pooled import source_copies
 from landfall.operators.skew import latest_version
 from landfall.operators.versions import FullReads
+from landfall.runtime import collect_settings
 from landfall.settings import Source
 from landfall.sources.export import DATABASE, Export
 
@@ -24,6 +30,18 @@ TRADE = Source("trade", "trade_db")
 
 ACCOUNT_KEY = [DATABASE, "account_id"]
 ACCOUNT_VALUES = ["parent_id", "holder", "status", "balance", "opened_on", "updated_at"]
+LEDGER_KEYS = {"accounts": ACCOUNT_KEY, "postings": [DATABASE, "posting_id"], "memos": None}
+
+# Every read is one run of a source, so this allows for years of hourly runs.
+_MAX_RUNS = 1_000_000
+
+
+class Read(NamedTuple):
+    """One full read of a database's accounts."""
+
+    database: str
+    at: datetime
+    local_date: date
 
 
 def committed_by(postings: DataFrame, at: datetime) -> DataFrame:
@@ -43,3 +61,23 @@ def latest_account_read(export: Export) -> DataFrame:
 def stamped_reads(reads: DataFrame, sources: list[Source]) -> DataFrame:
     """Earlier reads of the accounts as their runs would have stamped them for ``sources``."""
     return source_copies(reads, sources, "accounts", F.col("read_at")).drop("read_at")
+
+
+def read_calendar(reads: DataFrame, sources: Iterable[Source]) -> dict[str, list[Read]]:
+    """The reads of each configured database that has any, in order. This scans two columns, once."""
+    configured = reads.where(F.col(DATABASE).isin([source.database for source in sources]))
+    runs = configured.select(DATABASE, "read_at").distinct()
+    times = runs.select(DATABASE, F.unix_micros("read_at"), local_date("read_at"))
+    calendar = defaultdict(list)
+    for database, microseconds, day in sorted(collect_settings(times, _MAX_RUNS, "runs")):
+        calendar[database].append(Read(database, utc(1970, 1, 1) + timedelta(microseconds=microseconds), day))
+    return dict(calendar)
+
+
+def only(reads: DataFrame, wanted: Iterable[Read]) -> DataFrame:
+    """The rows of some reads, by plain comparisons with which Parquet skips the rest of the history."""
+    times = defaultdict(list)
+    for read in wanted:
+        times[read.database].append(f"TIMESTAMP_LTZ '{read.at.isoformat()}'")
+    chosen = ((F.col(DATABASE) == name) & F.expr(f"read_at IN ({', '.join(times[name])})") for name in times)
+    return reads.where(reduce(operator.or_, chosen, F.lit(False)))

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import local_date
 from landfall.functions.columns import money_total
 from landfall.functions.lineage import EXTRACTION_TS, SOURCE_SCHEMA
-from landfall.operators.dated import (
-    EXTRACTION_DATE,
-    DatedByDatabase,
-    DatedBySource,
-    last_run_of_each_date,
-    with_extraction_date,
-)
-from landfall.operators.pooled import database_folder, per_source
-from landfall.operators.skew import latest_version, lookup, measured
+from landfall.operators.dated import EXTRACTION_DATE, DatedByDatabase, DatedBySource, with_extraction_date
+from landfall.operators.pooled import database_folder
+from landfall.operators.skew import latest_version, lookup
 from landfall.operators.versions import FullReads
-from landfall.plans.ledgers import account_reads, stamped_reads
-from landfall.runtime import in_parallel, union_all
+from landfall.plans.ledgers import Read, account_reads, only, read_calendar, stamped_reads
+from landfall.runtime import in_parallel, report_frame, union_all
 from landfall.scratch import materialize
 from landfall.settings import Source
 from landfall.sinks.catalog import SourceCatalog, catalog_name, colliding_names
@@ -30,21 +26,14 @@ from landfall.sources.export import DATABASE, Export
 def daily_snapshot(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep one snapshot per source and local date: land each date's first run, then its last rerun over it."""
     export = Export(spark, data_dir)
-    sources = export.sources()
-    runs = with_extraction_date(stamped_reads(export.table("account_reads"), sources))
+    sources, reads = export.sources(), export.table("account_reads")
+    runs = [read for in_order in read_calendar(reads, sources).values() for read in in_order]
+    first_runs = _last_of_each_date(runs[::-1])
     tables = DatedBySource(Lake(spark, lake_root), sources, "accounts")
-
-    run = [SOURCE_SCHEMA, EXTRACTION_TS]
-    dates = measured(
-        runs.groupBy(SOURCE_SCHEMA, EXTRACTION_DATE).agg(
-            F.min(EXTRACTION_TS).alias("first"), F.max(EXTRACTION_TS).alias("last")
-        )
-    )
-    first_runs = dates.select(SOURCE_SCHEMA, "first")
-    reruns = dates.where(F.col("last") > F.col("first")).select(SOURCE_SCHEMA, "last")
-    for wanted in (first_runs, reruns):
-        tables.replace_dates(lookup(runs, wanted.toDF(*run), run, "left_semi").select(runs.columns))
-    return tables.read(runs.schema)
+    for wanted in (first_runs, _last_of_each_date(runs) - first_runs):
+        snapshots = with_extraction_date(stamped_reads(only(reads, wanted), sources))
+        tables.replace_dates(snapshots)
+    return tables.read(snapshots.schema)
 
 
 def register_daily_partitions(
@@ -52,29 +41,31 @@ def register_daily_partitions(
 ) -> DataFrame:
     """Register each source's earlier snapshots as a partitioned table, add the newest date, and total by name."""
     export, lake = Export(spark, data_dir), Lake(spark, lake_root)
-    sources = export.sources()
-    runs = with_extraction_date(stamped_reads(export.table("account_reads"), sources))
-    newest = dict(runs.groupBy(SOURCE_SCHEMA).agg(F.max(EXTRACTION_DATE).cast("string")).collect())
-    sources = [source for source in sources if source.name in newest]
-    is_newest = F.col(EXTRACTION_DATE) == per_source(sources, lambda source: newest[source.name], "date")
-    snapshots, tables = last_run_of_each_date(runs), DatedBySource(lake, sources, "accounts")
-    colliding = colliding_names(newest)
+    sources, reads = export.sources(), export.table("account_reads")
+    calendar = read_calendar(reads, sources)
+    sources = [source for source in sources if source.database in calendar]
+    newest_reads = {in_order[-1] for in_order in calendar.values()}
+    earlier_reads = _last_of_each_date(read for in_order in calendar.values() for read in in_order) - newest_reads
+    earlier, newest = (
+        with_extraction_date(stamped_reads(only(reads, wanted), sources)) for wanted in (earlier_reads, newest_reads)
+    )
+    tables, colliding = DatedBySource(lake, sources, "accounts"), colliding_names(source.name for source in sources)
 
     def register(source: Source) -> SourceCatalog:
         suffix = [source.name.encode().hex()] if source.name in colliding else []
         catalog = SourceCatalog(lake, source, catalog_name(project, "history", environment, source.name, *suffix))
-        catalog.register("accounts", snapshots.schema, partition_by=[EXTRACTION_DATE])
+        catalog.register("accounts", newest.schema, partition_by=[EXTRACTION_DATE])
         return catalog
 
     def add_newest(catalog: SourceCatalog) -> DataFrame:
-        catalog.add_partition("accounts", EXTRACTION_DATE, newest[catalog.source.name])
+        catalog.add_partition("accounts", EXTRACTION_DATE, str(calendar[catalog.source.database][-1].local_date))
         return catalog.read("accounts")
 
-    tables.replace_dates(snapshots.where(~is_newest))
+    tables.replace_dates(earlier)
     catalogs = in_parallel(spark, register, sources)
-    tables.replace_dates(snapshots.where(is_newest))
+    tables.replace_dates(newest)
     return (
-        union_all(in_parallel(spark, add_newest, catalogs) or [snapshots])
+        union_all(in_parallel(spark, add_newest, catalogs) or [newest])
         .groupBy(SOURCE_SCHEMA, EXTRACTION_DATE)
         .agg(
             F.count(F.lit(1)).alias("row_count"),
@@ -87,17 +78,22 @@ def register_daily_partitions(
 def snapshot_retention(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, keep_newest: int = 3
 ) -> DataFrame:
-    """Land each database's daily snapshots, expire all but the newest and each month's first, and recount."""
+    """Land each database's daily snapshots, delete all but the newest and each month's first, and recount."""
     dated = Export(spark, data_dir).table("account_reads").withColumn("snapshot_date", local_date("read_at"))
     snapshot = [DATABASE, "snapshot_date"]
     snapshots = latest_version(dated, snapshot, "read_at")
-    tables = DatedByDatabase(Lake(spark, lake_root), "snapshots/accounts", "snapshot_date")
+    lake = Lake(spark, lake_root, purgeable=True)
+    tables = DatedByDatabase(lake, "snapshots/accounts", "snapshot_date")
+
+    def counted(name: str) -> DataFrame:
+        return tables.read(snapshots.schema).groupBy(snapshot).agg(F.count(F.lit(1)).alias(name))
+
     tables.replace_dates(snapshots)
-    tables.expire(keep_newest)
-    landed = snapshots.groupBy(snapshot).agg(F.count(F.lit(1)).alias("row_count"))
-    left = tables.read(snapshots.schema).groupBy(snapshot).agg(F.count(F.lit(1)).alias("rows_left"))
-    recounted = landed.join(left, snapshot, "left").fillna({"rows_left": 0})
-    return recounted.select(*landed.columns, (F.col("rows_left") > 0).alias("kept"), "rows_left")
+    landed = materialize(counted("row_count")).withColumn("folder", tables.partition_of_row())
+    lake.purge(expired := tables.expire(keep_newest))
+    verdicts = report_frame(spark, [(folder, False) for folder in expired], "folder string, kept boolean")
+    report = landed.join(verdicts, "folder", "left").join(counted("rows_left"), snapshot, "left")
+    return report.drop("folder").fillna({"kept": True, "rows_left": 0})
 
 
 def guarded_overwrite(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -125,7 +121,9 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Fold the reads into a stored history table with one row per version of each account."""
-    return Lake(spark, lake_root).store(account_reads(Export(spark, data_dir)).history(), "history/accounts")
+    lake = Lake(spark, lake_root)
+    with scratch_scope(spark):
+        return lake.store(account_reads(Export(spark, data_dir)).history(), "history/accounts")
 
 
 def snapshot_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +133,7 @@ def snapshot_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = export.table("postings").select(DATABASE, "posting_id", "account_id", "created_at")
     joined = FullReads(states, DATABASE, "read_at", ["account_id"]).as_of(postings, "created_at")
     return joined.select(DATABASE, "posting_id", "account_id", "read_at", "found", "status", "balance")
+
+
+def _last_of_each_date(reads: Iterable[Read]) -> set[Read]:
+    return set({(read.database, read.local_date): read for read in reads}.values())

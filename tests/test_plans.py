@@ -6,7 +6,7 @@ import pytest
 
 from landfall.plans import all_jobs
 from landfall.plans.ledgers import account_reads
-from landfall.runtime import session_settings
+from landfall.runtime import job_description, session_settings
 from landfall.sources.export import Export
 from tests.support import physical_plan
 
@@ -17,6 +17,23 @@ def plan_of(spark, sample_dir):
         yield lambda name: physical_plan(all_jobs()[name](spark, sample_dir))
 
 
+@pytest.fixture
+def scans_of(spark, awkward_dir, hostile):
+    """The scans of a table in all queries that a job runs, on data with hot groups."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def scans(name, table):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}), job_description(spark, name):
+            all_jobs()[name](spark, awkward_dir).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = history.executionsList(max(history.executionsCount() - 50, 0), 50)
+        ran = (queries.apply(index) for index in range(queries.size()))
+        plans = "".join(query.physicalPlanDescription() for query in ran if query.description() == name)
+        return re.findall(rf"Location: .*/{table}\.parquet]\n(?:PushedFilters: .*\n)?ReadSchema: .*", plans)
+
+    return scans
+
+
 def scanned_columns(plan, table):
     """The columns of each scan of ``table``."""
     schemas = re.findall(rf"/{table}\.parquet.*ReadSchema: struct<(.*)>", plan)
@@ -32,7 +49,6 @@ def shuffles(plan):
     [
         ("approx_hot_keys", {"db_name", "account_id"}),
         ("approx_split_points", {"db_name", "posting_id"}),
-        ("keyset_chunks", {"db_name", "posting_id"}),
         ("orphan_rows", {"db_name", "account_id"}),
         ("snapshot_as_of_join", {"db_name", "posting_id", "account_id", "created_at"}),
     ],
@@ -56,6 +72,19 @@ def test_full_reads_are_shuffled_once_and_by_account(spark, sample_dir, method):
     assert ["account_id" in keys for keys in shuffles(plan)] == [True, False]
 
 
+def test_ordered_jobs_scan_a_table_with_a_hot_group_only_twice(scans_of):
+    keyset_scans = scans_of("keyset_chunks", "postings")
+    assert len(keyset_scans) == len(scans_of("csv_rejoin_records", "csv_lines")) == 2
+    assert all(scan.endswith("struct<posting_id:bigint,db_name:string>") for scan in keyset_scans)
+
+
+@pytest.mark.parametrize("name", ["overwrite_snapshot", "daily_snapshot", "register_daily_partitions"])
+def test_the_calendar_is_read_once_and_each_run_pushes_its_read_times_down(scans_of, name):
+    calendar, *runs = scans_of(name, "account_reads")
+    assert calendar.endswith("struct<db_name:string,read_at:timestamp>")
+    assert len(runs) == 2 and all(re.search(r"(EqualTo|In)\(read_at,", scan) for scan in runs)
+
+
 def test_missed_rows_are_found_without_shuffling_postings(plan_of):
     assert not any("posting_id" in keys for keys in shuffles(plan_of("incremental_missed_rows")))
 
