@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import column, floor_div, money_total, record
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import table_folder
-from landfall.runtime import union_all
+from landfall.runtime import in_parallel, union_all
 from landfall.settings import Source
 from landfall.sinks.lake import QUARANTINE, Lake
 
@@ -23,18 +23,20 @@ def land_with_quarantine(
     """Land stamped rows that pass ``rules``, quarantine the others whole, and return both as written.
 
     ``rules`` maps a reason to the condition that a good row meets; null counts as not met.
-    ``_rejected_for`` holds the first reason that applies. One read and one write serve both
-    sides, so each row is in exactly one of them even if the source is changing.
+    The quarantine is partitioned by ``_rejected_for``, the first reason that applies. One read and
+    one write serve both sides, so each row is in exactly one of them even if the source is changing.
     """
     reason = F.coalesce(*(F.when(~rule.eqNullSafe(True), name) for name, rule in rules.items()))
     checked = copies.withColumn(REJECTED_FOR, reason)
     good = [source.folder(table) for source in sources]
     bad = [f"{QUARANTINE}/{folder}" for folder in good]
-    side = F.when(F.col(REJECTED_FOR).isNull(), "").otherwise(f"{QUARANTINE}/")
+    folder = table_folder(sources, table)
+    quarantined = F.concat(F.lit(f"{QUARANTINE}/"), folder, F.lit(f"/{REJECTED_FOR}="), REJECTED_FOR)
     require_layout(lake, good, partition_column=None)
     with lake.staging() as stage:
-        stage.write_each(checked, F.concat(side, table_folder(sources, table)), tables=good + bad)
-    return lake.read(good, copies.schema), lake.read(bad, checked.schema)
+        stage.write_each(checked, F.coalesce(quarantined, folder), tables=good, omit=[REJECTED_FOR])
+        in_parallel(lake.spark, stage.replace_whole, bad)
+    return lake.read(good, copies.schema), lake.read_partitioned(bad, checked.schema)
 
 
 def reconcile(source: DataFrame, landed: DataFrame, database: str, keys: Sequence[str], control: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions import csv_text
 from landfall.operators.csv_repair import OK, infer_types, parse_lines, rejoin_records
+from landfall.runtime import in_parallel, union_all
+from landfall.scratch import materialize, scratch_scope
 from landfall.sinks.formats import LOSSLESS_CSV
 from landfall.sinks.lake import QUARANTINE, Lake
 from landfall.sources.export import Export
@@ -28,13 +30,18 @@ def csv_lossless_round_trip(spark: SparkSession, data_dir: str, lake_root: str |
 def csv_to_parquet(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Turn payout files with differing headers into one typed table, and quarantine the lines that do not parse."""
     lake, is_ok = Lake(spark, lake_root), F.col("status") == OK
-    parsed = parse_lines(Export(spark, data_dir).table("csv_lines"), PAYOUT_COLUMNS)
-    lines = parsed.withColumn("line_text", F.when(~is_ok, F.col("line_text")))
-    table, quarantine = "typed/payouts", f"{QUARANTINE}/typed/payouts"
-    # Both get the same columns, so that one pass of parsing and one write serve the two.
-    with lake.staging() as stage:
-        stage.write_each(lines, F.when(is_ok, table).otherwise(quarantine), tables=[table, quarantine])
-    return lake.read([table, quarantine], lines.schema).drop("line_text")
+    with scratch_scope(spark):
+        parsed = parse_lines(Export(spark, data_dir).table("csv_lines"), PAYOUT_COLUMNS)
+        # Stored, so that one pass of parsing serves both tables.
+        lines = materialize(parsed.withColumn("line_text", F.when(~is_ok, F.col("line_text"))))
+        parts = {
+            "typed/payouts": lines.where(is_ok).drop("line_text", "status"),
+            f"{QUARANTINE}/typed/payouts": lines.where(~is_ok).drop(*PAYOUT_COLUMNS),
+        }
+        with lake.staging() as stage:
+            in_parallel(spark, lambda folder: stage.write(parts[folder], folder), parts)
+    stored = union_all(lake.read(folder, rows.schema) for folder, rows in parts.items())
+    return stored.fillna({"status": OK}).select(lines.drop("line_text").columns)
 
 
 def csv_rejoin_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions import lineage
 from landfall.plans.ledgers import EXPORT_TIME, TRADE
 from landfall.runtime import in_parallel, report_frame
-from landfall.sinks.formats import LOSSLESS_CSV
+from landfall.sinks.formats import STANDARD_CSV
 from landfall.sinks.lake import Lake
 from landfall.sources.export import Export
 
@@ -41,5 +41,5 @@ def parquet_sink(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 
 
 def csv_sink(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Write the events, with their JSON text and microseconds, as CSV with a header and read them back."""
-    return Lake(spark, lake_root, LOSSLESS_CSV).store(Export(spark, data_dir).table("events"), TRADE.folder("events"))
+    """Write the events, with their JSON text and microseconds, as standard CSV and read them back."""
+    return Lake(spark, lake_root, STANDARD_CSV).store(Export(spark, data_dir).table("events"), TRADE.folder("events"))

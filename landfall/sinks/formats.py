@@ -95,10 +95,9 @@ CSV = FileFormat(
     read_options={"header": "true", "timeZone": "UTC", "multiLine": "true", "lineSep": "\n", "nullValue": " "},
 )
 
-_LOSSLESS_OPTIONS = {
+_EXACT_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "true",
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -106,6 +105,13 @@ _LOSSLESS_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+
+# Standard CSV (RFC 4180) that any reader takes, with padding and microseconds. A text of just \N reads as null.
+STANDARD_CSV = FileFormat(
+    "csv", {**_EXACT_OPTIONS, "maxRecordsPerFile": "1000000"}, {**_EXACT_OPTIONS, "multiLine": "true", "lineSep": "\n"}
+)
+
+_LOSSLESS_OPTIONS = {**_EXACT_OPTIONS, "quoteAll": "true"}
 LOSSLESS_CSV = LosslessCsv("csv", _LOSSLESS_OPTIONS, {**_LOSSLESS_OPTIONS, "mode": "FAILFAST"})
 
 
