@@ -16,12 +16,14 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import column
+from landfall.functions.columns import column, record
+from landfall.functions.lineage import stamp
 from landfall.operators.extract import TableOutcome
-from landfall.operators.pooled import land_together, source_copies
+from landfall.operators.ordered import OrderedGroups
+from landfall.operators.pooled import land_together
 from landfall.operators.skew import latest, lookup
 from landfall.runtime import in_parallel
-from landfall.scratch import materialize
+from landfall.scratch import materialize, scratch_scope
 from landfall.settings import Source
 from landfall.sinks.lake import Lake
 from landfall.sources.jdbc import JdbcDatabase
@@ -103,10 +105,34 @@ def land_as_of_one_moment(
     keys: Mapping[str, Sequence[str] | None],
     at: datetime | None = None,
 ) -> list[TableOutcome]:
-    """Land a ``copy_as_of_one_moment`` of pooled tables. No table is published until all are written."""
-    tables = copy_as_of_one_moment(read, journal, keys).tables
-    stamped = {table: source_copies(rows, sources, table, at) for table, rows in tables.items()}
-    return land_together(lake, stamped, sources)
+    """Land a ``copy_as_of_one_moment`` of one database for its ``sources``. Tables are published together."""
+    name = F.explode(F.lit([source.name for source in sources]))
+    with scratch_scope(lake.spark):
+        tables = copy_as_of_one_moment(read, journal, keys).tables
+        return land_together(lake, {table: stamp(rows, name, table, at) for table, rows in tables.items()}, sources)
+
+
+def replay(rows: DataFrame, log: DataFrame, keys: Sequence[str] | None, number: str, op: str = "op") -> DataFrame:
+    """``rows`` after the changes in a row-level ``log``, which has their columns, and may repeat an entry.
+
+    ``number`` orders the changes, and the op ``D`` deletes. With ``keys``, the log may begin before
+    the read. Without, it must begin exactly there: any other op adds one copy of its row, and a
+    delete removes one if there is one.
+    """
+    is_delete = F.col(op) == "D"
+    if keys:
+        return roll_forward(rows, log.withColumns({CHANGE_ID: F.col(number), COPIES: (~is_delete).cast("int")}), keys)
+
+    row = record(rows.columns).alias(_KEY)
+    steps = materialize(log.select(row, number, F.when(is_delete, -1).otherwise(1).alias("step")).distinct())
+    walked = OrderedGroups.of(steps, [_KEY], [number]).running_sum(steps, "so_far", F.col("step"))
+    walks = materialize(walked.groupBy(_KEY).agg(F.sum("step").alias("net"), F.min("so_far").alias("lowest")))
+    numbered = rows.select(row, F.monotonically_increasing_id().alias("_row"))
+    before = lookup(numbered, walks.select(_KEY), [_KEY], "left_semi").groupBy(_KEY).count()
+    # Deletes that find no copy count as if the row had begun with just enough.
+    copies = F.greatest(F.coalesce("count", F.lit(0)), -F.col("lowest")) + F.col("net")
+    changes = walks.join(before, _KEY, "left").select(f"{_KEY}.*", copies.alias(COPIES), F.lit(0).alias(CHANGE_ID))
+    return roll_forward(rows, changes, None)
 
 
 def roll_forward(rows: DataFrame, changes: DataFrame, keys: Sequence[str] | None) -> DataFrame:

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import mapped
 from landfall.job import JobArguments, run_job
+from landfall.operators.consistent import replay
 from landfall.operators.extract import LANDED, TableOutcome, manifest
-from landfall.operators.pooled import extract_pooled_sources, land_copies, land_pooled, land_tables
-from landfall.plans.ledgers import EXPORT_TIME, LEDGER_TABLES, TRADE, TRADE_TABLES, stamped_reads
+from landfall.operators.pooled import (
+    extract_pooled_sources,
+    folder_contents,
+    land_and_register,
+    land_copies,
+    land_pooled,
+    land_together,
+    source_copies,
+)
+from landfall.plans.ledgers import (
+    EXPORT_TIME,
+    LEDGER_KEYS,
+    LEDGER_TABLES,
+    TRADE,
+    TRADE_TABLES,
+    only,
+    read_calendar,
+    stamped_reads,
+)
 from landfall.runtime import in_parallel, report_frame, union_all
-from landfall.scratch import scratch_path
-from landfall.settings import Source
-from landfall.sinks.catalog import SourceCatalog, catalog_name, colliding_names
+from landfall.scratch import scratch_path, scratch_scope
 from landfall.sinks.formats import CSV, format_named
 from landfall.sinks.lake import Lake
-from landfall.sources.export import BASE_TABLE, DATABASE, Export, ExportedDatabase, base_tables
-
-log = logging.getLogger(__name__)
+from landfall.sources.export import BASE_TABLE, DATABASE, Export, ExportedDatabase
 
 
 def discover_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,18 +130,43 @@ def overwrite_snapshot(spark: SparkSession, data_dir: str, lake_root: str | None
     """Land each source's earliest read of the accounts and then its latest over it, and return what is left."""
     export, lake = Export(spark, data_dir), Lake(spark, lake_root)
     sources, reads = export.sources(), export.table("account_reads")
-    read_at = F.unix_micros("read_at")
-    configured = reads.where(F.col(DATABASE).isin([source.database for source in sources]))
-    spans = configured.groupBy(DATABASE).agg(F.min(read_at).alias("earliest"), F.max(read_at).alias("latest")).collect()
-    sources = [source for source in sources if any(span[DATABASE] == source.database for span in spans)]
-
-    for run in ("earliest", "latest"):
-        run_time = mapped(F.col(DATABASE), {span[DATABASE]: span[run] for span in spans}, "bigint")
-        copies = stamped_reads(reads.where(read_at == run_time), sources)
+    calendar = read_calendar(reads, sources)
+    sources = [source for source in sources if source.database in calendar]
+    for run in (min, max):
+        copies = stamped_reads(only(reads, map(run, calendar.values())), sources)
         land_copies(lake, copies, sources, "accounts")
     return lake.read([source.folder("accounts") for source in sources], copies.schema)
 
 
+def extract_consistent_source(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    as_of: datetime = EXPORT_TIME + timedelta(minutes=30),
+    read_at: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Land every source's ledger as of one moment while it takes writes, and total what landed.
+
+    The tables were read at ``read_at``, and ``source_journal`` has the writes around then. Those
+    committed by ``as_of`` are applied, so a transaction is in all its tables or in none.
+    """
+    if as_of < read_at:
+        raise ValueError("a journal can only bring a read forward")
+    export, lake = Export(spark, data_dir), Lake(spark, lake_root)
+    sources, journal = export.sources(), export.table("source_journal").where(F.col("committed_at") <= F.lit(as_of))
+
+    def copies(table: str) -> DataFrame:
+        log, keys = journal.where(F.col("table_name") == table), LEDGER_KEYS[table]
+        # A key's last change stands whenever its range was read. A change without a key must not count twice.
+        unseen = log if keys else log.where(F.col("committed_at") > F.lit(read_at))
+        return source_copies(replay(export.table(table), unseen, keys, "log_no"), sources, table, as_of)
+
+    with scratch_scope(spark):
+        land_together(lake, dict(zip(LEDGER_KEYS, in_parallel(spark, copies, LEDGER_KEYS))), sources)
+    controls = {"accounts": "balance", "postings": "amount", "memos": None}
+    return folder_contents(lake, sources, controls).drop("extraction_ts")
+
+
 def register_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -143,31 +180,17 @@ def register_catalog(
     Running it again reloads the tables, and the names then show the new rows and columns.
     Sources that would share a catalog database are all left out.
     """
-    export, lake = Export(spark, data_dir), Lake(spark, lake_root)
-    sources = export.sources()
-    if refused := colliding_names(source.name for source in sources):
-        log.warning("WARN these sources would share a catalog database: %s", sorted(refused))
-    directory = export.directory(source.database for source in sources)
-    tables = {
-        source: [table for table in base_tables(directory[source.database]) if table in LEDGER_TABLES]
-        for source in sources
-        if source.name not in refused
-    }
-    schemas = {outcome.folder: outcome.schema for outcome in land_tables(lake, export, tables, at)}
-
-    def register(source: Source) -> list[tuple[tuple, DataFrame]]:
-        catalog = SourceCatalog(lake, source, catalog_name(project, environment, source.name))
-        for table in tables[source]:
-            catalog.register(table, schemas[source.folder(table)])
-        return [((catalog.database, table, source.name), catalog.read(table)) for table in tables[source]]
-
-    registered = [entry for entries in in_parallel(spark, register, tables) for entry in entries]
+    named = land_and_register(Lake(spark, lake_root), Export(spark, data_dir), LEDGER_TABLES, project, environment, at)
+    registered = in_parallel(spark, lambda entry: entry[0].read(entry[1]), named)
     report = report_frame(
         spark,
-        [(number, *names, len(rows.columns)) for number, (names, rows) in enumerate(registered)],
+        [
+            (number, catalog.database, table, catalog.source.name, len(registered[number].columns))
+            for number, (catalog, table) in enumerate(named)
+        ],
         "number int, database_name string, table_name string, source_schema string, column_count int",
     )
-    marked = [rows.select(F.lit(number).alias("number")) for number, (_, rows) in enumerate(registered)]
+    marked = [rows.select(F.lit(number).alias("number")) for number, rows in enumerate(registered)]
     counts = union_all(marked or [report]).groupBy("number").agg(F.count(F.lit(1)).alias("row_count"))
     return report.join(counts, "number", "left").drop("number").fillna({"row_count": 0})
 

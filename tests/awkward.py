@@ -96,7 +96,7 @@ class AwkwardExport:
         return str(folder)
 
     def tables(self) -> dict[str, list[tuple]]:
-        return {
+        tables = {
             "source_configs": self._source_configs(),
             "db_tables": self._db_tables(),
             "accounts": self._accounts(),
@@ -110,6 +110,7 @@ class AwkwardExport:
             "run_log": self._run_log(),
             "lake_objects": self._lake_objects(),
         }
+        return tables | {"source_journal": self._source_journal(tables)}
 
     def _time(self, days: int = 8) -> datetime:
         """On or beside the hours at which runs start and local dates change."""
@@ -199,6 +200,24 @@ class AwkwardExport:
         keys = sorted({(self._pick([*IDS, *range(60)]), self._pick(DATABASES)) for _ in range(150)})
         return self._repeat_some([(*key, self._account() or 0, self._pick("IUDDd"), *self._values()) for key in keys])
 
+    def _source_journal(self, tables: dict[str, list[tuple]]) -> list[tuple]:
+        """Changes of a few rows, so that each is deleted, brought back and deleted again."""
+        memos = [*tables["memos"][:4], (7, "hot", None, "not there yet", None, None, b"", None)]
+        rows = []
+        for step in range(-150, 151):
+            table = self._pick(["accounts", "postings", "memos", "memos"])
+            if table == "accounts":
+                account, db = self._pick(tables["accounts"][:20])[:2]
+                values = (self._pick([account, 999]), *self._values(), *[None] * 14)
+            elif table == "postings":
+                posting, db, account, *others = self._pick(tables["postings"][:20])
+                values = (account, *[None] * 6, self._pick([posting, 10**12]), *others[:-1], *[None] * 6)
+            else:
+                account, db, *others = self._pick(memos)
+                values = (account, *[None] * 14, *others)
+            rows.append((1000 * step, db, table, self._pick("IUDD"), NOW + timedelta(minutes=step // 5 * 2), *values))
+        return self._repeat_some(rows)
+
     def _csv_lines(self) -> list[tuple]:
         rows = []
         for number, size in enumerate([400, 30, 30, 30, 30, 0, 1, 30, 30, 0]):

@@ -1,10 +1,16 @@
 """A copy shows one moment of a real database that is written to between and after its reads."""
 
+from collections import Counter
+from datetime import timedelta
+
 import pytest
 
-from landfall.operators.consistent import JournalTables, copy_as_of_one_moment, roll_forward
+from landfall.deployment import Deployment, SourceSettings
+from landfall.operators.consistent import JournalTables, copy_as_of_one_moment, replay, roll_forward
+from landfall.plans.landing.jobs import extract_consistent_source
 from landfall.scratch import materialize
-from tests.support import tuples
+from tests.awkward import NOW
+from tests.support import plain_rows, run_sql, tuples
 
 KEYS = {"accounts": ["id"], "notes": None}
 
@@ -56,6 +62,40 @@ def test_writes_during_the_reads_are_all_in_and_later_ones_all_out(bank):
     assert tuples(copy.tables["notes"]) == [(None,), ("kept",), ("kept",), ("paid",), ("paid",), ("paid",)]
 
 
+def test_a_deployment_lands_a_journalled_source(spark, lake, bank):
+    settings = SourceSettings("bank", bank.schema, "secret", url=bank.url, journalled=KEYS)
+    made_up_secret = '{"username": "app", "password": "made-up"}'
+    Deployment("steady", [settings], landing_bucket=lake.root).run(spark, lambda _spark, _name: made_up_secret)
+    assert spark.table("steady_dev_bank.accounts").columns[:3] == ["id", "balance", "_extraction_ts"]
+    assert tuples(spark.table("steady_dev_bank.notes").select("_source_schema")) == [("bank",)] * 4
+
+
+def test_an_export_lands_as_applying_its_journal_change_by_change_leaves_it(spark, lake, awkward_dir):
+    as_of = NOW + timedelta(minutes=44)
+    extract_consistent_source(spark, awkward_dir, lake.root, as_of)
+    for table, is_keyed in {"accounts": True, "postings": True, "memos": False}.items():
+        read = run_sql(awkward_dir, f"SELECT * EXCLUDE db_name FROM {table} WHERE db_name = 'hot'")
+        since = "" if is_keyed else f"AND committed_at > '{NOW}'"
+        journal = f"""
+            SELECT DISTINCT log_no, op, {", ".join(read.column_names)} FROM source_journal
+            WHERE db_name = 'hot' AND table_name = '{table}' AND committed_at <= '{as_of}' {since} ORDER BY log_no
+        """
+        state = Counter(plain_rows(read))
+        for _, op, *row in plain_rows(run_sql(awkward_dir, journal)):
+            if is_keyed:
+                state = Counter(held for held in state if held[0] != row[0])
+            state = state - Counter([tuple(row)]) if op == "D" else state + Counter([tuple(row)])
+        own = [name for name in read.column_names if name != "_source_table"]
+        landed = plain_rows(lake.read(f"main-books/{table}").select(own).toArrow())
+        assert Counter(landed) == Counter(row[: len(own)] for row in state.elements())
+
+
+def test_a_delete_that_finds_no_copy_does_not_cancel_a_later_insert(frame):
+    entries = [(1, "D"), (2, "D"), (3, "D"), (4, "I"), (4, "I"), (5, "I")]
+    log = frame([(None, *entry) for entry in entries], "text string, log_no int, op string")
+    assert tuples(replay(frame([(None,), ("a",)], "text string"), log, None, "log_no")) == [(None,), (None,), ("a",)]
+
+
 def test_a_row_that_two_ranges_saw_is_left_once(frame):
     seen = frame([(1, "here"), (1, "moved"), (2, "still")], "id int, place string")
     changes = frame([(1, "moved", 5, 1)], "id int, place string, change_id int, copies int")
