@@ -1,17 +1,24 @@
 """What the jobs leave in the lake, beyond the rows that they return, and what a second run does to it."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.plans import all_jobs
+from landfall.plans import all_jobs, equivalent_sql
+from landfall.sinks.storage import literal_path
 from landfall.sources.export import Export
 from tests.support import assert_same_rows, run_sql, tuples
 
 JOBS = all_jobs()
 
 
+def files_in(lake):
+    """Every data file, also those that readers skip."""
+    return [literal_path(str(path)) for path in Path(lake.root).rglob("part-*")]
+
+
 @pytest.fixture
 def run(spark, awkward_dir, lake):
     return lambda name: JOBS[name](spark, awkward_dir, lake.root)
@@ -45,9 +52,9 @@ def test_the_daily_run_reports_what_its_folders_hold(run, lake, export):
 def test_every_posting_is_whole_in_either_the_table_or_the_quarantine(run, lake, export):
     run("extract_with_quarantine")
     good, bad = lake.read("main-books/postings"), lake.read("_quarantine/main-books/postings")
-    assert good.where("_rejected_for IS NOT NULL").isEmpty() and bad.where("_rejected_for IS NULL").isEmpty()
+    assert "_rejected_for" not in good.columns and bad.where("_rejected_for IS NULL").isEmpty()
     postings = export.table("postings").where("db_name = 'hot'").drop("db_name")
-    assert_same_rows(good.union(bad).select(postings.columns), postings)
+    assert_same_rows(good.union(bad.drop("_rejected_for")).select(postings.columns), postings)
 
 
 def test_the_guard_serves_the_last_good_read_and_quarantines_the_shrunken_ones(run, lake, export):
@@ -61,9 +68,18 @@ def test_the_guard_serves_the_last_good_read_and_quarantines_the_shrunken_ones(r
         assert_same_rows(lake.read(folder).select(expected.columns), expected)
 
 
-def test_expired_snapshots_leave_their_table_but_are_not_lost(run, lake):
-    expired_rows = sum(row.row_count for row in run("snapshot_retention").collect() if not row.kept)
-    assert 0 < expired_rows == lake.read("_landfall/retired", recursiveFileLookup="true").count()
+def test_expired_snapshots_are_nowhere_in_the_lake(spark, run, lake):
+    report = run("snapshot_retention").collect()
+    stored = spark.read.parquet(*files_in(lake)).count()
+    assert stored == sum(row.row_count for row in report if row.kept) < sum(row.row_count for row in report)
+
+
+def test_erased_rows_are_nowhere_in_the_lake(spark, lake, awkward_dir):
+    report = JOBS["erase_from_landing"](spark, awkward_dir, lake.root, status="frozen")
+    sql = equivalent_sql(JOBS["erase_from_landing"]).replace("'closed'", "'frozen'")
+    assert_same_rows(report, run_sql(awkward_dir, sql))
+    erased, left = report.agg(F.sum("erased_rows"), F.sum("rows_left")).first()
+    assert erased > 0 and spark.read.schema("account_id long").parquet(*files_in(lake)).count() == left
 
 
 def test_a_closed_subset_needs_nothing_outside_itself(run, lake, export):
@@ -81,7 +97,7 @@ def test_lines_that_do_not_parse_are_quarantined_with_their_text(run, lake, expo
     rejected = run("csv_to_parquet").where("status <> 'ok'").select(*line, "status")
     expected = rejected.join(export.table("csv_lines"), line)
     assert_same_rows(lake.read("_quarantine/typed/payouts").select(expected.columns), expected)
-    assert tuples(lake.read("typed/payouts").select("status").distinct()) == [("ok",)]
+    assert lake.read("typed/payouts").columns == [*line, "payout_id", "payee", "amount", "paid_on", "settled"]
 
 
 def test_every_distinct_memo_is_stored_once(run, lake, awkward_dir):

@@ -1,5 +1,6 @@
 """Publishing is safe against failed writes and crashes, and the formats keep what they promise."""
 
+import csv
 import itertools
 import os
 from datetime import datetime, timezone
@@ -10,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import runtime
+from landfall.operators.corrections import undo_load
 from landfall.runtime import session_settings
 from landfall.scratch import CHANGED, shared_folder, until_stable
 from landfall.settings import Source
 from landfall.sinks.catalog import SourceCatalog
-from landfall.sinks.formats import CSV, LOSSLESS_CSV, PARQUET
+from landfall.sinks.formats import CSV, LOSSLESS_CSV, PARQUET, STANDARD_CSV
 from landfall.sinks.lake import RETIRED, STAGING, Lake
 from tests.support import assert_same_rows, tuples
 
@@ -94,6 +96,27 @@ def test_a_bad_load_can_be_rolled_back_and_forth(spark, lake):
     assert lake.read(RETIRED, recursiveFileLookup="true").count() == 3
 
 
+def test_undoing_the_same_load_again_changes_nothing(spark, lake):
+    first, second = (datetime(2024, 1, day, tzinfo=timezone.utc) for day in (1, 2))
+    lake.replace(spark.range(1).withColumn("_extraction_ts", F.lit(first)), "s/t")
+    assert undo_load(lake, "s/t", first) == "no_previous"
+    lake.replace(spark.range(2).withColumn("_extraction_ts", F.lit(second)), "s/t")
+    assert [undo_load(lake, "s/t", second) for _ in range(2)] == ["restored", "untouched"] and ids(lake, "s/t") == [0]
+
+
+def test_a_purge_deletes_only_retired_copies_that_the_same_run_wrote(spark, lake):
+    lake.replace(spark.range(1), "s/t")
+    with pytest.raises(PermissionError):
+        lake.purge(["s/t"])
+    this_run = Lake(spark, lake.root, purgeable=True)
+    for size, folder in itertools.product((2, 3, 4), ("s/t", "s/other")):
+        this_run.replace(spark.range(size), folder)
+    for keep, sizes in ((1, [1, 3]), (0, [1])):
+        assert this_run.purge(["s/t"], keep) == [lake.path(lake.retired_copies("s/t")[0])]
+        assert [len(ids(lake, retired)) for retired in lake.retired_copies("s/t")] == sizes
+    assert len(ids(lake, "s/t")) == 4 and len(lake.retired_copies("s/other")) == 2
+
+
 def test_a_retired_partition_is_not_taken_for_a_copy_of_its_table(spark, lake):
     for day in (1, 2):
         lake.replace(spark.range(day, day + 1), f"t/day={day}")
@@ -136,6 +159,14 @@ def test_default_csv_has_the_usual_form(spark, frame, tmp_path):
     assert Path(lake.data_files("t")[-1]).read_text() == 'a,b,c,d,e\n,"",x,"a,\\"b\\"",2024-01-02T10:00:00.123Z\n'
 
 
+def test_a_stock_reader_reads_standard_csv(spark, frame, tmp_path):
+    lake, texts = Lake(spark, str(tmp_path), STANDARD_CSV), ["5% off", ' a,"b" ', "two\nlines", "back\\slash", ""]
+    rows = frame(list(enumerate(texts)), "n int, text string").coalesce(1)
+    assert_same_rows(lake.store(rows, "t"), rows)
+    with open(lake.data_files("t")[0], newline="") as file:
+        assert [record["text"] for record in csv.DictReader(file)] == texts
+
+
 def test_format_options_apply_to_writing_and_reading(spark, frame, tmp_path):
     lake = Lake(spark, str(tmp_path), CSV.with_options(sep=";", compression="gzip"))
     rows = frame([(1, "a;b")], "n int, text string")
