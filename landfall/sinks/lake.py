@@ -24,7 +24,7 @@ from landfall.runtime import gather, in_parallel, union_all
 from landfall.scratch import scratch_path
 from landfall.sinks.audit import row_count_audit
 from landfall.sinks.formats import PARQUET, FileFormat
-from landfall.sinks.storage import OwnCopies, Storage, TemporaryFolder
+from landfall.sinks.storage import OwnCopies, Storage, TemporaryFolder, literal_path
 
 HOUSEKEEPING = "_landfall"
 STAGING = f"{HOUSEKEEPING}/staging"

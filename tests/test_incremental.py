@@ -42,9 +42,9 @@ class TestBookmarks:
         """The plans of the batches that get written."""
         plans, write_each = [], Stage.write_each
 
-        def recording(stage, rows, *places):
+        def recording(stage, rows, folder, tables):
             plans.append(physical_plan(rows))
-            return write_each(stage, rows, *places)
+            return write_each(stage, rows, folder, tables)
 
         monkeypatch.setattr(Stage, "write_each", recording)
         return plans
