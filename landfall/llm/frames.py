@@ -57,6 +57,11 @@ def text_of(name: str) -> Column:
     return column(name).cast("string")
 
 
+def valid_text_of(name: str) -> Column:
+    """Like ``text_of``, for kernels that decode it: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """``rows`` and the fields of ``struct``, which replace columns of the same name.
 
@@ -85,7 +90,7 @@ def compressed(text: Column) -> Column:
 
 def decompressed(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The texts of a ``compressed`` column, inside a task."""
-    return pa.array(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()), pa.binary()).cast(pa.string())
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()), pa.binary()).view(pa.string())
 
 
 def summed(rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:

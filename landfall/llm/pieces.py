@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
 from landfall.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, mix
-from landfall.llm.frames import slices, text_of, vectorised, with_fields
+from landfall.llm.frames import slices, text_of, valid_text_of, vectorised, with_fields
 from landfall.llm.texts import TextBatch
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -66,7 +66,7 @@ def encode(
         }
 
     encoded = vectorised(kernel, "token_ids array<int>, n_tokens long, lossless boolean")
-    return with_fields(docs, encoded(text_of(text), F.xxhash64(F.lit(seed).cast("long"), text_of(key))))
+    return with_fields(docs, encoded(valid_text_of(text), F.xxhash64(F.lit(seed).cast("long"), text_of(key))))
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "token_ids", text: str = "text") -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from landfall.llm.arrays import ranges, share
-from landfall.llm.frames import summed, text_of, vectorised, with_fields
+from landfall.llm.frames import summed, valid_text_of, vectorised, with_fields
 from landfall.llm.randomness import ENCODINGS, SYMBOLS, combined, run_battery
 from landfall.llm.texts import TextBatch, byte_class
 
@@ -53,7 +53,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, seed: int
     Those also have their ``encoding``, and as ``q_value`` the least rate that would accept them.
     The corpus is read twice, and only tables of fixed size are shuffled.
     """
-    tallies = summed(docs.select(text_of(text)), _tally, _STATES**2 + np.prod(_CELLS))
+    tallies = summed(docs.select(valid_text_of(text)), _tally, _STATES**2 + np.prod(_CELLS))
     transitions, candidates = np.split(tallies, [_STATES**2])
     rates = q_values(candidates.reshape(_CELLS), _decoy_shares(transitions.reshape(_STATES, _STATES), seed))
 
@@ -61,7 +61,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, seed: int
         return {"spans": pa.array(_spans(texts, rates, false_discovery_rate), pa.list_(_SPAN))}
 
     fields = "spans array<struct<kind: string, start: long, end: long, encoding: string, q_value: double>>"
-    return with_fields(docs, vectorised(kernel, fields)(text_of(text)))
+    return with_fields(docs, vectorised(kernel, fields)(valid_text_of(text)))
 
 
 def q_values(candidates: np.ndarray, decoy_shares: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
 from landfall.llm.arrays import bounds_of, pack, unpack
-from landfall.llm.frames import slices, text_of
+from landfall.llm.frames import slices, valid_text_of
 from landfall.llm.pieces import PieceModel
 from landfall.llm.shards import TokenShards
 from landfall.runtime import session_settings, task_count
@@ -67,7 +67,7 @@ def write_training_order(
         raise FileExistsError(folder)
     storage.make_folder(folder)
     dtype = "<u2" if model.size <= 2**16 else "<u4"
-    ordered = _in_seeded_order(docs.select(column(key).alias("id"), text_of(text).alias("text")), seed)
+    ordered = _in_seeded_order(docs.select(column(key).alias("id"), valid_text_of(text).alias("text")), seed)
     doc_ids = f"doc_ids array<{ordered.schema['id'].dataType.simpleString()}>"
 
     with scratch_scope(spark), session_settings(spark, _FREE_SHUFFLE_FILES):

@@ -86,12 +86,16 @@ def test_empty_tables_give_no_rows_and_tasks_need_no_installed_package(spark, em
 def test_other_columns_change_nothing_whatever_their_names(frame, model, name):
     rows = [(number or None, text, "ab"[number % 2]) for number, text in enumerate([*ODD_TEXTS, prose(90, 0)] * 2)]
     plain = frame([*rows, rows[-1], (None, None, None)], "doc_id long, text string, source string")
+    # One text that is made not to be UTF-8.
+    broken = frame([(b"\xff token=abcdef \xc3",)], "bytes binary").selectExpr("99L", "string(bytes)", "'a'")
+    plain = plain.union(broken)
     crowded = plain.select("*", *(F.create_map(F.lit(1), F.lit(2)).alias(name) for name in CLASHING_NAMES))
     expected, found = (OPERATORS[name](docs, model) for docs in (plain, crowded))
     assert len({column.lower() for column in found.columns}) == len(found.columns)
 
     def comparable(result):
-        return result.select([F.col(c).cast("string") if "<" in kind else c for c, kind in expected.dtypes]).toArrow()
+        values = [c if kind == "double" else f"binary(string({c})) {c}" for c, kind in expected.dtypes]
+        return result.selectExpr(values).toArrow()
 
     assert_same_rows(comparable(found), baseline := comparable(expected))
     assert name == "write_training_order" or len(baseline) == plain.count()
