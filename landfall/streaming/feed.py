@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import re
 import threading
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.runtime import input_bytes, session_settings, task_count
@@ -37,9 +35,11 @@ class TableFeed:
         self.state_partitions = task_count(table)
         self._spark, self._path, self._schema, self._options = lake.spark, path, table.schema, {}
         files, pieces = table.inputFiles(), f"{_PIECES}/{_digest(path)}"
-        if len(files) < batches or not Storage(lake.spark, path).is_folder(path) or lake.exists(pieces):
+        is_folder = Storage(lake.spark, path).is_folder(path)
+        if len(files) < batches or not is_folder or lake.exists(pieces):
+            with_partitions = {"basePath": path} if is_folder else {}
             for file in (file for file in files if not lake.exists(f"{pieces}/{_digest(file)}")):
-                rows = table.where(F.col("_metadata.file_path") == re.sub("^file:/+", "file:/", file))
+                rows = PARQUET.read(lake.spark, [unquote(file)], self._schema, **with_partitions)
                 lake.store(_in_pieces(rows, batches), f"{pieces}/{_digest(file)}")
             self._path, self._options = lake.path(pieces), {"recursiveFileLookup": "true"}
             files = lake.read(pieces, self._schema, **self._options).inputFiles()
