@@ -66,7 +66,7 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame, int], DataFrame])
     superseded = None
     for step_no in itertools.count():
         progress = Observation()
-        folder = TemporaryFolder(spark, shared_folder(spark))
+        folder = TemporaryFolder(spark, _SCOPE.get() or shared_folder(spark))
         following = step(state, step_no).observe(progress, F.count_if(CHANGED).alias("rows"))
         state = materialize(following.drop(CHANGED), f"{folder.path}/state")
         if superseded:

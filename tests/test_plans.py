@@ -6,7 +6,8 @@ import pytest
 
 from landfall.plans import all_jobs
 from landfall.plans.ledgers import account_reads
-from landfall.runtime import job_description, session_settings
+from landfall.runtime import session_settings
+from landfall.sinks.formats import FileFormat
 from landfall.sources.export import Export
 from tests.support import physical_plan
 
@@ -18,18 +19,23 @@ def plan_of(spark, sample_dir):
 
 
 @pytest.fixture
-def scans_of(spark, awkward_dir, hostile):
-    """The scans of a table in all queries that a job runs, on data with hot groups."""
-    history = spark._jsparkSession.sharedState().statusStore()
+def scans_of(spark, awkward_dir, hostile, monkeypatch):
+    """The scans of a table in everything that a job collects or writes, on data with hot groups."""
+    plans, frame_class = [], type(spark.range(0))
+    collect, write = frame_class.collect, FileFormat.write
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(frame_class, "collect", lambda rows: collect(recorded(rows)))
+    monkeypatch.setattr(FileFormat, "write", lambda file_format, rows, *to: write(file_format, recorded(rows), *to))
 
     def scans(name, table):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}), job_description(spark, name):
+        plans.clear()
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
             all_jobs()[name](spark, awkward_dir).collect()
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        queries = history.executionsList(max(history.executionsCount() - 50, 0), 50)
-        ran = (queries.apply(index) for index in range(queries.size()))
-        plans = "".join(query.physicalPlanDescription() for query in ran if query.description() == name)
-        return re.findall(rf"Location: .*/{table}\.parquet]\n(?:PushedFilters: .*\n)?ReadSchema: .*", plans)
+        return re.findall(rf"/{table}\.parquet].*", "\n".join(plans))
 
     return scans
 
