@@ -40,7 +40,8 @@ _SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 class Lake:
     """Folders under ``root``, addressed by relative path. Without a root, a new scratch lake.
 
-    Only a ``purgeable`` lake ever frees storage, and only when ``purge`` is called.
+    Only a ``purgeable`` lake ever frees storage, and only of what it wrote itself: folders when
+    ``purge`` is called, and single files, which cannot be rolled back, as soon as they are replaced.
     """
 
     def __init__(
@@ -53,6 +54,12 @@ class Lake:
         self._before_publishing: Callable[[], object] = lambda: None
         self._own = OwnCopies(spark, f"{self.root}/") if purgeable else None
 
+    def in_session(self, spark: SparkSession) -> Lake:
+        """The same lake for another session of the same run, such as that of a stream's batch."""
+        shared = copy.copy(self)
+        shared.spark = spark
+        return shared
+
     def in_place(self) -> Lake:
         """The same lake for tables that grow by partitions, which readers find by listing their folder."""
         return self
@@ -123,10 +130,11 @@ class Lake:
         archive = self._new_archive()
         in_parallel(self.spark, lambda item: self._publish(*item, archive), stage.take(folders).items())
 
-    def claim(self, written: str) -> None:
-        """Note that this run wrote a staged folder, so that it may purge it once it is replaced."""
+    def claim(self, folders: Iterable[str] = (), files: Iterable[str] = ()) -> None:
+        """Note the staged paths that this run wrote, so that it may delete them once they are replaced."""
         if self._own:
-            self._own.mark(written)
+            in_parallel(self.spark, self._own.mark_folder, folders)
+            in_parallel(self.spark, self._own.mark_file, files)
 
     def replace(self, rows: DataFrame, folder: str) -> int:
         """Make ``rows`` the whole content of ``folder``, and return how many there are."""
@@ -144,13 +152,13 @@ class Lake:
     def retire(self, folders: Iterable[str]) -> None:
         """Take ``folders`` out of their tables. Their files are kept among the retired copies."""
         archive = self._new_archive()
-        in_parallel(self.spark, lambda folder: self.storage.move(self.path(folder), f"{archive}/{folder}"), folders)
+        in_parallel(self.spark, lambda folder: self._put_away(self.path(folder), f"{archive}/{folder}"), folders)
 
     def retired_copies(self, folder: str) -> list[str]:
         """The copies of ``folder`` that were replaced or retired, oldest first."""
         kept = (f"{RETIRED}/{name}" for name in self.storage.names(self.path(RETIRED), f"*/{literal_path(folder)}"))
-        # A folder with neither is merely the parent of a retired partition.
-        return [retired for retired in kept if self.storage.count(self.path(retired), "{_SUCCESS,part-*}")]
+        # A folder with neither is merely the parent of a retired partition or bucket.
+        return [retired for retired in kept if self.storage.count(self.path(retired), "{_SUCCESS,part-[0-9]*}")]
 
     def purge(self, folders: Iterable[str], keep: int = 0) -> list[str]:
         """Delete the ``retired_copies`` of ``folders`` but for the newest ``keep``, as far as this object wrote them.
@@ -181,7 +189,8 @@ class Lake:
     def _discard(self, paths: list[str]) -> list[str]:
         if self._own is None:
             raise PermissionError("this lake was not opened as purgeable")
-        return [path for path, gone in zip(paths, in_parallel(self.spark, self._own.discard, paths)) if not gone]
+        gone = in_parallel(self.spark, self._own.discard_folder, paths)
+        return [path for path, is_gone in zip(paths, gone) if not is_gone]
 
     def _settle(self, folder: str) -> None:
         aside = self._aside(folder)
@@ -201,7 +210,11 @@ class Lake:
         except Exception:
             self._settle(folder)
             raise
-        self.storage.move(aside, f"{archive}/{folder}")
+        self._put_away(aside, f"{archive}/{folder}")
+
+    def _put_away(self, path: str, retired: str) -> None:
+        if not (self._own and self._own.discard_file(path)):
+            self.storage.move(path, retired)
 
     def _aside(self, folder: str) -> str:
         parent, name = posixpath.split(self.path(folder))
@@ -222,7 +235,7 @@ class Stage:
     def write(self, rows: DataFrame, folder: str) -> None:
         """Stage ``rows`` as the next content of ``folder``."""
         self._add(folder, self._written(rows))
-        self._lake.claim(self.staged[folder])
+        self._lake.claim([self.staged[folder]])
 
     def write_each(
         self,
@@ -256,8 +269,7 @@ class Stage:
                 storage.copy(empty_table, self.staged[table])
 
         in_parallel(rows.sparkSession, complete, tables)
-        for target in {*filled, *tables}:
-            self._lake.claim(self.staged[target])
+        self._lake.claim(self.staged[target] for target in {*filled, *tables})
         return list(filled)
 
     def write_files(self, rows: DataFrame, file: Column, omit: Iterable[str] = ()) -> list[str]:
@@ -266,6 +278,7 @@ class Stage:
         for target, part in filled.items():
             (name,) = self._lake.storage.names(part, "part-*")
             self._add(target, f"{part}/{name}")
+        self._lake.claim(files=[self.staged[target] for target in filled])
         return list(filled)
 
     def take(self, folders: Iterable[str] | None = None) -> dict[str, str]:

@@ -126,16 +126,31 @@ class TemporaryFolder(Storage):
 
 
 class OwnCopies(Storage):
-    """Folders that this very object has marked as written by its run, wherever they were moved since."""
+    """Folders and files that this very object has marked as written by its run, wherever they were moved since.
+
+    A folder is known by a marker in it, and a file by its length and the millisecond in which it was written.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         super().__init__(spark, uri)
         self._marker = f"_written-by-{uuid.uuid4().hex}"
+        self._own_files: set[tuple[int, int]] = set()
 
-    def mark(self, written: str) -> None:
+    def mark_folder(self, written: str) -> None:
         self.write_text(f"{written}/{self._marker}", "")
 
-    def discard(self, folder: str) -> bool:
+    def mark_file(self, written: str) -> None:
+        self._own_files.add(self._identity(written))
+
+    def discard_folder(self, folder: str) -> bool:
         """Delete ``folder`` if it has the mark and no subfolders, which could be another run's. Tells if it did."""
         is_own = self.exists(f"{folder}/{self._marker}") and not self.count(folder, "*/*")
         return is_own and self._files.delete(self._path(folder), True)
+
+    def discard_file(self, path: str) -> bool:
+        """Delete ``path`` if it is a marked file. Tells if it did."""
+        return self._identity(path) in self._own_files and self._files.delete(self._path(path), False)
+
+    def _identity(self, path: str) -> tuple[int, int] | None:
+        status = self._files.getFileStatus(self._path(path))
+        return (status.getLen(), status.getModificationTime()) if status.isFile() else None

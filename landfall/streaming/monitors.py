@@ -89,6 +89,7 @@ def track_table_durations(log: DataFrame, durations: StreamTable) -> DataFrame:
         with lake.staging() as stage:
             earlier = lake.read(filter(lake.exists, buckets), batch.schema)
             stage.write_each(earlier.union(arrived).distinct(), bucket, rebalance=True)
+        lake.purge(buckets)
         mentioned = measured(arrived.select(_COPY).distinct())
         return pair_lines(materialize(lookup(lake.read(buckets, batch.schema), mentioned, _COPY, "left_semi")))
 

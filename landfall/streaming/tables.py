@@ -76,14 +76,18 @@ class StreamTable:
         keys: Sequence[str],
         apply: Callable[[KeyedTable, DataFrame, int], None],
     ) -> DataFrame:
-        """A batch that is replayed after a failure carries the same versions, and so changes nothing."""
-        self.lake.recover(self.folder)
-        if not self.lake.exists(self.folder):
-            KeyedTable.create(self.lake, self.folder, start, keys)
+        """A batch that is replayed after a failure carries the same versions, and so changes nothing.
+
+        The files that one batch wrote and the next replaces are deleted, or each would leave a copy behind.
+        """
+        lake = Lake(self.lake.spark, self.lake.root, purgeable=True)
+        lake.recover(self.folder)
+        if not lake.exists(self.folder):
+            KeyedTable.create(lake, self.folder, start, keys)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
-                apply(KeyedTable(Lake(batch.sparkSession, self.lake.root), self.folder), batch, batch_id)
+                apply(KeyedTable(lake.in_session(batch.sparkSession), self.folder), batch, batch_id)
 
         self._catch_up(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
         return KeyedTable(self.lake, self.folder).read()

@@ -183,6 +183,14 @@ class TestMerges:
         assert plain.count() == 199_999 and tuples(plain.where("id IN (5, 6)")) == [(5, "new", 1)]
         assert 1 <= len(before.items() - files(lake, "t").items()) <= 2 < table.buckets
 
+    def test_a_run_of_merges_keeps_only_the_files_that_it_found(self, spark, lake, table, frame):
+        own = KeyedTable(Lake(spark, lake.root, purgeable=True), "t")
+        for change_id in range(3):
+            own.merge(frame([(change_id, "U", 5, "new")], JOURNAL))
+        assert len(files(lake, "_landfall/retired")) == 1 and tuples(own.read().where("id = 5")) == [(5, "new", 2)]
+        with pytest.raises(FileNotFoundError):
+            lake.roll_back("t")
+
     def test_a_table_can_lose_all_its_rows_and_get_them_back(self, spark, lake, table, frame):
         table.merge(frame([(1, "D", key, None) for key in range(40)], JOURNAL))
         assert spark.read.parquet(lake.path("t")).isEmpty()
