@@ -37,7 +37,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that come from the benchmark, and drop the documents that have no other words."""
+    """Replace passages of the benchmark by an ellipsis, and drop the documents that have no other words."""
     return _recounted(remove_contamination(docs, Benchmark(Export(spark, sf_dir).table("benchmark"))))
 
 

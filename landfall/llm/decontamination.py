@@ -72,11 +72,11 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text"
     return with_fields(matched, F.col(name)).drop(name)
 
 
-def remove_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text", marker: str = "") -> DataFrame:
+def remove_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text", marker: str = "…") -> DataFrame:
     """``docs`` with every span of ``find_contamination`` replaced by ``marker``.
 
     A document that loses all its words goes. Clean ones, null and empty texts too, stay as they are.
-    Spans are those of the original text; a ``marker`` with a word keeps their two sides from forming a new one.
+    The default marker counts as a word, which keeps the two sides of a cut from forming a new match.
     """
     matched, name = _with_matches(docs, benchmark, text)
     matches = F.col(name)

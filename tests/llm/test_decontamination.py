@@ -70,10 +70,16 @@ def test_spans_are_cut_and_clean_documents_left_alone(docs, frame):
     quoted = passage.encode().upper().decode()
     texts = [f"Né 😀 ({quoted}) end", f"{passage}!", f"{long_text} 1 {passage}", too_short, None, ""]
     cleaned = remove_contamination(docs(texts), Benchmark(frame([(1, " ".join(item))], ITEMS)))
-    assert tuples(cleaned) == [(0, "Né 😀 () end"), (2, f"{long_text} 1 "), (3, too_short), (4, None), (5, "")]
+    assert tuples(cleaned) == [(0, "Né 😀 (…) end"), (2, f"{long_text} 1 …"), (3, too_short), (4, None), (5, "")]
     assert physical_plan(cleaned).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(cleaned)
 
 
+def test_a_cut_does_not_join_two_halves_of_another_item(docs, frame):
+    benchmark = Benchmark(frame([(1, "outer left outer right"), (2, "inner words")], ITEMS))
+    cleaned = remove_contamination(docs(["outer left inner words outer right"]), benchmark)
+    assert tuples(find_contamination(cleaned, benchmark).select("n_words", "n_hit")) == [(5, 0)]
+
+
 def test_an_empty_benchmark_hits_nothing(docs, frame):
     rows = docs(ODD_TEXTS)
     assert tuples(remove_contamination(rows, Benchmark(frame([], ITEMS)))) == tuples(rows)

@@ -39,7 +39,7 @@ def planted_dir(tmp_path_factory):
 
 def test_what_comes_out_is_the_clean_corpus(spark, planted_dir, model):
     decoded = decode(corpus_pipeline.run(spark, planted_dir), model)
-    expected = CLEAN | {1: f"{CLEAN[1]} 1 "}
+    expected = CLEAN | {1: f"{CLEAN[1]} 1 …"}
     assert tuples(decoded.select("doc_id", "text", "n_chars")) == [(n, text, len(text)) for n, text in expected.items()]
 
 
