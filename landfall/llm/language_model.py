@@ -47,12 +47,13 @@ def score_documents(
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text_of(text)), F.lit(0)) + 16)).first()[0] or 0
     least_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     tallies = Tallies.among(least_blocks, max_fan_out)
-    blocks = docs.select(
-        F.pmod(F.xxhash64(column(key), text_of(text)), F.lit(tallies.blocks)).alias("block"),
+    dealt = docs.select(
+        F.pmod(F.xxhash64(column(key), text_of(text)), F.lit(tallies.blocks)).cast("int").alias("block"),
         column(key).alias("id"),
         held_out.eqNullSafe(True).alias("held_out"),
         compressed(text_of(text)).alias("text"),
-    ).repartition("block")
+    )
+    blocks = tallies.by_block(dealt)
 
     def count(rows: pa.Table) -> pa.Table:
         ngrams, _ = _ngrams(rows, smoothing.order)
@@ -77,10 +78,9 @@ def score_documents(
             }
         )
 
-    answers = tallies.answer(blocks.groupBy("block").applyInArrow(count, PACKETS))
-    schema = f"id {blocks.schema['id'].dataType.simpleString()}, {_SCORES}"
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
-    return scores.withColumnRenamed("id", key)
+    answers = tallies.answer(blocks.applyInArrow(count, PACKETS))
+    schema = f"id {dealt.schema['id'].dataType.simpleString()}, {_SCORES}"
+    return blocks.cogroup(tallies.by_block(answers)).applyInArrow(score, schema).withColumnRenamed("id", key)
 
 
 def _ngrams(rows: pa.Table, order: int) -> tuple[Ngrams, np.ndarray]:

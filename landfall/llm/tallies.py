@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from landfall.llm.arrays import pack, unpack
 
-PACKETS = "block long, sender long, keys binary, counts binary"
-_ANSWERS = "block long, sender long, counts binary, odd_keys long"
+PACKETS = "block int, sender int, keys binary, counts binary"
+_ANSWERS = "block int, sender int, counts binary, odd_keys long"
+_MAX_TASKS = 2**18
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class Tallies:
     def blocks(self) -> int:
         return self.fan_out**self.hops
 
+    def by_block(self, rows: DataFrame) -> GroupedData:
+        """Deal blocks to tasks in turn. Hashing so few keys would give some tasks several and others none."""
+        return rows.repartitionById(min(self.blocks, _MAX_TASKS), "block").groupBy("block")
+
     def packets(self, block: int, keys: np.ndarray, counts: np.ndarray, hop: int = 0) -> pa.Table:
         """Rows of ``PACKETS`` for a block's sorted distinct 64-bit keys. A count of zero only asks."""
         stride = self.fan_out ** (self.hops - 1 - hop)
@@ -49,8 +54,8 @@ class Tallies:
         cuts = np.searchsorted(digits, np.arange(1, self.fan_out, dtype=np.uint64))
         return pa.table(
             {
-                "block": block + (np.arange(self.fan_out) - block // stride % self.fan_out) * stride,
-                "sender": np.full(self.fan_out, block),
+                "block": block + (np.arange(self.fan_out, dtype=np.int32) - block // stride % self.fan_out) * stride,
+                "sender": np.full(self.fan_out, block, np.int32),
                 "keys": [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
                 "counts": [pack(part) for part in np.split(counts, cuts)],
             }
@@ -58,7 +63,7 @@ class Tallies:
 
     def answer(self, packets: DataFrame, hop: int = 1) -> DataFrame:
         """The answers to all packets. Those with one ``block`` are that block's argument for ``totals``."""
-        inboxes = packets.repartition("block")
+        inboxes = self.by_block(packets)
 
         def add_up(inbox: pa.Table) -> pa.Table:
             merged = _Merged(inbox)
@@ -72,9 +77,9 @@ class Tallies:
             return _Merged(inbox).replies(*self.totals(answers))
 
         if hop == self.hops:
-            return inboxes.groupBy("block").applyInArrow(add_up, _ANSWERS)
-        answers = self.answer(inboxes.groupBy("block").applyInArrow(pass_on, PACKETS), hop + 1)
-        return inboxes.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+            return inboxes.applyInArrow(add_up, _ANSWERS)
+        answers = self.answer(inboxes.applyInArrow(pass_on, PACKETS), hop + 1)
+        return inboxes.cogroup(self.by_block(answers)).applyInArrow(pass_back, _ANSWERS)
 
     @staticmethod
     def totals(answers: pa.Table) -> tuple[np.ndarray, int]:

@@ -81,4 +81,5 @@ def test_without_training_rows_all_scores_are_zero(docs):
 def test_texts_are_shuffled_once(spark, sample_dir):
     scores = score_documents(spark.read.parquet(f"{sample_dir}/documents.parquet"), F.lit(False))
     scores.collect()
-    assert physical_plan(scores).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = physical_plan(scores).partition("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("- Exchange"), plan.count("ReusedExchange")) == (1, 3, 1)
