@@ -25,7 +25,7 @@ from landfall.llm.arrays import bounds_of, pack, unpack
 from landfall.llm.frames import slices, valid_text_of
 from landfall.llm.pieces import PieceModel
 from landfall.llm.shards import TokenShards
-from landfall.runtime import session_settings, task_count
+from landfall.runtime import input_bytes, session_settings
 from landfall.scratch import scratch_path, scratch_scope
 from landfall.sinks.formats import PARQUET
 from landfall.sinks.storage import Storage
@@ -33,6 +33,8 @@ from landfall.sinks.storage import Storage
 # Bounds the parts of the token stream, whose lengths every task gets to know, and the shards by default.
 MAX_PARTS = 2**18
 MIN_SHARD_BYTES = 16 * 1024**2
+# The input that one task sorts and tokenises.
+PART_BYTES = 16 * 1024**2
 
 # Equal words are segmented once per slice of this many bytes.
 _TOKENISED_BYTES = 8 * 1024**2
@@ -101,7 +103,8 @@ def write_training_order(
 
 def _in_seeded_order(docs: DataFrame, seed: int) -> DataFrame:
     """Sort by a hash. A ``part`` is a range of it, so the order is the same for any number of parts."""
-    parts = min(4 * task_count(docs), MAX_PARTS)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    parts = min(max(math.ceil(input_bytes(docs) / PART_BYTES), cores), MAX_PARTS)
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "id", "text"), 1)
     part = F.shiftright(F.shiftright("place", 31) * parts, 32).cast("int")
     placed = docs.withColumn("place", place).withColumn("part", part)
