@@ -15,7 +15,7 @@ from landfall.llm import pieces
 from landfall.llm.boilerplate import remove_boilerplate
 from landfall.llm.decontamination import Benchmark, remove_contamination
 from landfall.llm.quality_classifier import accepted
-from landfall.llm.queries import quality_model
+from landfall.llm.queries import documents, quality_model
 from landfall.llm.simhash import drop_near_duplicates
 from landfall.scratch import materialize, scratch_path
 from landfall.sources.export import Export
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the export's documents. Each result is written to the shared folder and read back."""
-    docs = Export(spark, sf_dir).table("documents")
+    docs = documents(Export(spark, sf_dir))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), scratch_path(spark, name))
     return docs

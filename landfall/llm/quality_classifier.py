@@ -19,6 +19,7 @@ from landfall.functions.columns import column, free_name, opaque
 from landfall.llm.arrays import as_lists, mix, share, totals
 from landfall.llm.frames import summed, text_of, vectorised, with_fields
 from landfall.llm.texts import TextBatch, byte_class, repeated
+from landfall.runtime import fits_broadcast
 from landfall.scratch import materialize, scratch_scope
 
 # A document is accepted from this probability of being good.
@@ -148,8 +149,10 @@ def fit_quality_model(
     one class every score is that class; with no labelled document it is 1, so nothing is rejected.
     """
     targets = labels.groupBy(column(key).alias("key")).agg(F.avg(column(label).cast("double")).alias("target"))
-    # Only the statistics go through the join, not the texts.
-    measured = with_fields(docs.select(column(key).alias("key"), text_of(text).alias("text")), _statistics("text"))
+    texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
+    # Few labels go to the texts, and spare the others their measuring. Many meet the statistics, never the texts.
+    wanted = texts.join(targets, "key", "left_semi") if fits_broadcast(targets) else texts
+    measured = with_fields(wanted, _statistics("text"))
     with scratch_scope(docs.sparkSession):
         examples = materialize(measured.join(targets.dropna(), "key").select("statistics", "target"))
         values = [F.col("statistics")[index] for index in range(len(STATISTICS))]

@@ -24,7 +24,9 @@ from landfall.llm.shards import read_index
 from landfall.llm.simhash import near_duplicate_groups
 from landfall.llm.spans import listed
 from landfall.llm.training_order import write_training_order
+from landfall.runtime import spread
 from landfall.scratch import scratch_path
+from landfall.sinks.storage import Storage
 from landfall.sources.export import Export
 
 
@@ -65,7 +67,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the lines that many sources share, and how many lines it had and lost."""
-    stripped = strip_boilerplate(Export(spark, data_dir).table("documents"))
+    stripped = strip_boilerplate(documents(Export(spark, data_dir)))
     return stripped.select("doc_id", "text", "n_lines", "n_removed")
 
 
@@ -97,8 +99,14 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def documents(export: Export) -> DataFrame:
+    """The export's documents. A lone small file is dealt out to all cores, as it may be a single row group."""
+    docs, path = export.table("documents"), export.path("documents")
+    return docs if Storage(export.spark, path).is_folder(path) else spread(docs)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Export(spark, data_dir).table("documents").select("doc_id", "text")
+    return documents(Export(spark, data_dir)).select("doc_id", "text")
 
 
 def _fold(folds: int) -> Column:

@@ -54,7 +54,7 @@ def test_entities_equal_the_plain_patterns(docs):
 def test_long_runs_and_long_lists_take_neither_the_stack_nor_quadratic_time(docs):
     listing = " ".join(f"é{number} u{number}@example.org" for number in range(20_000))
     texts = ["1" * 10**6, "1 " * 10**5, "a" * 10**6 + "@", "a@b" + ".c" * 10**5, "+1" * 10**5, listing]
-    found = sanitise(docs(texts)).selectExpr("doc_id", "size(spans)", "get(spans, size(spans) - 1).end")
+    found = sanitise(docs(texts)).selectExpr("doc_id", "size(spans) n", "get(spans, size(spans) - 1).end last_end")
     assert tuples(found.dropna()) == [(3, 1, 200_003), (5, 20_000, len(listing))]
 
 
