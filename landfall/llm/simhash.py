@@ -55,7 +55,9 @@ def drop_near_duplicates(
     _, firsts = _groups(docs, shingle_words, max_distance, key, text)
     document = free_name(docs, "document")
     staying = firsts.where("is_root").select(F.struct("first.digest", "first.id").alias(document))
-    kept = docs.withColumn(document, row_key(key, text)).join(staying, document, "left_semi")
+    # If the join had to cast the key to its stored type, ranking by it would shuffle the texts a second time.
+    keyed = docs.withColumn(document, row_key(key, text).cast(staying.schema[document].dataType))
+    kept = keyed.join(staying, document, "left_semi")
     others = F.struct(F.lit(0), *(column(name) for name in docs.columns if name != text))
     return first_by(kept, [document], [F.xxhash64(others.cast("string"))]).drop(document)
 

@@ -13,7 +13,7 @@ from landfall.llm.pigeonring import chain_is_viable, close_pairs, free_masks
 from landfall.llm.queries import near_duplicate_components
 from landfall.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, words
-from tests.support import plain_rows, run_sql, tuples
+from tests.support import physical_plan, plain_rows, run_sql, tuples
 
 
 def plain_fingerprint(text):
@@ -86,10 +86,10 @@ def test_components_of_a_long_path_a_star_and_random_links(frame):
     assert tuples(found) == sorted((node, root) for node, root in least.items() if node != root)
 
 
-def test_exactly_one_row_of_each_group_stays(frame):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(frame, hostile):
     first, second, third = (prose(40, seed) for seed in range(3))
     rows = [(4, first), (None, third)] * 2 + [(4, first + " "), (9, first), (None, first), (4, second)]
     kept = drop_near_duplicates(frame([*rows, (7, None), (8, "")], DOCS))
     found = {(doc_id, text and text.strip()) for doc_id, text in kept.collect()}
     assert found == {(4, first), (4, second), (None, third), (7, None)}
-    assert kept.count() == 4
+    assert kept.count() == 4 and physical_plan(kept.select("*")).count("Exchange") == 2
