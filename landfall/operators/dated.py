@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from bisect import insort
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timezone
 
@@ -64,6 +66,24 @@ class DatedTables(ABC):
         with self.lake.staging() as stage:
             return stage.write_each(rows, self.partition_of_row(), omit=[self.date_column], rebalance=rebalance)
 
+    def replay(self, rows: DataFrame, run_time: str = EXTRACTION_TS) -> None:
+        """Land the snapshots of many runs. Each replaces its own date, in the order of ``run_time``.
+
+        One scan without a shuffle stages all runs, however often a date was rerun. As after separate
+        runs, the replaced ones are among the retired copies, so a bad rerun can be rolled back.
+        """
+        require_layout(self.lake, self.folders(), self.date_column)
+        run_of_row = F.format_string("%s/%d", self.partition_of_row(), F.unix_micros(run_time))
+        with self.lake.staging() as stage:
+            waiting = defaultdict(list)
+            for run in stage.write_each(rows, run_of_row, omit=[self.date_column]):
+                partition, _, microseconds = run.rpartition("/")
+                insort(waiting[partition], int(microseconds))
+            while due := [partition for partition, times in waiting.items() if times]:
+                for partition in due:
+                    stage.retarget(f"{partition}/{waiting[partition].pop(0)}", partition)
+                self.lake.publish(stage, due)
+
     def backfill(self, rows: DataFrame, first: date, last: date) -> None:
         """Land the dates from ``first`` to ``last`` again. One that has no rows any more is retired."""
         written = set(self.replace_dates(rows.where(F.col(self.date_column).between(first, last)), rebalance=True))

@@ -24,15 +24,12 @@ from landfall.sources.export import DATABASE, Export
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Keep one snapshot per source and local date: land each date's first run, then its last rerun over it."""
+    """Keep one snapshot per source and local date: land every run in turn, each over the earlier ones of its date."""
     export = Export(spark, data_dir)
-    sources, reads = export.sources(), export.table("account_reads")
-    runs = [read for in_order in read_calendar(reads, sources).values() for read in in_order]
-    first_runs = _last_of_each_date(runs[::-1])
+    sources = export.sources()
+    snapshots = with_extraction_date(stamped_reads(export.table("account_reads"), sources))
     tables = DatedBySource(Lake(spark, lake_root), sources, "accounts")
-    for wanted in (first_runs, _last_of_each_date(runs) - first_runs):
-        snapshots = with_extraction_date(stamped_reads(only(reads, wanted), sources))
-        tables.replace_dates(snapshots)
+    tables.replay(snapshots)
     return tables.read(snapshots.schema)
 
 

@@ -285,6 +285,10 @@ class Stage:
         """Withdraw staged ``folders``, by default all of them, so that the end of the block does not publish them."""
         return {folder: self.staged.pop(folder) for folder in list(self.staged if folders is None else folders)}
 
+    def retarget(self, folder: str, target: str) -> None:
+        """Make what is staged for ``folder`` the next content of ``target`` instead."""
+        self._add(target, self.staged.pop(folder))
+
     def read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """What is staged for ``folders``, to measure or check it before it is published."""
         return self._lake.format.read(self._lake.spark, [self.staged[folder] for folder in folders], schema)

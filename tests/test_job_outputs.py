@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions.clock import utc
+from landfall.operators.dated import DatedBySource, with_extraction_date
 from landfall.plans import all_jobs, equivalent_sql
+from landfall.settings import Source
 from landfall.sinks.storage import literal_path
 from landfall.sources.export import Export
 from tests.support import assert_same_rows, run_sql, tuples
@@ -37,6 +40,17 @@ def test_a_second_run_over_the_same_lake_changes_nothing(run, name):
     assert_same_rows(run(name), first)
 
 
+def test_every_rerun_of_a_date_is_landed_in_its_turn(frame, lake):
+    source, hours = Source("shop", "shop_db"), [12, 4, 23, 5, 9]
+    runs = [(hour, utc(2024, 1, 2, hour), source.name) for hour in hours]
+    rows = with_extraction_date(frame(runs, "hour int, _extraction_ts timestamp, _source_schema string"))
+    tables = DatedBySource(lake, [source], "accounts")
+    tables.replay(rows)
+    assert tuples(tables.read(rows.schema).select("hour")) == [(4,), (23,)]
+    replaced = lake.retired_copies("shop/accounts/_extraction_date=2024-01-02")
+    assert [lake.read(copy).first().hour for copy in replaced] == [5, 9, 12]
+
+
 def test_the_daily_run_reports_what_its_folders_hold(run, lake, export):
     run("extract_sources")
     sources = {source.name: source for source in export.sources()}

@@ -84,7 +84,11 @@ def test_ordered_jobs_scan_a_table_with_a_hot_group_only_twice(scans_of):
     assert all(scan.endswith("struct<posting_id:bigint,db_name:string>") for scan in keyset_scans)
 
 
-@pytest.mark.parametrize("name", ["overwrite_snapshot", "daily_snapshot", "register_daily_partitions"])
+def test_all_daily_runs_are_landed_from_one_scan(scans_of):
+    assert len(scans_of("daily_snapshot", "account_reads")) == 1
+
+
+@pytest.mark.parametrize("name", ["overwrite_snapshot", "register_daily_partitions"])
 def test_the_calendar_is_read_once_and_each_run_pushes_its_read_times_down(scans_of, name):
     calendar, *runs = scans_of(name, "account_reads")
     assert calendar.endswith("struct<db_name:string,read_at:timestamp>")
