@@ -16,9 +16,12 @@ from pyspark.sql.types import DataType
 
 from landfall.functions.columns import column, free_name
 from landfall.llm.arrays import bounds_of
+from landfall.runtime import task_count
 
 # A kernel's working arrays are some tens of times as large as the text it is given.
 SLICE_BYTES = 512 * 1024
+# The repeats of a row are handed to tasks in lots of this many.
+_LOT_ROWS = 10_000
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -78,6 +81,22 @@ def row_key(key: str, text: str) -> Column:
     return F.struct(F.xxhash64(column(key), text_of(text)).alias("digest"), column(key).alias("id"))
 
 
+def with_copy_numbers(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` and ``copy``, which counts from 0 among equal rows, so that a hash deals them to different tasks.
+
+    Where no ``key`` repeats, this costs one pass over that column. Otherwise every task counts its
+    equal rows before they are shuffled, and many tasks share the work of repeating them again.
+    """
+    original = F.lit(0).cast("long")
+    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+        return rows.withColumn("copy", original)
+    counted = rows.groupBy(rows.columns).count()
+    lots = counted.withColumn("lot", F.explode(F.sequence(original, F.col("count") - 1, F.lit(_LOT_ROWS))))
+    further = lots.where(F.col("lot") > 0).repartition(task_count(rows), key, "lot")
+    numbers = F.sequence("lot", F.least(F.col("lot") + _LOT_ROWS, "count") - 1)
+    return lots.where(F.col("lot") == 0).union(further).select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
 def compressed(text: Column) -> Column:
     """``text`` in about 60% of the bytes that Spark's own shuffle compression leaves. Null becomes empty."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import column
 from landfall.llm.arrays import bounds_of, totals
 from landfall.llm.backoff_automaton import END, BackoffAutomaton, Ngrams, Smoothing
-from landfall.llm.frames import compressed, decompressed, slices, text_of
+from landfall.llm.frames import compressed, decompressed, slices, text_of, with_copy_numbers
 from landfall.llm.tallies import PACKETS, Tallies
 from landfall.llm.texts import TextBatch
 
@@ -47,12 +47,9 @@ def score_documents(
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text_of(text)), F.lit(0)) + 16)).first()[0] or 0
     least_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     tallies = Tallies.among(least_blocks, max_fan_out)
-    dealt = docs.select(
-        F.pmod(F.xxhash64(column(key), text_of(text)), F.lit(tallies.blocks)).cast("int").alias("block"),
-        column(key).alias("id"),
-        held_out.eqNullSafe(True).alias("held_out"),
-        compressed(text_of(text)).alias("text"),
-    )
+    named = docs.select(column(key), held_out.eqNullSafe(True), text_of(text)).toDF("id", "held_out", "text")
+    block = F.pmod(F.xxhash64("id", "text", "copy"), F.lit(tallies.blocks)).cast("int").alias("block")
+    dealt = with_copy_numbers(named, "id").select(block, "id", "held_out", compressed(F.col("text")).alias("text"))
     blocks = tallies.by_block(dealt)
 
     def count(rows: pa.Table) -> pa.Table:

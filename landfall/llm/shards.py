@@ -91,8 +91,13 @@ class TokenShards:
         """Write a file that appears only when it is whole. A repeated task replaces it with the same bytes."""
         files, path = _locate(self.folder)
         unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
-        with files.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES) as stream:
-            yield stream
+        stream = files.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES)
+        try:
+            with stream:
+                yield stream
+        except BaseException:
+            files.delete_file(unfinished)
+            raise
         files.move(unfinished, f"{path}/{name}")
 
     def write_manifest(self) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
 from landfall.llm.arrays import bounds_of, pack, unpack
-from landfall.llm.frames import slices, valid_text_of
+from landfall.llm.frames import slices, valid_text_of, with_copy_numbers
 from landfall.llm.pieces import PieceModel
 from landfall.llm.shards import TokenShards
 from landfall.runtime import input_bytes, session_settings
@@ -58,8 +58,8 @@ def write_training_order(
     """Write all of ``docs`` as shards in ``folder``, which must be new, with an index of the slots.
 
     Every row gives its tokens and one end token, so a null or empty text gives just that, and a
-    repeated row its tokens twice. Long documents run on over several sequences. The last sequence
-    is filled up with end tokens. An empty table gives a manifest and no shard.
+    repeated row its tokens again, at an unrelated place. Long documents run on over several sequences.
+    The last sequence is filled up with end tokens. An empty table gives a manifest and no shard.
     """
     if sequence_length < 1 or (slots_per_shard is not None and slots_per_shard < 1):
         raise ValueError("sequences and shards cannot be empty")
@@ -105,9 +105,9 @@ def _in_seeded_order(docs: DataFrame, seed: int) -> DataFrame:
     """Sort by a hash. A ``part`` is a range of it, so the order is the same for any number of parts."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
     parts = min(max(math.ceil(input_bytes(docs) / PART_BYTES), cores), MAX_PARTS)
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "id", "text"), 1)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "id", "text", "copy"), 1)
     part = F.shiftright(F.shiftright("place", 31) * parts, 32).cast("int")
-    placed = docs.withColumn("place", place).withColumn("part", part)
+    placed = with_copy_numbers(docs, "id").select("id", "text", place.alias("place")).withColumn("part", part)
     return placed.repartitionById(parts, "part").sortWithinPartitions("place", "id", "text")
 
 

@@ -28,7 +28,7 @@ def write(tmp_path, model):
 
 
 def contents(shards):
-    return {path.name: path.read_bytes() for path in Path(shards.folder.removeprefix("file:")).glob("shard-*")}
+    return {path.name: path.read_bytes() for path in Path(shards.folder.removeprefix("file:")).glob("*shard-*")}
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -76,6 +76,13 @@ def test_only_the_seed_changes_the_bytes(docs, write, monkeypatch):
     assert first == contents(write(docs(TEXTS).repartition(3), "repartitioned"))
 
 
+def test_repeats_of_a_row_are_scattered_among_the_other_rows(frame, write, model):
+    shards = write(frame([(None, "again")] * 300 + [(number, "once") for number in range(600)], DOCS))
+    stream = np.concatenate(list(shards.read()))[shards.slot_of(np.arange(shards.n_sequences))].ravel()
+    is_repeat = stream == model.encode(pa.array(["again"])).values[0].as_py()
+    assert is_repeat.sum() == 300 and all(60 < third.sum() < 140 for third in np.array_split(is_repeat, 3))
+
+
 def test_tasks_that_die_in_mid_shard_leave_the_same_files(docs, write, monkeypatch):
     expected, write_shards = contents(write(docs(TEXTS), "calm")), training_order._write_shards
 
