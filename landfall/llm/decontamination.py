@@ -2,29 +2,30 @@
 
 Both sides are normalised alike: A-Z is lower-cased, and a word is a run of digits, letters and
 anything beyond ASCII. Documents stream through a suffix automaton of the items, which tells at
-every word how long the longest match ending there is. No document is shuffled.
+every word how long the longest match ending there is. With one automaton, nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import free_name
+from landfall.functions.columns import free_name, opaque
 from landfall.llm.arrays import mix
-from landfall.llm.frames import text_of, vectorised, with_fields
+from landfall.llm.frames import row_key, text_of, vectorised, with_fields, with_findings
 from landfall.llm.spans import between
 from landfall.llm.suffix_automaton import SuffixAutomaton
 from landfall.llm.texts import Spans, TextBatch, byte_class
-from landfall.scratch import materialize
+from landfall.runtime import union_all
+from landfall.scratch import materialize, scratch_path, scratch_scope
 
 _WORD = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _MATCHES = """struct<
@@ -40,7 +41,8 @@ class Benchmark:
     words. Items without words match nothing, and a null ``item_id`` is left out of reports.
 
     One automaton holds about ``block_bytes`` of items and travels with the tasks, at ten times that
-    size. A larger benchmark is matched block by block, with the same result.
+    size. A larger benchmark is matched block by block, with the same result. Each block reads the
+    corpus once and stores only its hits, which find their documents again by key and text.
     """
 
     items: DataFrame
@@ -52,15 +54,19 @@ class Benchmark:
         if self.max_words < 1 or not 0 < self.max_coverage <= 1:
             raise ValueError("max_words must be positive, and max_coverage above 0 and at most 1")
 
-    def blocks(self) -> Iterator[_Block]:
-        items = self.items.select(text_of("item_id"), text_of("text")).distinct()
+    def blocks(self) -> list[DataFrame]:
+        """The distinct items that have a text, in one block or more."""
+        items = self.items.select(text_of("item_id"), text_of("text")).where(F.col("text") != "").distinct()
         count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / self.block_bytes)
-        for number in range(count):
-            in_block = (F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) & (F.col("text") != "")
-            yield _Block(items.where(in_block).toArrow(), self.max_words, self.max_coverage)
+        return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
 
+    def matches(self, block: DataFrame, text: Column, *earlier: Column) -> Column:
+        """What ``text`` shares with one of the ``blocks``, merged with an array of such ``earlier`` results."""
+        automaton = _Block(block.toArrow(), self.max_words, self.max_coverage)
+        return vectorised(automaton.match, _MATCHES)(text, *earlier)
 
-def find_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> DataFrame:
+
+def find_contamination(docs: DataFrame, benchmark: Benchmark, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add what each whole text shares with the benchmark.
 
     - ``n_words``, and ``n_hit``: the words inside matches that count
@@ -68,30 +74,45 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text"
     - ``item_ids``: the distinct items so matched, as sorted strings
     - ``spans``: the runs of hit words, as code points and as word numbers, ends exclusive
     """
-    matched, name = _with_matches(docs, benchmark, text)
+    matched, name = _with_matches(docs, benchmark, key, text)
     return with_fields(matched, F.col(name)).drop(name)
 
 
-def remove_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text", marker: str = "…") -> DataFrame:
+def remove_contamination(
+    docs: DataFrame, benchmark: Benchmark, marker: str = "…", key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """``docs`` with every span of ``find_contamination`` replaced by ``marker``.
 
     A document that loses all its words goes. Clean ones, null and empty texts too, stay as they are.
     The default marker counts as a word, which keeps the two sides of a cut from forming a new match.
     """
-    matched, name = _with_matches(docs, benchmark, text)
+    matched, name = _with_matches(docs, benchmark, key, text)
     matches = F.col(name)
     is_clean = matches["n_hit"] == 0
     cleaned = F.when(is_clean, text_of(text)).otherwise(F.array_join(between(text_of(text), matches["spans"]), marker))
     return matched.where(is_clean | (matches["n_hit"] < matches["n_words"])).withColumn(text, cleaned).drop(name)
 
 
-def _with_matches(docs: DataFrame, benchmark: Benchmark, text: str) -> tuple[DataFrame, str]:
-    name = free_name(docs, "matches")
-    for number, block in enumerate(benchmark.blocks()):
-        # Storing what earlier blocks found keeps a task from holding more than one automaton.
-        docs, earlier = (materialize(docs), [name]) if number else (docs, [])
-        docs = with_fields(docs, F.struct(vectorised(block.match, _MATCHES)(text_of(text), *earlier).alias(name)))
-    return docs, name
+def _with_matches(docs: DataFrame, benchmark: Benchmark, key: str, text: str) -> tuple[DataFrame, str]:
+    *others, last = benchmark.blocks()
+    name, earlier = free_name(docs, "matches"), []
+    if others:
+        docs, *earlier = with_findings(docs, _stored_hits(docs, benchmark, others, key, text), key, text)
+    matches = benchmark.matches(last, text_of(text), *map(F.col, earlier))
+    return with_fields(docs, F.struct(matches.alias(name))).drop(*earlier), name
+
+
+def _stored_hits(docs: DataFrame, benchmark: Benchmark, blocks: Sequence[DataFrame], key: str, text: str) -> DataFrame:
+    """Per document that any of ``blocks`` hits: what each has ``found``. No task holds more than one automaton."""
+
+    def hits_of(block: DataFrame) -> DataFrame:
+        found = opaque(benchmark.matches(block, text_of(text))).alias("found")
+        return materialize(docs.select(row_key(key, text).alias("document"), found).where("found.n_hit > 0"))
+
+    path = scratch_path(docs.sparkSession, "hits")
+    with scratch_scope(docs.sparkSession):
+        by_document = union_all(map(hits_of, blocks)).groupBy("document")
+        return materialize(by_document.agg(F.collect_set("found").alias("found")), path)
 
 
 @dataclass
@@ -102,6 +123,12 @@ class _Hits:
     item_ids: set[str | None] = field(default_factory=set)
     longest: int = 0
 
+    def include(self, report: dict) -> None:
+        """Add what another block reported for this text."""
+        self.windows.extend((span["first_word"], span["end_word"]) for span in report["spans"])
+        self.item_ids.update(report["item_ids"])
+        self.longest = max(self.longest, report["longest_match"])
+
     def runs(self) -> list[list[int]]:
         """The windows, joined where they overlap or touch."""
         runs: list[list[int]] = []
@@ -130,14 +157,13 @@ class _Block:
         self._pairs = pd.Index(mix(hashes[:-1]) + hashes[1:]).unique()
         self._shortest = windows[words.counts > 0].min(initial=max_words)
 
-    def match(self, texts: pa.Array, earlier: pa.StructArray | None = None) -> dict:
+    def match(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> dict:
         batch = TextBatch(texts, lower=True)
         words = batch.words(_WORD)
         hits: dict[int, _Hits] = defaultdict(_Hits)
-        for row, found in enumerate(earlier.to_pylist() if earlier else ()):
-            if found["n_hit"]:
-                windows = [(span["first_word"], span["end_word"]) for span in found["spans"]]
-                hits[row] = _Hits(windows, set(found["item_ids"]), found["longest_match"])
+        for row, reports in enumerate(earlier.to_pylist() if earlier else ()):
+            for report in reports or ():
+                hits[row].include(report)
 
         for row, offset, stretch in self._stretches(batch.hashes(words), words):
             met = set()

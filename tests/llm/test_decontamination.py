@@ -6,10 +6,12 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from landfall import scratch
 from landfall.llm.decontamination import Benchmark, find_contamination, remove_contamination
 from landfall.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import ODD_TEXTS, jumbles, prose, words
+from tests.llm.corpus import DOCS, ODD_TEXTS, jumbles, prose, words
 from tests.support import physical_plan, tuples
 
 ITEMS = "item_id long, text string"
@@ -74,6 +76,20 @@ def test_spans_are_cut_and_clean_documents_left_alone(docs, frame):
     assert physical_plan(cleaned).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(cleaned)
 
 
+def test_many_blocks_give_what_one_gives_and_store_no_text(spark, frame, hostile, tmp_path, monkeypatch):
+    items = [(number, " ".join(words(15, number))) for number in range(12)]
+    quoting = [(number % 3 or None, f"{items[number][1]} 1 {items[number - 5][1]} 2") for number in range(12)]
+    clean = [(number, prose(50, 100 + number)) for number in range(30)]
+    rows = frame([*quoting, *quoting[:4], *clean, (None, None)], DOCS).withColumn("found", F.lit("mine"))
+    expected = find_contamination(rows, Benchmark(frame(items, ITEMS)))
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    found = find_contamination(rows, Benchmark(frame(items, ITEMS), block_bytes=300))
+    assert found.columns == expected.columns and tuples(found) == tuples(expected)
+    stored = spark.read.parquet(*map(str, tmp_path.iterdir()))
+    assert (stored.columns, stored.count() <= len(quoting)) == (["document", "found"], True)
+
+
 def test_a_cut_does_not_join_two_halves_of_another_item(docs, frame):
     benchmark = Benchmark(frame([(1, "outer left outer right"), (2, "inner words")], ITEMS))
     cleaned = remove_contamination(docs(["outer left inner words outer right"]), benchmark)
