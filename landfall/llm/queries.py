@@ -19,7 +19,7 @@ from landfall.llm.language_model import score_documents
 from landfall.llm.personal_data import ENTITY_KINDS, sanitise
 from landfall.llm.quality_classifier import QualityModel, classify, fit_quality_model
 from landfall.llm.repetition import measure_repetition
-from landfall.llm.secret_scan import PATTERNS, find_secrets
+from landfall.llm.secret_scan import FALSE_DISCOVERY_RATE, PATTERNS, find_secrets
 from landfall.llm.shards import read_index
 from landfall.llm.simhash import near_duplicate_groups
 from landfall.llm.spans import listed
@@ -84,8 +84,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets by kind, and the other strings that are too random to be ordinary text."""
-    return find_secrets(_texts(spark, data_dir)).select("doc_id", *_span_summary(PATTERNS))
+    """Per document: its secrets by kind, and the other strings that are too random to be ordinary text.
+
+    ``random_spans`` are those of any kind that the randomness tests accept: the ones to revoke first.
+    """
+    accepted = listed(F.filter("spans", lambda span: span["q_value"] <= FALSE_DISCOVERY_RATE)).alias("random_spans")
+    return find_secrets(_texts(spark, data_dir)).select("doc_id", *_span_summary(PATTERNS), accepted)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ The least grade is accepted at which those are at most ``false_discovery_rate``
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,7 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 RANDOM = "random"
+FALSE_DISCOVERY_RATE = 0.01
 # Where the classes of candidate length begin.
 LENGTHS = (20, 24, 32, 48, 64, 128)
 # Where the grades of the combined p-value begin. Below the first, a string is never a secret.
@@ -45,12 +47,15 @@ _SPAN = pa.struct(
 )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, seed: int = 0, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, seed: int = 0, text: str = "text"
+) -> DataFrame:
     """Add the ``spans`` of secrets in each whole text, by start and then by kind; none for a null text.
 
     A span has a ``kind``, and ``start`` and ``end`` in code points. The kinds are those of
     ``PATTERNS``, and then ``random`` for an accepted candidate that lies within no other span.
-    Those also have their ``encoding``, and as ``q_value`` the least rate that would accept them.
+    A span that holds candidates has the ``encoding`` of the most random one, and as ``q_value``
+    the least rate that would accept it, if any would. That tells a real key from a placeholder.
     The corpus is read twice, and only tables of fixed size are shuffled.
     """
     tallies = summed(docs.select(valid_text_of(text)), _tally, _STATES**2 + np.prod(_CELLS))
@@ -131,27 +136,33 @@ def _decoy_shares(transitions: np.ndarray, seed: int) -> np.ndarray:
     return sum(graded.histogram() for graded in decoys).reshape(_CELLS) / _DECOYS
 
 
-def _spans(texts: pa.Array, rates: np.ndarray, false_discovery_rate: float) -> list[list[dict]]:
-    spans: list[list[dict]] = [[] for _ in range(len(texts))]
-    batch = TextBatch(texts)
-    text_starts = batch.characters_before(batch.bounds)
-    # By code point: the furthest end of the matches that start there.
-    reach = np.zeros(text_starts[-1], np.int64)
+def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, tuple[int, int]]]:
+    """The row, kind and span of every match of ``PATTERNS``. Arrow finds the few rows that have any."""
     for kind, (pattern, least) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
-                if len(match[1]) >= least:
-                    spans[row].append({"kind": kind, "start": match.start(), "end": match.end()})
-                    start, end = text_starts[row] + match.span()
-                    reach[start] = max(reach[start], end)
+            matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
+            yield from ((row, kind, match.span()) for match in matches if len(match[1]) >= least)
+
 
+def _spans(texts: pa.Array, rates: np.ndarray, false_discovery_rate: float) -> list[list[dict]]:
+    batch = TextBatch(texts)
     candidates = _Candidates.of(batch)
-    names, q = list(ENCODINGS), rates[candidates.cells]
-    starts = batch.characters_before(candidates.starts)
-    is_new = np.maximum.accumulate(reach)[starts] < starts + candidates.lengths
-    for number in np.flatnonzero(is_new & (q <= false_discovery_rate)):
-        row = np.searchsorted(text_starts, starts[number], side="right") - 1
-        start = starts[number] - text_starts[row]
-        verdict = {"encoding": names[candidates.cells[1][number]], "q_value": q[number]}
-        spans[row].append({"kind": RANDOM, "start": start, "end": start + candidates.lengths[number], **verdict})
+    text_starts, starts = batch.characters_before(batch.bounds), batch.characters_before(candidates.starts)
+    ends, q, names = starts + candidates.lengths, rates[candidates.cells], list(ENCODINGS)
+    is_unlisted = q <= false_discovery_rate
+    spans: list[list[dict]] = [[] for _ in range(len(texts))]
+
+    def add(row: int, kind: str, start: int, end: int) -> None:
+        span = {"kind": kind, "start": start - text_starts[row], "end": end - text_starts[row]}
+        inside = slice(np.searchsorted(starts, start), np.searchsorted(ends, end, side="right"))
+        if inside.start < inside.stop:
+            best = inside.start + q[inside].argmin()
+            span |= {"encoding": names[candidates.cells[1][best]], "q_value": q[best] if q[best] <= 1 else None}
+            is_unlisted[inside] = False
+        spans[row].append(span)
+
+    for row, kind, place in _pattern_matches(texts):
+        add(row, kind, *(text_starts[row] + place))
+    for number in np.flatnonzero(is_unlisted):
+        add(np.searchsorted(text_starts, starts[number], side="right") - 1, RANDOM, starts[number], ends[number])
     return [sorted(found, key=lambda span: span["start"]) for found in spans]

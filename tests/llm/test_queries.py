@@ -105,7 +105,7 @@ def test_other_columns_change_nothing_whatever_their_names(frame, model, name):
     ("name", "text", "summary"),
     [
         ("personal_data_spans", "é 10.0.0.1 a@example.org", [1, 1, 0, 0, "email:11:24,ip:2:10"]),
-        ("secret_spans", f"é {'a' * 24} token=made-up", [1, 0, 1, "hex:2:26,assign:27:40"]),
+        ("secret_spans", f"é {'a' * 24} token=made-up", [1, 0, 1, "hex:2:26,assign:27:40", ""]),
     ],
 )
 def test_spans_are_counted_listed_and_digested(spark, tmp_path, name, text, summary):

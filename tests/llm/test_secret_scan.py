@@ -87,4 +87,15 @@ def test_keys_are_found_among_thousands_of_long_words(docs):
 def test_a_lone_key_is_found_and_one_inside_a_match_is_not_listed_twice(docs):
     (key,) = random_keys("base62", 40, 1)
     rows = find_secrets(docs([key, f"token={key}"])).orderBy("doc_id").collect()
-    assert [span[:4] for row in rows for span in row.spans] == [("random", 0, 40, "base62"), ("assign", 0, 46, None)]
+    spans = [span[:4] for row in rows for span in row.spans]
+    assert spans == [("random", 0, 40, "base62"), ("assign", 0, 46, "base62")]
+
+
+def test_matches_are_graded_so_that_keys_stand_out_from_placeholders(docs):
+    (key,) = random_keys("hex", 40, 1)
+    texts = [f"é token = '{key}'", f"token = '{'0' * 40}'", "password: changeme", f"secret={'x' * 30}.{key}"]
+    rows = find_secrets(docs(texts)).orderBy("doc_id").collect()
+    graded = [[(span.kind, span.encoding, span.q_value is not None) for span in row.spans] for row in rows]
+    real = [("assign", "hex", True), ("hex", "hex", True)]
+    assert graded == [real, [("assign", "decimal", False), ("hex", "decimal", False)], [("assign", None, False)], real]
+    assert all(span.q_value <= 0.01 for span in rows[0].spans)
