@@ -17,7 +17,8 @@ from landfall.llm.decontamination import Benchmark, remove_contamination
 from landfall.llm.quality_classifier import accepted
 from landfall.llm.queries import documents, quality_model
 from landfall.llm.simhash import drop_near_duplicates
-from landfall.scratch import materialize, scratch_path
+from landfall.scratch import materialize, scratch_scope, shared_folder
+from landfall.sinks.storage import TemporaryFolder
 from landfall.sources.export import Export
 
 
@@ -56,10 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the export's documents. Each result is written to the shared folder and read back."""
-    docs = documents(Export(spark, sf_dir))
+    """Apply all stages to the export's documents. Each result is written to the shared folder and read back.
+
+    Once a result is stored, the stage's working tables and the result before it are discarded.
+    So the folder holds two copies of the corpus at most, and in the end only the token ids.
+    """
+    docs, superseded = documents(Export(spark, sf_dir)), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), scratch_path(spark, name))
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
+        if superseded:
+            superseded.discard()
+        superseded = folder
     return docs
 
 

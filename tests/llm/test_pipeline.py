@@ -1,5 +1,7 @@
 """Each stage catches what is planted for it and leaves clean documents alone."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landfall.llm.pieces import decode
+from landfall.scratch import shared_folder
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, prose, words
 from tests.support import tuples
 
@@ -37,8 +40,14 @@ def planted_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_what_comes_out_is_the_clean_corpus(spark, planted_dir, model):
+def stored_tables(spark):
+    return {path.parent for path in Path(shared_folder(spark)).rglob("part-*")}
+
+
+def test_what_comes_out_is_the_clean_corpus_and_nothing_else_stays(spark, planted_dir, model):
+    earlier = stored_tables(spark)
     decoded = decode(corpus_pipeline.run(spark, planted_dir), model)
+    assert [table.name for table in stored_tables(spark) - earlier] == ["sentencepiece_encoding"]
     expected = CLEAN | {1: f"{CLEAN[1]} 1 …"}
     assert tuples(decoded.select("doc_id", "text", "n_chars")) == [(n, text, len(text)) for n, text in expected.items()]
 
