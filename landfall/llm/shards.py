@@ -125,7 +125,7 @@ def read_index(spark: SparkSession, shards: TokenShards) -> DataFrame:
     It has the slot's ``sequence`` number, its ``shard`` and ``byte_offset``, its ``n_tokens`` before
     any padding, the ``crc32`` of its bytes, and the ``doc_ids`` that it has tokens of.
     """
-    return PARQUET.read(spark, [shards.index_path])
+    return PARQUET.read(spark, [shards.index_path], recursiveFileLookup="true")
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:

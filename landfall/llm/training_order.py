@@ -52,6 +52,7 @@ def write_training_order(
     sequence_length: int = 2048,
     seed: int = 0,
     slots_per_shard: int | None = None,
+    passes: int = 2,
     key: str = "doc_id",
     text: str = "text",
 ) -> TokenShards:
@@ -60,9 +61,12 @@ def write_training_order(
     Every row gives its tokens and one end token, so a null or empty text gives just that, and a
     repeated row its tokens again, at an unrelated place. Long documents run on over several sequences.
     The last sequence is filled up with end tokens. An empty table gives a manifest and no shard.
+
+    The tokens are stored once. Each of the ``passes`` reads them and shuffles those of its share of
+    the shards, so more passes need less of the executors' disks. The shards come out the same.
     """
-    if sequence_length < 1 or (slots_per_shard is not None and slots_per_shard < 1):
-        raise ValueError("sequences and shards cannot be empty")
+    if min(sequence_length, passes) < 1 or (slots_per_shard is not None and slots_per_shard < 1):
+        raise ValueError("sequence_length, slots_per_shard and passes must be positive")
     spark = docs.sparkSession
     storage = Storage(spark, folder)
     if storage.exists(folder):
@@ -86,21 +90,30 @@ def write_training_order(
         shard_tokens = max(MIN_SHARD_BYTES / np.dtype(dtype).itemsize, n_tokens / MAX_PARTS)
         per_shard = slots_per_shard or math.ceil(shard_tokens / sequence_length)
         shards = TokenShards(storage.qualified(folder), dtype, sequence_length, per_shard, n_tokens, model.end_id, seed)
-        pieces = stream.mapInArrow(
-            partial(_cut_into_slots, part_starts=part_starts, shards=shards),
-            f"shard int, slot long, start long, tokens binary, {doc_ids}",
-        )
-        # Slots are dense, so ranges of equal width are even without sampling, and each is one whole shard.
-        by_range = pieces.repartitionById(max(shards.n_shards, 1), "shard").sortWithinPartitions("slot", "start")
-        index = by_range.mapInArrow(
-            partial(_write_shards, shards=shards),
-            f"slot long, sequence long, shard long, byte_offset long, n_tokens long, crc32 long, {doc_ids}",
-        )
-        PARQUET.write(index, shards.index_path)
+        numbers = range(max(shards.n_shards, 1))
+        per_pass = math.ceil(len(numbers) / passes)
+        for first in numbers[::per_pass]:
+            _write_pass(stream, part_starts, shards, numbers[first : first + per_pass])
     shards.write_manifest()
     return shards
 
 
+def _write_pass(stream: DataFrame, part_starts: np.ndarray, shards: TokenShards, wanted: range) -> None:
+    """Write the ``wanted`` shards, and their part of the index."""
+    doc_ids = f"doc_ids {stream.schema['doc_ids'].dataType.simpleString()}"
+    pieces = stream.mapInArrow(
+        partial(_cut_into_slots, part_starts=part_starts, shards=shards, wanted=wanted),
+        f"shard int, slot long, start long, tokens binary, {doc_ids}",
+    )
+    # Slots are dense, so ranges of equal width are even without sampling, and each is one whole shard.
+    by_range = pieces.repartitionById(len(wanted), "shard").sortWithinPartitions("slot", "start")
+    index = by_range.mapInArrow(
+        partial(_write_shards, shards=shards),
+        f"slot long, sequence long, shard long, byte_offset long, n_tokens long, crc32 long, {doc_ids}",
+    )
+    PARQUET.write(index, f"{shards.index_path}/from-shard-{wanted.start}")
+
+
 def _in_seeded_order(docs: DataFrame, seed: int) -> DataFrame:
     """Sort by a hash. A ``part`` is a range of it, so the order is the same for any number of parts."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -135,9 +148,9 @@ def _tokenise(batches: Iterator[pa.RecordBatch], model: PieceModel, dtype: str)
 
 
 def _cut_into_slots(
-    batches: Iterator[pa.RecordBatch], part_starts: np.ndarray, shards: TokenShards
+    batches: Iterator[pa.RecordBatch], part_starts: np.ndarray, shards: TokenShards, wanted: range
 ) -> Iterator[pa.RecordBatch]:
-    """Cut stretches where sequences end. The pieces of one sequence meet again in its slot."""
+    """Cut stretches where sequences end, for the ``wanted`` shards. A sequence's pieces meet again in its slot."""
     length = shards.sequence_length
     for stretches in (batch[rows] for batch in batches for rows in slices(batch["tokens"])):
         starts, pieces, doc_ids = [], [], []
@@ -146,16 +159,18 @@ def _cut_into_slots(
             start, end = base + stretch["start"], base + stretch["end"]
             cuts = np.array([start, *range(start - start % length + length, end, length), end])
             starts.extend(cuts[:-1])
-            pieces.extend(map(pack, np.split(np.frombuffer(stretch["tokens"], shards.dtype), cuts[1:-1] - start)))
+            pieces.extend(np.split(np.frombuffer(stretch["tokens"], shards.dtype), cuts[1:-1] - start))
             doc_ids.extend(stretch["doc_ids"][rows] for rows in _overlaps(stretch["doc_ends"], cuts - base))
         slots = shards.slot_of(np.array(starts) // length)
+        numbers = (slots // shards.slots_per_shard).astype(np.int32)
+        chosen = np.flatnonzero((numbers >= wanted.start) & (numbers < wanted.stop))
         yield pa.record_batch(
             {
-                "shard": (slots // shards.slots_per_shard).astype(np.int32),
-                "slot": slots,
-                "start": starts,
-                "tokens": pieces,
-                "doc_ids": pa.array(doc_ids, stretches["doc_ids"].type),
+                "shard": numbers[chosen],
+                "slot": slots[chosen],
+                "start": np.take(starts, chosen),
+                "tokens": pa.array([pack(pieces[piece]) for piece in chosen], pa.binary()),
+                "doc_ids": pa.array(doc_ids, stretches["doc_ids"].type).take(chosen),
             }
         )
 

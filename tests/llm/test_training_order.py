@@ -72,6 +72,7 @@ def test_undoing_the_permutation_gives_back_every_document(spark, frame, write,
 def test_only_the_seed_changes_the_bytes(docs, write, monkeypatch):
     first = contents(write(docs(TEXTS), "first"))
     assert first != contents(write(docs(TEXTS), "reseeded", seed=1))
+    assert first == contents(write(docs(TEXTS), "at once", passes=1)) == contents(write(docs(TEXTS), passes=99))
     monkeypatch.setattr(training_order, "input_bytes", lambda _: 21 * training_order.PART_BYTES)
     assert first == contents(write(docs(TEXTS).repartition(3), "repartitioned"))
 
