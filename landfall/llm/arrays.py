@@ -49,6 +49,33 @@ def totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return result
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit integers that are not negative.
+
+    Numpy sorts values several times faster than their positions, so the positions ride in the low
+    bits. If those displace bits of the values, a second sort of the nearly sorted result mends that.
+    """
+    values, position_bits = values.view(np.uint64), len(values).bit_length()
+    spare_bits, positions = 64 - int(values.max(initial=1)).bit_length(), np.uint64((1 << position_bits) - 1)
+    tagged = values << spare_bits
+    tagged &= ~positions
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= positions
+    order = tagged.view(np.int64)
+    return order if spare_bits >= position_bits else order[np.argsort(values[order], kind="stable")]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` by ``sorting_order``, and every value's number among them."""
+    order = sorting_order(values)
+    ordered, is_first = values[order], np.ones(len(values), np.bool_)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = is_first.cumsum(dtype=np.int32) - 1
+    return ordered[is_first], numbers
+
+
 def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """``part / whole`` for counts, where nothing out of nothing is zero."""
     return part / np.maximum(whole, 1)

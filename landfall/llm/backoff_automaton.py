@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from landfall.llm.arrays import GOLDEN, mix
+from landfall.llm.arrays import GOLDEN, mix, numbered, sorting_order
 
 # The hash of the token that ends a text. As a history it stands for the start of the next.
 END = np.uint64(0)
@@ -72,7 +72,7 @@ class Ngrams:
     def _add_order(self, places: np.ndarray, shorter: np.ndarray, is_training: np.ndarray) -> np.ndarray:
         """Number the n-grams that end at ``places``, given the ``shorter`` ones that end at each place."""
         codes = shorter[places - 1].astype(np.int64) * self.n_words + self.stream[places]
-        codes, numbers = np.unique(codes, return_inverse=True)
+        codes, numbers = numbered(codes)
         history, word = (part.astype(np.int32) for part in np.divmod(codes, self.n_words))
         suffix = np.empty(len(codes), np.int32)
         suffix[numbers] = shorter[places]
@@ -129,7 +129,7 @@ class BackoffAutomaton:
         while len(waiting):
             labels = self._label(states[waiting], words[waiting])
             # Searches in ascending order stay within the processor's cache.
-            ascending = np.argsort(labels)
+            ascending = sorting_order(labels)
             waiting, labels = waiting[ascending], labels[ascending]
             arcs = np.searchsorted(self._arc_label, labels)
             has_arc = self._arc_label[arcs] == labels

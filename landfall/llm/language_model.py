@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import column
-from landfall.llm.arrays import bounds_of, totals
+from landfall.llm.arrays import bounds_of, sorting_order, totals
 from landfall.llm.backoff_automaton import END, BackoffAutomaton, Ngrams, Smoothing
 from landfall.llm.frames import compressed, decompressed, slices, text_of, with_copy_numbers
 from landfall.llm.tallies import PACKETS, Tallies
@@ -54,13 +54,13 @@ def score_documents(
 
     def count(rows: pa.Table) -> pa.Table:
         ngrams, _ = _ngrams(rows, smoothing.order)
-        by_key = np.argsort(ngrams.key)
+        by_key = sorting_order(ngrams.key)
         return tallies.packets(rows["block"][0].as_py(), ngrams.key[by_key], ngrams.count[by_key])
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams, bounds = _ngrams(rows, smoothing.order)
         counts = np.empty_like(ngrams.count)
-        counts[np.argsort(ngrams.key)], n_distinct = tallies.totals(answers)
+        counts[sorting_order(ngrams.key)], n_distinct = tallies.totals(answers)
         automaton = BackoffAutomaton(ngrams, counts, n_distinct, smoothing)
         words = ngrams.stream[1:]
         return pa.table(

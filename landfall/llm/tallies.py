@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from landfall.llm.arrays import pack, unpack
+from landfall.llm.arrays import numbered, pack, unpack
 
 PACKETS = "block int, sender int, keys binary, counts binary"
 _ANSWERS = "block int, sender int, counts binary, odd_keys long"
@@ -95,7 +95,7 @@ class _Merged:
         self._inbox = inbox
         asked = [unpack(part, np.uint64).cumsum() for part in inbox["keys"].to_pylist()]
         cuts = np.cumsum([len(part) for part in asked[:-1]], dtype=np.int64)
-        self.keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+        self.keys, places = numbered(np.concatenate(asked))
         self._places = np.split(places, cuts)
         self.counts = np.zeros(len(self.keys), np.int64)
         for part, counts in zip(self._places, inbox["counts"].to_pylist(), strict=True):
