@@ -58,21 +58,25 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.counts)})")
 
-    def salt(self, facts: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    def salt(
+        self, facts: DataFrame, dimension: DataFrame, has_copies: bool = False
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides, and a further key to match them on, that deals each hot key's facts out to several tasks.
 
         Only the hot keys' dimension rows are repeated. The salt is a hash of the whole row, so a
-        task that is run again deals alike; facts that are exact copies should be aggregated first.
+        task that is run again deals alike. No hash parts exact copies, so with ``has_copies`` it is
+        the number of the row's partition instead, and the facts stay as spread out as they were read.
         """
         if not self:
             return facts, dimension, []
         if any(dict(facts.dtypes)[key] != dict(dimension.dtypes)[key] for key in self.keys):
             raise TypeError(f"both sides need the same types in {self.keys}, or equal keys would hash apart")
         salts = math.ceil(max(self.counts.values()) / self.piece_rows)
-        row_hash = F.xxhash64(*map(column, facts.columns))
-        one_salt = F.when(self.is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
+        dealt_by = F.spark_partition_id() if has_copies else F.xxhash64(*map(column, facts.columns))
+        one_salt = F.when(self.is_hot, F.pmod(dealt_by, F.lit(salts)).cast("int")).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self.is_hot, salts - 1).otherwise(0)))
-        return facts.withColumn(_SALT, one_salt), dimension.withColumn(_SALT, every_salt), [_SALT]
+        name = free_name(facts, _SALT)
+        return facts.withColumn(name, one_salt), dimension.withColumn(name, every_salt), [name]
 
 
 def lookup(
@@ -81,18 +85,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to ``dimension``; ``how`` is inner or any left join.
 
     A dimension within the session's broadcast threshold is left to Spark to broadcast. Beyond
     it, hot keys are salted. If the facts are costly to compute, name their input as
     ``skewed_like``: hot keys are then looked for there, by those of ``keys`` that it has.
+    Set ``has_copies`` if a hot key's facts may be equal in every column.
     """
     salt_keys = []
     if not fits_broadcast(dimension):
         searched = facts if skewed_like is None else skewed_like
         hot = HotKeys.find(searched, [key for key in keys if key in searched.columns])
-        facts, dimension, salt_keys = hot.salt(facts, dimension)
+        facts, dimension, salt_keys = hot.salt(facts, dimension, has_copies)
     joined = facts.join(dimension, [*ids_first(facts, keys), *salt_keys], how).drop(*salt_keys)
     return joined.select(*map(column, dict.fromkeys([*keys, *joined.columns])))
 

@@ -63,6 +63,14 @@ def test_a_salted_lookup_equals_the_join(spark, skewed, hostile, how):
     assert largest_task_share(lookup(facts, dimension.where("label < 400"), ["group"], how)) < 0.4
 
 
+def test_exact_copies_are_dealt_out_as_they_were_read(spark, skewed, hostile):
+    facts = skewed.repartition(16).select("group", F.lit("own").alias("_salt"))
+    dimension = spark.range(400).toDF("group")
+    joined = lookup(facts, dimension, ["group"], has_copies=True)
+    assert_same_rows(joined, facts.join(dimension, "group"))
+    assert largest_task_share(joined) < 0.4
+
+
 def test_a_small_dimension_is_broadcast_without_salt(spark, skewed):
     plan = physical_plan(lookup(skewed, spark.range(9).toDF("group"), ["group"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
