@@ -31,8 +31,7 @@ def line_spread(lines: DataFrame, min_sites: int, log_registers: int = 10) -> Da
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", log_registers))
     estimates = materialize(lines.groupBy("line").agg(estimate.alias("n_sites")))
     is_near = F.col("n_sites").between(min_sites - margin, min_sites + margin)
-    recounted = lookup(lines, materialize(estimates.where(is_near).select("line")), ["line"], "left_semi")
-    exact = recounted.groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
+    exact = _among(lines, estimates.where(is_near)).groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
     return exact.withColumn("is_exact", F.lit(True)).unionByName(
         estimates.where(~is_near).withColumn("is_exact", F.lit(False))
     )
@@ -76,8 +75,8 @@ def _removals(docs: DataFrame, min_sites: int, site: str, key: str, text: str, s
     path = scratch_path(spark, "removals")
     with scratch_scope(spark):
         lines = materialize(_lines(docs, site, key, text))
-        widespread = materialize(line_spread(lines, min_sites).where(F.col("n_sites") >= min_sites).select("line"))
-        per_document = lookup(lines, widespread, ["line"], "left_semi").groupBy("document", "content", "n_filled")
+        widespread = line_spread(lines, min_sites).where(F.col("n_sites") >= min_sites)
+        per_document = _among(lines, widespread).groupBy("document", "content", "n_filled")
         numbers = per_document.agg(F.collect_set("line_number").alias("line_numbers"))
         removals = numbers.withColumn("is_everything", F.size("line_numbers") == F.col("n_filled"))
         if sparing:
@@ -104,6 +103,11 @@ def _lines(docs: DataFrame, site: str, key: str, text: str) -> DataFrame:
     return exploded.where(F.col("line").isNotNull())
 
 
+def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``lines`` whose hash is ``chosen``. Those hashes are stored first, so that the join knows their size."""
+    return lookup(lines, materialize(chosen.select("line")), ["line"], "left_semi", has_copies=True)
+
+
 def _without(text: Column, line_numbers: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)

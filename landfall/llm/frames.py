@@ -16,7 +16,8 @@ from pyspark.sql.types import DataType
 
 from landfall.functions.columns import column, free_name
 from landfall.llm.arrays import bounds_of
-from landfall.runtime import task_count
+from landfall.operators.skew import HotKeys
+from landfall.runtime import fits_broadcast, task_count
 
 # A kernel's working arrays are some tens of times as large as the text it is given.
 SLICE_BYTES = 512 * 1024
@@ -81,6 +82,11 @@ def row_key(key: str, text: str) -> Column:
     return F.struct(F.xxhash64(column(key), text_of(text)).alias("digest"), column(key).alias("id"))
 
 
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether two rows share a ``key``, null included. This costs one pass over that column."""
+    return not rows.groupBy(key).count().where(F.col("count") > 1).isEmpty()
+
+
 def with_copy_numbers(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` and ``copy``, which counts from 0 among equal rows, so that a hash deals them to different tasks.
 
@@ -88,7 +94,7 @@ def with_copy_numbers(rows: DataFrame, key: str) -> DataFrame:
     equal rows before they are shuffled, and many tasks share the work of repeating them again.
     """
     original = F.lit(0).cast("long")
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    if not has_repeats(rows, key):
         return rows.withColumn("copy", original)
     counted = rows.groupBy(rows.columns).count()
     lots = counted.withColumn("lot", F.explode(F.sequence(original, F.col("count") - 1, F.lit(_LOT_ROWS))))
@@ -133,9 +139,12 @@ def summed(rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], size:
 def with_findings(docs: DataFrame, findings: DataFrame, key: str, text: str) -> tuple[DataFrame, str]:
     """``docs`` with the ``found`` of ``findings``, which has at most one row per ``row_key``, named ``document``.
 
-    Also returns the name of the new column, which is null where nothing was found.
+    Also returns the name of the new column, which is null where nothing was found. The repeats of
+    one row are joined in many tasks. Texts are searched for such a row only if some ``key`` is hot.
     """
     document, found = free_name(docs, "document"), free_name(docs, "found")
     findings = findings.select(F.col("document").alias(document), F.col("found").alias(found))
-    joined = docs.withColumn(document, row_key(key, text)).join(findings, document, "left")
-    return joined.drop(document), found
+    keyed, salts = docs.withColumn(document, row_key(key, text)), []
+    if not fits_broadcast(findings) and HotKeys.find(docs, [key]):
+        keyed, findings, salts = HotKeys.find(keyed, [document]).salt(keyed, findings, has_copies=True)
+    return keyed.join(findings, [document, *salts], "left").drop(document, *salts), found

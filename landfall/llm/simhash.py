@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from landfall.functions.columns import column, free_name
 from landfall.llm.arrays import bounds_of, owners, ranges
 from landfall.llm.components import connected_components
-from landfall.llm.frames import row_key, text_of, vectorised
+from landfall.llm.frames import has_repeats, row_key, text_of, vectorised
 from landfall.llm.pigeonring import close_pairs
 from landfall.llm.texts import NOT_SPACE, TextBatch
 from landfall.operators.skew import first_by, lookup
@@ -44,7 +44,7 @@ def near_duplicate_groups(
     Texts without words are linked like any other. A null key is the least only if the group has no other.
     """
     prints, firsts = _groups(docs, shingle_words, max_distance, key, text)
-    grouped = lookup(prints, firsts, ["fingerprint"])
+    grouped = lookup(prints, firsts, ["fingerprint"], has_copies=True)
     return grouped.select(F.col("document.id").alias(key), "fingerprint", F.col("first.id").alias("component_id"))
 
 
@@ -52,14 +52,16 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Exactly one row of each group: that with the least key. Ties and repeated rows are settled by a hash."""
-    _, firsts = _groups(docs, shingle_words, max_distance, key, text)
+    prints, firsts = _groups(docs, shingle_words, max_distance, key, text)
     document = free_name(docs, "document")
     staying = firsts.where("is_root").select(F.struct("first.digest", "first.id").alias(document))
     # If the join had to cast the key to its stored type, ranking by it would shuffle the texts a second time.
     keyed = docs.withColumn(document, row_key(key, text).cast(staying.schema[document].dataType))
-    kept = keyed.join(staying, document, "left_semi")
-    others = F.struct(F.lit(0), *(column(name) for name in docs.columns if name != text))
-    return first_by(kept, [document], [F.xxhash64(others.cast("string"))]).drop(document)
+    if has_repeats(prints, "document"):
+        others = F.struct(F.lit(0), *(column(name) for name in docs.columns if name != text))
+        keyed = first_by(keyed, [document], [F.xxhash64(others.cast("string"))])
+    # Spark would move a semi-join below the ranking, and so shuffle every repeat of a row to one task.
+    return keyed.join(staying, document).drop(document)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> tuple[DataFrame, DataFrame]:

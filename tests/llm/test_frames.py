@@ -5,7 +5,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from landfall.llm import frames
-from landfall.llm.frames import with_copy_numbers
+from landfall.llm.frames import row_key, with_copy_numbers, with_findings
+from landfall.runtime import session_settings
 from tests.llm.corpus import DOCS
 from tests.support import physical_plan, tuples
 
@@ -23,3 +24,19 @@ def test_the_repeats_of_a_hot_row_are_numbered_by_many_tasks(frame, monkeypatch)
 def test_rows_with_distinct_keys_are_not_shuffled(docs):
     numbered = with_copy_numbers(docs(["same", "same"]), "doc_id")
     assert tuples(numbered) == [(0, "same", 0), (1, "same", 0)] and "Exchange" not in physical_plan(numbered)
+
+
+def test_the_repeats_of_a_hot_row_meet_their_finding_in_many_tasks(spark, hostile):
+    is_rare = F.col("id") % 3 == 0
+    docs = spark.range(3000, numPartitions=16).select(
+        F.when(is_rare, F.col("id")).alias("doc_id"),
+        F.when(is_rare, "rare").otherwise("hot").alias("text"),
+        F.create_map(F.lit("kept"), F.lit(True)).alias("_salt"),
+    )
+    findings = docs.select(row_key("doc_id", "text").alias("document"), F.upper("text").alias("found")).distinct()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
+        joined, found = with_findings(docs, findings, "doc_id", "text")
+        rows = tuples(joined.select("text", found, "_salt.kept", F.spark_partition_id()))
+    assert joined.columns == [*docs.columns, found]
+    assert Counter(row[:3] for row in rows) == {("hot", "HOT", True): 2000, ("rare", "RARE", True): 1000}
+    assert max(Counter(row[3] for row in rows).values()) < 1000

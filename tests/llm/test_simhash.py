@@ -93,3 +93,11 @@ def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(frame,
     found = {(doc_id, text and text.strip()) for doc_id, text in kept.collect()}
     assert found == {(4, first), (4, second), (None, third), (7, None)}
     assert kept.count() == 4 and physical_plan(kept.select("*")).count("Exchange") == 2
+
+
+def test_repeated_rows_are_thinned_before_the_shuffle_and_others_are_not_ranked(frame, hostile):
+    rows = [(number, prose(40, number)) for number in range(3)]
+    once, repeated = (drop_near_duplicates(frame(rows * times, DOCS)) for times in (1, 50))
+    assert "Window" not in physical_plan(once)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(repeated))
+    assert tuples(once) == tuples(repeated) == rows
