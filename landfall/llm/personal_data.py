@@ -85,9 +85,7 @@ class DisclosurePolicy:
     kinds: Sequence[EntityKind] = ENTITY_KINDS
     # A term that discloses this share of any entity, or more, is sanitised wherever it stands.
     max_disclosure: float = 0.95
-    # A term occurs with an entity if it is within this many words of a mention.
-    window: int = 32
-    # They must do so in this many different texts, for every rare word stands beside something.
+    # It must stand outside the mentions in this many different texts with the entity, for any rare word meets some.
     min_texts: int = 3
     # A term is generalised to this many first characters. If those may disclose too much, it is removed.
     prefix_length: int = 2
@@ -121,27 +119,21 @@ def sanitise(
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text: str = "text") -> DataFrame:
     """Each lower-case ``term`` that discloses too much, its greatest ``disclosure``, and whether to ``generalise``.
 
-    Pairs are formed only within the window, so their number grows with the mentions and not with
-    the square of a document. An entity that every document has holds no information to disclose.
+    A term occurs with an entity if one document has both, however far apart they stand.
+    An entity that every document has holds no information to disclose.
     """
     texts = docs.select(text_of(text).alias("text"))
     n_docs = texts.count()
     distinct_terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias(TERM))
     term_counts = materialize(distinct_terms.groupBy(TERM).agg(F.count("*").alias("n_term")))
 
-    contexts = materialize(_contexts(texts, policy))
-    entity_counts = contexts.groupBy("entity", "content").agg(F.max("copies").alias("copies"))
-    entity_counts = entity_counts.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("texts"))
-    entity_counts = materialize(entity_counts.where(F.col("texts") >= policy.min_texts).drop("texts"))
     pairs = (
-        lookup(contexts, entity_counts, ["entity"])
-        .select("entity", "n_entity", "content", "copies", F.explode("terms").alias(TERM))
-        .distinct()
-        .groupBy("entity", "n_entity", TERM)
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
-        .where((F.col("texts") >= policy.min_texts) & (F.col("n_entity") < n_docs))
+        _pairs(materialize(_mentioning(texts, policy.kinds)), term_counts, n_docs, policy)
+        .groupBy("entity", "n_entity", TERM, "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count_if("is_outside").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
         # Of the entities equally often beside a term, the rarest is disclosed most. That thins out common terms.
-        .groupBy(TERM, "n_both")
+        .groupBy(TERM, "n_term", "n_both")
         .agg(F.min("n_entity").alias("n_entity"), F.max("n_entity").alias("n_commonest"))
     )
 
@@ -149,7 +141,7 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
         return 1 - F.log(F.least(n_both / n_term, F.lit(1.0))) / F.log(n_entity / n_docs)
 
     prefix = F.substring(TERM, 1, policy.prefix_length).alias("prefix")
-    scored = lookup(materialize(pairs), term_counts, [TERM]).select(
+    scored = pairs.select(
         "*", prefix, disclosure(F.col("n_both"), F.col("n_term"), F.col("n_entity")).alias("disclosure")
     )
     # A prefix is in at least as many documents as its commonest term, and at worst beside every mention.
@@ -178,28 +170,45 @@ def _mentions(text: Column, kinds: Sequence[EntityKind]) -> Column:
     return F.concat(*map(of_kind, kinds))
 
 
-def _contexts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per mention in each distinct text: its ``entity``, the ``terms`` around it, and the ``copies`` of that text."""
-
-    def around(gaps: Column) -> Column:
-        places = F.slice(running(F.transform(gaps, lambda terms: F.size(terms))), 1, F.size("mentions"))
-
-        def windows(terms: Column) -> Column:
-            def context(mention: Column, place: Column) -> Column:
-                first = F.greatest(place - policy.window, F.lit(0))
-                near = F.slice(terms, first + 1, place + policy.window - first)
-                return F.struct(mention["entity"].alias("entity"), F.array_distinct(near).alias("terms"))
+def _mentioning(texts: DataFrame, kinds: Sequence[EntityKind]) -> DataFrame:
+    """Per distinct text with ``entities``: its terms ``outside`` their mentions or only ``inside``, and ``copies``."""
+    mentioned = texts.withColumn("mentions", opaque(F.sort_array(_mentions(F.col("text"), kinds))))
+    gaps = F.transform(between(F.col("text"), F.col("mentions")), _terms)
+    split = mentioned.where(F.size("mentions") > 0).withColumn("gaps", opaque(F.flatten(gaps)))
+    described = split.select(
+        F.xxhash64("text").alias("content"),
+        F.array_distinct("mentions.entity").alias("entities"),
+        F.array_intersect(_terms(F.col("text")), "gaps").alias("outside"),
+        F.array_except(_terms(F.col("text")), "gaps").alias("inside"),
+    )
+    return described.groupBy(described.columns).agg(F.count("*").alias("copies"))
 
-            return F.zip_with("mentions", places, context)
 
-        return once(F.flatten(gaps), windows)
+def _pairs(mentioning: DataFrame, term_counts: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
+    """Per distinct text, its pairs of an entity and a term, without those that can change no result.
 
-    mentioned = texts.withColumn("mentions", opaque(F.sort_array(_mentions(F.col("text"), policy.kinds))))
-    mentioned = mentioned.where(F.size("mentions") > 0).withColumn("content", F.xxhash64("text"))
-    contexts = once(F.transform(between(F.col("text"), F.col("mentions")), _terms), around)
-    per_mention = mentioned.select("content", F.posexplode(contexts).alias("number", "context"))
-    counted = per_mention.groupBy("content", "number", "context.entity", "context.terms").count()
-    return counted.select("entity", "content", "terms", F.col("count").alias("copies"))
+    A term discloses too much if ``n_both >= n_term * P(c) ** (1 - max_disclosure)``, and ``n_both`` is
+    at most ``n_entity``, which bounds ``n_term``. Entities that stand in the very same texts are
+    disclosed alike, so one speaks for all, and a mirrored list of addresses is not squared.
+    """
+    held = mentioning.select("content", "copies", F.explode("entities").alias("entity"))
+    share = F.col("n_entity") / n_docs
+    entities = materialize(
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), F.count("*").alias("texts"), F.bit_xor("content").alias("digest"))
+        .where((F.col("texts") >= policy.min_texts) & (F.col("n_entity") < n_docs))
+        .groupBy("n_entity", "texts", "digest")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "n_entity", F.ceil(F.col("n_entity") / share ** (1 - policy.max_disclosure)).alias("bound"))
+    )
+    held = materialize(lookup(held, entities, ["entity"]))
+    loosest = entities.agg(F.max("bound")).first()[0] or 0
+    possible = term_counts.where(F.col("n_term").between(policy.min_texts, loosest))
+
+    sides = F.explode(F.create_map(F.lit(True), "outside", F.lit(False), "inside")).alias("is_outside", "terms")
+    words = mentioning.join(held, "content", "left_semi").select("content", sides)
+    words = materialize(words.select("content", "is_outside", F.explode("terms").alias(TERM)))
+    return lookup(words, possible, [TERM]).join(held, "content").where(F.col("n_term") <= F.col("bound"))
 
 
 def _holders(docs: DataFrame, terms: DataFrame, key: str, text: str) -> DataFrame:

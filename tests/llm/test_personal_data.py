@@ -59,16 +59,13 @@ def test_long_runs_and_long_lists_take_neither_the_stack_nor_quadratic_time(docs
 
 
 def test_disclosure_equals_counting_documents(docs, hostile):
-    chance, policy = random.Random(0), DisclosurePolicy(max_disclosure=0.35, window=3, min_texts=2)
+    chance, policy = random.Random(0), DisclosurePolicy(max_disclosure=0.35, min_texts=2)
     tokens = [f"w{number}" for number in range(60)] + [f"p{number}@example.org" for number in range(8)]
     texts = [chance.choices(tokens, k=chance.randint(0, 9)) for _ in range(300)]
     texts += texts[:50]
     holding, together, distinct = Counter(token for text in texts for token in set(text)), Counter(), defaultdict(set)
     for text in texts:
-        pairs = set()
-        for place, entity in ((place, token) for place, token in enumerate(text) if "@" in token):
-            before, after = ([token for token in side if "@" not in token] for side in (text[:place], text[place:]))
-            pairs |= {(entity, term) for term in before[-3:] + after[:3]}
+        pairs = {(entity, term) for entity in text for term in text if "@" in entity and "@" not in term}
         together.update(pairs)
         for pair in pairs:
             distinct[pair].add(tuple(text))
@@ -100,3 +97,22 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(docs, ho
 
 def test_an_entity_that_every_document_has_discloses_nothing(docs):
     assert revealing_terms(docs([f"mail {number} a@example.org" for number in range(5)])).isEmpty()
+
+
+def test_a_byline_gives_away_a_signature_at_any_distance(docs):
+    bodies = ["and so on " * count for count in (20, 200, 2000)]
+    others = [f"By and so on {number}" for number in range(40)]
+    found = sanitise(docs([*(f"By Thornwick {body}zt@example.org" for body in bodies), *others]))
+    expected = [*(f"By [REMOVED] {body}[EMAIL]" for body in bodies), *others]
+    assert tuples(found.select("doc_id", "sanitised_text")) == list(enumerate(expected))
+
+
+def test_a_name_inside_its_address_does_not_count_against_it(docs):
+    texts = [f"{number} {'Thornwick' * (number < 3)} thornwick@example.org" for number in range(9)]
+    found = revealing_terms(docs([*texts, *["other"] * 40]))
+    assert tuples(found.select("term", "disclosure")) == [("thornwick", 1)]
+
+
+def test_a_mirrored_list_gives_away_all_its_names(docs):
+    listing = " ".join(f"name{number} u{number}@example.org" for number in range(10_000))
+    assert revealing_terms(docs([*(f"{listing} {mirror}" for mirror in "abc"), "other"])).count() == 10_000
