@@ -2,6 +2,11 @@
 
 Lines end at ``\\n`` and are compared by 64-bit hashes, without the white space around them. Blank
 lines are never boilerplate. A null site counts as no site, but its documents are cleaned too.
+
+A *long* line, of three words or more, seldom repeats by chance, so fewer sites make it boilerplate.
+But near copies share long lines too, and must keep them. So a site counts by itself only if it has
+the line in an *original*: a document most of whose phrases no other holder of such a line has.
+All other sites count as one together.
 """
 
 from __future__ import annotations
@@ -11,13 +16,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import column, once
+from landfall.functions.columns import column, once, opaque
 from landfall.llm.frames import row_key, text_of, with_fields, with_findings
 from landfall.operators.skew import first_by, lookup
 from landfall.scratch import materialize, scratch_path, scratch_scope
 
 # An estimate is trusted only if it is this many standard errors away from the threshold.
 _SURE_DEVIATIONS = 6
+_LONG_LINE = r"^\s*+\S++\s++\S++\s++\S"
+# A phrase is this many consecutive words of a line, or all of a shorter line.
+_PHRASE_WORDS = 4
 
 
 def line_spread(lines: DataFrame, min_sites: int, log_registers: int = 10) -> DataFrame:
@@ -38,13 +46,20 @@ def line_spread(lines: DataFrame, min_sites: int, log_registers: int = 10) -> Da
 
 
 def strip_boilerplate(
-    docs: DataFrame, min_sites: int = 8, site: str = "source", key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_sites: int = 8,
+    site: str = "source",
+    key: str = "doc_id",
+    text: str = "text",
+    min_sites_if_long: int = 3,
 ) -> DataFrame:
     """Every row of ``docs``, its text without the lines found on ``min_sites`` sites or more.
 
+    Long lines go from ``min_sites_if_long`` sites on, unless it is near copies that share them.
     Adds ``n_lines`` as they were, and ``n_removed``. A null text stays null and has no lines.
     """
-    marked, found = with_findings(docs, _removals(docs, min_sites, site, key, text, sparing=False), key, text)
+    removals = _removals(docs, min_sites, min_sites_if_long, site, key, text, sparing=False)
+    marked, found = with_findings(docs, removals, key, text)
     removed = F.col(found)["line_numbers"]
     report = F.struct(
         _without(text_of(text), removed).alias(text),
@@ -55,28 +70,41 @@ def strip_boilerplate(
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 8, site: str = "source", key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_sites: int = 8,
+    site: str = "source",
+    key: str = "doc_id",
+    text: str = "text",
+    min_sites_if_long: int = 3,
 ) -> DataFrame:
     """Like ``strip_boilerplate``, but with the columns of ``docs`` and without the documents that it empties.
 
     A text that would lose everything may be an article that many sites carry. So that it does not
     vanish from the corpus, its copy with the least key stays as it is. Blank and null texts stay.
     """
-    marked, found = with_findings(docs, _removals(docs, min_sites, site, key, text, sparing=True), key, text)
+    removals = _removals(docs, min_sites, min_sites_if_long, site, key, text, sparing=True)
+    marked, found = with_findings(docs, removals, key, text)
     kept = marked.where(~F.col(found)["is_everything"].eqNullSafe(True))
     return kept.withColumn(text, _without(text_of(text), F.col(found)["line_numbers"])).drop(found)
 
 
-def _removals(docs: DataFrame, min_sites: int, site: str, key: str, text: str, sparing: bool) -> DataFrame:
+def _removals(
+    docs: DataFrame, min_sites: int, min_sites_if_long: int, site: str, key: str, text: str, sparing: bool
+) -> DataFrame:
     """Per document with boilerplate: its ``line_numbers``, and whether that ``is_everything`` it has."""
-    if min_sites < 2:
+    if min(min_sites, min_sites_if_long) < 2:
         raise ValueError("boilerplate is shared by at least two sites")
     spark = docs.sparkSession
     path = scratch_path(spark, "removals")
     with scratch_scope(spark):
         lines = materialize(_lines(docs, site, key, text))
-        widespread = line_spread(lines, min_sites).where(F.col("n_sites") >= min_sites)
-        per_document = _among(lines, widespread).groupBy("document", "content", "n_filled")
+        shared = materialize(line_spread(lines, min_sites).where(F.col("n_sites") > 1))
+        widespread = shared.where(F.col("n_sites") >= min_sites).select("line")
+        long_lines = _among(lines.where("is_long AND site IS NOT NULL"), shared.where(F.col("n_sites") < min_sites))
+        suspects = materialize(_among(long_lines, _on_sites(long_lines, min_sites_if_long)))
+        in_originals = _in_originals(suspects, _phrases(docs, suspects, widespread, site, key, text))
+        boilerplate = widespread.union(_on_sites(in_originals, min_sites_if_long - 1))
+        per_document = _among(lines, boilerplate).groupBy("document", "content", "n_filled")
         numbers = per_document.agg(F.collect_set("line_number").alias("line_numbers"))
         removals = numbers.withColumn("is_everything", F.size("line_numbers") == F.col("n_filled"))
         if sparing:
@@ -87,20 +115,59 @@ def _removals(docs: DataFrame, min_sites: int, site: str, key: str, text: str, s
 
 
 def _lines(docs: DataFrame, site: str, key: str, text: str) -> DataFrame:
-    """One narrow row per line that is not blank. From here on, no text is moved until it is cleaned."""
+    """One narrow row per line that is not blank, so that counting sites moves no text."""
 
-    def digest(value: Column) -> Column:
-        return F.when(value != "", F.xxhash64(value))
+    def described(line: Column) -> Column:
+        return F.struct(_line_hash(line).alias("line"), line.rlike(_LONG_LINE).alias("is_long"))
 
-    hashes = F.transform(F.split(text_of(text), "\n"), lambda line: once(F.btrim(line, F.lit(" \t\v\f\r")), digest))
     hashed = docs.select(
         row_key(key, text).alias("document"),
         F.xxhash64(text_of(text)).alias("content"),
         F.when(column(site).isNotNull(), F.xxhash64(column(site))).alias("site"),
-        F.explode(F.array(hashes)).alias("hashes"),
-    ).withColumn("n_filled", F.size(F.array_compact("hashes")))
-    exploded = hashed.select("*", F.posexplode("hashes").alias("line_number", "line")).drop("hashes")
-    return exploded.where(F.col("line").isNotNull())
+        opaque(F.transform(F.split(text_of(text), "\n"), described)).alias("lines"),
+    ).withColumn("n_filled", F.size(F.array_compact("lines.line")))
+    exploded = hashed.select("*", F.posexplode("lines").alias("line_number", "entry"))
+    return exploded.select("*", "entry.*").drop("lines", "entry").where(F.col("line").isNotNull())
+
+
+def _line_hash(line: Column) -> Column:
+    return once(F.btrim(line, F.lit(" \t\v\f\r")), lambda value: F.when(value != "", F.xxhash64(value)))
+
+
+def _on_sites(lines: DataFrame, least: int) -> DataFrame:
+    counted = lines.groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
+    return counted.where(F.col("n_sites") >= least).select("line")
+
+
+def _phrases(docs: DataFrame, suspects: DataFrame, widespread: DataFrame, site: str, key: str, text: str) -> DataFrame:
+    """The hash of each ``phrase`` outside ``widespread`` lines, for each ``holder`` of any of the ``suspects``."""
+    holders = materialize(suspects.select("document", F.lit(True).alias("found")).distinct())
+    narrow = docs.select(column(key), text_of(text), column(site)).toDF("id", "text", "site")
+    marked, found = with_findings(narrow.where("site IS NOT NULL"), holders, "id", "text")
+    lines = marked.where(F.col(found)).select(
+        F.xxhash64(row_key("id", "text"), F.xxhash64("site")).alias("holder"),
+        F.explode(F.split("text", "\n")).alias("line"),
+    )
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _PHRASE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _PHRASE_WORDS)))
+
+    phrases = once(F.regexp_extract_all("line", F.lit(r"\S+"), 0), hashes).alias("phrases")
+    hashed = materialize(lines.select("holder", _line_hash(F.col("line")).alias("line"), phrases).dropna())
+    own = lookup(hashed, materialize(widespread), ["line"], "left_anti", has_copies=True)
+    return own.select("holder", F.explode("phrases").alias("phrase"))
+
+
+def _in_originals(lines: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The ``lines`` of the holders that have most of their ``phrases`` to themselves."""
+    owned = phrases.groupBy("phrase").agg(
+        F.min("holder").alias("holder"), F.max("holder").alias("last"), F.count("*").alias("times")
+    )
+    n_own = owned.where(F.col("holder") == F.col("last")).groupBy("holder").agg(F.sum("times").alias("n_own"))
+    originals = n_own.join(phrases.groupBy("holder").count(), "holder").where(2 * F.col("n_own") > F.col("count"))
+    held = lines.withColumn("holder", F.xxhash64("document", "site"))
+    return lookup(held, materialize(originals.select("holder")), ["holder"], "left_semi", has_copies=True)
 
 
 def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from landfall.llm.boilerplate import line_spread, remove_boilerplate, strip_boilerplate
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import ODD_TEXTS, words
 from tests.support import assert_same_rows, tuples
 
 DOCS = "doc_id long, text string, source string"
@@ -53,3 +53,23 @@ def test_one_copy_of_a_text_that_every_site_carries_stays(frame):
     others = [(10, "Own words.\nIts end.", "a"), (11, None, "a"), (12, " \n", "a")]
     kept = remove_boilerplate(frame(copies + others, DOCS), min_sites=3)
     assert tuples(kept) == [copies[1], (10, "Own words.", "a"), *others[1:]]
+
+
+def test_long_lines_go_from_three_sites_on(frame, hostile):
+    own, notice = [" ".join(words(90, seed)) for seed in range(3)], " ".join(words(60, 9))
+    kept = [f"{own[0]}\nThank you\nOn two sites", f"{own[1]}\nThank you\nOn two sites", f"{own[2]}\nThank you"]
+    rows = [(number, f"{text}\n All rights reserved.\n{notice}", "abc"[number]) for number, text in enumerate(kept)]
+    found = strip_boilerplate(frame(rows, DOCS)).select("doc_id", "text", "n_removed")
+    assert tuples(found) == [(number, text, 2) for number, text in enumerate(kept)]
+
+
+def test_near_copies_on_a_few_sites_lose_only_what_unrelated_documents_have(frame):
+    def edited(copy):
+        lines = [words(20, seed) for seed in range(10)]
+        for line in lines[2:]:
+            line[3 * copy] = f"edit{copy}"
+        return "\n".join(map(" ".join, lines))
+
+    kept = [*map(edited, range(4)), edited(0), *(" ".join(words(40, seed)) for seed in (20, 21))]
+    rows = [(number, f"{text}\nAll rights reserved.", f"site{number}") for number, text in enumerate(kept)]
+    assert tuples(remove_boilerplate(frame(rows, DOCS)).select("doc_id", "text")) == list(enumerate(kept))
