@@ -38,8 +38,12 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace passages of the benchmark by an ellipsis, and drop the documents that have no other words."""
-    return _recounted(remove_contamination(docs, Benchmark(Export(spark, sf_dir).table("benchmark"))))
+    """Replace passages of the benchmark by an ellipsis, and drop the documents that have no other words.
+
+    Short passages go too where a document's add up to four fifths of an item, as in an edited copy.
+    """
+    benchmark = Benchmark(Export(spark, sf_dir).table("benchmark"), max_total_coverage=0.8)
+    return _recounted(remove_contamination(docs, benchmark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import free_name, opaque
-from landfall.llm.arrays import mix
+from landfall.llm.arrays import GOLDEN, bounds_of, mix, ranges
 from landfall.llm.frames import row_key, text_of, vectorised, with_fields, with_findings
 from landfall.llm.spans import between
 from landfall.llm.suffix_automaton import SuffixAutomaton
@@ -31,6 +31,8 @@ _WORD = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _MATCHES = """struct<
     n_words: long, n_hit: long, longest_match: long, item_ids: array<string>,
     spans: array<struct<start: long, end: long, first_word: long, end_word: long>>>"""
+# Coverage is added up for as many whole texts at a time as meet about this many places in the items.
+_PLACES_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,9 @@ class Benchmark:
     A match counts from ``max_words`` words on, or once it covers ``max_coverage`` of its item's
     words. Items without words match nothing, and a null ``item_id`` is left out of reports.
 
+    An edited copy has no such match. So with ``max_total_coverage``, all matches of ``piece_words``
+    words or more between an item and one document count, if together they cover that share of the item.
+
     One automaton holds about ``block_bytes`` of items and travels with the tasks, at ten times that
     size. A larger benchmark is matched block by block, with the same result. Each block reads the
     corpus once and stores only its hits, which find their documents again by key and text.
@@ -49,10 +54,14 @@ class Benchmark:
     max_words: int = 10
     max_coverage: float = 1.0
     block_bytes: int = 4 * 1024**2
+    max_total_coverage: float | None = None
+    piece_words: int = 3
 
     def __post_init__(self):
         if self.max_words < 1 or not 0 < self.max_coverage <= 1:
             raise ValueError("max_words must be positive, and max_coverage above 0 and at most 1")
+        if self.piece_words < 1 or not (self.max_total_coverage is None or 0 < self.max_total_coverage <= 1):
+            raise ValueError("piece_words must be positive, and max_total_coverage above 0 and at most 1")
 
     def blocks(self) -> list[DataFrame]:
         """The distinct items that have a text, in one block or more."""
@@ -62,7 +71,9 @@ class Benchmark:
 
     def matches(self, block: DataFrame, text: Column, *earlier: Column) -> Column:
         """What ``text`` shares with one of the ``blocks``, merged with an array of such ``earlier`` results."""
-        automaton = _Block(block.toArrow(), self.max_words, self.max_coverage)
+        automaton = _Block(
+            block.toArrow(), self.max_words, self.max_coverage, self.max_total_coverage, self.piece_words
+        )
         return vectorised(automaton.match, _MATCHES)(text, *earlier)
 
 
@@ -140,10 +151,56 @@ class _Hits:
         return runs
 
 
+class _Coverage:
+    """Where each piece of ``size`` words stands in some items, to add up how much of an item a text has."""
+
+    def __init__(self, hashes: np.ndarray, words: Spans, limit: float, size: int):
+        self._size, self._item_of = size, words.owners
+        self._needed = np.ceil(np.round(limit * words.counts, 9))
+        starts, keys = self._pieces(hashes, words)
+        numbers, distinct = pd.factorize(keys)
+        self._keys, self._places = pd.Index(distinct), starts[np.argsort(numbers)]
+        self._n_places = np.bincount(numbers)
+        self._first_place = bounds_of(self._n_places)
+
+    def exceeded(self, hashes: np.ndarray, words: Spans) -> Iterator[tuple[int, set[int], list[tuple[int, int]]]]:
+        """Each text that has too much of some items, those items, and the windows of its pieces of them."""
+        starts, keys = self._pieces(hashes, words)
+        numbers = self._keys.get_indexer(keys)
+        starts, numbers = starts[numbers >= 0], numbers[numbers >= 0]
+        bounds = np.searchsorted(starts, words.bounds)
+        rows, pieces = np.divmod(np.unique(words.owners[starts] * len(self._keys) + numbers), len(self._keys))
+        lots = bounds_of(self._n_places[pieces])[np.searchsorted(rows, rows)] // _PLACES_AT_ONCE
+        cuts = np.flatnonzero(np.diff(lots)) + 1
+        for lot in map(self._over_limit, np.split(rows, cuts), np.split(pieces, cuts)):
+            for row, found in lot.groupby("row"):
+                own = slice(bounds[row], bounds[row + 1])
+                firsts = starts[own][np.isin(numbers[own], found["piece"])] - words.bounds[row]
+                yield row, set(found["item"]), [(first, first + self._size) for first in firsts.tolist()]
+
+    def _over_limit(self, rows: np.ndarray, pieces: np.ndarray) -> pd.DataFrame:
+        """The distinct pieces of texts with each item that they help to cover. A word of an item counts once."""
+        n_words, n_items, n_places = len(self._item_of), len(self._needed), self._n_places[pieces]
+        places = self._places[ranges(self._first_place[pieces], n_places)]
+        rows, pieces, items = np.repeat(rows, n_places), np.repeat(pieces, n_places), self._item_of[places]
+        covered = np.unique((rows * n_words + places)[:, None] + np.arange(self._size))
+        met, n_covered = np.unique(covered // n_words * n_items + self._item_of[covered % n_words], return_counts=True)
+        is_over = np.isin(rows * n_items + items, met[n_covered >= self._needed[met % n_items]])
+        return pd.DataFrame({"row": rows[is_over], "piece": pieces[is_over], "item": items[is_over]})
+
+    def _pieces(self, hashes: np.ndarray, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every piece that lies within one text."""
+        starts = ranges(words.bounds[:-1], np.maximum(words.counts - self._size + 1, 0))
+        keys = hashes[starts]
+        for step in range(1, self._size):
+            keys = mix(keys * GOLDEN + hashes[starts + step])
+        return starts, keys
+
+
 class _Block:
     """The automaton of some items. Words are compared by 64-bit hashes."""
 
-    def __init__(self, items: pa.Table, max_words: int, max_coverage: float):
+    def __init__(self, items: pa.Table, max_words: int, max_coverage: float, max_total: float | None, piece_words: int):
         batch = TextBatch(items["text"].combine_chunks(), lower=True)
         words = batch.words(_WORD)
         hashes = batch.hashes(words)
@@ -156,6 +213,7 @@ class _Block:
         self._vocabulary = pd.Index(vocabulary)
         self._pairs = pd.Index(mix(hashes[:-1]) + hashes[1:]).unique()
         self._shortest = windows[words.counts > 0].min(initial=max_words)
+        self._coverage = _Coverage(hashes, words, max_total, piece_words) if max_total else None
 
     def match(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> dict:
         batch = TextBatch(texts, lower=True)
@@ -165,7 +223,8 @@ class _Block:
             for report in reports or ():
                 hits[row].include(report)
 
-        for row, offset, stretch in self._stretches(batch.hashes(words), words):
+        hashes = batch.hashes(words)
+        for row, offset, stretch in self._stretches(hashes, words):
             met = set()
             for end, (state, length) in enumerate(self._automaton.match(stretch), start=offset + 1):
                 for size, window in self._automaton.windows_met(state, length):
@@ -174,8 +233,18 @@ class _Block:
                     met.add(window)
             for window in met:
                 hits[row].item_ids.update(self._item_ids[item] for item in self._automaton.items_of(window))
+        if self._coverage:
+            self._add_scattered(hashes, words, hits)
         return _report(batch, words, hits)
 
+    def _add_scattered(self, hashes: np.ndarray, words: Spans, hits: dict[int, _Hits]) -> None:
+        for row, items, windows in self._coverage.exceeded(hashes, words):
+            numbers = self._vocabulary.get_indexer(hashes[words.bounds[row] : words.bounds[row + 1]])
+            lengths = [length for _, length in self._automaton.match(numbers.tolist())]
+            hits[row].windows.extend(windows)
+            hits[row].item_ids.update(self._item_ids[item] for item in items)
+            hits[row].longest = max(hits[row].longest, *(lengths[end - 1] for _, end in windows))
+
     def _stretches(self, hashes: np.ndarray, words: Spans) -> Iterator[tuple[int, int, list[int]]]:
         """The stretches that can hold a match that counts, each with its text and its first word's number there.
 

@@ -66,6 +66,26 @@ def test_hits_equal_comparing_every_window(docs, frame, max_words, max_coverage,
             assert normal(row.text[span.start : span.end]) == normal(row.text)[span.first_word : span.end_word]
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 150])
+def test_total_coverage_equals_comparing_every_piece(docs, frame, block_bytes):
+    parts = ["a ", "b, ", "é\n", "c-"]
+    items = [*enumerate(jumbles(parts, 14, 18, seed=1))]
+    benchmark = Benchmark(frame(items, ITEMS), block_bytes=block_bytes, max_total_coverage=0.75)
+    n_scattered = 0
+    for row in find_contamination(docs([*ODD_TEXTS, *jumbles(parts, 120, 50)]), benchmark).collect():
+        found, (_, unbroken, met) = normal(row.text), by_comparing_windows(row.text, items, 10, 1)
+        hit = set(unbroken)
+        for item_id, item in ((item_id, normal(item)) for item_id, item in items):
+            same = [(a, b) for a in range(len(found)) for b in range(len(item) - 2) if found[a:][:3] == item[b:][:3]]
+            if same and len({b + step for _, b in same for step in range(3)}) >= 0.75 * len(item):
+                hit.update(a + step for a, _ in same for step in range(3))
+                met.append(str(item_id))
+        assert [place for span in row.spans for place in range(span.first_word, span.end_word)] == sorted(hit)
+        assert row.item_ids == sorted(set(met)) and bool(row.longest_match) == bool(hit)
+        n_scattered += len(hit) > len(unbroken)
+    assert n_scattered > 10
+
+
 def test_spans_are_cut_and_clean_documents_left_alone(docs, frame):
     item = words(30, 1)
     passage, too_short, long_text = " ".join(item[5:20]), " ".join(item[:9]), prose(200_000, 2)

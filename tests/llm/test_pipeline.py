@@ -52,6 +52,15 @@ def test_what_comes_out_is_the_clean_corpus_and_nothing_else_stays(spark, plante
     assert tuples(decoded.select("doc_id", "text", "n_chars")) == [(n, text, len(text)) for n, text in expected.items()]
 
 
+def test_an_item_that_is_copied_with_its_middle_word_changed_is_cut(spark, docs, tmp_path):
+    item = words(17, 2000)
+    pq.write_table(pa.table({"item_id": [1], "text": [" ".join(item)]}), tmp_path / "benchmark.parquet")
+    left, right = " ".join(item[:8]), " ".join(item[9:])
+    texts = [f"1 {left} changed {right} 2", f"{left} 1 {left} 2 {left}", right]
+    kept = corpus_pipeline.decontaminate(spark, docs(texts), str(tmp_path))
+    assert tuples(kept.select("doc_id", "text")) == list(enumerate(["1 … changed … 2", *texts[1:]]))
+
+
 def test_an_empty_corpus_passes_through(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
 
