@@ -1,6 +1,6 @@
 """Find secrets: by their form, and by looking more random than the corpus's ordinary text can.
 
-A *candidate* is a long run of letters, digits and ``+/-_``. The ``randomness`` battery grades it.
+A *candidate* is a run of 12 or more letters, digits and ``+/-_``. The ``randomness`` battery grades it.
 Passing the tests proves little for a short string, and a large corpus has millions of long
 words, so the grade that is needed is set per encoding and length. Decoys, drawn from a character
 model of the corpus's ordinary tokens, tell how many candidates would reach a grade by chance.
@@ -10,7 +10,7 @@ The least grade is accepted at which those are at most ``false_discovery_rate``
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,12 +32,14 @@ PATTERNS = {
 RANDOM = "random"
 FALSE_DISCOVERY_RATE = 0.01
 # Where the classes of candidate length begin.
-LENGTHS = (20, 24, 32, 48, 64, 128)
+LENGTHS = (12, 16, 20, 24, 32, 48, 64, 128)
 # Where the grades of the combined p-value begin. Below the first, a string is never a secret.
 GRADES = (1e-5, 1e-4, 1e-3, 1e-2, 0.05, 0.2, 0.5)
 
 _CELLS = (len(LENGTHS), len(ENCODINGS), len(GRADES) + 1)
 _DECOYS = 10_000
+# In these classes, ordinary text is also full of numbers, and of words in any case.
+_WORD_LENGTHS = LENGTHS[:2]
 _IS_SYMBOL = byte_class(b"[%s]" % re.escape(SYMBOLS).encode())
 # The states of the character model: 0 between tokens, and then one per symbol.
 _STATES = len(SYMBOLS) + 1
@@ -117,23 +119,42 @@ def _tally(texts: pa.RecordBatch) -> np.ndarray:
 
 
 def _decoy_shares(transitions: np.ndarray, seed: int) -> np.ndarray:
-    """The cells in which ordinary tokens would fall if they ran on to the least length of each class."""
+    """The cells in which ordinary tokens would fall if they ran on to the least length of each class.
+
+    The character model seldom keeps to capitals or to digits for a whole token, so shouted words
+    and account numbers would pass for short keys. They get decoys of their own, and the greatest share counts.
+    """
     following = transitions[:, 1:].copy()
     if not following.any():
         following[0] = [symbol.islower() for symbol in SYMBOLS]
     # After a symbol that only ever ends tokens, a new token begins.
     following[~following.any(axis=1)] = following[0]
+    random = np.random.default_rng(seed)
+
+    def of_only(is_wanted: Callable[[str], bool]) -> bytes:
+        wanted = np.array([is_wanted(symbol) for symbol in SYMBOLS])
+        return _decoys(np.where(following[:, wanted].any(axis=1, keepdims=True), following * wanted, wanted), random)
+
+    tokens, words, numbers = _decoys(following, random), of_only(str.islower), of_only(str.isdigit)
+    plain = (_shares(decoys, _WORD_LENGTHS) for decoys in (words, words.upper(), words.title(), numbers))
+    return np.maximum.reduce([_shares(tokens, LENGTHS), *plain])
+
+
+def _decoys(following: np.ndarray, random: np.random.Generator) -> bytes:
+    """Tokens as long as the last class begins, with spaces between, by how often each symbol follows each state."""
     # Row n of the cumulative shares runs from n to n + 1, so one search finds a symbol for any state.
     ladder = (following.cumsum(axis=1) / following.sum(axis=1, keepdims=True) + np.arange(_STATES)[:, None]).ravel()
-    random = np.random.default_rng(seed)
     symbols = np.empty((_DECOYS, LENGTHS[-1]), np.int64)
     for place in range(LENGTHS[-1]):
         states = symbols[:, place - 1] + 1 if place else 0
         symbols[:, place] = np.searchsorted(ladder, states + random.random(_DECOYS), side="right") % len(SYMBOLS)
+    return b" ".join(map(bytes, np.frombuffer(SYMBOLS.encode(), np.uint8)[symbols]))
+
 
-    data, starts = np.frombuffer(SYMBOLS.encode(), np.uint8)[symbols.ravel()], np.arange(_DECOYS) * LENGTHS[-1]
-    decoys = (_Candidates.graded(data, starts, np.full(_DECOYS, length)) for length in LENGTHS)
-    return sum(graded.histogram() for graded in decoys).reshape(_CELLS) / _DECOYS
+def _shares(decoys: bytes, lengths: Sequence[int]) -> np.ndarray:
+    data, starts = np.frombuffer(decoys, np.uint8), np.arange(_DECOYS) * (LENGTHS[-1] + 1)
+    graded = (_Candidates.graded(data, starts, np.full(_DECOYS, length)) for length in lengths)
+    return sum(candidates.histogram() for candidates in graded).reshape(_CELLS) / _DECOYS
 
 
 def _pattern_matches(texts: pa.Array) -> Iterator[tuple[int, str, tuple[int, int]]]:

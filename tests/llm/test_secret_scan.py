@@ -99,3 +99,23 @@ def test_matches_are_graded_so_that_keys_stand_out_from_placeholders(docs):
     real = [("assign", "hex", True), ("hex", "hex", True)]
     assert graded == [real, [("assign", "decimal", False), ("hex", "decimal", False)], [("assign", None, False)], real]
     assert all(span.q_value <= 0.01 for span in rows[0].spans)
+
+
+@pytest.mark.parametrize("length", [12, 16, 19])
+def test_short_keys_are_found_but_not_words_and_numbers_of_their_length(docs, length):
+    chance = random.Random(0)
+    syllables = [syllable for syllable in SYLLABLES if syllable.isascii()]
+    long_words = ["".join(chance.choices(syllables, k=length))[:length] for _ in range(1000)]
+    ordinary = [*long_words, *map(str.title, long_words), *map(str.upper, long_words)]
+    # Made-up account numbers and keys.
+    ordinary += random_keys("decimal", length, 200)
+    keys = [key for encoding in ("hex", "base32", "base62") for key in random_keys(encoding, length, 50)]
+    rows = find_secrets(docs([f"{prose(20, n)} {run} end" for n, run in enumerate(ordinary + keys)])).collect()
+    found = {row.text[span.start : span.end] for row in rows for span in row.spans}
+    assert len(found & set(keys)) >= 0.9 * len(keys) and len(found - set(keys)) <= 0.02 * len(found)
+
+
+def test_a_short_assigned_key_is_graded(docs):
+    (key,) = random_keys("base62", 16, 1)
+    (span,) = find_secrets(docs([f"token={key}"])).first().spans
+    assert span[:4] == ("assign", 0, 22, "base62") and span.q_value <= 0.01
