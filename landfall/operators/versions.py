@@ -14,7 +14,7 @@ from landfall.functions.clock import local_date
 from landfall.functions.columns import column, record
 from landfall.operators.ordered import OrderedGroups
 from landfall.operators.skew import lookup, measured
-from landfall.runtime import union_all
+from landfall.runtime import fits_broadcast, union_all
 from landfall.scratch import materialize
 
 BEFORE, AFTER = "_before", "_after"
@@ -178,7 +178,10 @@ class FullReads:
     def _with_neighbours(self) -> DataFrame:
         """Each row's values, with its key's values in the reads just before and after, or null."""
         rows = self.rows.select(*self._read, *map(column, self.keys), record(self.values).alias(AFTER))
-        dated = lookup(rows, self.calendar, self._read)
+        # Rows that compress well can look smaller than their own calendar. Left to choose, Spark would
+        # broadcast them, and then sort them all in the few tasks that the calendar needs.
+        calendar = self.calendar.hint("broadcast" if fits_broadcast(self.calendar) else "merge")
+        dated = lookup(rows, calendar, self._read)
 
         def values_in(read: str, copy: Column) -> Column:
             return F.when(copy[self.read_at] == F.col(read), copy[AFTER])

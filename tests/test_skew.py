@@ -10,10 +10,12 @@ from landfall import runtime
 from landfall.operators import skew
 from landfall.operators.hierarchy import Hierarchy
 from landfall.operators.ordered import OrderedGroups
+from landfall.operators.schemas import drift
 from landfall.operators.skew import HotKeys, latest, lookup
 from landfall.operators.table_graph import TableGraph
 from landfall.plans import all_jobs, equivalent_sql
 from landfall.runtime import session_settings, union_all
+from landfall.scratch import materialize
 from landfall.sources.export import Export
 from tests.awkward import NOW
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -76,6 +78,25 @@ def test_a_small_dimension_is_broadcast_without_salt(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("threshold_share", [100, 0.75], ids=["small calendar", "large calendar"])
+def test_captures_that_compress_well_are_not_broadcast(spark, threshold_share):
+    captures = materialize(
+        spark.range(500 * 2 * 20, numPartitions=1).selectExpr(
+            "md5(string(id div 40)) AS table_schema",
+            "date_add(DATE '2024-01-01', int(id div 20 % 2)) AS captured_on",
+            "'loans' AS table_name",
+            "string(id % 20) AS column_name",
+            "if(id % 40 = 39, 'bigint', 'int') AS column_type",
+            "'NO' AS is_nullable",
+        )
+    )
+    threshold = int(threshold_share * runtime.input_bytes(captures))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        changes = drift(captures)
+        assert [row[3:] for row in changes.collect()] == [("19", "altered", "int", "bigint", "NO", "NO", False)] * 500
+        assert physical_plan(changes).count("Inner, BuildLeft") == 0
+
+
 def test_even_keys_are_not_hot(skewed):
     assert len(HotKeys.find(skewed, ["group"]).counts) == 1
     assert not HotKeys.find(skewed, ["position"]) and not HotKeys.find(skewed.limit(0), ["group"])
