@@ -28,7 +28,7 @@ from landfall.operators.extract import LANDED, Database, TableOutcome
 from landfall.operators.layout import require_layout
 from landfall.operators.pooled import per_source, source_copies
 from landfall.operators.skew import lookup, measured
-from landfall.runtime import in_parallel, union_all
+from landfall.runtime import in_parallel, session_settings, union_all
 from landfall.settings import Source
 from landfall.sinks.audit import rows_per_source
 from landfall.sinks.evolution import by_schema, widening
@@ -43,6 +43,7 @@ RECOVERED = "_recovered"
 _NOTE = "bookmark"
 _COMPACTED = "compacted"
 _PLACE = "_place"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -201,7 +202,9 @@ class BatchedTable:
             source: Bookmark(numbers[-1]) if numbers == batches[source] else self._bookmark(source, batches[source])
             for source, numbers in merged.items()
         }
-        with self.lake.staging() as stage:
+        # A task writes to one folder only, but Spark sorts all its rows by folder unless it may open a second file.
+        unsorted = {_OPEN_FILES: "2"} if int(self.lake.spark.conf.get(_OPEN_FILES)) < 2 else {}
+        with session_settings(self.lake.spark, unsorted), self.lake.staging() as stage:
             if (found := self._stage(stage, placed, targets, even_empty=True)) != expected:
                 raise RuntimeError(f"compaction of {self.table} gave {found} rows instead of {expected}")
             for source, numbers in merged.items():

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.skew import MIN_HOT_ROWS
 
@@ -59,6 +59,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, description: str) -> list[str]:
+    """The plans that ran under a job description, with the steps that a write adds to them."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    listed = (executions.apply(index) for index in range(executions.size()))
+    return [execution.physicalPlanDescription() for execution in listed if execution.description() == description]
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 

@@ -14,10 +14,11 @@ from landfall.operators import incremental, merge
 from landfall.operators.dated import DatedBySource, dates_to_keep
 from landfall.operators.incremental import BatchedTable, Bookmark, extract_incremental
 from landfall.operators.merge import KeyedTable, merge_full_read
+from landfall.runtime import job_description
 from landfall.settings import Source
 from landfall.sinks.formats import CSV
 from landfall.sinks.lake import Lake, Stage
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, executed_plans, physical_plan, tuples
 
 SHOP = Source("shop", "shop_db")
 AT = utc(2024, 1, 2, 10)
@@ -112,6 +113,16 @@ class TestBookmarks:
         table.append_new(ids(*range(301)))
         assert_same_rows(table.read(ids().schema).drop("_batch"), ids(*range(301)))
 
+    def test_compaction_streams_rows_to_their_files_without_sorting_them(self, spark, lake, table, ids):
+        for end in (100, 300):
+            table.append_new(ids(*range(end)))
+        settings = spark.conf.getAll
+        with job_description(spark, lake.root):
+            table.compact(rows_per_file=100)
+        (write,) = (plan for plan in executed_plans(spark, lake.root) if "WriteFiles" in plan)
+        assert write.count("Sort") == 0 and spark.conf.getAll == settings
+        assert_same_rows(lake.read("shop/t").select("id"), ids(*range(300)))
+
     def test_compaction_rewrites_only_what_is_new(self, lake, table, ids):
         for end in (100, 200):
             table.append_new(ids(*range(end)))
