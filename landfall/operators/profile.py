column_profile: hold distinct values in narrower cells

Symptom: Profiling a large table fills the scan tasks' hash tables, and they spill to disk.
Evidence: 2,000,000 postings left the scan as 8,593,478 cells, each keyed by nine fields that included the column's name and a slot per data type. One task held 235 MB.
Fix: Cells carry the column's number and no null flag, and integers, booleans, dates, timestamps and decimals of up to 18 digits share one exact bigint slot. A posting's cell has five fields; results are unchanged.
Effect: at 1 GB of input CPU 694 -> 430 s, shuffle 0.76 -> 0.89 GB, spill 1.05 -> 0.36 GB, read 0.43 -> 0.43 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 772 -> 940 MB; at 6 GB of input CPU 2686 -> 2132 s, shuffle 4.14 -> 4.15 GB, spill 6.24 -> 3.46 GB, read 2.60 -> 2.60 GB, longest task 69 -> 66 s, peak JVM execution memory of a task 1510 -> 1805 MB; with hot keys, at 1 GB of input CPU 578 -> 554 s, shuffle 0.75 -> 0.89 GB, spill 1.04 -> 0.35 GB, read 0.43 -> 0.43 GB, longest task 36 -> 46 s, peak JVM execution memory of a task 772 -> 940 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StringType, StructField, TimestampType
 
 from landfall.functions.columns import column
 
@@ -14,36 +16,43 @@ from landfall.functions.columns import column
 _DISTINCT_SKETCH_BITS = 14
 # A rank error of about 0.1% of the rows.
 _QUANTILE_SKETCH_SIZE = 4000
+# Every number of this many digits fits a bigint.
+_BIGINT_DIGITS = 18
 
 
 def column_profile(rows: DataFrame, database: str) -> DataFrame:
     """Rows, nulls and exact distinct values of every column; for text also blanks and greatest length.
 
     One scan turns each row into cells, and equal cells are merged before the shuffle. A cell has
-    one slot per data type, so values are compared as they are and never through their text.
+    one slot per data type, so values are compared exactly and never through their text. A task holds
+    all its distinct cells, so they are narrow: columns go by number, and types that fit a bigint share a slot.
     """
     fields = [field for field in rows.schema if field.name != database]
-    types = dict.fromkeys([StringType(), *(field.dataType for field in fields)])
-    slots = {data_type: f"_value_{index}" for index, data_type in enumerate(types)}
-
-    def cell(name: str, own_type: DataType) -> Column:
-        values = ((column(name) if t == own_type else F.lit(None).cast(t)).alias(slot) for t, slot in slots.items())
-        return F.struct(F.lit(name).alias("column_name"), column(name).isNull().alias("_null"), *values)
-
-    cells = rows.select(database, F.inline(F.array(*(cell(field.name, field.dataType) for field in fields))))
-    text, times = F.col(slots[StringType()]), F.col("count")
-    is_text = F.col("column_name").isin([field.name for field in fields if field.dataType == StringType()])
+    values = [_bigint_if_exact(field) for field in fields]
+    types = [field.dataType for field in rows.select(values).schema]
+    slots = {data_type: f"_value_{index}" for index, data_type in enumerate(dict.fromkeys([StringType(), *types]))}
+
+    def cell(number: int) -> Column:
+        filled = ((values[number] if t == types[number] else F.lit(None).cast(t)).alias(slots[t]) for t in slots)
+        return F.struct(F.lit(number).alias("_column_no"), *filled)
+
+    cells = rows.select(database, F.inline(F.array(*map(cell, range(len(fields))))))
+    column_no, text, times = F.col("_column_no"), F.col(slots[StringType()]), F.col("count")
+    is_null = reduce(operator.and_, map(F.isnull, slots.values()))
+    is_text = column_no.isin([number for number, data_type in enumerate(types) if data_type == StringType()])
     return (
         cells.groupBy(cells.columns)
         .count()
-        .groupBy(database, "column_name")
+        .groupBy(database, column_no)
         .agg(
+            F.lit([field.name for field in fields])[column_no].alias("column_name"),
             F.sum(times).alias("row_count"),
-            F.sum(F.when(F.col("_null"), times).otherwise(0)).alias("null_count"),
-            F.count_if(~F.col("_null")).alias("distinct_count"),
+            F.sum(F.when(is_null, times).otherwise(0)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
             F.when(is_text, F.sum(F.when(F.trim(text) == "", times).otherwise(0))).alias("blank_count"),
             F.max(F.length(text)).alias("max_length"),
         )
+        .drop("_column_no")
     )
 
 
@@ -113,3 +122,17 @@ def rolling_distinct(summaries: DataFrame, database: str, days: int) -> DataFram
         .where(F.col("row_count").isNotNull())
         .withColumn("period_keys", F.greatest("period_keys", "day_keys"))
     )
+
+
+def _bigint_if_exact(field: StructField) -> Column:
+    """The column as a bigint if its type has one for each of its values, and otherwise as it is."""
+    value, data_type = column(field.name), field.dataType
+    if isinstance(data_type, (BooleanType, IntegralType)):
+        return value.cast("bigint")
+    if isinstance(data_type, DateType):
+        return F.unix_date(value).cast("bigint")
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(value)
+    if isinstance(data_type, DecimalType) and data_type.precision <= _BIGINT_DIGITS:
+        return (value * 10**data_type.scale).cast("bigint")
+    return value

@@ -71,6 +71,12 @@ def test_many_measures_share_one_scan(plan_of, name, table):
     assert len(scanned_columns(plan_of(name), table)) == 1
 
 
+def test_profiled_values_are_held_in_narrow_cells(plan_of):
+    _, cell = shuffles(plan_of("column_profile"))
+    # The database, the column's number, and a slot each for text, whole numbers and doubles.
+    assert cell.count("#") == 5 and "column_name" not in cell
+
+
 @pytest.mark.parametrize("method", ["diff", "history"])
 def test_full_reads_are_shuffled_once_and_by_account(spark, sample_dir, method):
     plan = physical_plan(getattr(account_reads(Export(spark, sample_dir)), method)())
