stream_run_progress: thin only hot lines before dropping copies

Symptom: Following the run log shuffled about four times the log's size.
Evidence: Every line was shuffled twice to drop copies, first per reading task and then per key. The first pass only guards against floods of one line; in one batch it took in 266,486 rows and passed on 261,885.
Fix: A sketch over the log's two key columns finds the hot keys, and only those and null keys take the first pass. Results are unchanged. Checkpoints of the earlier plan cannot be resumed; the README says how to rebuild them.
Effect: at 1 GB of input CPU 555 -> 459 s, shuffle 0.71 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 2470 -> 1533 s, shuffle 4.13 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.23 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 650 -> 361 s, shuffle 0.71 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -54,7 +54,8 @@ def stream_run_progress(spark: SparkSession, data_dir: str, lake_root: str | Non
     The stored totals are exact. Reading the report fails if one of them does not fit a bigint.
     """
     feed, runs = _open(Export(spark, data_dir), "run_log", lake_root, "monitoring/run_progress")
-    progress, total = runs.update(monitors.run_progress(feed.stream()), ["run_id"]), F.col("rows_written")
+    arrived = Export(spark, data_dir).table("run_log")
+    progress, total = runs.update(monitors.run_progress(feed.stream(), arrived), ["run_id"]), F.col("rows_written")
     too_many = F.raise_error(F.format_string("run %d reports %s rows", "run_id", total.cast("string")))
     return progress.withColumn("rows_written", F.coalesce(total.try_cast("bigint"), too_many))
 

@@ -2,19 +2,41 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import column
+from landfall.operators.skew import HotKeys
+
 _READER = "_reader"
 
 
-def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_copies(stream: DataFrame, keys: Sequence[str], arrived: DataFrame | None = None) -> DataFrame:
     """The first row of each key. No watermark is set, so a copy is known however late it comes.
 
     On a stream, Spark shuffles every row to its key's task before it drops any. So copies are
     first dropped per task that read them, and a message that is resent a billion times floods no one.
+
+    That takes a shuffle of its own. Given ``arrived``, the table that the stream reads, only the keys
+    that are hot there take it. The step stays even if none is, so the stream can resume once a key has
+    turned hot. A stream that began without ``arrived`` cannot resume with it, nor the other way round.
     """
-    thinned = stream.withColumn(_READER, F.spark_partition_id()).dropDuplicates([*keys, _READER])
-    return thinned.drop(_READER).dropDuplicates(list(keys))
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_READER, F.spark_partition_id()).dropDuplicates([*keys, _READER]).drop(_READER)
+
+    if arrived is None:
+        return thinned(stream).dropDuplicates(list(keys))
+    floods = _may_flood(arrived, keys)
+    return stream.where(~floods).union(thinned(stream.where(floods))).dropDuplicates(list(keys))
+
+
+def _may_flood(arrived: DataFrame, keys: Sequence[str]) -> Column:
+    """True for hot and for missing keys. Where there are neither, Parquet's statistics show that no row matches."""
+    hot = HotKeys.find(arrived, keys)
+    missing = reduce(operator.or_, (column(key).isNull() for key in keys))
+    return missing | hot.is_hot if hot else missing

@@ -42,10 +42,11 @@ def hourly_volume(rows: DataFrame, database: str, late_after: timedelta = HOUR)
     )
 
 
-def run_progress(log: DataFrame) -> DataFrame:
+def run_progress(log: DataFrame, arrived: DataFrame | None = None) -> DataFrame:
     """Per run: its lines, writes and rows so far, and whether it is complete, failed or open.
 
     ``rows_written`` is a decimal, which holds the sum of any counts that a log can state.
+    With ``arrived``, the table that ``log`` streams, most lines need one shuffle less; see ``without_copies``.
     """
     message = F.col("message")
     facts = log.select(
@@ -59,7 +60,7 @@ def run_progress(log: DataFrame) -> DataFrame:
     progress = F.when(F.bool_or("done"), "complete").when(F.bool_or("error"), "failed").otherwise("open")
     rows_written = F.coalesce(F.sum(F.col("row_count").cast("decimal(28,0)")), F.lit(0))
     return (
-        without_copies(facts, ["run_id", "line_no"])
+        without_copies(facts, ["run_id", "line_no"], arrived)
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),

@@ -6,12 +6,13 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.clock import utc
 from landfall.operators.merge import KeyedTable
 from landfall.plans import equivalent_sql
 from landfall.plans.landing.jobs import extract_table
-from landfall.plans.streams.jobs import stream_land_table
+from landfall.plans.streams.jobs import stream_land_table, stream_run_progress
 from landfall.scratch import shared_folder
 from landfall.streaming.feed import TableFeed
 from landfall.streaming.monitors import pair_lines, run_progress, track_table_durations
@@ -42,6 +43,21 @@ def inbox(frame, tmp_path):
     return Inbox(frame, tmp_path / "inbox")
 
 
+@pytest.fixture
+def copy_checks(monkeypatch):
+    """Per batch, the rows that were shuffled to be thinned per reader, and those that went to their key's task."""
+    batches, stop = [], StreamingQuery.stop
+
+    def recorded(query):
+        for batch in query.recentProgress:
+            steps = [step for step in reversed(batch.stateOperators) if step.operatorName == "dedupe"]
+            batches.append([step.numRowsUpdated + step.customMetrics["numDroppedDuplicateRows"] for step in steps])
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", recorded)
+    return batches
+
+
 def test_streamed_postings_equal_a_full_copy_and_a_rerun_adds_none(spark, data_dir, lake):
     expected = run_sql(data_dir, equivalent_sql(extract_table))
     for _ in range(2):
@@ -78,6 +94,27 @@ def test_a_total_beyond_a_bigint_is_kept_exactly(lake, inbox):
     assert progress.first().rows_written == 10 * (10**18 - 1)
 
 
+def test_ordinary_lines_are_shuffled_once_to_drop_their_copies(spark, frame, tmp_path, copy_checks):
+    Inbox(frame, tmp_path / "run_log.parquet").receive(*((number % 20, 0, WRITE) for number in range(30)))
+    assert tuples(stream_run_progress(spark, str(tmp_path)).drop("last_logged_at")) == [(1, 20, 20, 100, "open")]
+    assert copy_checks == [[0, 10]] * 3
+
+
+def test_a_line_that_turns_hot_between_restarts_floods_no_task(spark, lake, inbox, hostile, copy_checks):
+    table, lines = StreamTable(lake, "t"), [(number, 0, WRITE) for number in range(500)]
+    for later in (lines, [lines[7]] * 1000):
+        progress = table.update(run_progress(inbox.receive(*later), spark.read.parquet(inbox.path)), ["run_id"])
+        assert tuples(progress.drop("last_logged_at")) == [(1, 500, 500, 2500, "open")]
+    assert copy_checks == [[0, 500], [1000, 1]]
+
+
+def test_lines_with_null_keys_or_messages_count_once(spark, frame, tmp_path):
+    lines = [(1, 1, AT, None), (1, None, AT, WRITE), (None, 1, AT, "ERROR made up"), (None,) * 4, (2, 1, None, "")]
+    frame(lines * 3, LOG).write.parquet(str(tmp_path / "run_log.parquet"))
+    progress = stream_run_progress(spark, str(tmp_path)).drop("last_logged_at")
+    assert tuples(progress) == [(None, 2, 0, 0, "failed"), (1, 2, 1, 5, "open"), (2, 1, 0, 0, "open")]
+
+
 def test_a_batch_reads_only_the_lines_of_runs_near_its_own(lake, inbox):
     far_away = Path(lake.path("t_lines/_runs=7/part-0.parquet"))
     far_away.parent.mkdir(parents=True)
