snapshot_diff: shuffle each row's values only once

Symptom: Comparing successive reads of a table shuffled over four times the table's size.
Evidence: The plan carried every row's values through the window's shuffle and sort twice, as a column and again inside the argument of lag and lead. 887,416 rows wrote 60 MB.
Fix: FullReads passes one column to the window and takes the row's own values from it afterwards. snapshot_history, cursor_blind_spots and schema_drift share the step. Results are unchanged.
Effect: at 1 GB of input CPU 112 -> 136 s, shuffle 0.54 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 252 -> 263 s, shuffle 3.25 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 119 -> 122 s, shuffle 0.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -177,7 +177,9 @@ class FullReads:
 
     def _with_neighbours(self) -> DataFrame:
         """Each row's values, with its key's values in the reads just before and after, or null."""
-        rows = self.rows.select(*self._read, *map(column, self.keys), record(self.values).alias(AFTER))
+        identity = [*self._read, *map(column, self.keys)]
+        # Spark builds a window's argument before the shuffle, so values that also stood beside it would travel twice.
+        rows = self.rows.select(*identity, F.struct(self.read_at, record(self.values).alias(AFTER)).alias("_copy"))
         # Rows that compress well can look smaller than their own calendar. Left to choose, Spark would
         # broadcast them, and then sort them all in the few tasks that the calendar needs.
         calendar = self.calendar.hint("broadcast" if fits_broadcast(self.calendar) else "merge")
@@ -186,8 +188,11 @@ class FullReads:
         def values_in(read: str, copy: Column) -> Column:
             return F.when(copy[self.read_at] == F.col(read), copy[AFTER])
 
-        return self._copies_in_time.neighbours(dated, "_copies", F.struct(self.read_at, AFTER)).select(
-            *map(column, dated.columns),
+        return self._copies_in_time.neighbours(dated, "_copies", F.col("_copy")).select(
+            *identity,
+            F.col("_copy")[AFTER].alias(AFTER),
+            PREVIOUS,
+            NEXT,
             values_in(PREVIOUS, F.col("_copies.previous")).alias(BEFORE),
             values_in(NEXT, F.col("_copies.next")).alias("_following"),
         )
